@@ -32,12 +32,14 @@ class BreakRules:
 
     Attributes:
         min_shift: Its least size in degrees.
+        max_shift: Its greatest size. Beyond that it is a fault or a change of unit, not of site.
         min_strength: Its least t statistic.
         min_days: The least number of compared days on each side of it.
         min_neighbours: The least number of neighbours for a day to be compared.
     """
 
     min_shift: float = 1.0
+    max_shift: float = 10.0
     min_strength: float = 6.0
     min_days: int = 30
     min_neighbours: int = 2
@@ -48,18 +50,19 @@ def find_breaks(temperatures: DataFrame, neighbours: DataFrame, rules: BreakRule
 
     Passes go on until one finds nothing. They must end, since breaks stay ``min_days`` apart, and
     after the first they look only at the stations that had a candidate and those next to them.
+    Every pass reads both inputs, so they should be stored ones.
     """
-    usable, neighbours = materialize(earthly(temperatures)), materialize(neighbours)
-    breaks, watched = small_frame(temperatures.sparkSession, [], _BREAK_SCHEMA), neighbours
+    breaks = small_frame(temperatures.sparkSession, [], _BREAK_SCHEMA)
+    readings, watched = temperatures, neighbours
     while True:
-        stretches = materialize(_best_splits(_departures(usable, breaks, watched, rules), rules))
+        stretches = materialize(_best_splits(_departures(earthly(readings), breaks, watched, rules), rules))
         candidates = stretches.where("is_candidate")
         breaks = materialize(_revise(breaks, _with_acceptance(stretches, candidates, neighbours)))
         if candidates.isEmpty():
             return breaks
-        suspects = candidates.select("station_id")
-        next_to_suspects = neighbours.join(suspects.toDF("neighbour_id"), "neighbour_id", "left_semi")
-        watched = neighbours.join(suspects.union(next_to_suspects.select("station_id")), "station_id", "left_semi")
+        watched = materialize(_links_around(candidates.select("station_id"), neighbours))
+        involved = watched.select(F.explode(F.array("station_id", "neighbour_id")).alias("station_id"))
+        readings = temperatures.join(involved, "station_id", "left_semi")
 
 
 def adjust(temperatures: DataFrame, breaks: DataFrame) -> DataFrame:
@@ -78,6 +81,12 @@ def adjust(temperatures: DataFrame, breaks: DataFrame) -> DataFrame:
     )
 
 
+def _links_around(stations: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The rows of ``neighbours`` for the given stations and for all that count one as a neighbour."""
+    dependent = neighbours.join(stations.toDF("neighbour_id"), "neighbour_id", "left_semi").select("station_id")
+    return neighbours.join(stations.union(dependent), "station_id", "left_semi")
+
+
 def _with_later_breaks(days: DataFrame, breaks: DataFrame) -> DataFrame:
     by_series = breaks.groupBy(*_KEYS).agg(F.sort_array(F.collect_list(F.struct("break_date", "shift"))).alias("all"))
     later = F.filter("all", lambda one: one["break_date"] > F.col("observation_date"))
@@ -114,7 +123,7 @@ def _best_splits(departures: DataFrame, rules: BreakRules) -> DataFrame:
     }
     split = F.struct(F.round(_t_statistic(rules), 6).alias("strength"), F.col("observation_date").alias("split_date"))
     is_before, departure = F.col("observation_date") < F.col("best.split_date"), F.col("departure")
-    is_large = F.abs(F.col("level_after") - F.col("level_before")) >= rules.min_shift
+    is_large = F.abs(F.col("level_after") - F.col("level_before")).between(rules.min_shift, rules.max_shift)
     return (
         departures.withColumn("limited", limited)
         .withColumns(sums)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.series import SERIES, earthly
+from skyledger.feed import READING
 from skyledger.functions.arrays import sigma_clip
 from skyledger.operators.kmeans import fit_centres, nearest_centre
 from skyledger.scratch import materialize
@@ -88,6 +89,12 @@ def seasonal_curves(temperatures: DataFrame) -> DataFrame:
     )
 
 
+def anomalies(temperatures: DataFrame) -> DataFrame:
+    """How much warmer each reading is than its series' yearly curve on that day."""
+    anomaly = F.col("value") - F.col("normal")
+    return with_seasonal_normal(temperatures).select(*READING, "value", "normal", anomaly.alias("anomaly"))
+
+
 def climate_groups(temperatures: DataFrame, groups: int = 4) -> DataFrame:
     """Cluster stations by their mean high, mean low and the spread of their highs.
 

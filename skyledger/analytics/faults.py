@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.series import EARTHLY_RANGE, SERIES
+from skyledger.analytics.series import EARTHLY_RANGE, SERIES, SHORT_GAP_DAYS, STATION_DAYS
 from skyledger.feed import AMOUNTS, READING, STATION_DAY, TEMPERATURES
 from skyledger.functions.arrays import labels_that_apply, median
 from skyledger.operators.frames import decimals_as_doubles
@@ -57,6 +57,22 @@ def flagged_readings(readings: DataFrame) -> DataFrame:
     return with_fault_flags(readings).select(*READING, F.explode("flags").alias("flag"), F.col("value").cast("double"))
 
 
+def stretches_in_tenths(days: DataFrame, min_days: int = 3) -> DataFrame:
+    """The stretches in which a station seems to have sent tenths of a degree instead of degrees.
+
+    The range limit lets such values through. They show as days, close together, with a temperature
+    that is impossible as it stands and possible at a tenth of its size.
+    """
+
+    def needs_scaling(measure: str) -> Column:
+        lowest, highest = EARTHLY_RANGE
+        return ~F.col(measure).between(lowest, highest) & F.col(measure).between(10 * lowest, 10 * highest)
+
+    suspects = days.where(needs_scaling("temp_max_c") | needs_scaling("temp_min_c"))
+    means = [F.avg(F.col(name).cast("double") / 10).alias(f"scaled_{name}") for name in ("temp_max_c", "temp_min_c")]
+    return STATION_DAYS.spells(suspects, min_days, *means, max_hole_days=SHORT_GAP_DAYS)
+
+
 def score_reviews(reviews: DataFrame, days: DataFrame, train_before: date) -> DataFrame:
     """Learn from the verdicts on readings before a date, and score all other reviews within 0..1.
 

@@ -8,6 +8,7 @@ from skyledger.analytics.series import SERIES, SHORT_GAP_DAYS, earthly
 from skyledger.feed import READING, STATION_DAY
 from skyledger.functions.arrays import median
 from skyledger.models.stations import located_stations
+from skyledger.operators.frames import decimals_as_doubles
 from skyledger.operators.linkage import linked_groups
 from skyledger.operators.neighbours import daily_neighbour_values, nearest_neighbours, paired_blocks
 from skyledger.scratch import materialize
@@ -23,6 +24,16 @@ def station_neighbours(metadata: DataFrame, count: int = 8, radius_km: float = 5
     return nearest_neighbours(located_stations(metadata), "station_id", count, radius_km)
 
 
+def reporting_network(readings: DataFrame, metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings, and each station's neighbours among those that have any, stored for repeated use.
+
+    Many stations measure only precipitation and would otherwise crowd out the useful neighbours.
+    """
+    stored = materialize(decimals_as_doubles(readings))
+    reporting = metadata.join(stored.select("station_id").distinct(), "station_id", "left_semi")
+    return stored, materialize(station_neighbours(reporting))
+
+
 def site_groups(metadata: DataFrame, radius_km: float = 10) -> DataFrame:
     """Group the stations that chains of close neighbours connect. One without a place stays alone."""
     linked = linked_groups(located_stations(metadata), "station_id", radius_km)
@@ -76,9 +87,8 @@ def impute_long_gaps(temperatures: DataFrame, neighbours: DataFrame, min_overlap
     it, weighted by how closely each tracks the station and leaving out any that dissents from the
     rest. ``typical_error`` is that of the best of them. A day that no neighbour reported has no row.
     """
-    flagged = materialize(with_fault_flags(temperatures))
-    sound = earthly(flagged.where(F.size("flags") == 0)).select(*READING, "value")
-    outages = SERIES.gaps(flagged).where(F.col("gap_days") > SHORT_GAP_DAYS)
+    sound = materialize(earthly(with_fault_flags(temperatures).where(F.size("flags") == 0)).select(*READING, "value"))
+    outages = materialize(SERIES.gaps(temperatures).where(F.col("gap_days") > SHORT_GAP_DAYS))
     models = _pair_models(sound, neighbours.join(outages, "station_id", "left_semi"), min_overlap_days)
 
     prediction = F.struct((F.col("intercept") + F.col("slope") * F.col("value")).alias("value"), "variance")

@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.feed import FETCH, LOOKBACK_DAYS
-from skyledger.models.documents import with_answered_records
+from skyledger.models.documents import answer_precedence, well_formed, with_answered_records
 from skyledger.operators.dimensions import look_up
+from skyledger.operators.revisions import latest
 
 
 def service_reliability(responses: DataFrame, attempts: int = 3) -> DataFrame:
     """Per run: how many fetches needed retries or failed for good, and how slow the service was."""
-    request = F.struct(
-        "attempt",
-        "elapsed_ms",
-        F.col("status").isNull().alias("timed_out"),
-        F.col("records").isNotNull().alias("succeeded"),
-    )
+    request = F.struct("attempt", "elapsed_ms", F.col("status").isNull().alias("timed_out"))
     # Repeated log rows are copies, so the set has at most one entry per attempt.
     fetches = (
         with_answered_records(responses.where(F.col("attempt").between(1, attempts)))
@@ -51,6 +47,39 @@ def service_reliability(responses: DataFrame, attempts: int = 3) -> DataFrame:
     )
 
 
+def refetch_outcomes(responses: DataFrame) -> DataFrame:
+    """By how many days a fetch looked back: what its answer changed against the run before.
+
+    An answer is the ``first`` for its document, leaves the records ``unchanged``, has ``filled`` an
+    empty document, has ``emptied`` one, or has ``revised`` its records.
+    """
+    successes = well_formed(with_answered_records(responses)).select(
+        *FETCH,
+        "attempt",
+        (F.size("records") == 0).alias("is_empty"),
+        F.md5(F.to_json(F.sort_array("records"))).alias("content"),
+    )
+    runs = Window.partitionBy("station_id", "target_date").orderBy("run_date")
+    previous = F.lag("content").over(runs)
+    outcome = (
+        F.when(previous.isNull(), "first")
+        .when(previous == F.col("content"), "unchanged")
+        .when(F.lag("is_empty").over(runs), "filled")
+        .when(F.col("is_empty"), "emptied")
+        .otherwise("revised")
+    )
+    counts = [
+        F.count_if(F.col("outcome") == name).alias(f"{name}_count")
+        for name in ("first", "unchanged", "filled", "emptied", "revised")
+    ]
+    return (
+        latest(successes, FETCH, [answer_precedence()])
+        .withColumn("outcome", outcome)
+        .groupBy(F.datediff("run_date", "target_date").cast("long").alias("days_back"))
+        .agg(F.count("*").alias("answer_count"), *counts)
+    )
+
+
 def freshness(stations: DataFrame, raw: DataFrame, as_of: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Whether each configured station is ``fresh``, ``stale`` or has ``never`` delivered a value."""
     is_known = (F.col("observation_date") <= as_of) & (F.col("ingestion_date") <= as_of)

@@ -26,6 +26,24 @@ def known_then_and_now(raw: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def withdrawn(raw: DataFrame) -> DataFrame:
+    """The readings that staging drops as out of range, with the latest version that was in range.
+
+    Staging never falls back to that version, so this is the list from which to restore one by hand.
+    """
+    winners = without_nulls(raw, ["value"]).groupBy(*READING).agg(
+        F.max(revision()).alias("winner"),
+        F.max(F.when(is_plausible(WEATHER, "value"), revision())).alias("fallback"),
+    )
+    return winners.where(~is_plausible(WEATHER, "winner.value").eqNullSafe(True)).select(
+        *READING,
+        F.col("winner.value").alias("rejected_value"),
+        F.col("winner.version").alias("rejected_on"),
+        F.col("fallback.value").alias("last_plausible_value"),
+        F.col("fallback.version").alias("last_plausible_on"),
+    )
+
+
 def value_history(raw: DataFrame) -> DataFrame:
     """Each reading's successive values, with the period in which each was the latest known."""
     return version_periods(_arrivals(raw), READING, "ingestion_date", ["value"])

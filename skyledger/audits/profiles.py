@@ -9,7 +9,8 @@ from skyledger.feed import READING, SLICE
 from skyledger.operators.dimensions import look_up
 from skyledger.operators.frames import union_all, without_nulls
 
-# 2**14 HyperLogLog buckets give a standard error of 0.8 percent.
+# A theta sketch keeps the 2**14 smallest hashes, for a standard error of 0.8 percent. Unlike that
+# of a HyperLogLog sketch, its estimate does not depend on the order or repetition of the rows.
 _SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
@@ -57,8 +58,8 @@ def distinct_coverage(raw: DataFrame) -> DataFrame:
         .groupBy(F.trunc("observation_date", "month").alias("month"))
         .agg(
             F.count("*").alias("rows"),
-            F.hll_sketch_agg(F.xxhash64("station_id"), _SKETCH_BITS).alias("stations"),
-            F.hll_sketch_agg(F.xxhash64(*READING), _SKETCH_BITS).alias("readings"),
+            F.theta_sketch_agg(F.xxhash64("station_id"), _SKETCH_BITS).alias("stations"),
+            F.theta_sketch_agg(F.xxhash64(*READING), _SKETCH_BITS).alias("readings"),
         )
     )
     return (
@@ -66,8 +67,8 @@ def distinct_coverage(raw: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("rows").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("station_estimate"),
-            F.hll_sketch_estimate(F.hll_union_agg("readings")).alias("reading_estimate"),
+            F.theta_sketch_estimate(F.theta_union_agg("stations", _SKETCH_BITS)).alias("station_estimate"),
+            F.theta_sketch_estimate(F.theta_union_agg("readings", _SKETCH_BITS)).alias("reading_estimate"),
         )
     )
 

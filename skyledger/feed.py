@@ -50,6 +50,11 @@ class Feed:
         """The columns that identify a reading."""
         return [self.entity, self.day, self.attribute]
 
+    @property
+    def required(self) -> list[str]:
+        """The source columns that must never be null."""
+        return [self.entity, self.day_source or self.day, self.version]
+
     @property
     def entity_key(self) -> str:
         return f"{self.entity_name}_key"

@@ -24,7 +24,7 @@ def rejected_fields(extract: DataFrame) -> DataFrame:
 
 
 def split_quarantine(raw: DataFrame, feed: Feed = WEATHER) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into those that pass the strict build and, with their ``reasons``, the rest."""
+    """Split raw rows into those that pass the gate and, with their ``reasons``, the rest."""
     reasons = {f"null_{name}": F.col(name).isNull() for name in [*feed.grain, feed.version]}
     reasons[f"unaccepted_{feed.attribute}"] = ~F.col(feed.attribute).isin(*feed.measures)
     has_reason = F.greatest(*reasons.values())

@@ -89,6 +89,11 @@ def has_readings(feed: Feed = WEATHER) -> Column:
     return F.col("has_other_readings") | F.coalesce(*feed.measures.values()).isNotNull()
 
 
+def surviving_days(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
+    """The measures of the days that have a reading left."""
+    return stage_days(source, feed).where(has_readings(feed)).select(feed.entity, feed.day, *feed.measures.values())
+
+
 def clean_readings(raw: DataFrame, *datatypes: str) -> DataFrame:
     """The staged weather readings that have a station, date and datatype, as analyses use them.
 
@@ -99,7 +104,7 @@ def clean_readings(raw: DataFrame, *datatypes: str) -> DataFrame:
 
 def clean_days(raw: DataFrame, *datatypes: str) -> DataFrame:
     """``clean_readings`` as one row per station and day, with one column per measure."""
-    return stage_days(_identified(raw, datatypes)).where(has_readings()).drop("has_other_readings", "reported")
+    return surviving_days(_identified(raw, datatypes))
 
 
 def revision(feed: Feed = WEATHER) -> Column:

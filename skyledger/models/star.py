@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.feed import WEATHER, Feed
 from skyledger.functions.keys import dimension_key, surrogate_key
-from skyledger.operators.checks import (
-    AcceptedValues,
-    Check,
-    NotNull,
-    Relationships,
-    Unique,
-    UniqueCombination,
-)
+from skyledger.models.staging import stage, surviving_days
+from skyledger.operators.checks import AcceptedValues, Check, NotNull, Relationships, Unique, UniqueCombination
 from skyledger.operators.dimensions import date_dimension, entity_dimension, look_up
 
 SOURCE = "raw_observations"
@@ -33,8 +27,13 @@ class Model:
     checks: Sequence[Check]
 
 
-def wide_fact(staging: DataFrame, feed: Feed = WEATHER) -> DataFrame:
-    """One row per entity and day. A day with none of the measures still has a row, of nulls."""
+def fact(staging: DataFrame, feed: Feed = WEATHER) -> DataFrame:
+    """The warehouse's fact: wide if the feed has measures, else one keyed row per reading.
+
+    A wide fact has one row per entity and day. A day with none of the measures has a row of nulls.
+    """
+    if not feed.measures:
+        return _with_keys(staging.select(*feed.grain, feed.staged_value), feed, feed.grain)
     measures = [
         F.max(F.when(F.col(feed.attribute) == code, F.col(feed.staged_value))).alias(name)
         for code, name in feed.measures.items()
@@ -42,28 +41,29 @@ def wide_fact(staging: DataFrame, feed: Feed = WEATHER) -> DataFrame:
     return with_day_keys(staging.groupBy(feed.entity, feed.day).agg(*measures), feed)
 
 
+def fact_from_source(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
+    """The same rows as ``fact`` over the staged source, with one shuffle in all."""
+    if not feed.measures:
+        return fact(stage(source, feed), feed)
+    return with_day_keys(surviving_days(source, feed), feed)
+
+
 def with_day_keys(days: DataFrame, feed: Feed = WEATHER) -> DataFrame:
     """Put the wide fact's three keys in front of rows that are one per entity and day."""
     return _with_keys(days, feed, [feed.entity, feed.day])
 
 
-def long_fact(staging: DataFrame, feed: Feed) -> DataFrame:
-    """One keyed row per staged row, of any attribute."""
-    return _with_keys(staging.select(*feed.grain, feed.staged_value), feed, feed.grain)
-
-
 def lake_fact(readings: DataFrame) -> DataFrame:
     """The lake's long fact, which leaves stations and dates to the dimensions."""
     keyed = _with_keys(readings, WEATHER, WEATHER.grain)
     return keyed.select("observation_key", "date_key", "station_key", "datatype", "value")
 
 
-def star_tables(staging: DataFrame, fact: DataFrame, feed: Feed, padded_names: bool) -> dict[str, DataFrame]:
-    """Both dimensions and the given fact, by name."""
+def dimensions(rows: DataFrame, feed: Feed, padded_names: bool) -> dict[str, DataFrame]:
+    """The dimension of the entities in ``rows`` and the calendar of their days, by name."""
     return {
-        feed.entity_dimension: entity_dimension(staging, feed.entity, feed.entity_key),
-        CALENDAR: date_dimension(staging, feed.day, padded_names),
-        FACT: fact,
+        feed.entity_dimension: entity_dimension(rows, feed.entity, feed.entity_key),
+        CALENDAR: date_dimension(rows, feed.day, padded_names),
     }
 
 
@@ -74,8 +74,7 @@ def resolve_keys(star: dict[str, DataFrame], feed: Feed = WEATHER) -> DataFrame:
 
 
 def source_layer(source: DataFrame, feed: Feed) -> list[Model]:
-    required = [feed.entity, feed.day_source or feed.day, feed.version]
-    return [Model(SOURCE, source, [NotNull(column) for column in required])]
+    return [Model(SOURCE, source, [NotNull(column) for column in feed.required])]
 
 
 def staging_layer(staging: DataFrame, feed: Feed) -> list[Model]:

@@ -1,13 +1,15 @@
 """Data-quality checks. Each one is a query for violations and passes when it finds none."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import union_all
+from skyledger.functions.arrays import labels_that_apply
 
 
 class Check(Protocol):
@@ -79,17 +81,24 @@ class Relationships:
         return keyed.join(parents, self.column, "left_anti").select(*rows.columns)
 
 
-def count_violations(checks: Sequence[tuple[DataFrame, Check]]) -> list[int]:
-    """Count the violations of many checks in one query, so that their stages run side by side.
-
-    Each check scans only its own columns, and only the counts leave the cluster.
-    """
-    tagged = union_all(
-        check.violations(rows).select(F.lit(number).alias("check_no"))
-        for number, (rows, check) in enumerate(checks)
-    )
-    counts = dict(tagged.groupBy("check_no").count().collect())
-    return [counts.get(number, 0) for number in range(len(checks))]
+def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The violations of several ``NotNull`` checks from one scan, each under its ``column_name``."""
+    is_null = {name: F.col(name).isNull() for name in columns}
+    offending = rows.where(reduce(operator.or_, is_null.values()))
+    return offending.select(F.explode(labels_that_apply(is_null)).alias("column_name"), *rows.columns)
+
+
+def count_violations(rows: DataFrame, checks: Sequence[Check]) -> list[int]:
+    """The number of violations of each check, from one query. No two checks may share a label."""
+    labelled = [
+        check.violations(rows).agg(F.lit(check.name), F.lit(check.column), F.count("*"))
+        for check in checks
+        if not isinstance(check, NotNull)
+    ]
+    if required := [check.column for check in checks if isinstance(check, NotNull)]:
+        labelled.append(null_violations(rows, required).groupBy(F.lit(NotNull.name), "column_name").count())
+    counts = {(name, column): count for name, column, count in reduce(DataFrame.union, labelled).collect()}
+    return [counts.get((check.name, check.column), 0) for check in checks]
 
 
 def _row_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small helpers for shaping DataFrames."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -24,7 +25,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def without_nulls(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null in any of the columns. Unlike ``dropna``, this reaches the scan."""
-    return rows.where(reduce(Column.__and__, [F.col(c).isNotNull() for c in columns or rows.columns]))
+    return rows.where(reduce(operator.and_, [F.col(c).isNotNull() for c in columns or rows.columns]))
 
 
 def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
+from skyledger.functions.arrays import with_value
 from skyledger.operators.frames import top_rows
 
 # Distances are compared to the micrometre, so that rounding noise cannot break a tie.
@@ -72,12 +73,11 @@ def paired_blocks(series: DataFrame, neighbours: DataFrame, key: str, by: Sequen
     neighbour shows up as plain join skew, which Spark splits.
     """
     offset = F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS))
-    in_day_order = F.transform(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1)), lambda place: F.col("by_offset")[place])
-    blocks = (
-        series.groupBy(key, *by, F.date_sub(day, offset).alias("block_start"))
-        .agg(F.map_from_entries(F.collect_list(F.struct(offset, "value"))).alias("by_offset"))
-        .select(key, *by, "block_start", in_day_order.alias("own"))
+    in_day_order = with_value(
+        F.map_from_entries(F.collect_list(F.struct(offset, "value"))),
+        lambda by_offset: F.transform(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1)), lambda place: by_offset[place]),
     )
+    blocks = series.groupBy(key, *by, F.date_sub(day, offset).alias("block_start")).agg(in_day_order.alias("own"))
     others = blocks.withColumnsRenamed({key: "neighbour_id", "own": "other"})
     return blocks.join(neighbours.select(key, "neighbour_id"), key).join(others, ["neighbour_id", *by, "block_start"])
 

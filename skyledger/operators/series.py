@@ -39,12 +39,12 @@ class DailySeries:
     def run_start(self, value: Column) -> Column:
         """The ``day_no`` that began each row's run of consecutive days with one non-null value."""
         continues = F.coalesce(self.day_before(value) == value, F.lit(False))
-        so_far = self.timeline.rowsBetween(Window.unboundedPreceding, 0)
-        return F.max(F.when(~continues, F.col("day_no"))).over(so_far)
+        return F.max(F.when(~continues, F.col("day_no"))).over(self._so_far)
 
-    def spells(self, rows: DataFrame, min_days: int, *aggregates: Column) -> DataFrame:
-        """One row per run of at least ``min_days`` consecutive days that all have a row."""
-        run = F.col("day_no") - F.row_number().over(self.timeline)
+    def spells(self, rows: DataFrame, min_days: int, *aggregates: Column, max_hole_days: int = 0) -> DataFrame:
+        """One row per run of at least ``min_days`` rows that no hole longer than ``max_hole_days`` cuts."""
+        is_first = F.col("day_no") - F.lag("day_no").over(self.timeline) > max_hole_days + 1
+        run = F.count_if(is_first).over(self._so_far)
         extent = [F.min(self.day).alias("start_date"), F.max(self.day).alias("end_date")]
         return (
             self.numbered(rows)
@@ -77,6 +77,10 @@ class DailySeries:
         days = F.sequence(F.date_add("before_date", 1), F.date_sub("after_date", 1))
         return gaps.withColumn(self.day, F.explode(days))
 
+    @property
+    def _so_far(self) -> WindowSpec:
+        return self.timeline.rowsBetween(Window.unboundedPreceding, 0)
+
     def _adjacent(self, value: Column | str, step: int) -> Column:
         is_adjacent = F.col("day_no") - F.lag("day_no", step).over(self.timeline) == step
         return F.when(is_adjacent, F.lag(value, step).over(self.timeline))

@@ -1,22 +1,22 @@
 """Building, checking and publishing the two stars from what is already loaded or landed."""
 
 import logging
-from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from enum import Enum
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import concurrently
 from skyledger.feed import WEATHER, Feed
 from skyledger.models import star
 from skyledger.models.documents import LAKE_FEED, flatten_documents, lake_readings, unreadable_documents
 from skyledger.models.screening import split_quarantine
 from skyledger.models.staging import stage, staging_query
-from skyledger.operators.checks import count_violations
 from skyledger.operators.frames import small_frame
+from skyledger.plans import gate
 from skyledger.plans.errors import JobFailed
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import cached
@@ -27,9 +27,8 @@ log = logging.getLogger(__name__)
 
 WAREHOUSE_REPORT = "warehouse_checks"
 LAKE_REPORT = "lake_checks"
-_REPORT_SCHEMA = "model string, check_name string, column_name string, failures bigint, status string"
 
-Layer = Sequence[star.Model]
+Tables = dict[str, DataFrame]
 
 
 class Checks(Enum):
@@ -45,20 +44,12 @@ class Checks(Enum):
     SKIP = "skip"
 
 
-class _Result(NamedTuple):
-    model: str
-    check_name: str
-    column_name: str
-    failures: int | None
-    status: str
-
-
 @dataclass(frozen=True)
 class Build:
     """The published tables by name, and the stored report with one row per check, if any ran."""
 
-    tables: dict[str, DataFrame]
-    report: DataFrame | None
+    tables: Tables
+    report: DataFrame | None = None
 
     @property
     def fact(self) -> DataFrame:
@@ -67,17 +58,15 @@ class Build:
 
 def build_warehouse(workspace: Workspace, checks: Checks = Checks.GATE) -> Build:
     """Build the wide star from the workspace's raw table and publish staging as a view."""
+    workspace.raw.create_if_absent()
     build = build_star(workspace, workspace.raw.read(), checks=checks)
-    publish_staging_view(workspace)
+    publish_staging_view(workspace, workspace.raw.path)
     return build
 
 
-def publish_staging_view(workspace: Workspace, raw_path: str | None = None) -> DataFrame:
+def publish_staging_view(workspace: Workspace, raw_path: str) -> None:
     """Publish the cleaned readings as a view that reads the raw table's current files every time."""
-    if raw_path is None:
-        workspace.raw.create_if_absent()
-    relation = f"parquet.`{raw_path or workspace.raw.path}`"
-    return workspace.warehouse.publish_view(star.STAGING, staging_query(relation))
+    workspace.warehouse.publish_view(star.STAGING, staging_query(f"parquet.`{raw_path}`"))
 
 
 def build_star(workspace: Workspace, source: DataFrame, feed: Feed = WEATHER, checks: Checks = Checks.GATE) -> Build:
@@ -86,24 +75,29 @@ def build_star(workspace: Workspace, source: DataFrame, feed: Feed = WEATHER, ch
     Raises:
         JobFailed: If a check fails at the gate.
     """
-    make_fact = star.wide_fact if feed.measures else star.long_fact
+    release = _Release(workspace, feed, workspace.warehouse, WAREHOUSE_REPORT)
+    if checks is Checks.SKIP:
+        # Only the checks need staging itself. Without them the fact takes a single shuffle.
+        published = release.publish({star.FACT: star.fact_from_source(source, feed)})
+        return Build(published | release.publish(star.dimensions(published[star.FACT], feed, padded_names=True)))
+
     with cached(stage(source, feed)) as staging:
         upstream = [star.source_layer(source, feed), star.staging_layer(staging, feed)]
-        tables = star.star_tables(staging, make_fact(staging, feed), feed, padded_names=True)
-        return _Release(workspace, feed, workspace.warehouse, WAREHOUSE_REPORT).run(upstream, tables, checks)
+        tables = star.dimensions(staging, feed, padded_names=True) | {star.FACT: star.fact(staging, feed)}
+        if checks is Checks.WARN:
+            # Fill the cache now, or each of the concurrent writes would compute staging for itself.
+            staging.count()
+        return release.run(upstream, tables, checks)
 
 
 def build_quarantined(workspace: Workspace, raw: DataFrame) -> Build:
-    """Set aside the raw rows that would fail a check, and build strictly from the rest."""
+    """Set aside the raw rows that would fail a check, and build from the rest behind the gate."""
     warehouse = workspace.warehouse
     accepted, quarantined = split_quarantine(raw)
-    tables = {
-        "quarantine": warehouse.publish("quarantine", quarantined),
-        "accepted": warehouse.publish("accepted", accepted),
-    }
+    tables = _publish(workspace, warehouse, {"quarantine": quarantined, "accepted": accepted})
     build = build_star(workspace, tables["accepted"], checks=Checks.GATE)
-    tables[star.STAGING] = warehouse.publish_view(star.STAGING, staging_query(warehouse.qualified("accepted")))
-    return Build({**tables, **build.tables}, build.report)
+    warehouse.publish_view(star.STAGING, staging_query(warehouse.qualified("accepted")))
+    return Build({**tables, star.STAGING: warehouse.read(star.STAGING), **build.tables}, build.report)
 
 
 def build_lake(workspace: Workspace, documents: DataFrame | None = None, checks: Checks = Checks.GATE) -> Build:
@@ -113,31 +107,31 @@ def build_lake(workspace: Workspace, documents: DataFrame | None = None, checks:
         JobFailed: If a check fails at the gate.
     """
     with cached(flatten_documents(workspace.lake.read() if documents is None else documents)) as flattened:
-        report_unreadable(workspace, flattened)
+        _report_unreadable(workspace, flattened)
         staging = lake_readings(flattened)
-        tables = star.star_tables(staging, star.lake_fact(staging), LAKE_FEED, padded_names=False)
+        tables = star.dimensions(staging, LAKE_FEED, padded_names=False) | {star.FACT: star.lake_fact(staging)}
         release = _Release(workspace, LAKE_FEED, workspace.gold, LAKE_REPORT)
         return release.run([star.staging_layer(staging, LAKE_FEED)], tables, checks)
 
 
-def gold_files(workspace: Workspace) -> DataFrame:
-    """The key and size of every data file under ``gold/``."""
-    listing = files.list_files(workspace.spark, workspace.root, "gold")
-    if listing.isEmpty():
-        log.warning("There are no files under gold/ in %s", workspace.root)
-    return listing
-
-
 def publish_lake_view(workspace: Workspace) -> DataFrame:
     """Publish the lake's typed readings as the session view ``<database>_lake_observations``."""
     flattened = flatten_documents(workspace.lake.read())
-    report_unreadable(workspace, flattened)
+    _report_unreadable(workspace, flattened)
     name = f"`{workspace.database}_lake_observations`"
     lake_readings(flattened).createOrReplaceTempView(name)
     return workspace.spark.table(name)
 
 
-def report_unreadable(workspace: Workspace, flattened: DataFrame) -> None:
+def gold_files(workspace: Workspace) -> DataFrame:
+    """The key and size of every data file under ``gold/``."""
+    listing = files.list_files(workspace.spark, workspace.root, "gold")
+    if listing.isEmpty():
+        log.warning("There are no files under gold/ in %s", workspace.root)
+    return listing
+
+
+def _report_unreadable(workspace: Workspace, flattened: DataFrame) -> None:
     """Store which documents could not be read in full, so that none passes for an empty answer."""
     counts = workspace.reports.publish_with_totals(
         "unreadable_documents",
@@ -149,6 +143,11 @@ def report_unreadable(workspace: Workspace, flattened: DataFrame) -> None:
         log.warning("%(malformed)d documents are malformed and %(partly)d have unreadable fields", counts)
 
 
+def _publish(workspace: Workspace, store: Store, tables: Tables) -> Tables:
+    writes = [partial(store.publish, name, rows) for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(workspace.spark, *writes)))
+
+
 @dataclass(frozen=True)
 class _Release:
     """Takes a star through its checks and into a store."""
@@ -158,49 +157,29 @@ class _Release:
     store: Store
     report_name: str
 
-    def run(self, upstream: list[Layer], tables: dict[str, DataFrame], checks: Checks) -> Build:
+    def run(self, upstream: list[gate.Layer], tables: Tables, checks: Checks) -> Build:
+        if checks is Checks.GATE:
+            return self._check_then_publish(upstream, tables)
+        published = self.publish(tables)
         if checks is Checks.SKIP:
-            return Build(self._publish(tables), report=None)
-        return self._gated(upstream, tables) if checks is Checks.GATE else self._lenient(upstream, tables)
+            return Build(published)
+        verdicts = gate.check_all([*upstream, *star.star_layers(published, self.feed)])
+        if failures := gate.describe_failures(verdicts):
+            log.warning("Published in spite of: %s", failures)
+        return Build(published, self._keep(verdicts))
 
-    def _gated(self, upstream: list[Layer], tables: dict[str, DataFrame]) -> Build:
+    def publish(self, tables: Tables) -> Tables:
+        return _publish(self.workspace, self.store, tables)
+
+    def _check_then_publish(self, upstream: list[gate.Layer], tables: Tables) -> Build:
         with ExitStack() as caches:
             tables = {name: caches.enter_context(cached(rows)) for name, rows in tables.items()}
-            results: list[_Result] = []
-            for layer in [*upstream, *star.star_layers(tables, self.feed)]:
-                results += _skip(layer) if _failed(results) else _check(layer, "fail")
-            report = self._keep(results)
-            if _failed(results):
-                raise JobFailed(f"The build stopped at: {', '.join(_failed(results))}.", report)
-            return Build(self._publish(tables), report)
-
-    def _lenient(self, upstream: list[Layer], tables: dict[str, DataFrame]) -> Build:
-        published = self._publish(tables)
-        layers = [*upstream, *star.star_layers(published, self.feed)]
-        results = _check([model for layer in layers for model in layer], "warn")
-        if _failed(results):
-            log.warning("Published in spite of: %s", ", ".join(_failed(results)))
-        return Build(published, self._keep(results))
-
-    def _publish(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return {name: self.store.publish(name, rows) for name, rows in tables.items()}
-
-    def _keep(self, results: list[_Result]) -> DataFrame:
-        report = small_frame(self.workspace.spark, results, _REPORT_SCHEMA)
+            verdicts = gate.check_in_order([*upstream, *star.star_layers(tables, self.feed)])
+            report = self._keep(verdicts)
+            if failures := gate.describe_failures(verdicts):
+                raise JobFailed(f"The build stopped at: {failures}.", report)
+            return Build(self.publish(tables), report)
+
+    def _keep(self, verdicts: list[gate.Verdict]) -> DataFrame:
+        report = small_frame(self.workspace.spark, verdicts, gate.REPORT_SCHEMA)
         return self.workspace.reports.publish(self.report_name, report.coalesce(1))
-
-
-def _check(models: Layer, status_on_failure: str) -> list[_Result]:
-    counts = count_violations([(model.rows, check) for model in models for check in model.checks])
-    return [
-        result._replace(failures=count, status=status_on_failure if count else "pass")
-        for result, count in zip(_skip(models), counts)
-    ]
-
-
-def _skip(models: Layer) -> list[_Result]:
-    return [_Result(model.name, check.name, check.column, None, "skipped") for model in models for check in model.checks]
-
-
-def _failed(results: list[_Result]) -> list[str]:
-    return [f"{r.check_name} on {r.model}.{r.column_name} ({r.failures})" for r in results if r.failures]

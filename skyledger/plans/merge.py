@@ -1,6 +1,7 @@
 """Keeping a published wide fact current without rebuilding it."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.feed import STATION_DAY, WEATHER
 from skyledger.models.staging import has_readings, stage_days
 from skyledger.models.star import with_day_keys
+from skyledger.operators.frames import without_nulls
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import cached
 from skyledger.sources.partitioned import PartitionedTable
@@ -42,15 +44,16 @@ class IncrementalFact:
         return self.table.read().drop("has_other_readings", "period_start")
 
     def rebuild(self, raw: DataFrame) -> None:
-        self.table.overwrite(self._fact_rows(self._with_period(stage_days(raw))))
+        """Replace the fact with that of the given raw rows. Rows with any null are ignored."""
+        self.table.overwrite(self._fact_rows(self._with_period(stage_days(without_nulls(raw)))))
 
-    def merge(self, new_loads: DataFrame) -> DataFrame:
-        """Apply raw rows to the fact and return the stored list of inserts, updates and deletes.
+    def merge(self, raw: DataFrame, after: date) -> DataFrame:
+        """Apply all loads after a date that the fact has caught up to, and return the stored changes.
 
-        ``new_loads`` must be all rows loaded after some date that the fact has caught up to.
-        They then outrank whatever is published for their readings, and merging them a second
-        time changes nothing.
+        Those loads outrank whatever is published for their readings, so the earlier ones are not
+        read, and merging them a second time changes nothing. Rows with any null are ignored.
         """
+        new_loads = without_nulls(raw).where(F.col("ingestion_date") > after)
         with cached(self._with_period(stage_days(new_loads))) as revised:
             changed = _changed_days(self.table.read_dates_of(revised), revised)
             changed = self.workspace.reports.publish(f"{self.name}_changes", changed)

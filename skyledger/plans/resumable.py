@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.extract import extract
+from skyledger.plans.extract import Extraction, extract
 from skyledger.plans.load import load_fetched
 from skyledger.plans.workspace import Workspace
 from skyledger.sources import files
@@ -48,6 +48,10 @@ class ResumableBackfill:
                 break
         return reached
 
+    def extraction(self) -> Extraction:
+        """What became of the fetches of all steps so far, those before a restart too."""
+        return Extraction.from_log(self.workspace, self.plan)
+
     def summary(self) -> DataFrame:
         """For each document in the plan: the run that last landed it, and its slice's stored rows."""
         document = ["station_id", "target_date"]

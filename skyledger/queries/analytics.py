@@ -51,6 +51,11 @@ def sensor_fault_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.flagged_readings(clean_readings(raw_table(spark, data_dir), *WEATHER.measures))
 
 
+def tenths_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a station sent tenths of a degree, with their means in degrees."""
+    return faults.stretches_in_tenths(clean_days(raw_table(spark, data_dir), *TEMPERATURES))
+
+
 def faulty_reading_classifier(spark: SparkSession, data_dir: str, train_before: date = date(2023, 10, 1)) -> DataFrame:
     """A fault score for the later and the open reviews, learnt from the earlier verdicts."""
     days = clean_days(raw_table(spark, data_dir), *TEMPERATURES)
@@ -72,6 +77,11 @@ def seasonal_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.seasonal_curves(_temperatures(spark, data_dir))
 
 
+def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each temperature's distance from its station's yearly curve."""
+    return climate.anomalies(_temperatures(spark, data_dir))
+
+
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations in four climate groups."""
     return climate.climate_groups(_temperatures(spark, data_dir))
@@ -83,7 +93,7 @@ def station_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's eight nearest stations within 50 km, which the analyses below compare it with."""
+    """Each station's eight nearest stations within 50 km."""
     return network.station_neighbours(station_metadata(spark, data_dir))
 
 
@@ -95,17 +105,22 @@ def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures for outages of more than three days, from models against the neighbours."""
-    return network.impute_long_gaps(_temperatures(spark, data_dir), station_neighbours(spark, data_dir))
+    return network.impute_long_gaps(*_temperature_network(spark, data_dir))
 
 
 def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and size of each lasting shift in a station's temperatures against its neighbours."""
-    return breaks.find_breaks(_temperatures(spark, data_dir), station_neighbours(spark, data_dir))
+    return breaks.find_breaks(*_temperature_network(spark, data_dir))
 
 
 def station_break_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature, adjusted for the lasting shifts that its series went through afterwards."""
-    return breaks.adjust(_temperatures(spark, data_dir), station_breaks(spark, data_dir))
+    temperatures, neighbours = _temperature_network(spark, data_dir)
+    return breaks.adjust(temperatures, breaks.find_breaks(temperatures, neighbours))
+
+
+def _temperature_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return network.reporting_network(_temperatures(spark, data_dir), station_metadata(spark, data_dir))
 
 
 def _temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

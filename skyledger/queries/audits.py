@@ -41,6 +41,11 @@ def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.service_reliability(request_log(spark, data_dir))
 
 
+def lookback_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often asking again for an earlier day changed its document, by the day's age."""
+    return deliveries.refetch_outcomes(request_log(spark, data_dir))
+
+
 def station_freshness(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Which configured stations have stopped delivering or never did."""
     return deliveries.freshness(station_list(spark, data_dir), raw_table(spark, data_dir), as_of)
@@ -61,6 +66,11 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(history.value_history(raw_table(spark, data_dir)))
 
 
+def withdrawn_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings lost to an out-of-range revision, with their last plausible value."""
+    return decimals_as_doubles(history.withdrawn(raw_table(spark, data_dir)))
+
+
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late readings and revisions arrive, to judge whether the lookback is long enough."""
     return history.lag_profile(raw_table(spark, data_dir))

@@ -10,7 +10,7 @@ from skyledger.models import star, stations
 from skyledger.models.documents import flatten_documents, lake_readings
 from skyledger.models.staging import clean_days, clean_readings, stage
 from skyledger.operators.dimensions import date_dimension, entity_dimension
-from skyledger.operators.frames import decimals_as_doubles, without_nulls
+from skyledger.operators.frames import decimals_as_doubles
 from skyledger.plans import build
 from skyledger.plans.build import Checks
 from skyledger.plans.merge import IncrementalFact
@@ -34,8 +34,9 @@ EVENTS = Feed(
 
 def staging_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of cleaned readings: no null values, latest revisions, no impossible temperatures."""
-    raw_path = table_path(data_dir, "raw_observations")
-    return decimals_as_doubles(build.publish_staging_view(Workspace.scratch(spark), raw_path))
+    workspace = Workspace.scratch(spark)
+    build.publish_staging_view(workspace, table_path(data_dir, "raw_observations"))
+    return decimals_as_doubles(workspace.warehouse.read(star.STAGING))
 
 
 def staging_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,13 @@ def fact_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(build.build_lake(Workspace.scratch(spark), documents, Checks.SKIP).fact)
 
 
+def dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported long star as a consumer reads it: each fact row joined to its station and day."""
+    exported = build.build_lake(Workspace.scratch(spark), snapshot.lake_documents(spark, data_dir), Checks.SKIP)
+    readings = star.resolve_keys(exported.tables).select("station_id", "date_day", "day_name", "datatype", "value")
+    return decimals_as_doubles(readings)
+
+
 def gold_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and size of every file that a lake build leaves under ``gold/``."""
     workspace = Workspace.scratch(spark)
@@ -87,10 +95,10 @@ def swapped_feed_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_wide_merge(spark: SparkSession, data_dir: str, published_up_to: date = date(2023, 12, 31)) -> DataFrame:
     """Publish the wide fact from the earlier loads, merge the later ones in, and return the changes."""
-    raw = without_nulls(snapshot.raw_table(spark, data_dir))
+    raw = snapshot.raw_table(spark, data_dir)
     fact = IncrementalFact(Workspace.scratch(spark))
     fact.rebuild(raw.where(F.col("ingestion_date") <= published_up_to))
-    return decimals_as_doubles(fact.merge(raw.where(F.col("ingestion_date") > published_up_to)))
+    return decimals_as_doubles(fact.merge(raw, after=published_up_to))
 
 
 def dim_station_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from skyledger.audits import profiles
 from skyledger.feed import WEATHER
 from skyledger.models.screening import rejected_fields
 from skyledger.models.staging import stage
-from skyledger.models.star import source_layer
-from skyledger.operators.checks import AcceptedValues, Relationships, Unique
+from skyledger.operators.checks import AcceptedValues, Relationships, Unique, null_violations
 from skyledger.operators.frames import decimals_as_doubles, union_all
 from skyledger.plans.build import Checks, build_lake, build_quarantined, build_star
 from skyledger.plans.errors import JobFailed
@@ -26,7 +25,7 @@ IDENTIFYING_COLUMNS = [
 
 
 def warehouse_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fate of each check in a strict warehouse build, whether or not the build got through."""
+    """The fate of each check in a gated warehouse build, whether or not the build got through."""
     try:
         return build_star(Workspace.scratch(spark), snapshot.raw_table(spark, data_dir)).report
     except JobFailed as failure:
@@ -34,7 +33,7 @@ def warehouse_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fate of each check in a strict lake build, whether or not the build got through."""
+    """The fate of each check in a gated lake build, whether or not the build got through."""
     try:
         return build_lake(Workspace.scratch(spark), snapshot.lake_documents(spark, data_dir)).report
     except JobFailed as failure:
@@ -52,7 +51,7 @@ def quality_report_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_build_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each table after quarantining bad rows and building strictly from the rest."""
+    """The size of each table after quarantining bad rows and building from the rest behind the gate."""
     build = build_quarantined(Workspace.scratch(spark), snapshot.raw_table(spark, data_dir))
     return union_all(
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
@@ -62,10 +61,7 @@ def warehouse_build_quarantined(spark: SparkSession, data_dir: str) -> DataFrame
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that break the source's not-null checks, once per offending column."""
-    (source,) = source_layer(decimals_as_doubles(snapshot.raw_table(spark, data_dir)), WEATHER)
-    return union_all(
-        check.violations(source.rows).select(F.lit(check.column).alias("column_name"), "*") for check in source.checks
-    )
+    return decimals_as_doubles(null_violations(snapshot.raw_table(spark, data_dir), WEATHER.required))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,15 +55,19 @@ class Database:
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database":
-        """The database that ``spark.skyledger.database.url`` names.
+        """The database that ``spark.skyledger.database.url`` names."""
+        if not (url := spark.conf.get(URL_SETTING, None)):
+            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
+        return cls(spark, url)
+
+    @classmethod
+    def configured_or_embedded(cls, spark: SparkSession) -> "Database":
+        """The configured database or, on one machine, a new Derby database in this process's memory.
 
-        Without that setting, a session on one machine gets a new Derby database in the memory
-        of its own process. Executors in other processes could not reach that one.
+        Executors in other processes could not reach an embedded database.
         """
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
-        if not runs_on_one_machine(spark):
-            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
+        if spark.conf.get(URL_SETTING, None) or not runs_on_one_machine(spark):
+            return cls.configured(spark)
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:skyledger_{uuid.uuid4().hex};create=true")
 
