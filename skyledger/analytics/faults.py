@@ -10,6 +10,7 @@ from skyledger.analytics.series import EARTHLY_RANGE, SERIES, SHORT_GAP_DAYS, ST
 from skyledger.feed import AMOUNTS, READING, STATION_DAY, TEMPERATURES
 from skyledger.functions.arrays import labels_that_apply, median
 from skyledger.operators.frames import decimals_as_doubles
+from skyledger.operators.joins import join_hot_keys, shuffled
 from skyledger.operators.regression import fit
 from skyledger.scratch import materialize
 
@@ -69,7 +70,7 @@ def stretches_in_tenths(days: DataFrame, min_days: int = 3) -> DataFrame:
         return ~F.col(measure).between(lowest, highest) & F.col(measure).between(10 * lowest, 10 * highest)
 
     suspects = days.where(needs_scaling("temp_max_c") | needs_scaling("temp_min_c"))
-    means = [F.avg(F.col(name).cast("double") / 10).alias(f"scaled_{name}") for name in ("temp_max_c", "temp_min_c")]
+    means = [F.avg(F.col(name) / 10).alias(f"scaled_{name}") for name in ("temp_max_c", "temp_min_c")]
     return STATION_DAYS.spells(suspects, min_days, *means, max_hole_days=SHORT_GAP_DAYS)
 
 
@@ -107,10 +108,11 @@ def _with_context(reviews: DataFrame, days: DataFrame) -> DataFrame:
         .withColumn("day", F.date_add("observation_date", "offset"))
     )
     is_high, distance = F.col("datatype") == "TMAX", F.abs("offset")
-    high, low = F.col("temp_max_c").cast("double"), F.col("temp_min_c").cast("double")
+    high, low = F.col("temp_max_c"), F.col("temp_min_c")
     same, opposite = F.when(is_high, high).otherwise(low), F.when(is_high, low).otherwise(high)
     context = (
-        wanted.join(days.withColumnRenamed("observation_date", "day"), ["station_id", "day"])
+        shuffled(wanted)
+        .join(days.withColumnRenamed("observation_date", "day"), ["station_id", "day"])
         .groupBy(*READING)
         .agg(
             F.collect_list(F.when(distance > 0, same)).alias("nearby"),
@@ -119,7 +121,7 @@ def _with_context(reviews: DataFrame, days: DataFrame) -> DataFrame:
             median(F.collect_list(F.when(distance > 0, high - low))).alias("usual_range"),
         )
     )
-    return reviews.join(context, READING, "left")
+    return join_hot_keys(reviews, context, READING, "left")
 
 
 def _review_features() -> dict[str, Column]:

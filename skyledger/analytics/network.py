@@ -9,6 +9,7 @@ from skyledger.feed import READING, STATION_DAY
 from skyledger.functions.arrays import median
 from skyledger.models.stations import located_stations
 from skyledger.operators.frames import decimals_as_doubles
+from skyledger.operators.joins import join_hot_keys
 from skyledger.operators.linkage import linked_groups
 from skyledger.operators.neighbours import daily_neighbour_values, nearest_neighbours, paired_blocks
 from skyledger.scratch import materialize
@@ -37,7 +38,7 @@ def reporting_network(readings: DataFrame, metadata: DataFrame) -> tuple[DataFra
 def site_groups(metadata: DataFrame, radius_km: float = 10) -> DataFrame:
     """Group the stations that chains of close neighbours connect. One without a place stays alone."""
     linked = linked_groups(located_stations(metadata), "station_id", radius_km)
-    sized = linked.join(linked.groupBy("group_id").count(), "group_id")
+    sized = join_hot_keys(linked, linked.groupBy("group_id").count(), "group_id")
     return (
         metadata.select("station_id")
         .distinct()

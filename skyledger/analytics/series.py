@@ -16,8 +16,8 @@ SHORT_GAP_DAYS = 3
 
 
 def if_earthly(temperature: str) -> Column:
-    """The temperature as a double, or null if no weather could have caused it."""
-    return F.when(F.col(temperature).between(*EARTHLY_RANGE), F.col(temperature).cast("double"))
+    """The temperature, or null if no weather could have caused it."""
+    return F.when(F.col(temperature).between(*EARTHLY_RANGE), F.col(temperature))
 
 
 def earthly(temperatures: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """The reports that consumers of the star ask for most."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.series import STATION_DAYS
 from skyledger.feed import AMOUNTS, STATION_DAY, TEMPERATURES
-from skyledger.functions.aggregates import total
 from skyledger.models.stations import current_records
-from skyledger.operators.dimensions import look_up
-from skyledger.operators.frames import decimals_as_doubles, top_rows
+from skyledger.operators.frames import top_rows
+from skyledger.operators.joins import look_up
 
 WET_DAY_MM = 1
 
@@ -22,12 +21,12 @@ def station_months(days: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("days_reported"),
             (F.count("*") / month_length).alias("completeness"),
-            F.avg(_double("temp_max_c")).alias("mean_temp_max_c"),
-            F.max(_double("temp_max_c")).alias("highest_temp_c"),
-            F.avg(_double("temp_min_c")).alias("mean_temp_min_c"),
-            F.min(_double("temp_min_c")).alias("lowest_temp_c"),
-            total("precipitation_mm").alias("precipitation_mm"),
-            total("snowfall_mm").alias("snowfall_mm"),
+            F.avg("temp_max_c").alias("mean_temp_max_c"),
+            F.max("temp_max_c").alias("highest_temp_c"),
+            F.avg("temp_min_c").alias("mean_temp_min_c"),
+            F.min("temp_min_c").alias("lowest_temp_c"),
+            F.sum("precipitation_mm").alias("precipitation_mm"),
+            F.sum("snowfall_mm").alias("snowfall_mm"),
             F.count_if(F.col("precipitation_mm") >= WET_DAY_MM).alias("wet_days"),
         )
     )
@@ -42,7 +41,7 @@ def country_rollup(days: DataFrame, metadata: DataFrame) -> DataFrame:
     means = {"mean_temp_max_c": "temp_max_c", "mean_precipitation_mm": "precipitation_mm"}
     parts = {"station_days": F.count("*")}
     for measure in means.values():
-        parts |= {f"{measure}_sum": F.sum(_double(measure)), f"{measure}_count": F.count(measure)}
+        parts |= {f"{measure}_sum": F.sum(measure), f"{measure}_count": F.count(measure)}
     calendar = {"year": F.year("observation_date").cast("long"), "month": F.month("observation_date").cast("long")}
     keys = ["station_id", *calendar]
 
@@ -69,7 +68,7 @@ def country_rollup(days: DataFrame, metadata: DataFrame) -> DataFrame:
 def rolling_metrics(days: DataFrame) -> DataFrame:
     """Each station day's trailing weekly mean high, 30-day precipitation and change in the high."""
     week, month = STATION_DAYS.between(-6, 0), STATION_DAYS.between(-29, 0)
-    return STATION_DAYS.numbered(decimals_as_doubles(days)).select(
+    return STATION_DAYS.numbered(days).select(
         *STATION_DAY,
         F.avg("temp_max_c").over(week).alias("mean_temp_max_7d"),
         F.sum("precipitation_mm").over(month).alias("precipitation_30d"),
@@ -82,7 +81,7 @@ def dry_runs(days: DataFrame, min_days: int = 10) -> DataFrame:
     """Each unbroken run of dry days, and how hot it got. A day without a valid amount ends a run."""
     amount = F.col("precipitation_mm")
     dry = days.where((amount >= 0) & (amount < WET_DAY_MM))
-    return STATION_DAYS.spells(dry, min_days, F.max(_double("temp_max_c")).alias("highest_temp_c"))
+    return STATION_DAYS.spells(dry, min_days, F.max("temp_max_c").alias("highest_temp_c"))
 
 
 def daily_extremes(readings: DataFrame, count: int = 5) -> DataFrame:
@@ -91,8 +90,5 @@ def daily_extremes(readings: DataFrame, count: int = 5) -> DataFrame:
     contenders = readings.where(datatype.isin(*TEMPERATURES) | (datatype.isin(*AMOUNTS) & (value > 0)))
     order = [F.when(datatype == "TMIN", value), value.desc(), "station_id"]
     leaders = top_rows(contenders, ["observation_date", "datatype"], order, count)
-    return leaders.select("observation_date", "datatype", F.col("rank_no").cast("long"), "station_id", _double("value"))
-
-
-def _double(column: str) -> Column:
-    return F.col(column).cast("double")
+    rank_no = F.col("rank_no").cast("long")
+    return leaders.select("observation_date", "datatype", rank_no, "station_id", value.cast("double"))

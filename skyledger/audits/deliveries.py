@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.feed import FETCH, LOOKBACK_DAYS
 from skyledger.models.documents import answer_precedence, well_formed, with_answered_records
-from skyledger.operators.dimensions import look_up
+from skyledger.operators.joins import look_up
 from skyledger.operators.revisions import latest
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.feed import READING, SLICE
-from skyledger.operators.dimensions import look_up
 from skyledger.operators.frames import union_all, without_nulls
+from skyledger.operators.joins import join_hot_keys, look_up
 
 # A theta sketch keeps the 2**14 smallest hashes, for a standard error of 0.8 percent. Unlike that
 # of a HyperLogLog sketch, its estimate does not depend on the order or repetition of the rows.
@@ -19,9 +19,15 @@ _TRACKED_STATIONS = 5_000
 
 
 def repeated_readings(raw: DataFrame) -> DataFrame:
-    """The readings held more than once, with their numbers of distinct values and loads."""
+    """The readings held more than once, with their numbers of distinct values and loads.
+
+    Most readings are held once. Counting hashes rules those out cheaply, before the costly distinct counts.
+    """
+    hashed = raw.withColumn("hash", F.xxhash64(*READING))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     return (
-        raw.groupBy(*READING)
+        join_hot_keys(hashed, repeated, "hash", "left_semi")
+        .groupBy(*READING)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("value").alias("value_count"),

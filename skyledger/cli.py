@@ -17,6 +17,7 @@ from skyledger.plans.errors import JobFailed
 from skyledger.plans.export import export_documents
 from skyledger.plans.extract import extract, land_backlog
 from skyledger.plans.merge import IncrementalFact
+from skyledger.plans.release import Checks
 from skyledger.plans.resumable import ResumableBackfill
 from skyledger.plans.workspace import Workspace
 from skyledger.queries.index import all_queries
@@ -52,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(workspace: Workspace, options: Namespace) -> None:
     """Do the whole job for one run date, or for a range of them."""
     job = runs.run_warehouse if options.star == "warehouse" else runs.run_lake
-    job(workspace, *_fetching(workspace.spark, options), build.Checks(options.checks)).raise_for_failures()
+    job(workspace, *_fetching(workspace.spark, options), Checks(options.checks)).raise_for_failures()
 
 
 def _extract(workspace: Workspace, options: Namespace) -> None:
@@ -69,7 +70,7 @@ def _backfill(workspace: Workspace, options: Namespace) -> None:
     """Land and load a long range of runs in steps that survive a restart, then build the wide star."""
     backfill = ResumableBackfill(workspace, *_fetching(workspace.spark, options), options.runs_per_step, options.name)
     backfill.run()
-    build.build_warehouse(workspace, build.Checks(options.checks))
+    build.build_warehouse(workspace, Checks(options.checks))
     backfill.extraction().raise_for_failures()
 
 
@@ -91,7 +92,7 @@ def _reload(workspace: Workspace, options: Namespace) -> None:
 def _build(workspace: Workspace, options: Namespace) -> None:
     """Build a star without fetching or loading."""
     job = build.build_warehouse if options.star == "warehouse" else build.build_lake
-    job(workspace, checks=build.Checks(options.checks))
+    job(workspace, checks=Checks(options.checks))
 
 
 def _quarantine(workspace: Workspace, _: Namespace) -> None:
@@ -101,7 +102,7 @@ def _quarantine(workspace: Workspace, _: Namespace) -> None:
 
 def _replay(workspace: Workspace, options: Namespace) -> None:
     """Rebuild the raw table and the wide star from the lake."""
-    runs.replay_warehouse(workspace, build.Checks(options.checks)).raise_for_failures()
+    runs.replay_warehouse(workspace, Checks(options.checks)).raise_for_failures()
 
 
 def _merge(workspace: Workspace, options: Namespace) -> None:
@@ -196,7 +197,7 @@ def _fetch_options(parser: ArgumentParser) -> None:
 
 
 def _check_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--checks", choices=[mode.value for mode in build.Checks], default=build.Checks.GATE.value)
+    parser.add_argument("--checks", choices=[mode.value for mode in Checks], default=Checks.GATE.value)
 
 
 def _star_options(parser: ArgumentParser) -> None:

@@ -11,12 +11,16 @@ The rules are SQL expressions so that the stored view and the DataFrames share o
 The winner is a ``max``, which combines before the shuffle and also works on a stream.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.feed import READING, WEATHER, Feed
 from skyledger.functions.arrays import labels_that_apply
 from skyledger.operators.frames import without_nulls
+from skyledger.operators.joins import semi_join
+from skyledger.scratch import materialize
 
 
 def stage(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
@@ -35,6 +39,21 @@ def winning_rows(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
     )
 
 
+def staged_values(source: DataFrame, column: str, feed: Feed = WEATHER) -> DataFrame:
+    """The distinct entities or days in staging, without shuffling all readings to find them.
+
+    One is sure to be there if it has a reading that no limit applies to, or no oversized row at
+    all. Only the rows of the others are staged.
+    """
+    rows = _usable_rows(source, feed)
+    has_unlimited = F.count_if(~F.col(feed.attribute).isin(*feed.limited)) > 0
+    is_all_plausible = F.count_if(is_plausible(feed, _name(feed.value))) == F.count("*")
+    values = materialize(rows.groupBy(column).agg((has_unlimited | is_all_plausible).alias("is_sure")))
+    doubtful = semi_join(rows, values.where(~F.col("is_sure")).select(column))
+    survivors = stage(doubtful, replace(feed, day_source=None)).select(column).distinct()
+    return values.where("is_sure").select(column).union(survivors)
+
+
 def staging_query(relation: str, feed: Feed = WEATHER) -> str:
     """``stage`` as a SQL query over the given relation, for a stored view."""
     grain = ", ".join(map(_name, feed.grain))
@@ -57,10 +76,11 @@ def stage_days(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
     keeps its row, so that incremental jobs can see the withdrawal; ``has_readings`` tells such
     days apart.
     """
-    attribute, row = F.col(feed.attribute), revision(feed)
+    attribute, row = F.col(feed.attribute), F.col("revision")
     winners = [F.max(F.when(attribute == code, row)).alias(name) for code, name in feed.measures.items()]
     days = (
         _usable_rows(source, feed)
+        .select(*feed.grain, revision(feed).alias("revision"))
         .groupBy(feed.entity, feed.day)
         .agg(
             *winners,
@@ -103,8 +123,8 @@ def clean_readings(raw: DataFrame, *datatypes: str) -> DataFrame:
 
 
 def clean_days(raw: DataFrame, *datatypes: str) -> DataFrame:
-    """``clean_readings`` as one row per station and day, with one column per measure."""
-    return surviving_days(_identified(raw, datatypes))
+    """``clean_readings`` as one row per station and day, with one column of doubles per measure."""
+    return surviving_days(_identified(raw, datatypes), replace(WEATHER, value_type="double"))
 
 
 def revision(feed: Feed = WEATHER) -> Column:
@@ -122,7 +142,7 @@ def is_plausible(feed: Feed, value: str) -> Column:
 
 
 def _identified(raw: DataFrame, datatypes: tuple[str, ...]) -> DataFrame:
-    rows = without_nulls(raw, READING)
+    rows = without_nulls(raw, [*READING, "value"])
     return rows.where(F.col("datatype").isin(*datatypes)) if datatypes else rows
 
 

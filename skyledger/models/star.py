@@ -10,7 +10,8 @@ from skyledger.feed import WEATHER, Feed
 from skyledger.functions.keys import dimension_key, surrogate_key
 from skyledger.models.staging import stage, surviving_days
 from skyledger.operators.checks import AcceptedValues, Check, NotNull, Relationships, Unique, UniqueCombination
-from skyledger.operators.dimensions import date_dimension, entity_dimension, look_up
+from skyledger.operators.dimensions import date_dimension, entity_dimension
+from skyledger.operators.joins import look_up
 
 SOURCE = "raw_observations"
 STAGING = "stg_observations"
@@ -27,24 +28,14 @@ class Model:
     checks: Sequence[Check]
 
 
-def fact(staging: DataFrame, feed: Feed = WEATHER) -> DataFrame:
-    """The warehouse's fact: wide if the feed has measures, else one keyed row per reading.
+def fact(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
+    """The warehouse's fact: wide if the feed has measures, else one keyed row per staged reading.
 
-    A wide fact has one row per entity and day. A day with none of the measures has a row of nulls.
+    A wide fact has one row per entity and day, and a day with none of the measures has a row of
+    nulls. Either kind takes a single shuffle, cleaning included.
     """
     if not feed.measures:
-        return _with_keys(staging.select(*feed.grain, feed.staged_value), feed, feed.grain)
-    measures = [
-        F.max(F.when(F.col(feed.attribute) == code, F.col(feed.staged_value))).alias(name)
-        for code, name in feed.measures.items()
-    ]
-    return with_day_keys(staging.groupBy(feed.entity, feed.day).agg(*measures), feed)
-
-
-def fact_from_source(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
-    """The same rows as ``fact`` over the staged source, with one shuffle in all."""
-    if not feed.measures:
-        return fact(stage(source, feed), feed)
+        return _with_keys(stage(source, feed).select(*feed.grain, feed.staged_value), feed, feed.grain)
     return with_day_keys(surviving_days(source, feed), feed)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.feed import STATION_DAY
 from skyledger.functions.geo import is_located
 from skyledger.functions.keys import surrogate_key
-from skyledger.operators.dimensions import look_up
+from skyledger.operators.joins import look_up
 from skyledger.operators.revisions import as_of_join, latest, version_periods
 
 SITE = ["country", "latitude", "longitude", "elevation_m"]
@@ -53,7 +53,7 @@ def station_history(metadata: DataFrame) -> DataFrame:
 
 def highs_with_site(days: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each station day's high, with the site that the station had on that day."""
-    highs = days.select(*STATION_DAY, F.col("temp_max_c").cast("double"))
+    highs = days.select(*STATION_DAY, "temp_max_c")
     return as_of_join(highs, _daily_records(metadata, SITE), "station_id", "observation_date", "valid_from")
 
 

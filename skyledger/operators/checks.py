@@ -1,105 +1,156 @@
 """Data-quality checks. Each one is a query for violations and passes when it finds none."""
 
 import operator
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import ClassVar, Protocol
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.aggregates import sum_or_zero
 from skyledger.functions.arrays import labels_that_apply
+from skyledger.operators.frames import union_all
+from skyledger.operators.joins import join_hot_keys
 
 
-class Check(Protocol):
-    """``name`` and ``column`` label the check in reports."""
+class Check(ABC):
+    """A rule that is judged on the groups of rows that agree in its ``columns``.
+
+    Groups are combined before the shuffle, so a hot value weighs no more than any other.
+    ``name`` and ``column`` label the check in reports.
+    """
 
     name: ClassVar[str]
     column: str
 
-    def violations(self, rows: DataFrame) -> DataFrame: ...
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
+    def concerns(self) -> Column:
+        """The rows that can take part in a violation. The scan may skip all others."""
+        return F.lit(True)
+
+    @abstractmethod
+    def failures(self) -> Column:
+        """An aggregate for the number of violations in one group. Null counts as none."""
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        """One row per violation. By default that is an offending group, with its ``row_count``."""
+        groups = rows.where(self.concerns()).groupBy(*self.columns)
+        judged = groups.agg(F.count("*").alias("row_count"), self.failures().alias("failures"))
+        return judged.where(F.col("failures") > 0).drop("failures")
 
 
 @dataclass(frozen=True)
-class NotNull:
+class NotNull(Check):
     """One violation per row with a null in the column."""
 
-    name: ClassVar[str] = "not_null"
+    name = "not_null"
     column: str
 
+    def concerns(self) -> Column:
+        return F.col(self.column).isNull()
+
+    def failures(self) -> Column:
+        return F.count_if(self.concerns())
+
     def violations(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(self.column).isNull())
+        return rows.where(self.concerns())
 
 
 @dataclass(frozen=True)
-class Unique:
+class Unique(Check):
     """One violation per value that occurs in several rows. Nulls pass."""
 
-    name: ClassVar[str] = "unique"
+    name = "unique"
     column: str
 
-    def violations(self, rows: DataFrame) -> DataFrame:
-        return UniqueCombination([self.column]).violations(rows.where(F.col(self.column).isNotNull()))
+    def failures(self) -> Column:
+        return F.when(F.col(self.column).isNotNull() & (F.count("*") > 1), 1)
 
 
 @dataclass(frozen=True)
-class UniqueCombination:
+class UniqueCombination(Check):
     """One violation per combination that occurs in several rows. Nulls group together."""
 
-    name: ClassVar[str] = "unique_combination"
-    columns: Sequence[str]
+    name = "unique_combination"
+    combination: Sequence[str]
     column: str = "grain"
 
-    def violations(self, rows: DataFrame) -> DataFrame:
-        return _row_counts(rows, self.columns).where(F.col("row_count") > 1)
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return tuple(self.combination)
+
+    def failures(self) -> Column:
+        return F.when(F.count("*") > 1, 1)
 
 
 @dataclass(frozen=True)
-class AcceptedValues:
+class AcceptedValues(Check):
     """One violation per distinct value that is not in the list. Nulls pass."""
 
-    name: ClassVar[str] = "accepted_values"
+    name = "accepted_values"
     column: str
     values: Sequence[str]
 
-    def violations(self, rows: DataFrame) -> DataFrame:
-        return _row_counts(rows.where(~F.col(self.column).isin(*self.values)), [self.column])
+    def concerns(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
+    def failures(self) -> Column:
+        return F.when(self.concerns(), 1)
 
 
 @dataclass(frozen=True)
-class Relationships:
+class Relationships(Check):
     """One violation per row whose key is not in the parent's column of that name. Nulls pass."""
 
-    name: ClassVar[str] = "relationships"
+    name = "relationships"
     column: str
     parent: DataFrame
 
+    def failures(self) -> Column:
+        key = F.col(self.column)
+        return F.when(key.isin(self._parent_keys()), 0).otherwise(F.count(key))
+
     def violations(self, rows: DataFrame) -> DataFrame:
         keyed = rows.where(F.col(self.column).isNotNull())
-        parents = self.parent.select(self.column).distinct()
-        return keyed.join(parents, self.column, "left_anti").select(*rows.columns)
+        return join_hot_keys(keyed, self._parent_keys(), self.column, "left_anti").select(*rows.columns)
+
+    def _parent_keys(self) -> DataFrame:
+        return self.parent.select(self.column).distinct()
 
 
 def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The violations of several ``NotNull`` checks from one scan, each under its ``column_name``."""
-    is_null = {name: F.col(name).isNull() for name in columns}
+    is_null = {name: NotNull(name).concerns() for name in columns}
     offending = rows.where(reduce(operator.or_, is_null.values()))
     return offending.select(F.explode(labels_that_apply(is_null)).alias("column_name"), *rows.columns)
 
 
 def count_violations(rows: DataFrame, checks: Sequence[Check]) -> list[int]:
-    """The number of violations of each check, from one query. No two checks may share a label."""
-    labelled = [
-        check.violations(rows).agg(F.lit(check.name), F.lit(check.column), F.count("*"))
-        for check in checks
-        if not isinstance(check, NotNull)
-    ]
-    if required := [check.column for check in checks if isinstance(check, NotNull)]:
-        labelled.append(null_violations(rows, required).groupBy(F.lit(NotNull.name), "column_name").count())
-    counts = {(name, column): count for name, column, count in reduce(DataFrame.union, labelled).collect()}
-    return [counts.get((check.name, check.column), 0) for check in checks]
-
-
-def _row_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
+    """The number of violations of each check, from one query. Checks on the same columns share a pass."""
+    labelled = {f"check_{number}": check for number, check in enumerate(checks)}
+    passes: dict[tuple[str, ...], dict[str, Check]] = {}
+    for label, check in labelled.items():
+        passes.setdefault(_grouping(check, checks), {})[label] = check
+    groups = union_all(
+        rows.where(reduce(operator.or_, [check.concerns() for check in shared.values()]))
+        .groupBy(*columns)
+        .agg(*[check.failures().alias(label) for label, check in shared.items()])
+        .select(*shared)
+        for columns, shared in passes.items()
+    )
+    (counts,) = groups.agg(*map(sum_or_zero, labelled)).collect()
+    return list(counts)
+
+
+def _grouping(check: Check, checks: Sequence[Check]) -> tuple[str, ...]:
+    """Nulls can be counted in any grouping, so they join the widest pass, at best one that reads their column."""
+    if not isinstance(check, NotNull):
+        return check.columns
+    others = [other.columns for other in checks if not isinstance(other, NotNull)]
+    return max(others, key=lambda columns: (check.column in columns, len(columns)), default=())

@@ -7,6 +7,7 @@ needs about as many passes as the logarithm of the longest chain, and never adds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import join_hot_keys
 from skyledger.scratch import materialize
 
 
@@ -36,14 +37,15 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on from its root to the lowest node that this root links to."""
-    onward = links.join(_lowest_roots(links).toDF("root", "lowest"), "root", "left")
+    onward = join_hot_keys(links, _lowest_roots(links).toDF("root", "lowest"), "root", "left")
     return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node only the link to its lowest root, and link its other roots to that one."""
     follower = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_lowest_roots(links), "node").select(follower, "lowest").toDF("node", "root").distinct()
+    relinked = join_hot_keys(links, _lowest_roots(links), "node").select(follower, "lowest")
+    return relinked.toDF("node", "root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

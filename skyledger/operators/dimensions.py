@@ -1,4 +1,4 @@
-"""Building dimensions and looking rows up in them."""
+"""Building dimensions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +38,3 @@ def date_dimension(rows: DataFrame, day: str, padded_names: bool = False) -> Dat
         )
         .withColumns(names)
     )
-
-
-def look_up(rows: DataFrame, dimension: DataFrame, on: str, *attributes: str) -> DataFrame:
-    """Attach a dimension's attributes. A row with a null or unknown key stays and gets nulls.
-
-    There is no hint: Spark broadcasts the dimension only if it finds it small, and otherwise
-    splits the partitions of hot keys.
-    """
-    return rows.join(dimension.select(on, *attributes), on, "left")

@@ -1,7 +1,7 @@
 """Small helpers for shaping DataFrames."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -28,10 +28,11 @@ def without_nulls(rows: DataFrame, columns: Sequence[str] | None = None) -> Data
     return rows.where(reduce(operator.and_, [F.col(c).isNotNull() for c in columns or rows.columns]))
 
 
-def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``keys`` in its columns. Null equals null."""
-    matches = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
-    return rows.alias("rows").join(keys.alias("keys"), matches, "left_anti")
+def is_one_of(column: str, values: Collection) -> Column:
+    """Like ``isin``, but never null, and ``None`` among the values matches a null."""
+    is_null = F.col(column).isNull()
+    is_listed = ~is_null & F.col(column).isin([value for value in values if value is not None])
+    return is_listed | is_null if None in values else is_listed
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:

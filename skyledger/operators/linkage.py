@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.operators.components import connected_components
 from skyledger.operators.frames import top_rows, union_all
+from skyledger.operators.joins import join_hot_keys, shuffled
 from skyledger.scratch import materialize
 
 # How many spots of each box are compared directly before the box is split instead.
@@ -31,7 +32,7 @@ def linked_groups(places: DataFrame, key: str, radius_km: float) -> DataFrame:
     spot = geo.position(F.col("latitude"), F.col("longitude"))
     points = places.select(key, spot.alias("spot")).withColumn("cell", geo.grid_cell(F.col("spot"), side))
     homes = points.groupBy("cell").agg(F.min(key).alias("home"))
-    points = materialize(points.join(homes, "cell").drop("cell"))
+    points = materialize(join_hot_keys(points, homes, "cell").drop("cell"))
 
     roots = connected_components(_links_between_homes(points.select("home", "spot").distinct(), side, reach))
     grouped = points.join(roots.toDF("home", "root"), "home", "left")
@@ -67,7 +68,7 @@ def _nearby_pairs(boxes: DataFrame) -> DataFrame:
     offsets = ", ".join(f"named_struct('x', {x}, 'y', {y}, 'z', {z})" for x, y, z in _OFFSETS)
     firsts = boxes.toDF("first").withColumn("offset", F.explode(F.expr(f"array({offsets})")))
     nearby_cell = geo.vector(lambda axis: F.col("first.cell")[axis] + F.col("offset")[axis])
-    return firsts.join(boxes.toDF("second"), nearby_cell == F.col("second.cell"))
+    return shuffled(firsts).join(boxes.toDF("second"), nearby_cell == F.col("second.cell"))
 
 
 def _pairs_of_parts(unsettled: DataFrame, parts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.functions.arrays import with_value
 from skyledger.operators.frames import top_rows
+from skyledger.operators.joins import join_hot_keys, shuffled
 
 # Distances are compared to the micrometre, so that rounding noise cannot break a tie.
 _DISTANCE_DECIMALS = 9
@@ -41,7 +42,8 @@ def nearest_neighbours(places: DataFrame, key: str, count: int, radius_km: float
     probes = _cells_within_radius(_sufficient_radii(targets, wanted, reach).withColumn("level", level), side)
 
     candidates = (
-        probes.join(targets.select("level", "cell", key, F.col("spot").alias("target")), ["level", "cell"])
+        shuffled(probes)
+        .join(targets.select("level", "cell", key, F.col("spot").alias("target")), ["level", "cell"])
         .withColumn("chord", geo.distance(F.col("spot"), F.col("target")))
         .where(F.col("chord") <= F.col("radius"))
         .select("spot", F.round("chord", _DISTANCE_DECIMALS).alias("chord"), F.col(key).alias("id"))
@@ -53,7 +55,7 @@ def nearest_neighbours(places: DataFrame, key: str, count: int, radius_km: float
     )
     others = F.slice(F.filter("nearest", lambda other: other["id"] != F.col(key)), 1, count)
     return (
-        points.join(nearest, "spot")
+        join_hot_keys(points, nearest, "spot")
         .select(key, F.posexplode(others).alias("place", "other"))
         .select(
             key,
@@ -106,8 +108,7 @@ def _sufficient_radii(targets: DataFrame, wanted: int, reach: float) -> DataFram
     )
     to_far_corner = geo.length(lambda axis: F.greatest(spot[axis] - low[axis], high[axis] - spot[axis]))
     return (
-        targets.where(F.col("rank_no") == 1)
-        .join(crowded, ["level", "cell"], "left")
+        join_hot_keys(targets.where(F.col("rank_no") == 1), crowded, ["level", "cell"], "left")
         .groupBy("spot")
         .agg(F.least(F.min(to_far_corner) + _RESOLUTION_KM, F.lit(reach)).alias("radius"))
     )

@@ -1,117 +1,85 @@
 """Building, checking and publishing the two stars from what is already loaded or landed."""
 
 import logging
-from contextlib import ExitStack
-from dataclasses import dataclass
-from enum import Enum
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.concurrency import concurrently
 from skyledger.feed import WEATHER, Feed
 from skyledger.models import star
 from skyledger.models.documents import LAKE_FEED, flatten_documents, lake_readings, unreadable_documents
 from skyledger.models.screening import split_quarantine
 from skyledger.models.staging import stage, staging_query
-from skyledger.operators.frames import small_frame
-from skyledger.plans import gate
-from skyledger.plans.errors import JobFailed
+from skyledger.plans.release import Build, Checks, Keeper, Release, Tables, keep_all
 from skyledger.plans.workspace import Workspace
-from skyledger.scratch import cached
+from skyledger.scratch import materialize
 from skyledger.sources import files
-from skyledger.sources.stores import Store
 
 log = logging.getLogger(__name__)
 
 WAREHOUSE_REPORT = "warehouse_checks"
 LAKE_REPORT = "lake_checks"
 
-Tables = dict[str, DataFrame]
-
-
-class Checks(Enum):
-    """What a build does about its checks. Whenever they run, their report is stored.
-
-    ``GATE`` checks layer after layer and stops at the first that fails. It publishes only when all
-    have passed, so consumers keep the whole earlier star rather than a mix of old and new.
-    ``WARN`` publishes first and then runs every check on what it published. ``SKIP`` only publishes.
-    """
-
-    GATE = "gate"
-    WARN = "warn"
-    SKIP = "skip"
-
-
-@dataclass(frozen=True)
-class Build:
-    """The published tables by name, and the stored report with one row per check, if any ran."""
-
-    tables: Tables
-    report: DataFrame | None = None
-
-    @property
-    def fact(self) -> DataFrame:
-        return self.tables[star.FACT]
-
 
 def build_warehouse(workspace: Workspace, checks: Checks = Checks.GATE) -> Build:
     """Build the wide star from the workspace's raw table and publish staging as a view."""
     workspace.raw.create_if_absent()
     build = build_star(workspace, workspace.raw.read(), checks=checks)
-    publish_staging_view(workspace, workspace.raw.path)
+    publish_staging_view(workspace, workspace.raw.relation())
     return build
 
 
-def publish_staging_view(workspace: Workspace, raw_path: str) -> None:
-    """Publish the cleaned readings as a view that reads the raw table's current files every time."""
-    workspace.warehouse.publish_view(star.STAGING, staging_query(f"parquet.`{raw_path}`"))
+def publish_staging_view(workspace: Workspace, raw_relation: str) -> None:
+    """Publish the cleaned readings as a view that reads the raw rows, given as SQL, anew every time."""
+    workspace.warehouse.publish_view(star.STAGING, staging_query(raw_relation))
 
 
 def build_star(workspace: Workspace, source: DataFrame, feed: Feed = WEATHER, checks: Checks = Checks.GATE) -> Build:
     """Clean any feed and publish its two dimensions and its fact as named tables.
 
+    Staging is about as large as the source and is never stored. Its checks take one pass over the
+    source and the fact another, and the dimensions then need only one column each of the fact.
+
     Raises:
         JobFailed: If a check fails at the gate.
     """
-    release = _Release(workspace, feed, workspace.warehouse, WAREHOUSE_REPORT)
-    if checks is Checks.SKIP:
-        # Only the checks need staging itself. Without them the fact takes a single shuffle.
-        published = release.publish({star.FACT: star.fact_from_source(source, feed)})
-        return Build(published | release.publish(star.dimensions(published[star.FACT], feed, padded_names=True)))
 
-    with cached(stage(source, feed)) as staging:
-        upstream = [star.source_layer(source, feed), star.staging_layer(staging, feed)]
-        tables = star.dimensions(staging, feed, padded_names=True) | {star.FACT: star.fact(staging, feed)}
-        if checks is Checks.WARN:
-            # Fill the cache now, or each of the concurrent writes would compute staging for itself.
-            staging.count()
-        return release.run(upstream, tables, checks)
+    def assemble(keep: Keeper) -> Tables:
+        fact = keep(star.FACT, star.fact(source, feed))
+        return keep_all(keep, star.dimensions(fact, feed, padded_names=True)) | {star.FACT: fact}
+
+    upstream = [star.source_layer(source, feed), star.staging_layer(stage(source, feed), feed)]
+    return Release(feed, upstream, assemble, workspace.warehouse, workspace.reports, WAREHOUSE_REPORT).run(checks)
 
 
 def build_quarantined(workspace: Workspace, raw: DataFrame) -> Build:
     """Set aside the raw rows that would fail a check, and build from the rest behind the gate."""
     warehouse = workspace.warehouse
     accepted, quarantined = split_quarantine(raw)
-    tables = _publish(workspace, warehouse, {"quarantine": quarantined, "accepted": accepted})
+    tables = keep_all(warehouse.publish, {"quarantine": quarantined, "accepted": accepted})
     build = build_star(workspace, tables["accepted"], checks=Checks.GATE)
-    warehouse.publish_view(star.STAGING, staging_query(warehouse.qualified("accepted")))
+    publish_staging_view(workspace, warehouse.qualified("accepted"))
     return Build({**tables, star.STAGING: warehouse.read(star.STAGING), **build.tables}, build.report)
 
 
 def build_lake(workspace: Workspace, documents: DataFrame | None = None, checks: Checks = Checks.GATE) -> Build:
     """Build the long star under ``gold/`` from the workspace's lake, or from the given documents.
 
+    The JSON is parsed once, into the scratch folder, and the tables and checks all read from there.
+
     Raises:
         JobFailed: If a check fails at the gate.
     """
-    with cached(flatten_documents(workspace.lake.read() if documents is None else documents)) as flattened:
-        _report_unreadable(workspace, flattened)
-        staging = lake_readings(flattened)
-        tables = star.dimensions(staging, LAKE_FEED, padded_names=False) | {star.FACT: star.lake_fact(staging)}
-        release = _Release(workspace, LAKE_FEED, workspace.gold, LAKE_REPORT)
-        return release.run([star.staging_layer(staging, LAKE_FEED)], tables, checks)
+    flattened = materialize(flatten_documents(workspace.lake.read() if documents is None else documents))
+    _report_unreadable(workspace, flattened)
+    staging = lake_readings(flattened)
+
+    def assemble(keep: Keeper) -> Tables:
+        dimensions = star.dimensions(staging, LAKE_FEED, padded_names=False)
+        return keep_all(keep, dimensions | {star.FACT: star.lake_fact(staging)})
+
+    upstream = [star.staging_layer(staging, LAKE_FEED)]
+    return Release(LAKE_FEED, upstream, assemble, workspace.gold, workspace.reports, LAKE_REPORT).run(checks)
 
 
 def publish_lake_view(workspace: Workspace) -> DataFrame:
@@ -133,7 +101,7 @@ def gold_files(workspace: Workspace) -> DataFrame:
 
 def _report_unreadable(workspace: Workspace, flattened: DataFrame) -> None:
     """Store which documents could not be read in full, so that none passes for an empty answer."""
-    counts = workspace.reports.publish_with_totals(
+    _, counts = workspace.reports.publish_with_totals(
         "unreadable_documents",
         unreadable_documents(flattened),
         malformed=F.count_if("is_malformed"),
@@ -141,45 +109,3 @@ def _report_unreadable(workspace: Workspace, flattened: DataFrame) -> None:
     )
     if any(counts.values()):
         log.warning("%(malformed)d documents are malformed and %(partly)d have unreadable fields", counts)
-
-
-def _publish(workspace: Workspace, store: Store, tables: Tables) -> Tables:
-    writes = [partial(store.publish, name, rows) for name, rows in tables.items()]
-    return dict(zip(tables, concurrently(workspace.spark, *writes)))
-
-
-@dataclass(frozen=True)
-class _Release:
-    """Takes a star through its checks and into a store."""
-
-    workspace: Workspace
-    feed: Feed
-    store: Store
-    report_name: str
-
-    def run(self, upstream: list[gate.Layer], tables: Tables, checks: Checks) -> Build:
-        if checks is Checks.GATE:
-            return self._check_then_publish(upstream, tables)
-        published = self.publish(tables)
-        if checks is Checks.SKIP:
-            return Build(published)
-        verdicts = gate.check_all([*upstream, *star.star_layers(published, self.feed)])
-        if failures := gate.describe_failures(verdicts):
-            log.warning("Published in spite of: %s", failures)
-        return Build(published, self._keep(verdicts))
-
-    def publish(self, tables: Tables) -> Tables:
-        return _publish(self.workspace, self.store, tables)
-
-    def _check_then_publish(self, upstream: list[gate.Layer], tables: Tables) -> Build:
-        with ExitStack() as caches:
-            tables = {name: caches.enter_context(cached(rows)) for name, rows in tables.items()}
-            verdicts = gate.check_in_order([*upstream, *star.star_layers(tables, self.feed)])
-            report = self._keep(verdicts)
-            if failures := gate.describe_failures(verdicts):
-                raise JobFailed(f"The build stopped at: {failures}.", report)
-            return Build(self.publish(tables), report)
-
-    def _keep(self, verdicts: list[gate.Verdict]) -> DataFrame:
-        report = small_frame(self.workspace.spark, verdicts, gate.REPORT_SCHEMA)
-        return self.workspace.reports.publish(self.report_name, report.coalesce(1))

@@ -23,14 +23,14 @@ class Verdict(NamedTuple):
     status: str
 
 
-def check_in_order(layers: Sequence[Layer]) -> list[Verdict]:
-    """Check layer after layer. Once one has a ``fail``, the rest are ``skipped`` and never computed."""
-    verdicts: list[Verdict] = []
+def check_in_order(layers: Sequence[Layer], earlier: Sequence[Verdict] = ()) -> list[Verdict]:
+    """Check layer after layer. Once one has a ``fail``, the rest are ``skipped`` and never computed.
+
+    The result starts with the ``earlier`` verdicts, and a failure among those skips every layer.
+    """
+    verdicts = list(earlier)
     for layer in layers:
-        if any(verdict.failures for verdict in verdicts):
-            verdicts += [Verdict(m.name, check.name, check.column, None, "skipped") for m in layer for check in m.checks]
-        else:
-            verdicts += _check(layer, "fail")
+        verdicts += _check(layer, "fail") if all_pass(verdicts) else _skip(layer)
     return verdicts
 
 
@@ -39,8 +39,12 @@ def check_all(layers: Sequence[Layer]) -> list[Verdict]:
     return _check([model for layer in layers for model in layer], "warn")
 
 
+def all_pass(verdicts: Sequence[Verdict]) -> bool:
+    return not any(verdict.failures for verdict in verdicts)
+
+
 def describe_failures(verdicts: Sequence[Verdict]) -> str:
-    """The checks that found violations, in words; empty if there are none."""
+    """The checks that found violations, in words."""
     return ", ".join(f"{v.check_name} on {v.model}.{v.column_name} ({v.failures})" for v in verdicts if v.failures)
 
 
@@ -52,3 +56,7 @@ def _check(models: Layer, status_on_failure: str) -> list[Verdict]:
         for model, model_counts in zip(models, counts)
         for check, count in zip(model.checks, model_counts)
     ]
+
+
+def _skip(models: Layer) -> list[Verdict]:
+    return [Verdict(model.name, check.name, check.column, None, "skipped") for model in models for check in model.checks]

@@ -99,11 +99,12 @@ def reload_from_extract(workspace: Workspace, extract: DataFrame) -> DataFrame:
 
     Returns the stored report of the offending fields.
     """
-    counts = workspace.reports.publish_with_totals("reload_rejects", rejected_fields(extract), fields=F.count("*"))
+    rejects = rejected_fields(extract)
+    report, counts = workspace.reports.publish_with_totals("reload_rejects", rejects, fields=F.count("*"))
     if counts["fields"]:
         log.warning("Leaving out the lines of %d fields that cannot be cast", counts["fields"])
     workspace.raw.overwrite(typed_lines(extract))
-    return workspace.reports.read("reload_rejects")
+    return report
 
 
 def _parse(documents: DataFrame) -> DataFrame:
@@ -112,13 +113,13 @@ def _parse(documents: DataFrame) -> DataFrame:
 
 
 def _replace_slices(workspace: Workspace, parsed: DataFrame) -> Load:
-    workspace.raw.create_if_absent()
     workspace.raw.replace(well_formed(parsed).select(*SLICE), raw_rows(parsed))
+    workspace.raw.create_if_absent()
     return _report(workspace, parsed)
 
 
 def _report(workspace: Workspace, parsed: DataFrame) -> Load:
-    counts = workspace.reports.publish_with_totals(
+    report, counts = workspace.reports.publish_with_totals(
         "load",
         parsed.select(*SLICE, "status", F.array_size("records").alias("row_count")),
         rows_loaded=F.sum("row_count"),
@@ -127,4 +128,4 @@ def _report(workspace: Workspace, parsed: DataFrame) -> Load:
     )
     level = logging.ERROR if counts["missing"] or counts["malformed"] else logging.INFO
     log.log(level, "Load of %(rows_loaded)d rows: %(missing)d documents missing, %(malformed)d malformed", counts)
-    return Load(workspace.reports.read("load"), **counts)
+    return Load(report, **counts)

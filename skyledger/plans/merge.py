@@ -10,6 +10,7 @@ from skyledger.feed import STATION_DAY, WEATHER
 from skyledger.models.staging import has_readings, stage_days
 from skyledger.models.star import with_day_keys
 from skyledger.operators.frames import without_nulls
+from skyledger.operators.joins import same_keys, semi_join
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import cached
 from skyledger.sources.partitioned import PartitionedTable
@@ -55,8 +56,8 @@ class IncrementalFact:
         """
         new_loads = without_nulls(raw).where(F.col("ingestion_date") > after)
         with cached(self._with_period(stage_days(new_loads))) as revised:
-            changed = _changed_days(self.table.read_dates_of(revised), revised)
-            changed = self.workspace.reports.publish(f"{self.name}_changes", changed)
+            published = semi_join(self.table.read_dates_of(revised), revised.select(*STATION_DAY))
+            changed = self.workspace.reports.publish(f"{self.name}_changes", _changed_days(published, revised))
         self.apply(changed)
         return changed.where(F.col("action").isNotNull()).select(*STATION_DAY, "action", *MEASURES)
 
@@ -76,7 +77,7 @@ class IncrementalFact:
 
 def _changed_days(published: DataFrame, revised: DataFrame) -> DataFrame:
     """The new state of each day that differs. ``action`` is null if no consumer would notice."""
-    same_day = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in STATION_DAY]
+    same_day = same_keys("new", "old", STATION_DAY)
     measures = [
         F.when(F.array_contains("new.reported", code), F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
         for code, name in WEATHER.measures.items()

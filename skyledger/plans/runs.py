@@ -7,9 +7,10 @@ step replaces what it wrote before, so a run that stopped anywhere can simply be
 
 from dataclasses import dataclass
 
-from skyledger.plans.build import Build, Checks, build_lake, build_warehouse
+from skyledger.plans.build import build_lake, build_warehouse
 from skyledger.plans.extract import Extraction, extract
 from skyledger.plans.load import Load, load_fetched, reload_from_lake
+from skyledger.plans.release import Build, Checks
 from skyledger.plans.workspace import Workspace
 from skyledger.sources.service import FetchPlan, Service
 

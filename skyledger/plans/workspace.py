@@ -53,7 +53,7 @@ class Workspace:
 
     @property
     def warehouse(self) -> CatalogStore:
-        return CatalogStore(self.spark, self.database, f"{self.root}/warehouse")
+        return CatalogStore(self.spark, self.database, FolderStore(self.spark, f"{self.root}/warehouse"))
 
     @property
     def gold(self) -> FolderStore:

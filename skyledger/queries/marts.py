@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from skyledger.feed import WEATHER, Feed
 from skyledger.models import star, stations
 from skyledger.models.documents import flatten_documents, lake_readings
-from skyledger.models.staging import clean_days, clean_readings, stage
+from skyledger.models.staging import clean_days, clean_readings, staged_values
 from skyledger.operators.dimensions import date_dimension, entity_dimension
 from skyledger.operators.frames import decimals_as_doubles
 from skyledger.plans import build
-from skyledger.plans.build import Checks
 from skyledger.plans.merge import IncrementalFact
+from skyledger.plans.release import Checks
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import snapshot
 from skyledger.sources.tables import read_table, table_path
@@ -34,8 +34,8 @@ EVENTS = Feed(
 
 def staging_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of cleaned readings: no null values, latest revisions, no impossible temperatures."""
-    workspace = Workspace.scratch(spark)
-    build.publish_staging_view(workspace, table_path(data_dir, "raw_observations"))
+    workspace, raw_path = Workspace.scratch(spark), table_path(data_dir, "raw_observations")
+    build.publish_staging_view(workspace, f"parquet.`{raw_path}`")
     return decimals_as_doubles(workspace.warehouse.read(star.STAGING))
 
 
@@ -46,13 +46,15 @@ def staging_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published dimension of the stations that have a cleaned reading."""
-    rows = entity_dimension(stage(snapshot.raw_table(spark, data_dir)), WEATHER.entity, WEATHER.entity_key)
+    station_ids = staged_values(snapshot.raw_table(spark, data_dir), WEATHER.entity)
+    rows = entity_dimension(station_ids, WEATHER.entity, WEATHER.entity_key)
     return Workspace.scratch(spark).warehouse.publish(WEATHER.entity_dimension, rows)
 
 
 def dim_date_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's published calendar over the cleaned readings, with padded names."""
-    rows = date_dimension(stage(snapshot.raw_table(spark, data_dir)), WEATHER.day, padded_names=True)
+    days = staged_values(snapshot.raw_table(spark, data_dir), WEATHER.day)
+    rows = date_dimension(days, WEATHER.day, padded_names=True)
     return Workspace.scratch(spark).warehouse.publish(star.CALENDAR, rows)
 
 

@@ -9,8 +9,9 @@ from skyledger.models.screening import rejected_fields
 from skyledger.models.staging import stage
 from skyledger.operators.checks import AcceptedValues, Relationships, Unique, null_violations
 from skyledger.operators.frames import decimals_as_doubles, union_all
-from skyledger.plans.build import Checks, build_lake, build_quarantined, build_star
+from skyledger.plans.build import build_lake, build_quarantined, build_star
 from skyledger.plans.errors import JobFailed
+from skyledger.plans.release import Checks
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import snapshot
 from skyledger.sources.tables import read_table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.feed import STATION_DAY, WEATHER
 from skyledger.operators.frames import decimals_as_doubles
-from skyledger.plans.build import Checks
+from skyledger.plans.release import Checks
 from skyledger.plans.resumable import LANDED, Milestone, ResumableBackfill
 from skyledger.plans.runs import replay_warehouse, run_lake, run_warehouse
 from skyledger.queries import snapshot
@@ -16,7 +16,7 @@ from skyledger.queries.snapshot import BACKFILL_END, BACKFILL_START, RUN_DATE
 def warehouse_daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """One day's warehouse job: fetch, land, load, clean, check and publish the wide star."""
     service, plan = snapshot.recorded_runs(spark, data_dir, run_date, run_date)
-    run = run_warehouse(snapshot.restore_warehouse(spark, data_dir), service, plan, Checks.WARN)
+    run = run_warehouse(snapshot.clone_warehouse(spark, data_dir), service, plan, Checks.WARN)
     return decimals_as_doubles(run.build.fact)
 
 
@@ -25,7 +25,7 @@ def warehouse_backfill(
 ) -> DataFrame:
     """The station days after replaying a range of daily warehouse runs."""
     service, plan = snapshot.recorded_runs(spark, data_dir, start, end)
-    run = run_warehouse(snapshot.restore_warehouse(spark, data_dir), service, plan, Checks.WARN)
+    run = run_warehouse(snapshot.clone_warehouse(spark, data_dir), service, plan, Checks.WARN)
     return _measures(run.build.fact)
 
 
@@ -54,7 +54,7 @@ def backfill_restart(spark: SparkSession, data_dir: str, stop_after_landing: dat
     Returns, for each document of the backfill, the run it came from and the rows its slice ended with.
     """
     service, plan = snapshot.recorded_runs(spark, data_dir, BACKFILL_START, BACKFILL_END)
-    workspace = snapshot.restore_warehouse(spark, data_dir)
+    workspace = snapshot.clone_warehouse(spark, data_dir)
     runs_per_step = (stop_after_landing - plan.first_run).days + 1
     ResumableBackfill(workspace, service, plan, runs_per_step).run(stop_after=Milestone(LANDED, stop_after_landing))
 

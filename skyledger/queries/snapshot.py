@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.workspace import Workspace
 from skyledger.sources.service import FetchPlan, RecordedService
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_table, table_path
 
 # The daily run and the backfill that the queries rehearse unless they are given other dates.
 RUN_DATE = date(2024, 1, 10)
@@ -39,15 +39,20 @@ def recorded_runs(spark: SparkSession, data_dir: str, first: date, last: date) -
     return RecordedService(request_log(spark, data_dir)), FetchPlan(station_list(spark, data_dir), first, last)
 
 
-def restore_warehouse(spark: SparkSession, data_dir: str) -> Workspace:
-    """A scratch workspace whose raw table is a copy of the snapshot's."""
+def clone_warehouse(spark: SparkSession, data_dir: str, with_lake: bool = False) -> Workspace:
+    """A scratch workspace whose raw table, and lake if asked for, start as the snapshot's.
+
+    Nothing is copied, so a job on it costs only as much as the dates that it touches.
+    """
     workspace = Workspace.scratch(spark)
-    workspace.raw.overwrite(raw_table(spark, data_dir))
+    workspace.raw.start_from(table_path(data_dir, "raw_observations"))
+    if with_lake:
+        workspace.lake.start_from(table_path(data_dir, "bronze_objects"))
     return workspace
 
 
 def restore_lake(spark: SparkSession, data_dir: str) -> Workspace:
-    """A scratch workspace whose lake is a copy of the snapshot's."""
+    """A scratch workspace whose lake folder holds the snapshot's documents, packed by date."""
     workspace = Workspace.scratch(spark)
     workspace.lake.overwrite(lake_documents(spark, data_dir))
     return workspace

@@ -2,11 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-# Readings compress to a few bytes a row, so a megabyte is a lot of work. The first two settings
-# let a day's increment use every core; they make no difference to large inputs.
 _PREFERRED_SETTINGS = {
+    # Readings compress to a few bytes a row, so a megabyte is a lot of work. These two let a
+    # day's increment use every core; they make no difference to large inputs.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Split the hot keys of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

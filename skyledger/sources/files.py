@@ -1,6 +1,6 @@
 """Listing folders and keeping small notes, on any file system that Spark can reach."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_after_prefix(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
+    """What follows the prefix in the name of each entry of a folder that has it."""
+    file_system, location = _resolve(spark, folder)
+    if file_system.exists(location):
+        names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+        yield from (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name that is not yet taken."""
     file_system, destination = _resolve(spark, target)

@@ -1,17 +1,19 @@
 """A Parquet table partitioned by a date, in which rows can be replaced by key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import anti_join, union_all
+from skyledger.operators.frames import is_one_of, small_frame, union_all
+from skyledger.operators.joins import anti_join
 from skyledger.sources import files
 
 # The folder name under which Spark stores the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ORIGIN_NOTE = "_origin"
 
 
 @dataclass(frozen=True)
@@ -28,22 +30,55 @@ class PartitionedTable:
     partition: str
     order: Sequence[str]
 
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+    def start_from(self, origin: str) -> None:
+        """Give a new table the rows of an existing Parquet table, without copying them.
+
+        A date is read from the origin until it is first rewritten and gets its own folder here.
+        The origin is never written to, and must itself stay as it is.
+        """
+        if files.exists(self.spark, self.path):
+            raise FileExistsError(f"There is already a table in {self.path}.")
+        files.write_note(self.spark, f"{self.path}/{_ORIGIN_NOTE}", origin)
+
+    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """All rows, or only those of the given partitions; no other folder is listed then."""
-        folders = [self.path] if days is None else [self._folder(day) for day in days]
-        return files.read_parquet(self.spark, self.schema, self.path, folders)
+        folders = [self.path] if days is None else map(self._folder, days)
+        rows = files.read_parquet(self.spark, self.schema, self.path, folders)
+        if not (origin := self._origin()):
+            return rows
+        own = set(self._own_dates())
+        is_inherited = ~is_one_of(self.partition, own) if days is None else is_one_of(self.partition, set(days) - own)
+        return rows.unionByName(self.spark.read.schema(self.schema).parquet(origin).where(is_inherited))
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that occur in ``rows``."""
         return self.read(self._dates_of(rows))
 
+    def relation(self) -> str:
+        """``read`` as SQL for a stored view. It finds the table's current files whenever it runs."""
+        self.create_if_absent()
+        own = f"parquet.`{self.path}`"
+        if not (origin := self._origin()):
+            return own
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._no_rows().dtypes)
+        # Listing files rather than rows also finds the dates that were emptied. The calendar bounds their number.
+        return f"""(
+            WITH own_dates AS (SELECT DISTINCT CAST({self.partition} AS date) AS day FROM binaryFile.`{self.path}`)
+            SELECT {columns} FROM {own}
+            UNION ALL
+            SELECT /*+ BROADCAST(own_dates) */ {columns}
+            FROM parquet.`{origin}` ANTI JOIN own_dates ON {self.partition} <=> day
+        )"""
+
     def create_if_absent(self) -> None:
         """Make sure that the table can be queried by path, even while it has no rows."""
-        if not files.exists(self.spark, self._folder(None)):
+        if not self._has_folders() and self._origin():
+            self._write(self.read([None]), "dynamic")
+        if not self._has_folders():
             self._write_empty(None)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. The rows must not be read from the table itself."""
+        """Replace the whole table, inherited rows too. The rows must not be read from the table itself."""
         self._write(rows, "static")
         self.create_if_absent()
 
@@ -68,18 +103,26 @@ class PartitionedTable:
         # A dynamic overwrite passes over a partition that ends up without rows.
         emptied = {day for day, has_rows in gets_rows.items() if not has_rows}
         if emptied:
-            emptied -= self._dates_of(kept)
+            emptied -= self._dates_of(kept.where(is_one_of(self.partition, emptied)))
         self._write(kept.unionByName(rows.select(*kept.columns)), "dynamic")
         for day in emptied:
             self._write_empty(day)
 
+    def _origin(self) -> str:
+        return files.read_note(self.spark, f"{self.path}/{_ORIGIN_NOTE}")
+
+    def _own_dates(self) -> Iterator[date | None]:
+        for name in files.names_after_prefix(self.spark, self.path, f"{self.partition}="):
+            yield None if name == _NULL_PARTITION else date.fromisoformat(name)
+
+    def _has_folders(self) -> bool:
+        return any(True for _ in self._own_dates())
+
     def _dates_of(self, rows: DataFrame) -> set[date | None]:
         return {day for (day,) in rows.select(self.partition).distinct().collect()}
 
     def _touched_partitions(self, keys: DataFrame, rows: DataFrame) -> dict[date | None, bool]:
-        tagged = union_all(
-            frame.select(self.partition, F.lit(frame is rows).alias("is_row")) for frame in (keys, rows)
-        )
+        tagged = union_all(frame.select(self.partition, F.lit(frame is rows).alias("is_row")) for frame in (keys, rows))
         return dict(tagged.groupBy(self.partition).agg(F.max("is_row")).collect())
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
@@ -96,7 +139,7 @@ class PartitionedTable:
         self._no_rows().drop(self.partition).write.parquet(self._folder(day), mode="overwrite")
 
     def _no_rows(self) -> DataFrame:
-        return self.read(days=[])
+        return small_frame(self.spark, [], self.schema)
 
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{self.partition}={day or _NULL_PARTITION}"

@@ -4,54 +4,79 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.operators.frames import small_frame
 
 
 class Store(Protocol):
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the named result in full and return it as read back."""
+        """Replace the named result in full and return it as read back. A failed write changes nothing."""
 
     def read(self, name: str) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class FolderStore:
-    """One Parquet folder per name."""
+    """One Parquet folder per name, ``<path>/table=<name>``.
+
+    A plain overwrite deletes a folder before it starts to write, which leaves readers without a
+    table for the whole write, and for good if it fails. Each result is therefore a partition of
+    the store: Spark writes that aside and swaps it in only when every task has succeeded.
+    """
 
     spark: SparkSession
     path: str
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+        return self.publish_with_totals(name, rows)[0]
 
-    def publish_with_totals(self, name: str, rows: DataFrame, **totals: Column) -> dict[str, int]:
-        """Publish rows and return aggregates over them that are gathered during the write."""
+    def publish_with_totals(self, name: str, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+        """Like ``publish``, but also return aggregates that are gathered during the write."""
         observation = Observation()
-        self.publish(name, rows.observe(observation, *[total.alias(key) for key, total in totals.items()]))
-        return {key: value or 0 for key, value in observation.get.items()}
+        metrics = [total.alias(key) for key, total in totals.items()]
+        observed = rows.observe(observation, F.count("*").alias("rows_written"), *metrics)
+        writer = observed.withColumn("table", F.lit(name)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy="table")
+
+        gathered = observation.get
+        if gathered["rows_written"] == 0:
+            # Spark passes over a partition that gets no rows.
+            small_frame(self.spark, [], rows.schema).write.parquet(self.folder(name), mode="overwrite")
+        published = self.spark.read.schema(rows.schema).parquet(self.folder(name))
+        return published, {key: gathered[key] or 0 for key in totals}
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}")
+        return self.spark.read.parquet(self.folder(name))
+
+    def folder(self, name: str) -> str:
+        return f"{self.path}/table={name}"
 
 
 @dataclass(frozen=True)
 class CatalogStore:
-    """Tables and views in one database of the session's catalog, with their files under ``path``."""
+    """Tables and views in one database of the session's catalog. The tables' files are in ``files``."""
 
     spark: SparkSession
     database: str
-    path: str
+    files: FolderStore
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        schema = self.files.publish(name, rows).schema
+        catalog, table = self.spark.catalog, self.qualified(name)
         self._create_database()
-        rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=f"{self.path}/{name}")
+        if catalog.tableExists(table) and self.read(name).schema == schema:
+            catalog.refreshTable(table)
+        else:
+            # The table is external, so dropping it only forgets its earlier columns.
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            catalog.createTable(table, self.files.folder(name), "parquet", schema)
         return self.read(name)
 
-    def publish_view(self, name: str, query: str) -> DataFrame:
+    def publish_view(self, name: str, query: str) -> None:
         """Store a SQL query under a name. It runs anew whenever the view is read."""
         self._create_database()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -60,6 +85,5 @@ class CatalogStore:
         return f"`{self.database}`.`{name}`"
 
     def _create_database(self) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :path", args={"path": self.path}
-        )
+        location = {"path": self.files.path}
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :path", args=location)

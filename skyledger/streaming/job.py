@@ -1,13 +1,12 @@
 """What all streaming jobs share, and a way to run a stored table through one."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import islice
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,12 +28,14 @@ class StreamJob(ABC):
     """Turns a stream of rows in the declared ``schema`` into a stored result.
 
     Progress is kept in the workspace under ``name``. After a stop Spark may hand the last batch
-    over again, so ``store`` must leave the same result when it is repeated.
+    over again, so ``store`` must leave the same result when it is repeated. ``arrival`` is the
+    column that tells when a row came in; no result depends on rows keeping to that order.
     """
 
     workspace: Workspace
     name: ClassVar[str]
     schema: ClassVar[str]
+    arrival: ClassVar[str]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself. Aggregates emit their updated rows."""
@@ -72,24 +73,36 @@ class StreamJob(ABC):
         return self.workspace.progress_path(f"{self.name}/{part}")
 
 
-def replay(job: StreamJob, table: DataFrame, batches_per_run: Sequence[int] = (2, 1)) -> DataFrame:
+def replay(
+    job: StreamJob, table: DataFrame, deliveries_per_run: Sequence[int] = (2, 1), order: Column | None = None
+) -> DataFrame:
     """Run a whole stored table through a job, as when it takes over from a batch build.
 
-    The rows are dealt out into one delivery per batch, so versions and copies of a row arrive
-    apart and in no particular order. The job stops after each run and resumes from its saved
-    progress for the next. Returns the job's result.
+    The rows are cut into deliveries of about equal size, in their order of arrival unless another
+    is given. The job stops after each run and resumes from its saved progress for the next.
+    Returns the job's result.
     """
-    spark, batches = table.sparkSession, sum(batches_per_run)
+    spark, delivery_count = table.sparkSession, sum(deliveries_per_run)
     folder = scratch_folder(spark, "replay")
-    dealt = table.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
-    dealt.write.parquet(f"{folder}/waiting", partitionBy="delivery")
-    file_count = len(spark.read.schema(dealt.schema).parquet(f"{folder}/waiting").inputFiles())
-    files.write_note(spark, f"{folder}/inbox/_READY")
-
-    deliveries = iter(range(batches))
-    for run_length in batches_per_run:
-        for number in islice(deliveries, run_length):
-            if files.exists(spark, waiting := f"{folder}/waiting/delivery={number}"):
-                files.move(spark, waiting, f"{folder}/inbox/{number}")
-        job.watch(f"{folder}/inbox", files_per_batch=math.ceil(file_count / batches) or 1).awaitTermination()
+    numbered = _with_delivery(table, F.col(job.arrival) if order is None else order, delivery_count)
+    numbered.write.parquet(f"{folder}/waiting", partitionBy="delivery")
+    files.make_folder(spark, f"{folder}/inbox")
+
+    deliveries = iter(range(delivery_count))
+    for run_length in deliveries_per_run:
+        query = job.watch(f"{folder}/inbox", interval="0 seconds")
+        try:
+            for number in islice(deliveries, run_length):
+                if files.exists(spark, waiting := f"{folder}/waiting/delivery={number}"):
+                    files.move(spark, waiting, f"{folder}/inbox/{number}")
+                    query.processAllAvailable()
+        finally:
+            query.stop()
     return job.result()
+
+
+def _with_delivery(table: DataFrame, order: Column, count: int) -> DataFrame:
+    shares = [number / count for number in range(1, count + 1)]
+    (ends,) = table.agg(F.percentile_approx(order, shares, accuracy=100)).first()
+    is_past = [F.when(order > F.lit(str(end)), 1).otherwise(0) for end in ends or []]
+    return table.withColumn("delivery", sum(is_past[:-1], F.lit(0)))

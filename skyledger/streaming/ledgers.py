@@ -1,12 +1,11 @@
 """Tables that streaming jobs write batch by batch. Writing a batch again replaces it."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import anti_join, union_all
+from skyledger.operators.frames import is_one_of, union_all
 from skyledger.sources import files
 
 
@@ -42,24 +41,27 @@ class SeenRows:
 
     This stands in for ``dropDuplicates``, which without a watermark would hold every row in the
     state store and send all copies of a row to one task. Here copies are combined before the
-    shuffle, and a batch is compared only with the stored rows of the periods that it touches.
-    ``period`` is a text that depends on ``columns`` alone and is never null.
+    shuffle, and a batch is compared only with the stored rows of the dates that it has in the
+    column ``day``. Rows are stored by month, and within it Parquet statistics skip the other dates.
     """
 
     spark: SparkSession
     path: str
-    columns: Sequence[str]
-    period: Column
+    day: str
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the distinct rows of a batch that no earlier batch had."""
-        rows = batch.select(*self.columns, self.period.alias("period"), F.lit(batch_id).alias("batch_id"))
-        folders = [f"{self.path}/period={period}" for (period,) in rows.select("period").distinct().collect()]
+        month = F.coalesce(F.date_format(self.day, "yyyy-MM"), F.lit("undated"))
+        rows = batch.withColumns({"month": month, "batch_id": F.lit(batch_id)})
+        months = dict(rows.select(self.day).distinct().withColumn("month", month).collect())
+        folders = {f"{self.path}/month={name}" for name in months.values()}
 
         def stored() -> DataFrame:
             return files.read_parquet(self.spark, rows.schema, self.path, folders)
 
-        earlier = stored().where(F.col("batch_id") < batch_id).select(*self.columns)
-        unseen = anti_join(rows.distinct(), earlier).write.option("partitionOverwriteMode", "dynamic")
-        unseen.parquet(self.path, mode="overwrite", partitionBy=["period", "batch_id"])
-        return stored().where(F.col("batch_id") == batch_id).select(*self.columns)
+        earlier = stored().where((F.col("batch_id") < batch_id) & is_one_of(self.day, months))
+        is_new = F.col("batch_id") == batch_id
+        sightings = rows.unionByName(earlier).groupBy(*batch.columns).agg(F.min("batch_id").alias("batch_id"))
+        unseen = sightings.where(is_new).withColumn("month", month).write.option("partitionOverwriteMode", "dynamic")
+        unseen.parquet(self.path, mode="overwrite", partitionBy=["month", "batch_id"])
+        return stored().where(is_new).select(*batch.columns)

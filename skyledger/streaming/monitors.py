@@ -3,7 +3,7 @@
 from abc import abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.feed import READING, REQUEST, WEATHER
@@ -33,11 +33,11 @@ class _RunningCounts(StreamJob):
         self.workspace.reports.publish(self.name, self.present(totals))
 
     def result(self) -> DataFrame:
-        path = f"{self.workspace.reports.path}/{self.name}"
+        path = self.workspace.reports.folder(self.name)
         return self.present(files.read_parquet(self.workspace.spark, self.counts_schema, path, [path]))
 
-    def first_sightings(self, rows: DataFrame, batch_id: int, period: Column) -> DataFrame:
-        return SeenRows(self.workspace.spark, self.progress_path("seen"), rows.columns, period).admit(rows, batch_id)
+    def first_sightings(self, rows: DataFrame, batch_id: int, day: str) -> DataFrame:
+        return SeenRows(self.workspace.spark, self.progress_path("seen"), day).admit(rows, batch_id)
 
 
 class QualityCounts(_RunningCounts):
@@ -45,6 +45,7 @@ class QualityCounts(_RunningCounts):
 
     name = "quality_counts"
     schema = RAW_SCHEMA
+    arrival = "ingestion_date"
     key = "ingestion_date"
     counts_schema = (
         "ingestion_date date, row_count bigint, null_key_count bigint, null_value_count bigint, "
@@ -62,8 +63,7 @@ class QualityCounts(_RunningCounts):
             F.count("*").alias("repeat_count"),
         )
         # Every row counts as a repeat, less one for each distinct row that is seen for the first time.
-        month = F.coalesce(F.date_format(self.key, "yyyy-MM"), F.lit("undated"))
-        firsts = self.first_sightings(batch, batch_id, month).groupBy(self.key)
+        firsts = self.first_sightings(batch, batch_id, "ingestion_date").groupBy(self.key)
         return union_all([violations, firsts.agg((-F.count("*")).alias("repeat_count"))])
 
 
@@ -72,6 +72,7 @@ class FetchErrorWindows(_RunningCounts):
 
     name = "fetch_error_windows"
     schema = RESPONSE_SCHEMA
+    arrival = "requested_at"
     key = "window_start"
     counts_schema = "window_start timestamp_ntz, request_count bigint, error_count bigint, throttled_count bigint"
     window = "10 minutes"
@@ -82,7 +83,7 @@ class FetchErrorWindows(_RunningCounts):
 
     def count(self, batch: DataFrame, batch_id: int) -> DataFrame:
         status = F.col("status")
-        requests = self.first_sightings(batch, batch_id, F.col("run_date").cast("string"))
+        requests = self.first_sightings(batch, batch_id, "run_date")
         return requests.groupBy(F.window("requested_at", self.window)["start"].alias(self.key)).agg(
             F.count("*").alias("request_count"),
             F.count_if(status.isNull() | (status >= 400)).alias("error_count"),

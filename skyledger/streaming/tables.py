@@ -33,6 +33,7 @@ class ResponsesToRaw(StreamJob):
 
     name = "responses_to_raw"
     schema = RESPONSE_SCHEMA
+    arrival = "requested_at"
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         deciders = self.workspace.table(f"progress/{self.name}/deciders", _DECIDER_SCHEMA, "ingestion_date", SLICE)
@@ -52,15 +53,16 @@ class DocumentsToLongFact(StreamJob):
 
     name = "documents_to_long_fact"
     schema = DOCUMENT_SCHEMA
+    arrival = "last_modified"
 
     @property
     def fact(self) -> BatchLog:
-        return BatchLog(self.workspace.spark, f"{self.workspace.gold.path}/{star.FACT}_streamed", _LONG_FACT_SCHEMA)
+        return BatchLog(self.workspace.spark, self.workspace.gold.folder(f"{star.FACT}_streamed"), _LONG_FACT_SCHEMA)
 
     @property
     def unreadable(self) -> BatchLog:
         """The documents that were malformed or had unreadable fields."""
-        return BatchLog(self.workspace.spark, f"{self.workspace.reports.path}/{self.name}", _UNREADABLE_SCHEMA)
+        return BatchLog(self.workspace.spark, self.workspace.reports.folder(self.name), _UNREADABLE_SCHEMA)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return documents.flatten_documents(rows)
@@ -83,6 +85,7 @@ class RawToWideFact(StreamJob):
 
     name = "raw_to_wide_fact"
     schema = RAW_SCHEMA
+    arrival = "ingestion_date"
 
     @property
     def fact(self) -> IncrementalFact:

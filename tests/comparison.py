@@ -1,5 +1,7 @@
-"""Comparing a Spark result with a SQL statement that DuckDB runs over the same tables."""
+"""Reading Spark's plans, and comparing its results with SQL that DuckDB runs over the same tables."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):

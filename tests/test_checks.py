@@ -13,8 +13,8 @@ from skyledger.operators.checks import (
 )
 from skyledger.operators.frames import small_frame
 from skyledger.plans import build, gate
-from skyledger.plans.build import Checks
 from skyledger.plans.errors import JobFailed
+from skyledger.plans.release import Checks
 from tests.builders import CUT_OFF, bag, body, day, documents, raw, rows_of
 
 GOOD = ("A", 1, "TMAX", 5, 1)
@@ -58,6 +58,19 @@ def test_a_stopped_warehouse_build_keeps_the_earlier_star_and_its_own_report(spa
     assert rows_of(workspace.warehouse.read(star.FACT), "station_id", "temp_max_c") == bag(("A", 5))
 
 
+def test_a_fact_that_fails_its_checks_keeps_the_new_dimensions_back_too(spark, workspace, monkeypatch):
+    build.build_star(workspace, raw(spark, GOOD))
+    sound_fact = star.fact
+    monkeypatch.setattr(star, "fact", lambda *given: sound_fact(*given).union(sound_fact(*given)))
+
+    with pytest.raises(JobFailed, match="unique on fct_observations.observation_key") as failure:
+        build.build_star(workspace, raw(spark, ("B", 2, "TMAX", 1, 2)))
+
+    assert statuses(failure.value.report) == {"pass": 22, "fail": 1}
+    for name in ("dim_station", star.FACT):
+        assert rows_of(workspace.warehouse.read(name), "station_id") == bag(("A",))
+
+
 def test_warnings_do_not_stop_a_build_from_replacing_the_star(spark, workspace):
     build.build_star(workspace, raw(spark, GOOD), checks=Checks.SKIP)
     result = build.build_star(workspace, raw(spark, ("B", 2, "AWND", 1, None)), checks=Checks.WARN)
@@ -71,7 +84,8 @@ def test_a_stopped_lake_build_keeps_the_earlier_gold_files(spark, workspace):
     assert build.gold_files(workspace).isEmpty()
     build.build_lake(workspace, documents(spark, ("A", 1, body((1, "TMAX", 5)))))
     earlier = rows_of(build.gold_files(workspace))
-    assert {key.rsplit("/", 1)[0] for key, _ in earlier} == {"gold/dim_station", "gold/dim_date", "gold/fct_observations"}
+    folders = {key.rsplit("/", 1)[0] for key, _ in earlier}
+    assert folders == {f"gold/table={name}" for name in ("dim_station", "dim_date", "fct_observations")}
 
     with pytest.raises(JobFailed) as failure:
         build.build_lake(workspace, documents(spark, ("A", 1, body((1, "TMAX", "n/a"))), ("B", 1, CUT_OFF), ("C", 1, "{}")))

@@ -43,7 +43,7 @@ def test_moving_a_lake_to_another_workspace(spark, workspace, request_log, tmp_p
 
     assert current_copy(other).read().count() == 1
     assert rows_of(IncrementalFact(other).read(), "temp_max_c") == bag((5,))
-    assert "gold/fct_observations/part-" in capsys.readouterr().out
+    assert "gold/table=fct_observations/part-" in capsys.readouterr().out
 
 
 def test_a_query_can_be_written_out(spark, small_tables, tmp_path):

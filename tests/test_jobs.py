@@ -9,10 +9,10 @@ from skyledger.feed import STATION_DAY
 from skyledger.models import star
 from skyledger.operators.frames import small_frame, without_nulls
 from skyledger.plans import load, runs
-from skyledger.plans.build import Checks
 from skyledger.plans.errors import JobFailed
 from skyledger.plans.extract import extract
 from skyledger.plans.merge import IncrementalFact
+from skyledger.plans.release import Checks
 from skyledger.plans.resumable import LANDED, LOADED, Milestone, ResumableBackfill
 from skyledger.plans.workspace import Workspace
 from skyledger.sources.partitioned import PartitionedTable
@@ -142,7 +142,7 @@ def test_successive_merges_equal_a_rebuild(spark, workspace, period):
     fact.merge(history.where(history.ingestion_date <= day(2)), after=day(-91))
     fact.merge(history, after=day(2))
 
-    assert rows_of(fact.read()) == rows_of(star.fact_from_source(history))
+    assert rows_of(fact.read()) == rows_of(star.fact(history))
     assert fact.merge(history, after=day(-91)).isEmpty()
 
 

@@ -1,7 +1,5 @@
 """Properties of the physical plans that matter at scale and that no result would reveal."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -11,6 +9,7 @@ from skyledger.models import documents, star
 from skyledger.models.staging import stage
 from skyledger.queries import analytics, audits, quality, snapshot
 from skyledger.queries.index import all_queries
+from tests.comparison import plan_of
 
 LAZY_QUERIES = [
     "backfill_work_plan",
@@ -26,12 +25,6 @@ LAZY_QUERIES = [
 ]
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 def shuffles(rows: DataFrame) -> int:
     return len(re.findall(r"\bExchange ", plan_of(rows)))
 
@@ -43,7 +36,7 @@ def test_no_cross_join_and_no_python(spark, small_tables, name):
 
 def test_versions_are_combined_before_the_only_shuffle(spark, small_tables):
     raw = snapshot.raw_table(spark, small_tables)
-    for rows in (stage(raw), star.fact_from_source(raw)):
+    for rows in (stage(raw), star.fact(raw)):
         assert shuffles(rows) == 1
         assert "partial_max" in plan_of(rows).split("Exchange")[1]
 

@@ -5,9 +5,9 @@ from datetime import date
 
 import pytest
 
-from skyledger.feed import WEATHER, Feed
+from skyledger.feed import STATION_DAY, WEATHER, Feed
 from skyledger.models import star
-from skyledger.models.staging import stage, staging_query
+from skyledger.models.staging import stage, staged_values, staging_query
 from skyledger.operators.dimensions import date_dimension
 from skyledger.operators.frames import small_frame
 from skyledger.sources.tables import RAW_SCHEMA
@@ -40,12 +40,26 @@ def test_cleaning_rule(spark, rule):
 def test_the_view_and_the_single_shuffle_fact_agree_with_staging(spark):
     source = small_frame(spark, awkward_tables(seed=2)["raw_observations"], RAW_SCHEMA)
     assert rows_of(spark.sql(staging_query("{source}"), source=source)) == rows_of(stage(source))
-    assert rows_of(star.fact_from_source(source)) == rows_of(star.fact(stage(source)))
+    pivoted = stage(source).groupBy(*STATION_DAY).pivot("datatype", list(WEATHER.measures)).max("reading_value")
+    assert rows_of(star.fact(source)) == rows_of(star.with_day_keys(pivoted))
+
+
+@pytest.mark.parametrize("column", STATION_DAY)
+def test_staged_values_are_those_of_staging(spark, column):
+    cases = [None, *range(1, len(RULES))]
+    rows = [
+        (case and f"S{case}", case, datatype, value, loaded)
+        for case, (datatype, versions, _) in zip(cases, RULES.values())
+        for value, loaded in [*versions, (9999, 1)]
+    ]
+    source = raw(spark, *rows, ("no value", 50, "PRCP", None, 1), ("sound", 51, "TMAX", 1, 1))
+    assert rows_of(staged_values(source, column)) == rows_of(stage(source).select(column).distinct())
 
 
 def test_fact_keys_are_those_that_a_dimension_lookup_finds(spark):
-    staging = stage(raw(spark, ("A", 1, "TMAX", 1, 1), (None, 2, "AWND", 2, 2), ("B", None, "TMIN", 3, 3)))
-    tables = star.dimensions(staging, WEATHER, padded_names=False) | {star.FACT: star.fact(staging).drop("station_id")}
+    source = raw(spark, ("A", 1, "TMAX", 1, 1), (None, 2, "AWND", 2, 2), ("B", None, "TMIN", 3, 3))
+    tables = star.dimensions(stage(source), WEATHER, padded_names=False)
+    tables[star.FACT] = star.fact(source).drop("station_id")
 
     assert rows_of(tables["dim_station"], "station_id") == bag(("A",), ("B",), (None,))
     assert rows_of(star.resolve_keys(tables), "station_id", "date_day", "temp_max_c", "temp_min_c") == bag(
@@ -66,7 +80,7 @@ def test_another_feed_brings_its_own_measures_and_limit(spark):
     feed = Feed("stop", "on", "kind", "n", "sent", measures={"o'clock": "late", "in": "boarded"}, limited=("in",), limit=9)
     rows = [(1, day(1), "o'clock", 50, day(1)), (1, day(1), "in", 10, day(1)), (2, day(1), "in", 9, day(1))]
     source = small_frame(spark, rows, "stop int, on date, kind string, n int, sent date")
-    assert rows_of(star.fact_from_source(source, feed), "stop", "late", "boarded") == bag((1, 50, None), (2, None, 9))
+    assert rows_of(star.fact(source, feed), "stop", "late", "boarded") == bag((1, 50, None), (2, None, 9))
 
 
 def test_a_feed_cannot_limit_what_it_does_not_measure():

@@ -1,4 +1,4 @@
-"""The partitioned table, compaction, object trees, the database export and scratch folders."""
+"""The partitioned table, the stores, compaction, object trees, the database export and scratch folders."""
 
 from pathlib import Path
 
@@ -28,10 +28,21 @@ STORED = [
 ]
 
 
-@pytest.fixture
-def table(spark, workspace):
-    workspace.raw.overwrite(raw(spark, *STORED))
-    return workspace.raw
+@pytest.fixture(params=["written", "started from an origin"])
+def table(request, spark, workspace, tmp_path):
+    if request.param == "written":
+        workspace.raw.overwrite(raw(spark, *STORED))
+        yield workspace.raw
+    else:
+        origin = str(tmp_path / "origin")
+        raw(spark, *STORED).write.parquet(origin)
+        workspace.raw.start_from(origin)
+        yield workspace.raw
+        assert rows_of(spark.read.parquet(origin)) == rows_of(raw(spark, *STORED))
+
+
+def poisoned(spark):
+    return raw(spark, STORED[0]).repartition(1).withColumn("datatype", F.raise_error("disk full").cast("string"))
 
 
 def test_replacing_a_slice_touches_nothing_else_and_can_be_repeated(spark, table):
@@ -49,9 +60,8 @@ def test_a_partition_whose_last_slice_is_emptied_is_empty(spark, table):
 
 
 def test_a_failed_write_leaves_the_old_rows(spark, table):
-    poisoned = raw(spark, STORED[0]).repartition(1).withColumn("datatype", F.raise_error("disk full").cast("string"))
     with pytest.raises(PySparkException, match="disk full"):
-        table.replace(raw(spark, *STORED).select(*SLICE), poisoned)
+        table.replace(raw(spark, *STORED).select(*SLICE), poisoned(spark))
     assert rows_of(table.read()) == rows_of(raw(spark, *STORED))
 
 
@@ -62,6 +72,46 @@ def test_overwriting_drops_the_dates_that_the_new_rows_lack(spark, table):
     assert table.read().isEmpty()
 
 
+def test_reading_some_dates_gives_only_those(spark, table):
+    table.upsert(raw(spark, STORED[4]), SLICE)
+    assert rows_of(table.read([day(2), day(3), None])) == rows_of(raw(spark, *STORED[4:]))
+    assert table.read([]).isEmpty()
+
+
+def test_the_sql_relation_follows_replaced_and_emptied_dates(spark, table):
+    query = f"SELECT * FROM {table.relation()}"
+    assert rows_of(spark.sql(query)) == rows_of(raw(spark, *STORED))
+
+    new = ("007", 1, "TMIN", 9, 1)
+    table.replace(raw(spark, new, *STORED[4:]).select(*SLICE), raw(spark, new))
+    assert rows_of(spark.sql(query)) == rows_of(raw(spark, new, *STORED[2:4]))
+
+
+def test_only_a_new_table_can_start_from_an_origin(table):
+    with pytest.raises(FileExistsError):
+        table.start_from("elsewhere")
+
+
+@pytest.fixture(params=["gold", "warehouse"])
+def store(request, workspace):
+    return getattr(workspace, request.param)
+
+
+def test_publishing_replaces_one_result_in_full_whatever_its_rows_and_columns(spark, store):
+    store.publish("other", raw(spark, STORED[0]))
+    for rows in (raw(spark, *STORED), raw(spark, STORED[4]), raw(spark), spark.range(2)):
+        assert rows_of(store.publish("result", rows)) == rows_of(store.read("result")) == rows_of(rows)
+        assert store.read("result").columns == rows.columns
+    assert rows_of(store.read("other")) == rows_of(raw(spark, STORED[0]))
+
+
+def test_a_failed_publication_leaves_the_earlier_result(spark, store):
+    store.publish("result", raw(spark, *STORED))
+    with pytest.raises(PySparkException, match="disk full"):
+        store.publish("result", poisoned(spark))
+    assert rows_of(store.read("result")) == rows_of(raw(spark, *STORED))
+
+
 def test_compaction_packs_by_date(spark, workspace):
     originals = documents(spark, *[(f"S{number}", date, "{\r\n}") for number in range(50) for date in (1, 2)])
     copy = compact(workspace, originals.repartition(20))
@@ -93,7 +143,8 @@ def test_documents_survive_the_trip_through_an_object_tree(spark, tmp_path):
     assert (tmp_path / "raw/station_id=007/ingestion_date=2024-01-01/observations.json").read_text() == nameable[0][2]
     (tmp_path / "raw/station_id=007/notes.txt").write_text("not a document")
     columns = ["object_key", *SLICE, "body"]
-    assert rows_of(read_object_tree(spark, tmp_path.as_uri()), *columns) == rows_of(documents(spark, *nameable), *columns)
+    read_back = read_object_tree(spark, tmp_path.as_uri())
+    assert rows_of(read_back, *columns) == rows_of(documents(spark, *nameable), *columns)
 
 
 @pytest.fixture

@@ -2,12 +2,18 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from skyledger.operators.frames import decimals_as_doubles
 from skyledger.plans.workspace import Workspace
+from skyledger.queries.sql import statement
+from skyledger.sources.tables import read_table
 from skyledger.streaming.job import replay
 from skyledger.streaming.monitors import FetchErrorWindows, QualityCounts
 from skyledger.streaming.tables import DocumentsToLongFact, RawToWideFact, ResponsesToRaw
+from tests.awkward import awkward_tables, write_tables
 from tests.builders import CUT_OFF, bag, body, day, documents, midnight, raw, responses, rows_of
+from tests.comparison import assert_same_table, run_sql
 
 
 def deliver(job, inbox, rows):
@@ -88,7 +94,30 @@ def test_a_replay_delivers_every_row_once_over_several_batches_and_runs(spark, w
         def store(self, batch, batch_id):
             batches.append([row.observation_date for row in batch.collect()])
 
-    replay(Recording(workspace), raw(spark, *[("A", number, "TMAX", 1, 1) for number in range(300)]))
+    rows = [("A", number, "TMAX", 1, number or None) for number in range(300)]
+    replay(Recording(workspace), raw(spark, *rows))
 
     assert (len(batches), starts) == (3, [0, 2])
     assert sorted(sum(batches, [])) == [day(number) for number in range(300)]
+
+
+@pytest.fixture(scope="module")
+def awkward(spark, tmp_path_factory):
+    return write_tables(spark, str(tmp_path_factory.mktemp("awkward")), awkward_tables(seed=5))
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "query"),
+    [
+        (ResponsesToRaw, "api_responses", "stream_responses_to_raw"),
+        (FetchErrorWindows, "api_responses", "stream_fetch_error_windows"),
+        (DocumentsToLongFact, "bronze_objects", "stream_bronze_to_fact_long"),
+        (RawToWideFact, "raw_observations", "stream_fact_wide_upsert"),
+        (QualityCounts, "raw_observations", "stream_quality_counts"),
+    ],
+)
+def test_versions_and_copies_may_arrive_apart_and_in_any_order(spark, workspace, awkward, job_type, table, query):
+    expected = run_sql(awkward, statement(query))
+    scrambled = read_table(spark, awkward, table).withColumn("place", F.rand(seed=1))
+    result = replay(job_type(workspace), scrambled, deliveries_per_run=(1, 2), order=F.col("place"))
+    assert_same_table(decimals_as_doubles(result.select(*expected.column_names)), expected)
