@@ -146,11 +146,8 @@ def _t_statistic(rules: BreakRules) -> Column:
 
 
 def _with_acceptance(stretches: DataFrame, candidates: DataFrame, neighbours: DataFrame) -> DataFrame:
-    rivals = (
-        neighbours.join(candidates.select(F.col("station_id").alias("neighbour_id"), "datatype", "strength"), "neighbour_id")
-        .groupBy(*_KEYS)
-        .agg(F.max("strength").alias("rival_strength"))
-    )
+    nearby = candidates.select(F.col("station_id").alias("neighbour_id"), "datatype", "strength")
+    rivals = neighbours.join(nearby, "neighbour_id").groupBy(*_KEYS).agg(F.max("strength").alias("rival_strength"))
     is_strongest = F.col("strength") >= F.coalesce("rival_strength", F.lit(0.0))
     return stretches.join(rivals, _KEYS, "left").withColumn("is_accepted", F.col("is_candidate") & is_strongest)
 

@@ -3,12 +3,12 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics.series import EARTHLY_RANGE, SERIES, SHORT_GAP_DAYS, STATION_DAYS
-from skyledger.feed import AMOUNTS, READING, STATION_DAY, TEMPERATURES
-from skyledger.functions.arrays import labels_that_apply, median
+from skyledger.analytics.series import EARTHLY_RANGE, ROUNDING_SLACK, SHORT_GAP_DAYS, STATION_DAYS
+from skyledger.feed import AMOUNTS, READING, STATION_DAY, TEMPERATURES, WEATHER
+from skyledger.functions.arrays import median
 from skyledger.operators.frames import decimals_as_doubles
 from skyledger.operators.joins import join_hot_keys, shuffled
 from skyledger.operators.regression import fit
@@ -16,46 +16,47 @@ from skyledger.scratch import materialize
 
 SPIKE_DEGREES = 15
 STUCK_DAYS = 7
+# The faults that each datatype can show.
+_FLAGS = {"TMAX": ["spike", "stuck"], "TMIN": ["spike", "stuck", "crossed"], "PRCP": ["negative"], "SNOW": ["negative"]}
 # A reviewed value is compared with this many days on either side.
 _CONTEXT_DAYS = 5
 
 
-def with_fault_flags(readings: DataFrame) -> DataFrame:
-    """Add the array ``flags`` of the faults that each reading shows.
+def flagged_readings(days: DataFrame) -> DataFrame:
+    """One row per reading and ``flag`` for a fault that it shows.
 
     * ``crossed``: a low above the high of the same day.
     * ``negative``: an amount under zero.
     * ``spike``: a temperature far above, or far below, both the day before and the day after.
     * ``stuck``: a temperature that stays exactly the same for a week or more.
     """
-    datatype, value = F.col("datatype"), F.col("value")
-    is_temperature = datatype.isin(*TEMPERATURES)
-    context = {
-        "previous": SERIES.day_before("value"),
-        "next": SERIES.day_after("value"),
-        "run_start": SERIES.run_start(value),
-    }
-    rise, fall = value - F.col("previous"), value - F.col("next")
-    is_peak, is_dip = (rise > SPIKE_DEGREES) & (fall > SPIKE_DEGREES), (rise < -SPIKE_DEGREES) & (fall < -SPIKE_DEGREES)
-    flags = {
-        "crossed": (datatype == "TMIN") & (value > F.col("high")),
-        "negative": datatype.isin(*AMOUNTS) & (value < 0),
-        "spike": F.when(is_temperature, is_peak | is_dip),
-        "stuck": is_temperature & (F.col("run_days") >= STUCK_DAYS),
-    }
-    # One shuffle by station serves all three windows.
+    faults = [(datatype, flag) for datatype, flags in _FLAGS.items() for flag in flags]
+    findings = [
+        F.struct(
+            F.lit(datatype).alias("datatype"),
+            F.lit(flag).alias("flag"),
+            F.when(_shows(datatype, flag), F.col(WEATHER.measures[datatype])).alias("value"),
+        )
+        for datatype, flag in faults
+    ]
     return (
-        SERIES.numbered(readings.repartition("station_id"))
-        .withColumns(context)
-        .withColumn("run_days", F.count("*").over(Window.partitionBy(*SERIES.keys, "run_start")))
-        .withColumn("high", F.max(F.when(datatype == "TMAX", value)).over(Window.partitionBy(*STATION_DAY)))
-        .select(*readings.columns, labels_that_apply(flags).alias("flags"))
+        _with_faults(days)
+        .where(F.greatest(*[_shows(*fault) for fault in faults]))
+        .select(*STATION_DAY, F.inline(F.array(*findings)))
+        .where(F.col("value").isNotNull())
     )
 
 
-def flagged_readings(readings: DataFrame) -> DataFrame:
-    """One row per reading and fault that it shows."""
-    return with_fault_flags(readings).select(*READING, F.explode("flags").alias("flag"), F.col("value").cast("double"))
+def sound_temperatures(days: DataFrame) -> DataFrame:
+    """One row per temperature, with ``is_sound`` if weather could have caused it and it shows no fault."""
+
+    def reading(datatype: str) -> Column:
+        value = F.col(WEATHER.measures[datatype])
+        is_faulty = F.greatest(*[_shows(datatype, flag) for flag in _FLAGS[datatype]], ~value.between(*EARTHLY_RANGE))
+        return F.struct(F.lit(datatype).alias("datatype"), value.alias("value"), (~is_faulty).alias("is_sound"))
+
+    readings = _with_faults(days).select(*STATION_DAY, F.inline(F.array(*map(reading, TEMPERATURES))))
+    return readings.where(F.col("value").isNotNull())
 
 
 def stretches_in_tenths(days: DataFrame, min_days: int = 3) -> DataFrame:
@@ -98,6 +99,25 @@ def score_reviews(reviews: DataFrame, days: DataFrame, train_before: date) -> Da
     )
 
 
+def _with_faults(days: DataFrame) -> DataFrame:
+    """Add the columns that ``_shows`` reads."""
+    faults = {f"{datatype}_negative": F.col(WEATHER.measures[datatype]) < 0 for datatype in AMOUNTS}
+    faults["TMIN_crossed"] = F.col("temp_min_c") > F.col("temp_max_c")
+    steps = {}
+    for datatype in TEMPERATURES:
+        value, rise, fall = F.col(WEATHER.measures[datatype]), f"{datatype}_rise", f"{datatype}_fall"
+        steps |= {rise: value - STATION_DAYS.day_before(value), fall: value - STATION_DAYS.day_after(value)}
+        stands_out_by = F.greatest(F.least(rise, fall), -F.greatest(rise, fall))
+        has_both_sides = F.col(rise).isNotNull() & F.col(fall).isNotNull()
+        faults[f"{datatype}_spike"] = has_both_sides & (stands_out_by > SPIKE_DEGREES + ROUNDING_SLACK)
+        faults[f"{datatype}_stuck"] = STATION_DAYS.is_in_run(F.col(rise) == 0, STUCK_DAYS)
+    return STATION_DAYS.numbered(days).withColumns(steps).withColumns(faults)
+
+
+def _shows(datatype: str, flag: str) -> Column:
+    return F.col(f"{datatype}_{flag}")
+
+
 def _with_context(reviews: DataFrame, days: DataFrame) -> DataFrame:
     """Add the values of the reviewed series ``nearby`` and ``adjacent``, and the day's other extreme."""
     offsets = F.sequence(F.lit(-_CONTEXT_DAYS), F.lit(_CONTEXT_DAYS))

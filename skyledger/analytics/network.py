@@ -3,36 +3,40 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.faults import with_fault_flags
-from skyledger.analytics.series import SERIES, SHORT_GAP_DAYS, earthly
+from skyledger.analytics.faults import sound_temperatures
+from skyledger.analytics.series import ROUNDING_SLACK, SERIES, SHORT_GAP_DAYS
 from skyledger.feed import READING, STATION_DAY
 from skyledger.functions.arrays import median
 from skyledger.models.stations import located_stations
 from skyledger.operators.frames import decimals_as_doubles
-from skyledger.operators.joins import join_hot_keys
+from skyledger.operators.joins import join_hot_keys, shuffled
 from skyledger.operators.linkage import linked_groups
 from skyledger.operators.neighbours import daily_neighbour_values, nearest_neighbours, paired_blocks
 from skyledger.scratch import materialize
 
+NEIGHBOUR_COUNT = 8
+NEIGHBOUR_RADIUS_KM = 50
 PAIR = [*SERIES.keys, "neighbour_id"]
 
 # A neighbour that disagrees by more than this, beyond its usual offset, is taken to be faulty that day.
 _DISSENT_DEGREES = 6.0
 
 
-def station_neighbours(metadata: DataFrame, count: int = 8, radius_km: float = 50) -> DataFrame:
+def station_neighbours(
+    metadata: DataFrame, count: int = NEIGHBOUR_COUNT, radius_km: float = NEIGHBOUR_RADIUS_KM
+) -> DataFrame:
     """Each located station's nearest other stations, by their current records."""
     return nearest_neighbours(located_stations(metadata), "station_id", count, radius_km)
 
 
-def reporting_network(readings: DataFrame, metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readings, and each station's neighbours among those that have any, stored for repeated use.
+def reporting_network(days: DataFrame, metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``sound_temperatures``, and each station's neighbours among those that have any, both stored.
 
     Many stations measure only precipitation and would otherwise crowd out the useful neighbours.
     """
-    stored = materialize(decimals_as_doubles(readings))
-    reporting = metadata.join(stored.select("station_id").distinct(), "station_id", "left_semi")
-    return stored, materialize(station_neighbours(reporting))
+    stored = materialize(sound_temperatures(days))
+    reporting = materialize(located_stations(metadata).join(stored.select("station_id").distinct(), "station_id"))
+    return stored, materialize(nearest_neighbours(reporting, "station_id", NEIGHBOUR_COUNT, NEIGHBOUR_RADIUS_KM))
 
 
 def site_groups(metadata: DataFrame, radius_km: float = 10) -> DataFrame:
@@ -53,19 +57,17 @@ def site_groups(metadata: DataFrame, radius_km: float = 10) -> DataFrame:
 
 def outlying_highs(highs: DataFrame, neighbours: DataFrame, degrees: int = 10, min_neighbours: int = 3) -> DataFrame:
     """The highs that differ by more than ``degrees`` from the median of the neighbours' that day."""
-    # Cleaned temperatures fit this type, which keeps the median exact and is quick to compute with.
-    series = highs.withColumn("value", F.col("value").cast("decimal(15,9)"))
-    pairs = paired_blocks(series, neighbours, "station_id", [], "observation_date")
+    pairs = paired_blocks(decimals_as_doubles(highs), neighbours, "station_id", [], "observation_date")
     return (
         daily_neighbour_values(pairs, ["station_id"], "observation_date")
         .where(F.size("neighbour_values") >= min_neighbours)
         .withColumn("neighbour_median", median(F.col("neighbour_values")))
-        .where(F.abs(F.col("value") - F.col("neighbour_median")) > degrees)
+        .where(F.abs(F.col("value") - F.col("neighbour_median")) > degrees + ROUNDING_SLACK)
         .select(
             *STATION_DAY,
-            F.col("value").cast("double").alias("temp_max_c"),
+            F.col("value").alias("temp_max_c"),
             F.size("neighbour_values").cast("long").alias("neighbour_count"),
-            F.col("neighbour_median").cast("double"),
+            "neighbour_median",
         )
     )
 
@@ -88,13 +90,13 @@ def impute_long_gaps(temperatures: DataFrame, neighbours: DataFrame, min_overlap
     it, weighted by how closely each tracks the station and leaving out any that dissents from the
     rest. ``typical_error`` is that of the best of them. A day that no neighbour reported has no row.
     """
-    sound = materialize(earthly(with_fault_flags(temperatures).where(F.size("flags") == 0)).select(*READING, "value"))
+    sound = temperatures.where("is_sound").select(*READING, "value")
     outages = materialize(SERIES.gaps(temperatures).where(F.col("gap_days") > SHORT_GAP_DAYS))
     models = _pair_models(sound, neighbours.join(outages, "station_id", "left_semi"), min_overlap_days)
 
     prediction = F.struct((F.col("intercept") + F.col("slope") * F.col("value")).alias("value"), "variance")
     predictions = (
-        SERIES.missing_days(outages.join(models, list(SERIES.keys)))
+        shuffled(SERIES.missing_days(outages.join(models, list(SERIES.keys))))
         .join(sound.withColumnRenamed("station_id", "neighbour_id"), ["neighbour_id", "datatype", "observation_date"])
         .groupBy(*SERIES.keys, "observation_date", "gap_days")
         .agg(F.sort_array(F.collect_list(prediction)).alias("all"))

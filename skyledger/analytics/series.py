@@ -13,6 +13,9 @@ SERIES = DailySeries(("station_id", "datatype"), "observation_date")
 EARTHLY_RANGE = (-90, 60)
 # Holes of up to this many days are bridged from the series itself, longer ones from its neighbours.
 SHORT_GAP_DAYS = 3
+# Far less than a reading's last decimal and far more than the error of a double. Adding it to a
+# threshold makes a comparison of temperature differences exact.
+ROUNDING_SLACK = 1e-10
 
 
 def if_earthly(temperature: str) -> Column:

@@ -16,22 +16,24 @@ from skyledger.plans.compaction import compact
 from skyledger.plans.errors import JobFailed
 from skyledger.plans.export import export_documents
 from skyledger.plans.extract import extract, land_backlog
+from skyledger.plans.gate import Checks
 from skyledger.plans.merge import IncrementalFact
-from skyledger.plans.release import Checks
 from skyledger.plans.resumable import ResumableBackfill
 from skyledger.plans.workspace import Workspace
 from skyledger.queries.index import all_queries
-from skyledger.scratch import materialize
-from skyledger.session import build_session
+from skyledger.scratch import materialize, scratch_for_run
+from skyledger.session import build_session, with_settings
 from skyledger.sources.database import Database
 from skyledger.sources.object_tree import read_object_tree, write_object_tree
 from skyledger.sources.service import FetchPlan, HttpService, RecordedService, Service
+from skyledger.sources.tables import LOCATION_SETTING
 from skyledger.streaming.monitors import FetchErrorWindows, QualityCounts
 from skyledger.streaming.tables import DocumentsToLongFact, RawToWideFact, ResponsesToRaw
 
 log = logging.getLogger(__name__)
 
 TOKEN_VARIABLE = "SKYLEDGER_API_TOKEN"
+_CHECK_MODES = {"gate": Checks.GATE, "warn": Checks.WARN, "skip": Checks.SKIP}
 _STREAMS = {
     job.name: job for job in (ResponsesToRaw, DocumentsToLongFact, RawToWideFact, QualityCounts, FetchErrorWindows)
 }
@@ -43,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("skyledger").setLevel(logging.INFO)
     spark = build_session(options.master)
     try:
-        options.job(Workspace(spark, options.root, options.database) if "root" in options else spark, options)
+        with scratch_for_run(spark):
+            options.job(Workspace(spark, options.root, options.database) if "database" in options else spark, options)
     except JobFailed as failure:
         log.error("%s", failure)
         return 1
@@ -53,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(workspace: Workspace, options: Namespace) -> None:
     """Do the whole job for one run date, or for a range of them."""
     job = runs.run_warehouse if options.star == "warehouse" else runs.run_lake
-    job(workspace, *_fetching(workspace.spark, options), Checks(options.checks)).raise_for_failures()
+    job(workspace, *_fetching(workspace.spark, options), _checks(options)).raise_for_failures()
 
 
 def _extract(workspace: Workspace, options: Namespace) -> None:
@@ -70,7 +73,7 @@ def _backfill(workspace: Workspace, options: Namespace) -> None:
     """Land and load a long range of runs in steps that survive a restart, then build the wide star."""
     backfill = ResumableBackfill(workspace, *_fetching(workspace.spark, options), options.runs_per_step, options.name)
     backfill.run()
-    build.build_warehouse(workspace, Checks(options.checks))
+    build.build_warehouse(workspace, _checks(options))
     backfill.extraction().raise_for_failures()
 
 
@@ -92,17 +95,17 @@ def _reload(workspace: Workspace, options: Namespace) -> None:
 def _build(workspace: Workspace, options: Namespace) -> None:
     """Build a star without fetching or loading."""
     job = build.build_warehouse if options.star == "warehouse" else build.build_lake
-    job(workspace, checks=Checks(options.checks))
+    job(workspace, checks=_checks(options))
 
 
 def _quarantine(workspace: Workspace, _: Namespace) -> None:
     """Set aside the raw rows that would fail the gate, and build the wide star from the rest."""
-    build.build_quarantined(workspace, workspace.raw.read())
+    build.build_quarantined(workspace)
 
 
 def _replay(workspace: Workspace, options: Namespace) -> None:
     """Rebuild the raw table and the wide star from the lake."""
-    runs.replay_warehouse(workspace, Checks(options.checks)).raise_for_failures()
+    runs.replay_warehouse(workspace, _checks(options)).raise_for_failures()
 
 
 def _merge(workspace: Workspace, options: Namespace) -> None:
@@ -114,6 +117,11 @@ def _merge(workspace: Workspace, options: Namespace) -> None:
         fact.rebuild(raw)
 
 
+def _settle(workspace: Workspace, options: Namespace) -> None:
+    """Fold the late revisions of an incremental wide fact into its settled rows."""
+    IncrementalFact(workspace, options.name).settle()
+
+
 def _compact(workspace: Workspace, _: Namespace) -> None:
     """Write a verified, tightly packed copy of the lake."""
     log.info("The current copy is %s", compact(workspace, workspace.lake.read()).path)
@@ -149,13 +157,26 @@ def _stream(workspace: Workspace, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = all_queries()[options.name](spark, options.data_dir)
+    live = Workspace(spark, options.root) if options.root else None
+    locations = {"raw_observations": live.raw.path, "bronze_objects": live.lake.path} if live else {}
+    with with_settings(spark, {LOCATION_SETTING + name: path for name, path in locations.items()}):
+        result = all_queries()[options.name](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=40)
 
 
+def _list_queries(_: SparkSession, __: Namespace) -> None:
+    """Print the name and purpose of every ready-made query."""
+    for name, query in all_queries().items():
+        print(f"{name:31}{query.__doc__.splitlines()[0]}")
+
+
+def _checks(options: Namespace) -> Checks:
+    return _CHECK_MODES[options.checks].tolerating(*options.tolerate)
+
+
 def _stations(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.station_table:
         return spark.read.parquet(options.station_table)
@@ -169,7 +190,7 @@ def _fetching(spark: SparkSession, options: Namespace) -> tuple[Service, FetchPl
         return RecordedService(spark.read.parquet(options.recorded)), plan
     if not (token := os.environ.get(TOKEN_VARIABLE)):
         raise SystemExit(f"Set {TOKEN_VARIABLE} to the service's access token.")
-    return HttpService(options.service_url, token, options.concurrency), plan
+    return HttpService(options.service_url, token, options.concurrency, options.request_log), plan
 
 
 def _workspace_options(parser: ArgumentParser) -> None:
@@ -191,13 +212,17 @@ def _fetch_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     parser.add_argument("--attempts", type=int, default=FetchPlan.attempts)
     parser.add_argument("--concurrency", type=int, default=HttpService.concurrency, help="requests at a time")
+    parser.add_argument("--request-log", help="folder to which every request to the live service is appended")
     service = parser.add_mutually_exclusive_group(required=True)
     service.add_argument("--service-url", help=f"base URL of the service; the token comes from {TOKEN_VARIABLE}")
     service.add_argument("--recorded", help="Parquet request log to answer from instead")
 
 
 def _check_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--checks", choices=[mode.value for mode in Checks], default=Checks.GATE.value)
+    parser.add_argument("--checks", choices=list(_CHECK_MODES), default="gate", help="what a violation does")
+    parser.add_argument(
+        "--tolerate", action="append", default=[], metavar="MODEL.COLUMN.CHECK", help="a check that only warns"
+    )
 
 
 def _star_options(parser: ArgumentParser) -> None:
@@ -234,6 +259,7 @@ def _parser() -> ArgumentParser:
     command("quarantine", _quarantine, _workspace_options)
     command("replay", _replay, _workspace_options, _check_options)
     command("merge", _merge, _workspace_options).add_argument("--after", type=date.fromisoformat)
+    command("settle", _settle, _workspace_options).add_argument("--name", default=IncrementalFact.name)
     command("compact", _compact, _workspace_options)
     command("import-objects", _import_objects, _workspace_options).add_argument("uri")
     command("export-objects", _export_objects, _workspace_options, _export_options).add_argument("uri")
@@ -244,8 +270,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("stream", choices=list(_STREAMS))
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--interval", help="such as '1 minute' (default: stop when caught up)")
+    command("queries", _list_queries)
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="as listed by the command queries")
+    query.add_argument("data_dir", help="folder with a <table>.parquet for each table that the query reads")
+    query.add_argument("--root", help="workspace whose raw table and lake are read instead of those in the folder")
     query.add_argument("--output", help="new folder for the result (default: show its first rows)")
     return parser

@@ -3,15 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.feed import WEATHER, Feed
+from skyledger.feed import READING, WEATHER
 from skyledger.functions.arrays import labels_that_apply
 from skyledger.functions.parsing import decimal_number, iso_day
 
+_QUARANTINE_REASONS = {
+    **{f"null_{name}": f"{name} IS NULL" for name in [*READING, "ingestion_date"]},
+    "unaccepted_datatype": f"datatype NOT IN {tuple(WEATHER.measures)}",
+}
+
 
 def typed_lines(extract: DataFrame) -> DataFrame:
     """The lines of an all-text extract whose fields can all be cast, as rows of the raw table."""
     valid = extract.where(~F.greatest(*_uncastable().values()))
-    return valid.withColumns(_casts()).select(*WEATHER.grain, "value", "ingestion_date")
+    return valid.withColumns(_casts()).select(*READING, "value", "ingestion_date")
 
 
 def rejected_fields(extract: DataFrame) -> DataFrame:
@@ -23,12 +28,15 @@ def rejected_fields(extract: DataFrame) -> DataFrame:
     return extract.select("line_no", F.inline(F.array_compact(F.array(*rejects))))
 
 
-def split_quarantine(raw: DataFrame, feed: Feed = WEATHER) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into those that pass the gate and, with their ``reasons``, the rest."""
-    reasons = {f"null_{name}": F.col(name).isNull() for name in [*feed.grain, feed.version]}
-    reasons[f"unaccepted_{feed.attribute}"] = ~F.col(feed.attribute).isin(*feed.measures)
-    has_reason = F.greatest(*reasons.values())
-    return raw.where(~has_reason), raw.where(has_reason).withColumn("reasons", labels_that_apply(reasons))
+def is_acceptable() -> str:
+    """The SQL condition, never null, for a raw row that cannot fail the gate."""
+    return f"NOT ({' OR '.join(_QUARANTINE_REASONS.values())})"
+
+
+def quarantined(raw: DataFrame) -> DataFrame:
+    """The raw rows that are not acceptable, each with all its ``reasons``."""
+    reasons = {name: F.expr(condition) for name, condition in _QUARANTINE_REASONS.items()}
+    return raw.where(~F.expr(is_acceptable())).withColumn("reasons", labels_that_apply(reasons))
 
 
 def _casts() -> dict[str, Column]:

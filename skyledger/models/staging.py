@@ -42,16 +42,18 @@ def winning_rows(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
 def staged_values(source: DataFrame, column: str, feed: Feed = WEATHER) -> DataFrame:
     """The distinct entities or days in staging, without shuffling all readings to find them.
 
-    One is sure to be there if it has a reading that no limit applies to, or no oversized row at
-    all. Only the rows of the others are staged.
+    One is sure to be there if any of its readings has no oversized version. That is tried on two of
+    them, those with the least and the greatest hash. Only where both have one are the rows staged.
     """
-    rows = _usable_rows(source, feed)
-    has_unlimited = F.count_if(~F.col(feed.attribute).isin(*feed.limited)) > 0
-    is_all_plausible = F.count_if(is_plausible(feed, _name(feed.value))) == F.count("*")
-    values = materialize(rows.groupBy(column).agg((has_unlimited | is_all_plausible).alias("is_sure")))
-    doubtful = semi_join(rows, values.where(~F.col("is_sure")).select(column))
-    survivors = stage(doubtful, replace(feed, day_source=None)).select(column).distinct()
-    return values.where("is_sure").select(column).union(survivors)
+    rows, reading = _usable_rows(source, feed), F.xxhash64(*feed.grain)
+    oversized = F.when(is_plausible(feed, _name(feed.value)), None).otherwise(reading)
+    is_sure = ~F.min(reading).eqNullSafe(F.min(oversized)) | ~F.max(reading).eqNullSafe(F.max(oversized))
+    values = materialize(rows.groupBy(column).agg(is_sure.alias("is_sure")))
+    doubtful = values.where(~F.col("is_sure")).select(column)
+    if doubtful.isEmpty():
+        return values.select(column)
+    survivors = stage(semi_join(rows, materialize(doubtful)), replace(feed, day_source=None))
+    return values.where("is_sure").select(column).union(survivors.select(column).distinct())
 
 
 def staging_query(relation: str, feed: Feed = WEATHER) -> str:

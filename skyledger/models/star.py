@@ -4,9 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.feed import WEATHER, Feed
+from skyledger.feed import READING, WEATHER, Feed
 from skyledger.functions.keys import dimension_key, surrogate_key
 from skyledger.models.staging import stage, surviving_days
 from skyledger.operators.checks import AcceptedValues, Check, NotNull, Relationships, Unique, UniqueCombination
@@ -34,20 +33,30 @@ def fact(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
     A wide fact has one row per entity and day, and a day with none of the measures has a row of
     nulls. Either kind takes a single shuffle, cleaning included.
     """
-    if not feed.measures:
-        return _with_keys(stage(source, feed).select(*feed.grain, feed.staged_value), feed, feed.grain)
-    return with_day_keys(surviving_days(source, feed), feed)
+    return with_keys(fact_rows(source, feed), feed)
 
 
-def with_day_keys(days: DataFrame, feed: Feed = WEATHER) -> DataFrame:
-    """Put the wide fact's three keys in front of rows that are one per entity and day."""
-    return _with_keys(days, feed, [feed.entity, feed.day])
+def fact_rows(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
+    """The warehouse's fact without its keys."""
+    if feed.measures:
+        return surviving_days(source, feed)
+    return stage(source, feed).select(*feed.grain, feed.staged_value)
+
+
+def with_keys(rows: DataFrame, feed: Feed = WEATHER, grain: Sequence[str] | None = None) -> DataFrame:
+    """Put a fact's three keys in front of its rows. ``grain`` defaults to that of ``fact_rows``."""
+    grain = grain or ([feed.entity, feed.day] if feed.measures else feed.grain)
+    return rows.select(
+        surrogate_key(*grain).alias("observation_key"),
+        dimension_key(feed.entity).alias(feed.entity_key),
+        dimension_key(feed.day).alias("date_key"),
+        "*",
+    )
 
 
 def lake_fact(readings: DataFrame) -> DataFrame:
     """The lake's long fact, which leaves stations and dates to the dimensions."""
-    keyed = _with_keys(readings, WEATHER, WEATHER.grain)
-    return keyed.select("observation_key", "date_key", "station_key", "datatype", "value")
+    return with_keys(readings, grain=READING).select("observation_key", "date_key", "station_key", "datatype", "value")
 
 
 def dimensions(rows: DataFrame, feed: Feed, padded_names: bool) -> dict[str, DataFrame]:
@@ -90,12 +99,3 @@ def star_layers(star: dict[str, DataFrame], feed: Feed) -> list[list[Model]]:
 
 def _identifying(*columns: str) -> list[Check]:
     return [check(column) for column in columns for check in (Unique, NotNull)]
-
-
-def _with_keys(rows: DataFrame, feed: Feed, grain: Sequence[str]) -> DataFrame:
-    return rows.select(
-        surrogate_key(*grain).alias("observation_key"),
-        dimension_key(feed.entity).alias(feed.entity_key),
-        dimension_key(feed.day).alias("date_key"),
-        "*",
-    )

@@ -38,6 +38,10 @@ class Check(ABC):
     def failures(self) -> Column:
         """An aggregate for the number of violations in one group. Null counts as none."""
 
+    def acquit(self, groups: DataFrame, failures: str) -> DataFrame:
+        """Clear the named column of ``failures`` for the groups that another table shows to be sound."""
+        return groups
+
     def violations(self, rows: DataFrame) -> DataFrame:
         """One row per violation. By default that is an offending group, with its ``row_count``."""
         groups = rows.where(self.concerns()).groupBy(*self.columns)
@@ -113,8 +117,11 @@ class Relationships(Check):
     parent: DataFrame
 
     def failures(self) -> Column:
-        key = F.col(self.column)
-        return F.when(key.isin(self._parent_keys()), 0).otherwise(F.count(key))
+        return F.count(self.column)
+
+    def acquit(self, groups: DataFrame, failures: str) -> DataFrame:
+        matched = groups.join(self._parent_keys().withColumn("has_parent", F.lit(True)), self.column, "left")
+        return matched.withColumn(failures, F.when(F.col("has_parent").isNull(), F.col(failures))).drop("has_parent")
 
     def violations(self, rows: DataFrame) -> DataFrame:
         keyed = rows.where(F.col(self.column).isNotNull())
@@ -137,17 +144,20 @@ def count_violations(rows: DataFrame, checks: Sequence[Check]) -> list[int]:
     passes: dict[tuple[str, ...], dict[str, Check]] = {}
     for label, check in labelled.items():
         passes.setdefault(_grouping(check, checks), {})[label] = check
-    groups = union_all(
-        rows.where(reduce(operator.or_, [check.concerns() for check in shared.values()]))
-        .groupBy(*columns)
-        .agg(*[check.failures().alias(label) for label, check in shared.items()])
-        .select(*shared)
-        for columns, shared in passes.items()
-    )
+    groups = union_all(_judged_groups(rows, columns, shared) for columns, shared in passes.items())
     (counts,) = groups.agg(*map(sum_or_zero, labelled)).collect()
     return list(counts)
 
 
+def _judged_groups(rows: DataFrame, columns: Sequence[str], checks: dict[str, Check]) -> DataFrame:
+    """One row per group, with each check's failures under its label."""
+    concerned = rows.where(reduce(operator.or_, [check.concerns() for check in checks.values()]))
+    groups = concerned.groupBy(*columns).agg(*[check.failures().alias(label) for label, check in checks.items()])
+    for label, check in checks.items():
+        groups = check.acquit(groups, label)
+    return groups.select(*checks)
+
+
 def _grouping(check: Check, checks: Sequence[Check]) -> tuple[str, ...]:
     """Nulls can be counted in any grouping, so they join the widest pass, at best one that reads their column."""
     if not isinstance(check, NotNull):

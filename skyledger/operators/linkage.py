@@ -89,12 +89,10 @@ def _judge(pairs: DataFrame, reach: float) -> DataFrame:
     is_linked = F.exists(
         first["witnesses"], lambda one: F.exists(second["witnesses"], lambda two: geo.distance(one, two) <= reach)
     )
+    names = [F.col(f"{box}.{part}").alias(f"{box}_{part}") for box in ("first", "second") for part in ("home", "cell")]
     return (
         pairs.where(gap <= reach)
         .withColumn("is_linked", is_linked)
         .where(~(first["is_whole"] & second["is_whole"]) | F.col("is_linked"))
-        .select(
-            *[F.col(f"{box}.{part}").alias(f"{box}_{part}") for box in ("first", "second") for part in ("home", "cell")],
-            "is_linked",
-        )
+        .select(*names, "is_linked")
     )

@@ -36,10 +36,11 @@ class DailySeries:
     def day_after(self, value: Column | str) -> Column:
         return self._adjacent(value, -1)
 
-    def run_start(self, value: Column) -> Column:
-        """The ``day_no`` that began each row's run of consecutive days with one non-null value."""
-        continues = F.coalesce(self.day_before(value) == value, F.lit(False))
-        return F.max(F.when(~continues, F.col("day_no"))).over(self._so_far)
+    def is_in_run(self, continues: Column, min_days: int) -> Column:
+        """Whether a row lies in a run of at least ``min_days``, given whether each row ``continues`` the day before."""
+        run_start = F.max(F.when(continues, None).otherwise(F.col("day_no"))).over(self._so_far)
+        completes_run = F.col("day_no") - run_start >= min_days - 1
+        return F.max(completes_run).over(self.timeline.rowsBetween(0, min_days - 1))
 
     def spells(self, rows: DataFrame, min_days: int, *aggregates: Column, max_hole_days: int = 0) -> DataFrame:
         """One row per run of at least ``min_days`` rows that no hole longer than ``max_hole_days`` cuts."""

@@ -1,18 +1,20 @@
 """Building, checking and publishing the two stars from what is already loaded or landed."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.feed import WEATHER, Feed
-from skyledger.models import star
+from skyledger.models import screening, star
 from skyledger.models.documents import LAKE_FEED, flatten_documents, lake_readings, unreadable_documents
-from skyledger.models.screening import split_quarantine
 from skyledger.models.staging import stage, staging_query
-from skyledger.plans.release import Build, Checks, Keeper, Release, Tables, keep_all
+from skyledger.plans.gate import Checks, Layer
+from skyledger.plans.release import Build, Release, Tables
 from skyledger.plans.workspace import Workspace
-from skyledger.scratch import materialize
+from skyledger.scratch import materialized
 from skyledger.sources import files
 
 log = logging.getLogger(__name__)
@@ -23,7 +25,6 @@ LAKE_REPORT = "lake_checks"
 
 def build_warehouse(workspace: Workspace, checks: Checks = Checks.GATE) -> Build:
     """Build the wide star from the workspace's raw table and publish staging as a view."""
-    workspace.raw.create_if_absent()
     build = build_star(workspace, workspace.raw.read(), checks=checks)
     publish_staging_view(workspace, workspace.raw.relation())
     return build
@@ -37,29 +38,25 @@ def publish_staging_view(workspace: Workspace, raw_relation: str) -> None:
 def build_star(workspace: Workspace, source: DataFrame, feed: Feed = WEATHER, checks: Checks = Checks.GATE) -> Build:
     """Clean any feed and publish its two dimensions and its fact as named tables.
 
-    Staging is about as large as the source and is never stored. Its checks take one pass over the
-    source and the fact another, and the dimensions then need only one column each of the fact.
-
     Raises:
         JobFailed: If a check fails at the gate.
     """
+    return _WarehouseRelease(source, feed, workspace.warehouse, workspace.reports).run(checks)
 
-    def assemble(keep: Keeper) -> Tables:
-        fact = keep(star.FACT, star.fact(source, feed))
-        return keep_all(keep, star.dimensions(fact, feed, padded_names=True)) | {star.FACT: fact}
-
-    upstream = [star.source_layer(source, feed), star.staging_layer(stage(source, feed), feed)]
-    return Release(feed, upstream, assemble, workspace.warehouse, workspace.reports, WAREHOUSE_REPORT).run(checks)
 
+def build_quarantined(workspace: Workspace) -> Build:
+    """Set aside the raw rows that would fail a check, and build from the rest behind the gate.
 
-def build_quarantined(workspace: Workspace, raw: DataFrame) -> Build:
-    """Set aside the raw rows that would fail a check, and build from the rest behind the gate."""
-    warehouse = workspace.warehouse
-    accepted, quarantined = split_quarantine(raw)
-    tables = keep_all(warehouse.publish, {"quarantine": quarantined, "accepted": accepted})
-    build = build_star(workspace, tables["accepted"], checks=Checks.GATE)
+    The former are stored with their reasons as ``quarantine``. The latter are the view ``accepted``.
+    """
+    warehouse, raw = workspace.warehouse, workspace.raw.read()
+    quarantine = warehouse.publish("quarantine", screening.quarantined(raw))
+    accepted = raw.where(screening.is_acceptable())
+    build = build_star(workspace, accepted, checks=Checks.GATE)
+    warehouse.publish_view("accepted", f"SELECT * FROM {workspace.raw.relation()} WHERE {screening.is_acceptable()}")
     publish_staging_view(workspace, warehouse.qualified("accepted"))
-    return Build({**tables, star.STAGING: warehouse.read(star.STAGING), **build.tables}, build.report)
+    views = {name: warehouse.read(name) for name in ("accepted", star.STAGING)}
+    return Build({"quarantine": quarantine, **views, **build.tables}, build.report)
 
 
 def build_lake(workspace: Workspace, documents: DataFrame | None = None, checks: Checks = Checks.GATE) -> Build:
@@ -70,16 +67,9 @@ def build_lake(workspace: Workspace, documents: DataFrame | None = None, checks:
     Raises:
         JobFailed: If a check fails at the gate.
     """
-    flattened = materialize(flatten_documents(workspace.lake.read() if documents is None else documents))
-    _report_unreadable(workspace, flattened)
-    staging = lake_readings(flattened)
-
-    def assemble(keep: Keeper) -> Tables:
-        dimensions = star.dimensions(staging, LAKE_FEED, padded_names=False)
-        return keep_all(keep, dimensions | {star.FACT: star.lake_fact(staging)})
-
-    upstream = [star.staging_layer(staging, LAKE_FEED)]
-    return Release(LAKE_FEED, upstream, assemble, workspace.gold, workspace.reports, LAKE_REPORT).run(checks)
+    with materialized(flatten_documents(workspace.lake.read() if documents is None else documents)) as flattened:
+        _report_unreadable(workspace, flattened)
+        return _LakeRelease(lake_readings(flattened), LAKE_FEED, workspace.gold, workspace.reports).run(checks)
 
 
 def publish_lake_view(workspace: Workspace) -> DataFrame:
@@ -109,3 +99,40 @@ def _report_unreadable(workspace: Workspace, flattened: DataFrame) -> None:
     )
     if any(counts.values()):
         log.warning("%(malformed)d documents are malformed and %(partly)d have unreadable fields", counts)
+
+
+class _WarehouseRelease(Release):
+    """Staging is about as large as the source and is never stored: its checks take one pass, the fact another."""
+
+    report_name = WAREHOUSE_REPORT
+
+    def upstream(self) -> list[Layer]:
+        return [star.source_layer(self.source, self.feed), star.staging_layer(stage(self.source, self.feed), self.feed)]
+
+    def tables(self) -> Tables:
+        return self._tables_of(star.fact_rows(self.source, self.feed))
+
+    @contextmanager
+    def draft(self) -> Iterator[Tables]:
+        with materialized(star.fact_rows(self.source, self.feed)) as rows:
+            yield self._tables_of(rows)
+
+    def publish_unchecked(self) -> Tables:
+        # Each dimension then needs just one column of the published fact.
+        fact = self.store.publish(star.FACT, star.fact(self.source, self.feed))
+        return self.publish(star.dimensions(fact, self.feed, padded_names=True)) | {star.FACT: fact}
+
+    def _tables_of(self, rows: DataFrame) -> Tables:
+        return star.dimensions(rows, self.feed, padded_names=True) | {star.FACT: star.with_keys(rows, self.feed)}
+
+
+class _LakeRelease(Release):
+    """The source is the lake's staging itself."""
+
+    report_name = LAKE_REPORT
+
+    def upstream(self) -> list[Layer]:
+        return [star.staging_layer(self.source, self.feed)]
+
+    def tables(self) -> Tables:
+        return star.dimensions(self.source, self.feed, padded_names=False) | {star.FACT: star.lake_fact(self.source)}

@@ -1,8 +1,10 @@
 """Running the checks of a build and reporting their fate."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
 from functools import partial
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from skyledger.concurrency import concurrently
 from skyledger.models.star import Model
@@ -14,49 +16,74 @@ Layer = Sequence[Model]
 
 
 class Verdict(NamedTuple):
-    """One row of a report."""
+    """One row of a report. ``status`` is ``pass``, ``warn``, ``fail`` or ``skipped``."""
 
     model: str
     check_name: str
     column_name: str
-    failures: int | None
-    status: str
+    failures: int | None = None
+    status: str = "skipped"
 
+    @property
+    def label(self) -> str:
+        return f"{self.model}.{self.column_name}.{self.check_name}"
 
-def check_in_order(layers: Sequence[Layer], earlier: Sequence[Verdict] = ()) -> list[Verdict]:
-    """Check layer after layer. Once one has a ``fail``, the rest are ``skipped`` and never computed.
 
-    The result starts with the ``earlier`` verdicts, and a failure among those skips every layer.
+@dataclass(frozen=True)
+class Checks:
+    """What a build does about its checks. Whenever they run, their report is stored.
+
+    ``GATE`` checks layer after layer and stops at the first that fails. It publishes only when all
+    have passed, so until then consumers keep the whole earlier star. ``WARN`` publishes in any case
+    and runs every check. ``SKIP`` only publishes.
     """
-    verdicts = list(earlier)
-    for layer in layers:
-        verdicts += _check(layer, "fail") if all_pass(verdicts) else _skip(layer)
-    return verdicts
 
+    GATE: ClassVar["Checks"]
+    WARN: ClassVar["Checks"]
+    SKIP: ClassVar["Checks"]
+
+    enabled: bool = True
+    tolerated: tuple[str, ...] = ()
+
+    def tolerating(self, *patterns: str) -> "Checks":
+        """Let some checks only warn. A pattern is ``model.column.check``, with ``*`` for any text."""
+        return replace(self, tolerated=self.tolerated + patterns)
+
+    @property
+    def can_fail(self) -> bool:
+        return self.enabled and "*" not in self.tolerated
+
+    def run_in_order(self, layers: Sequence[Layer], earlier: Sequence[Verdict] = ()) -> list[Verdict]:
+        """Check layer after layer. Once one has a ``fail``, the rest are ``skipped`` and never computed.
 
-def check_all(layers: Sequence[Layer]) -> list[Verdict]:
-    """Run every check, with violations counting as a ``warn``."""
-    return _check([model for layer in layers for model in layer], "warn")
+        The result starts with the ``earlier`` verdicts, and a failure among those skips every layer.
+        """
+        verdicts = list(earlier)
+        for layer in layers:
+            verdicts += _unchecked(layer) if describe(verdicts, "fail") else self.run_at_once([layer])
+        return verdicts
 
+    def run_at_once(self, layers: Sequence[Layer]) -> list[Verdict]:
+        """Run every check of the layers side by side."""
+        models = [model for layer in layers for model in layer]
+        counting = [partial(count_violations, model.rows, model.checks) for model in models]
+        counts = [count for of_model in concurrently(models[0].rows.sparkSession, *counting) for count in of_model]
+        return [self._judge(verdict, count) for verdict, count in zip(_unchecked(models), counts, strict=True)]
 
-def all_pass(verdicts: Sequence[Verdict]) -> bool:
-    return not any(verdict.failures for verdict in verdicts)
+    def _judge(self, verdict: Verdict, failures: int) -> Verdict:
+        severity = "warn" if any(fnmatchcase(verdict.label, pattern) for pattern in self.tolerated) else "fail"
+        return verdict._replace(failures=failures, status=severity if failures else "pass")
 
 
-def describe_failures(verdicts: Sequence[Verdict]) -> str:
-    """The checks that found violations, in words."""
-    return ", ".join(f"{v.check_name} on {v.model}.{v.column_name} ({v.failures})" for v in verdicts if v.failures)
+Checks.GATE = Checks()
+Checks.WARN = Checks(tolerated=("*",))
+Checks.SKIP = Checks(enabled=False)
 
 
-def _check(models: Layer, status_on_failure: str) -> list[Verdict]:
-    spark = models[0].rows.sparkSession
-    counts = concurrently(spark, *[partial(count_violations, model.rows, model.checks) for model in models])
-    return [
-        Verdict(model.name, check.name, check.column, count, status_on_failure if count else "pass")
-        for model, model_counts in zip(models, counts)
-        for check, count in zip(model.checks, model_counts)
-    ]
+def describe(verdicts: Sequence[Verdict], status: str) -> str:
+    """The checks with the given status and their numbers of violations; empty if there are none."""
+    return ", ".join(f"{verdict.label} ({verdict.failures})" for verdict in verdicts if verdict.status == status)
 
 
-def _skip(models: Layer) -> list[Verdict]:
-    return [Verdict(model.name, check.name, check.column, None, "skipped") for model in models for check in model.checks]
+def _unchecked(models: Layer) -> list[Verdict]:
+    return [Verdict(model.name, check.name, check.column) for model in models for check in model.checks]

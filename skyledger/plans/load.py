@@ -20,6 +20,7 @@ from skyledger.plans.errors import JobFailed
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import cached, materialize
 from skyledger.sources import files
+from skyledger.sources.partitioned import Days
 from skyledger.sources.service import FetchPlan
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def load_date(workspace: Workspace, stations: DataFrame, day: date) -> Load:
     """Load the configured stations' documents of one date."""
     expected = stations.select("station_id", F.lit(day).alias("ingestion_date")).distinct()
     with cached(_parse(expected.join(workspace.lake.read([day]), SLICE, "left"))) as parsed:
-        return _replace_slices(workspace, parsed)
+        return _replace_slices(workspace, parsed, [day])
 
 
 def load_fetched(workspace: Workspace, plan: FetchPlan) -> Load:
@@ -53,7 +54,7 @@ def load_fetched(workspace: Workspace, plan: FetchPlan) -> Load:
     landed = workspace.fetch_log.read(plan.run_dates).where(F.col("outcome") == "landed")
     slices = landed.select("station_id", F.col("target_date").alias("ingestion_date"))
     with cached(_parse(workspace.lake.read(plan.target_dates).join(slices, SLICE, "left_semi"))) as parsed:
-        return _replace_slices(workspace, parsed)
+        return _replace_slices(workspace, parsed, plan.target_dates)
 
 
 def load_changed(workspace: Workspace) -> Load:
@@ -68,11 +69,12 @@ def load_changed(workspace: Workspace) -> Load:
 
     with cached(_parse(documents)) as parsed:
         slices = well_formed(parsed).select(*SLICE)
-        stored = workspace.raw.read_dates_of(slices).groupBy(*SLICE)
+        days = workspace.raw.dates_of(slices)
+        stored = workspace.raw.read(days).groupBy(*SLICE)
         before = materialize(slices.join(stored.agg(F.count("*").alias("rows_before")), SLICE, "left"))
-        load = _replace_slices(workspace, parsed)
+        load = _replace_slices(workspace, parsed, days)
 
-    stored = workspace.raw.read_dates_of(before).groupBy(*SLICE)
+    stored = workspace.raw.read(days).groupBy(*SLICE)
     after = stored.agg(F.count("*").alias("rows_after"), total("value").alias("value_sum"))
     changes = before.join(after, SLICE, "left").fillna(0, ["rows_before", "rows_after"])
     report = workspace.reports.publish("changed_slices", changes)
@@ -112,8 +114,8 @@ def _parse(documents: DataFrame) -> DataFrame:
     return with_records(documents).select(*SLICE, status.otherwise("loaded").alias("status"), "records")
 
 
-def _replace_slices(workspace: Workspace, parsed: DataFrame) -> Load:
-    workspace.raw.replace(well_formed(parsed).select(*SLICE), raw_rows(parsed))
+def _replace_slices(workspace: Workspace, parsed: DataFrame, days: Days) -> Load:
+    workspace.raw.replace(well_formed(parsed).select(*SLICE), raw_rows(parsed), days)
     workspace.raw.create_if_absent()
     return _report(workspace, parsed)
 

@@ -8,45 +8,70 @@ from pyspark.sql import functions as F
 
 from skyledger.feed import STATION_DAY, WEATHER
 from skyledger.models.staging import has_readings, stage_days
-from skyledger.models.star import with_day_keys
-from skyledger.operators.frames import without_nulls
-from skyledger.operators.joins import same_keys, semi_join
+from skyledger.models.star import with_keys
+from skyledger.operators.frames import is_one_of, union_all, without_nulls
+from skyledger.operators.joins import anti_join, same_keys, semi_join
 from skyledger.plans.workspace import Workspace
-from skyledger.scratch import cached
-from skyledger.sources.partitioned import PartitionedTable
+from skyledger.scratch import materialized
+from skyledger.sources.partitioned import Days, PartitionedTable
 
 MEASURES = list(WEATHER.measures.values())
 
+_PERIOD = "period_start"
+_PUBLISHED_COLUMNS = ["observation_key", "station_key", "date_key", *STATION_DAY, *MEASURES]
 _SCHEMA = (
     "observation_key string, station_key string, date_key string, station_id string, observation_date date, "
     + "".join(f"{measure} {WEATHER.value_type}, " for measure in MEASURES)
-    + "has_other_readings boolean, period_start date"
+    + f"has_other_readings boolean, is_deleted boolean, {_PERIOD} date"
 )
 
 
 @dataclass(frozen=True)
 class IncrementalFact:
-    """The wide fact, stored so that a change rewrites only the periods that it touches.
+    """The wide fact, stored so that the cost of writing follows the size of the change.
 
-    ``period`` is ``day``, ``week`` or ``month``; choose the shortest that still fills good-sized
-    files. The extra column ``has_other_readings`` tells whether a day keeps its row when its last
-    measure is withdrawn, which spares a merge from reading the raw history.
+    Rows are partitioned by ``period``: ``day``, ``week`` or ``month``, whichever is the shortest that
+    still fills good-sized files. New readings crowd into the latest periods, which are rewritten.
+    Late revisions are sprinkled over all the others, and rewriting those would amount to a rebuild.
+    They are kept as amendments that override the settled rows on reading, until they outgrow
+    ``amended_share`` of their period and are folded in. A share of 0 always rewrites.
+
+    The extra column ``has_other_readings`` tells whether a day keeps its row when its last measure
+    is withdrawn, which spares a merge from reading the raw history.
     """
 
     workspace: Workspace
     name: str = "fct_observations_incremental"
     period: str = "month"
+    amended_share: float = 0.05
+
+    @property
+    def settled(self) -> PartitionedTable:
+        return self.workspace.table(f"warehouse/{self.name}/settled", _SCHEMA, _PERIOD, STATION_DAY)
 
     @property
-    def table(self) -> PartitionedTable:
-        return self.workspace.table(f"warehouse/{self.name}", _SCHEMA, "period_start", STATION_DAY)
+    def amendments(self) -> PartitionedTable:
+        return self.workspace.table(f"warehouse/{self.name}/amendments", _SCHEMA, _PERIOD, STATION_DAY)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("has_other_readings", "period_start")
+        return self._current().select(*_PUBLISHED_COLUMNS)
+
+    def publish_view(self) -> None:
+        """Offer ``read`` to SQL users under the fact's name. The view follows all later changes."""
+        columns, amendments = ", ".join(_PUBLISHED_COLUMNS), self.amendments.relation()
+        same_day = " AND ".join(f"old.{name} <=> new.{name}" for name in STATION_DAY)
+        self.workspace.warehouse.publish_view(
+            self.name,
+            f"""SELECT {columns} FROM {self.settled.relation()} old ANTI JOIN {amendments} new ON {same_day}
+                UNION ALL SELECT {columns} FROM {amendments} WHERE NOT is_deleted""",
+        )
 
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the fact with that of the given raw rows. Rows with any null are ignored."""
-        self.table.overwrite(self._fact_rows(self._with_period(stage_days(without_nulls(raw)))))
+        days = self._with_period(stage_days(without_nulls(raw)))
+        self.amendments.clear(list(self.amendments.dates()))
+        self.settled.overwrite(_stored_rows(days.where(has_readings())))
+        self.publish_view()
 
     def merge(self, raw: DataFrame, after: date) -> DataFrame:
         """Apply all loads after a date that the fact has caught up to, and return the stored changes.
@@ -55,40 +80,88 @@ class IncrementalFact:
         read, and merging them a second time changes nothing. Rows with any null are ignored.
         """
         new_loads = without_nulls(raw).where(F.col("ingestion_date") > after)
-        with cached(self._with_period(stage_days(new_loads))) as revised:
-            published = semi_join(self.table.read_dates_of(revised), revised.select(*STATION_DAY))
+        with materialized(self._with_period(stage_days(new_loads))) as revised:
+            published = semi_join(self._current(_period_sizes(revised)), revised.select(*STATION_DAY))
             changed = self.workspace.reports.publish(f"{self.name}_changes", _changed_days(published, revised))
         self.apply(changed)
         return changed.where(F.col("action").isNotNull()).select(*STATION_DAY, "action", *MEASURES)
 
     def apply(self, days: DataFrame) -> None:
-        """Store the given rows of ``stage_days``, and delete the days among them with no reading left."""
-        days = self._with_period(days)
-        self.table.replace(days.select(*STATION_DAY, "period_start"), self._fact_rows(days))
+        """Insert or update the given rows of ``stage_days``, and delete the days with no reading left.
+
+        ``days`` is evaluated several times, so it should be stored. After a stop, apply it again.
+        """
+        changes = _stored_rows(self._with_period(days))
+        if not (change_counts := _period_sizes(changes)):
+            return
+        crowded, amended = self._weigh_periods(change_counts)
+
+        def pending(periods: set) -> DataFrame:
+            return _override(self.amendments.read(periods & amended), changes.where(is_one_of(_PERIOD, periods)))
+
+        self._fold(crowded, pending(crowded))
+        sparse = set(change_counts) - crowded
+        self.amendments.overwrite_dates(sparse | amended, pending(sparse))
+
+    def settle(self) -> None:
+        """Fold in all amendments, as before heavy reading: without any, ``read`` is a plain scan."""
+        amendments = self.amendments.read()
+        amended = _period_sizes(amendments)
+        self._fold(amended, amendments)
+        self.amendments.clear(amended)
+
+    def _fold(self, periods: Days, changes: DataFrame) -> None:
+        self.settled.replace(changes.select(*STATION_DAY, _PERIOD), changes.where(~F.col("is_deleted")), periods)
+
+    def _weigh_periods(self, change_counts: dict[date | None, int]) -> tuple[set, set]:
+        """Among the changed periods: those that are due to be rewritten, and those that have amendments."""
+        stored = union_all(
+            table.read(change_counts).select(_PERIOD, F.lit(True).alias(kind))
+            for kind, table in [("settled", self.settled), ("amended", self.amendments)]
+        )
+        sizes = stored.groupBy(_PERIOD).agg(F.count("settled"), F.count("amended")).collect()
+        has_room = {
+            period
+            for period, settled, amended in sizes
+            if change_counts[period] + amended <= self.amended_share * settled
+        }
+        return set(change_counts) - has_room, {period for period, _, amended in sizes if amended}
+
+    def _current(self, periods: Days | None = None) -> DataFrame:
+        return _override(self.settled.read(periods), self.amendments.read(periods)).where(~F.col("is_deleted"))
 
     def _with_period(self, days: DataFrame) -> DataFrame:
         day = F.col("observation_date")
-        return days.withColumn("period_start", day if self.period == "day" else F.trunc(day, self.period))
+        return days.withColumn(_PERIOD, day if self.period == "day" else F.trunc(day, self.period))
+
+
+def _stored_rows(days: DataFrame) -> DataFrame:
+    is_deleted = (~has_readings()).alias("is_deleted")
+    return with_keys(days).select(*_PUBLISHED_COLUMNS, "has_other_readings", is_deleted, _PERIOD)
+
+
+def _override(older: DataFrame, newer: DataFrame) -> DataFrame:
+    return anti_join(older, newer.select(*STATION_DAY)).unionByName(newer)
+
 
-    @staticmethod
-    def _fact_rows(days: DataFrame) -> DataFrame:
-        return with_day_keys(days.where(has_readings()))
+def _period_sizes(rows: DataFrame) -> dict[date | None, int]:
+    return dict(rows.groupBy(_PERIOD).count().collect())
 
 
 def _changed_days(published: DataFrame, revised: DataFrame) -> DataFrame:
     """The new state of each day that differs. ``action`` is null if no consumer would notice."""
-    same_day = same_keys("new", "old", STATION_DAY)
     measures = [
         F.when(F.array_contains("new.reported", code), F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
         for code, name in WEATHER.measures.items()
     ]
     had_others = F.coalesce("old.has_other_readings", F.lit(False))
-    merged = revised.alias("new").join(published.alias("old"), same_day, "left").select(
+    both = revised.alias("new").join(published.alias("old"), same_keys("new", "old", STATION_DAY), "left")
+    merged = both.select(
         *[f"new.{name}" for name in STATION_DAY],
         *measures,
         (F.col("new.has_other_readings") | had_others).alias("has_other_readings"),
         (F.col("new.has_other_readings") & ~had_others).alias("gains_others"),
-        F.col("old.observation_key").isNotNull().alias("was_published"),
+        F.col("old.has_other_readings").isNotNull().alias("was_published"),
         F.struct(*[f"old.{name}" for name in MEASURES]).alias("before"),
     )
     action = (

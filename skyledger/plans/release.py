@@ -1,10 +1,12 @@
 """Taking a star through its checks and into a store."""
 
 import logging
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
-from enum import Enum
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -12,29 +14,13 @@ from skyledger.concurrency import concurrently
 from skyledger.feed import Feed
 from skyledger.models import star
 from skyledger.operators.frames import small_frame
-from skyledger.plans import gate
 from skyledger.plans.errors import JobFailed
-from skyledger.scratch import materialize
+from skyledger.plans.gate import REPORT_SCHEMA, Checks, Layer, Verdict, describe
 from skyledger.sources.stores import FolderStore, Store
 
 log = logging.getLogger(__name__)
 
 Tables = dict[str, DataFrame]
-# Takes a table's name and rows, stores them somewhere and returns them as read from there.
-Keeper = Callable[[str, DataFrame], DataFrame]
-
-
-class Checks(Enum):
-    """What a build does about its checks. Whenever they run, their report is stored.
-
-    ``GATE`` checks layer after layer and stops at the first that fails. It builds the star in the
-    scratch folder and publishes only when all have passed, so until then consumers keep the whole
-    earlier star. ``WARN`` publishes in any case and runs every check. ``SKIP`` only publishes.
-    """
-
-    GATE = "gate"
-    WARN = "warn"
-    SKIP = "skip"
 
 
 @dataclass(frozen=True)
@@ -49,59 +35,64 @@ class Build:
         return self.tables[star.FACT]
 
 
-def keep_all(keep: Keeper, tables: Tables) -> Tables:
-    """Store independent tables side by side."""
-    spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, concurrently(spark, *[partial(keep, name, rows) for name, rows in tables.items()])))
-
-
 @dataclass(frozen=True)
-class Release:
-    """One build of a star.
-
-    Attributes:
-        upstream: The layers that the star is made from.
-        assemble: Makes the dimensions and the fact, handing each to the given keeper.
-        store: Where the star is published.
-        reports: Where the report is kept, under ``report_name``.
-    """
+class Release(ABC):
+    """One build of a star from ``source``. The tables go to ``store`` and the report to ``reports``."""
 
+    source: DataFrame
     feed: Feed
-    upstream: list[gate.Layer]
-    assemble: Callable[[Keeper], Tables]
     store: Store
     reports: FolderStore
-    report_name: str
+    report_name: ClassVar[str]
+
+    @abstractmethod
+    def upstream(self) -> list[Layer]:
+        """The layers that come before the dimensions."""
+
+    @abstractmethod
+    def tables(self) -> Tables:
+        """The dimensions and the fact, not yet computed."""
+
+    @contextmanager
+    def draft(self) -> Iterator[Tables]:
+        """``tables`` in a form that is cheap to evaluate several times."""
+        yield self.tables()
+
+    def publish_unchecked(self) -> Tables:
+        return self.publish(self.tables())
+
+    def publish(self, tables: Tables) -> Tables:
+        writes = [partial(self.store.publish, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, concurrently(self.source.sparkSession, *writes), strict=True))
 
     def run(self, checks: Checks) -> Build:
-        if checks is Checks.SKIP:
-            return Build(self.assemble(self.store.publish))
-        return self._behind_gate() if checks is Checks.GATE else self._with_warnings()
-
-    def _behind_gate(self) -> Build:
-        verdicts = gate.check_in_order(self.upstream)
-        is_open = gate.all_pass(verdicts)
-        # Behind a closed gate the tables stay lazy. They only lend their names to the skipped checks.
-        candidates = self.assemble(lambda _, rows: materialize(rows) if is_open else rows)
-        verdicts = gate.check_in_order(star.star_layers(candidates, self.feed), verdicts)
-        report = self._keep_report(verdicts)
-        if not gate.all_pass(verdicts):
-            raise JobFailed(f"The build stopped at: {gate.describe_failures(verdicts)}.", report)
-
-        # Dimensions go first, so that a new station's key can be looked up as soon as the fact has it.
-        fact = candidates.pop(star.FACT)
-        dimensions = keep_all(self.store.publish, candidates)
-        return Build(dimensions | {star.FACT: self.store.publish(star.FACT, fact)}, report)
-
-    def _with_warnings(self) -> Build:
-        tables, verdicts = concurrently(
-            self.reports.spark, partial(self.assemble, self.store.publish), partial(gate.check_all, self.upstream)
-        )
-        verdicts += gate.check_all(star.star_layers(tables, self.feed))
-        if not gate.all_pass(verdicts):
-            log.warning("Published in spite of: %s", gate.describe_failures(verdicts))
-        return Build(tables, self._keep_report(verdicts))
-
-    def _keep_report(self, verdicts: list[gate.Verdict]) -> DataFrame:
-        report = small_frame(self.reports.spark, verdicts, gate.REPORT_SCHEMA)
-        return self.reports.publish(self.report_name, report.coalesce(1))
+        """Check and publish as ``checks`` says.
+
+        Raises:
+            JobFailed: If a check fails at the gate. Nothing but the report is published then.
+        """
+        if checks.can_fail:
+            return self._check_then_publish(checks)
+        if not checks.enabled:
+            return Build(self.publish_unchecked())
+        check_upstream = partial(checks.run_at_once, self.upstream())
+        tables, verdicts = concurrently(self.source.sparkSession, self.publish_unchecked, check_upstream)
+        return Build(tables, self._report(verdicts + checks.run_at_once(star.star_layers(tables, self.feed))))
+
+    def _check_then_publish(self, checks: Checks) -> Build:
+        verdicts = checks.run_in_order(self.upstream())
+        # Behind a failure nothing is computed. The tables then only name the checks that are skipped.
+        with nullcontext(self.tables()) if describe(verdicts, "fail") else self.draft() as tables:
+            report = self._report(checks.run_in_order(star.star_layers(tables, self.feed), verdicts))
+            # Dimensions go first, so that a new station can be looked up as soon as the fact has its key.
+            fact = {star.FACT: tables.pop(star.FACT)}
+            return Build(self.publish(tables) | self.publish(fact), report)
+
+    def _report(self, verdicts: list[Verdict]) -> DataFrame:
+        rows = small_frame(self.source.sparkSession, verdicts, REPORT_SCHEMA)
+        report = self.reports.publish(self.report_name, rows.coalesce(1))
+        if warnings := describe(verdicts, "warn"):
+            log.warning("Checks found violations: %s", warnings)
+        if failures := describe(verdicts, "fail"):
+            raise JobFailed(f"The build stopped at: {failures}.", report)
+        return report

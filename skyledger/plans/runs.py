@@ -9,8 +9,9 @@ from dataclasses import dataclass
 
 from skyledger.plans.build import build_lake, build_warehouse
 from skyledger.plans.extract import Extraction, extract
+from skyledger.plans.gate import Checks
 from skyledger.plans.load import Load, load_fetched, reload_from_lake
-from skyledger.plans.release import Build, Checks
+from skyledger.plans.release import Build
 from skyledger.plans.workspace import Workspace
 from skyledger.sources.service import FetchPlan, Service
 

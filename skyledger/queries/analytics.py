@@ -48,7 +48,7 @@ def short_gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_fault_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crossed temperatures, negative amounts, spikes and stuck sensors."""
-    return faults.flagged_readings(clean_readings(raw_table(spark, data_dir), *WEATHER.measures))
+    return faults.flagged_readings(clean_days(raw_table(spark, data_dir), *WEATHER.measures))
 
 
 def tenths_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,8 @@ def station_break_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _temperature_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return network.reporting_network(_temperatures(spark, data_dir), station_metadata(spark, data_dir))
+    days = clean_days(raw_table(spark, data_dir), *TEMPERATURES)
+    return network.reporting_network(days, station_metadata(spark, data_dir))
 
 
 def _temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from skyledger.models.staging import clean_days, clean_readings, staged_values
 from skyledger.operators.dimensions import date_dimension, entity_dimension
 from skyledger.operators.frames import decimals_as_doubles
 from skyledger.plans import build
+from skyledger.plans.gate import Checks
 from skyledger.plans.merge import IncrementalFact
-from skyledger.plans.release import Checks
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import snapshot
 from skyledger.sources.tables import read_table, table_path
@@ -34,7 +34,7 @@ EVENTS = Feed(
 
 def staging_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of cleaned readings: no null values, latest revisions, no impossible temperatures."""
-    workspace, raw_path = Workspace.scratch(spark), table_path(data_dir, "raw_observations")
+    workspace, raw_path = Workspace.scratch(spark), table_path(spark, data_dir, "raw_observations")
     build.publish_staging_view(workspace, f"parquet.`{raw_path}`")
     return decimals_as_doubles(workspace.warehouse.read(star.STAGING))
 

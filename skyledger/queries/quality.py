@@ -11,7 +11,7 @@ from skyledger.operators.checks import AcceptedValues, Relationships, Unique, nu
 from skyledger.operators.frames import decimals_as_doubles, union_all
 from skyledger.plans.build import build_lake, build_quarantined, build_star
 from skyledger.plans.errors import JobFailed
-from skyledger.plans.release import Checks
+from skyledger.plans.gate import Checks
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import snapshot
 from skyledger.sources.tables import read_table
@@ -53,7 +53,7 @@ def quality_report_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table after quarantining bad rows and building from the rest behind the gate."""
-    build = build_quarantined(Workspace.scratch(spark), snapshot.raw_table(spark, data_dir))
+    build = build_quarantined(snapshot.clone_warehouse(spark, data_dir))
     return union_all(
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in build.tables.items()

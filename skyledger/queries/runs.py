@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.feed import STATION_DAY, WEATHER
 from skyledger.operators.frames import decimals_as_doubles
-from skyledger.plans.release import Checks
+from skyledger.plans.gate import Checks
 from skyledger.plans.resumable import LANDED, Milestone, ResumableBackfill
 from skyledger.plans.runs import replay_warehouse, run_lake, run_warehouse
 from skyledger.queries import snapshot

@@ -45,9 +45,9 @@ def clone_warehouse(spark: SparkSession, data_dir: str, with_lake: bool = False)
     Nothing is copied, so a job on it costs only as much as the dates that it touches.
     """
     workspace = Workspace.scratch(spark)
-    workspace.raw.start_from(table_path(data_dir, "raw_observations"))
+    workspace.raw.start_from(table_path(spark, data_dir, "raw_observations"))
     if with_lake:
-        workspace.lake.start_from(table_path(data_dir, "bronze_objects"))
+        workspace.lake.start_from(table_path(spark, data_dir, "bronze_objects"))
     return workspace
 
 

@@ -6,10 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import runs_on_one_machine
+from skyledger.session import runs_on_one_machine, with_settings
+from skyledger.sources.files import resolve
+
+_RUN_FOLDER_SETTING = "spark.skyledger.scratch.runFolder"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -18,16 +22,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     Only a session on one machine may leave that setting out. It then gets a temporary folder
     that lasts as long as the process.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        temporary = tempfile.mkdtemp(prefix="skyledger-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(f"file://{temporary}")
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    root = (
+        spark.conf.get(_RUN_FOLDER_SETTING, None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
+    if not root and not runs_on_one_machine(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"{(root or _temporary_root()).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_for_run(spark: SparkSession) -> Iterator[None]:
+    """Put all the scratch data of a block into one new folder, and remove that at the end."""
+    with _passing_folder(spark, "run") as folder, with_settings(spark, {_RUN_FOLDER_SETTING: folder}):
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,10 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it tells the optimizer the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the files are removed when the block ends."""
+    with _passing_folder(rows.sparkSession, "rows") as folder:
+        yield _through(folder, rows)
 
 
 @contextmanager
@@ -49,3 +62,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _through(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = resolve(spark, folder)
+        file_system.delete(location, True)
+
+
+@cache
+def _temporary_root() -> str:
+    folder = tempfile.mkdtemp(prefix="skyledger-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.feed import SLICE
 from skyledger.functions.keys import surrogate_key
 from skyledger.operators.frames import union_all
-from skyledger.session import runs_on_one_machine
+from skyledger.session import runs_in_one_process
 
 URL_SETTING = "spark.skyledger.database.url"
 VALUE_TYPE = "DECIMAL(18,3)"
@@ -62,14 +62,14 @@ class Database:
 
     @classmethod
     def configured_or_embedded(cls, spark: SparkSession) -> "Database":
-        """The configured database or, on one machine, a new Derby database in this process's memory.
+        """The configured database or, in local mode, a new Derby database in this process's memory.
 
         Executors in other processes could not reach an embedded database.
         """
-        if spark.conf.get(URL_SETTING, None) or not runs_on_one_machine(spark):
+        if spark.conf.get(URL_SETTING, None) or not runs_in_one_process(spark):
             return cls.configured(spark)
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:skyledger_{uuid.uuid4().hex};create=true")
+        return cls(spark, f"jdbc:derby:memory:skyledger_{uuid.uuid4().hex};create=true", connections=2)
 
     def replace_slices(self, table: str, rows: DataFrame, emptied: DataFrame) -> None:
         """Replace the slices that ``rows`` (numbered by ``record_no``) fill, and clear the ``emptied``.

@@ -1,7 +1,8 @@
-"""Listing folders and keeping small notes, on any file system that Spark can reach."""
+"""Parquet folders and small notes, on any file system that Spark can reach."""
 
 from collections.abc import Iterable, Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,29 +10,35 @@ from pyspark.sql.types import StructType
 from skyledger.operators.frames import small_frame
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def names_after_prefix(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
     """What follows the prefix in the name of each entry of a folder that has it."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if file_system.exists(location):
         names = (entry.getPath().getName() for entry in file_system.listStatus(location))
         yield from (name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name that is not yet taken."""
-    file_system, destination = _resolve(spark, target)
+    file_system, destination = resolve(spark, target)
     file_system.mkdirs(destination.getParent())
-    if file_system.exists(destination) or not file_system.rename(_resolve(spark, source)[1], destination):
+    if file_system.exists(destination) or not file_system.rename(resolve(spark, source)[1], destination):
         raise OSError(f"Could not move {source} to {target}.")
 
 
@@ -43,9 +50,25 @@ def read_parquet(spark: SparkSession, schema: StructType | str, root: str, folde
     return spark.read.schema(schema).option("basePath", root).parquet(*present)
 
 
+def overwrite_partitions(rows: DataFrame, root: str, column: str, folders: Iterable[str]) -> None:
+    """Replace the given partition folders of a Parquet table with ``rows``.
+
+    Spark writes the rows aside and swaps them in only when every task has succeeded. A failed write
+    therefore changes nothing, and the rows may be read from the very folders that they replace.
+    """
+    spark = rows.sparkSession
+    before = {folder: _first_data_file(spark, folder) for folder in folders}
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(root, mode="overwrite", partitionBy=column)
+
+    # Spark passes over a partition that gets no rows. Every write names its files anew, so those show.
+    for folder, first_file in before.items():
+        if _first_data_file(spark, folder) == first_file:
+            small_frame(spark, [], rows.drop(column).schema).write.parquet(folder, mode="overwrite")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Store a short text, such as a progress mark, replacing the earlier one."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -55,7 +78,7 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text stored by ``write_note``, empty if there is none."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -71,7 +94,7 @@ def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     Empty files and markers such as ``_SUCCESS`` are left out, as in any Spark scan. A prefix
     that does not exist gives no rows. No file is opened.
     """
-    file_system, location = _resolve(spark, root)
+    file_system, location = resolve(spark, root)
     folder = f"{root}/{prefix}"
     if not exists(spark, folder):
         return small_frame(spark, [], "key string, size_bytes bigint")
@@ -80,6 +103,5 @@ def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     return files.select(F.substr("path", F.lit(key_start)).alias("key"), F.col("length").alias("size_bytes"))
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def _first_data_file(spark: SparkSession, folder: str) -> str | None:
+    return next(names_after_prefix(spark, folder, "part-"), None)

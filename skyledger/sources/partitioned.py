@@ -4,10 +4,10 @@ from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import is_one_of, small_frame, union_all
+from skyledger.operators.frames import is_one_of, small_frame
 from skyledger.operators.joins import anti_join
 from skyledger.sources import files
 
@@ -15,6 +15,8 @@ from skyledger.sources import files
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ORIGIN_NOTE = "_origin"
 
+Days = Collection[date | None]
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -40,19 +42,24 @@ class PartitionedTable:
             raise FileExistsError(f"There is already a table in {self.path}.")
         files.write_note(self.spark, f"{self.path}/{_ORIGIN_NOTE}", origin)
 
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or only those of the given partitions; no other folder is listed then."""
         folders = [self.path] if days is None else map(self._folder, days)
         rows = files.read_parquet(self.spark, self.schema, self.path, folders)
         if not (origin := self._origin()):
             return rows
-        own = set(self._own_dates())
+        own = set(self.dates())
         is_inherited = ~is_one_of(self.partition, own) if days is None else is_one_of(self.partition, set(days) - own)
         return rows.unionByName(self.spark.read.schema(self.schema).parquet(origin).where(is_inherited))
 
-    def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that occur in ``rows``."""
-        return self.read(self._dates_of(rows))
+    def dates_of(self, rows: DataFrame) -> set[date | None]:
+        """The partitions that occur in ``rows``."""
+        return {day for (day,) in rows.select(self.partition).distinct().collect()}
+
+    def dates(self) -> Iterator[date | None]:
+        """The partitions that have a folder here, emptied ones too."""
+        for name in files.names_after_prefix(self.spark, self.path, f"{self.partition}="):
+            yield None if name == _NULL_PARTITION else date.fromisoformat(name)
 
     def relation(self) -> str:
         """``read`` as SQL for a stored view. It finds the table's current files whenever it runs."""
@@ -72,71 +79,50 @@ class PartitionedTable:
 
     def create_if_absent(self) -> None:
         """Make sure that the table can be queried by path, even while it has no rows."""
-        if not self._has_folders() and self._origin():
-            self._write(self.read([None]), "dynamic")
-        if not self._has_folders():
-            self._write_empty(None)
+        if not any(True for _ in self.dates()):
+            self.overwrite_dates([None], self.read([None]))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, inherited rows too. The rows must not be read from the table itself."""
-        self._write(rows, "static")
+        writer = self._clustered(rows).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
         self.create_if_absent()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def overwrite_dates(self, days: Days, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the given partitions. A failed write changes nothing."""
+        if not days:
+            return
+        # A row of any other date would replace all the rows that its partition holds.
+        stray = F.raise_error(f"A row's {self.partition} is not among those being written.")
+        checked = F.when(is_one_of(self.partition, days), F.col(self.partition)).otherwise(stray)
+        content = self._clustered(rows.withColumn(self.partition, checked))
+        files.overwrite_partitions(content, self.path, self.partition, map(self._folder, days))
+
+    def clear(self, days: Days) -> None:
+        self.overwrite_dates(days, self._no_rows())
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], days: Days | None = None) -> None:
         """Store rows in place of those with the same keys."""
-        self.replace(rows.select(*keys), rows)
+        self.replace(rows.select(*keys), rows, days)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, days: Days | None = None) -> None:
         """Remove the stored rows that match ``keys`` and add ``rows``. Null keys match nulls.
 
-        ``keys`` includes the partition column, and a key without new rows is simply emptied.
-        Only the partitions touched are rewritten. Spark writes them aside and swaps them in when
-        every task has succeeded, so a failed write leaves the old rows in place.
-
-        Both arguments are evaluated twice; cache them if they are costly.
+        ``keys`` includes the partition column, and a key without new rows is simply emptied. Only
+        the partitions that occur in ``keys`` are rewritten. A caller that knows these ``days``
+        saves the pass that finds them.
         """
-        gets_rows = self._touched_partitions(keys, rows)
-        if not gets_rows:
-            return
-        kept = anti_join(self.read(gets_rows), keys)
-
-        # A dynamic overwrite passes over a partition that ends up without rows.
-        emptied = {day for day, has_rows in gets_rows.items() if not has_rows}
-        if emptied:
-            emptied -= self._dates_of(kept.where(is_one_of(self.partition, emptied)))
-        self._write(kept.unionByName(rows.select(*kept.columns)), "dynamic")
-        for day in emptied:
-            self._write_empty(day)
+        days = self.dates_of(keys) if days is None else days
+        kept = anti_join(self.read(days), keys)
+        self.overwrite_dates(days, kept.unionByName(rows.select(*kept.columns)))
 
     def _origin(self) -> str:
         return files.read_note(self.spark, f"{self.path}/{_ORIGIN_NOTE}")
 
-    def _own_dates(self) -> Iterator[date | None]:
-        for name in files.names_after_prefix(self.spark, self.path, f"{self.partition}="):
-            yield None if name == _NULL_PARTITION else date.fromisoformat(name)
-
-    def _has_folders(self) -> bool:
-        return any(True for _ in self._own_dates())
-
-    def _dates_of(self, rows: DataFrame) -> set[date | None]:
-        return {day for (day,) in rows.select(self.partition).distinct().collect()}
-
-    def _touched_partitions(self, keys: DataFrame, rows: DataFrame) -> dict[date | None, bool]:
-        tagged = union_all(frame.select(self.partition, F.lit(frame is rows).alias("is_row")) for frame in (keys, rows))
-        return dict(tagged.groupBy(self.partition).agg(F.max("is_row")).collect())
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _clustered(self, rows: DataFrame) -> DataFrame:
         # Rebalancing splits a huge date over many tasks and gives a small one a single file.
-        (
-            rows.to(self._no_rows().schema)
-            .hint("rebalance", self.partition)
-            .sortWithinPartitions(self.partition, *self.order)
-            .write.option("partitionOverwriteMode", overwrite_mode)
-            .parquet(self.path, mode="overwrite", partitionBy=self.partition)
-        )
-
-    def _write_empty(self, day: date | None) -> None:
-        self._no_rows().drop(self.partition).write.parquet(self._folder(day), mode="overwrite")
+        typed = rows.to(self._no_rows().schema)
+        return typed.hint("rebalance", self.partition).sortWithinPartitions(self.partition, *self.order)
 
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema)

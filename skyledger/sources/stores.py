@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import small_frame
+from skyledger.sources.files import overwrite_partitions
 
 
 class Store(Protocol):
@@ -22,29 +22,21 @@ class FolderStore:
 
     A plain overwrite deletes a folder before it starts to write, which leaves readers without a
     table for the whole write, and for good if it fails. Each result is therefore a partition of
-    the store: Spark writes that aside and swaps it in only when every task has succeeded.
+    the store, which Spark can write aside and swap in.
     """
 
     spark: SparkSession
     path: str
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.publish_with_totals(name, rows)[0]
+        overwrite_partitions(rows.withColumn("table", F.lit(name)), self.path, "table", [self.folder(name)])
+        return self.spark.read.schema(rows.schema).parquet(self.folder(name))
 
     def publish_with_totals(self, name: str, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
         """Like ``publish``, but also return aggregates that are gathered during the write."""
         observation = Observation()
-        metrics = [total.alias(key) for key, total in totals.items()]
-        observed = rows.observe(observation, F.count("*").alias("rows_written"), *metrics)
-        writer = observed.withColumn("table", F.lit(name)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="table")
-
-        gathered = observation.get
-        if gathered["rows_written"] == 0:
-            # Spark passes over a partition that gets no rows.
-            small_frame(self.spark, [], rows.schema).write.parquet(self.folder(name), mode="overwrite")
-        published = self.spark.read.schema(rows.schema).parquet(self.folder(name))
-        return published, {key: gathered[key] or 0 for key in totals}
+        published = self.publish(name, rows.observe(observation, *[total.alias(key) for key, total in totals.items()]))
+        return published, {key: value or 0 for key, value in observation.get.items()}
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.folder(name))

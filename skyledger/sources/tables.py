@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import apply_preferred_settings
 
-RAW_SCHEMA = (
-    "station_id string, observation_date date, datatype string, value decimal(38,9), ingestion_date date"
-)
-DOCUMENT_SCHEMA = (
-    "object_key string, station_id string, last_modified timestamp_ntz, body string, ingestion_date date"
-)
+LOCATION_SETTING = "spark.skyledger.table."
+
+RAW_SCHEMA = "station_id string, observation_date date, datatype string, value decimal(38,9), ingestion_date date"
+DOCUMENT_SCHEMA = "object_key string, station_id string, last_modified timestamp_ntz, body string, ingestion_date date"
 RESPONSE_SCHEMA = (
     "station_id string, run_date date, target_date date, attempt int, "
     "requested_at timestamp_ntz, status int, elapsed_ms int, body string"
@@ -38,16 +36,17 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder ``<data_dir>/<name>.parquet``, unless ``spark.skyledger.table.<name>`` names another."""
+    return spark.conf.get(LOCATION_SETTING + name, None) or f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the file or folder ``<data_dir>/<name>.parquet``, with its declared schema if it has one.
+    """Read an input table, with its declared schema if it has one.
 
     The session may be the caller's own, so the preferred task sizes are filled in first.
     """
     reader = apply_preferred_settings(spark).read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(spark, data_dir, name))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import scratch_folder
+from skyledger.session import with_settings
 from skyledger.sources import files
 
 # No row is ever too late to count, so state is never evicted and must be able to outgrow the heap.
@@ -21,6 +22,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A task reads whole row groups, so small ones let even a single file of a delivery use every core.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 50_000}
 
 
 @dataclass(frozen=True)
@@ -59,15 +62,8 @@ class StreamJob(ABC):
         """Start or resume. Without an interval such as ``"1 minute"``, stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(rows).writeStream.outputMode("update").trigger(**trigger)
-        settings = rows.sparkSession.conf
-        unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-        for key in unset:
-            settings.set(key, _STATE_SETTINGS[key])
-        try:
+        with with_settings(rows.sparkSession, _STATE_SETTINGS):
             return writer.foreachBatch(self.store).start(checkpointLocation=self.progress_path("checkpoint"))
-        finally:
-            for key in unset:
-                settings.unset(key)
 
     def progress_path(self, part: str) -> str:
         return self.workspace.progress_path(f"{self.name}/{part}")
@@ -85,7 +81,7 @@ def replay(
     spark, delivery_count = table.sparkSession, sum(deliveries_per_run)
     folder = scratch_folder(spark, "replay")
     numbered = _with_delivery(table, F.col(job.arrival) if order is None else order, delivery_count)
-    numbered.write.parquet(f"{folder}/waiting", partitionBy="delivery")
+    numbered.write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/waiting", partitionBy="delivery")
     files.make_folder(spark, f"{folder}/inbox")
 
     deliveries = iter(range(delivery_count))

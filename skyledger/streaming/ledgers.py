@@ -26,10 +26,14 @@ class BatchLog:
         return files.read_parquet(self.spark, self.schema, self.path, [folder]).drop("batch_id")
 
     def carry_forward(self, batch_id: int, key: str, counts: DataFrame) -> DataFrame:
-        """Store the previous batch's counts plus these as this batch's, and return them."""
-        both = union_all([self.read(batch_id - 1), counts])
-        self.write(batch_id, both.groupBy(key).agg(*[F.sum(c).alias(c) for c in both.columns if c != key]))
-        return self.read(batch_id)
+        """Store the previous batch's counts plus these as this batch's, and return them.
+
+        Only the latest batch is ever repeated, so two folders take turns.
+        """
+        both, turn = union_all([self.read((batch_id - 1) % 2), counts]), batch_id % 2
+        sums = [F.sum(name).alias(name) for name in both.columns if name != key]
+        self.write(turn, both.groupBy(key).agg(*sums))
+        return self.read(turn)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

@@ -7,7 +7,7 @@ from skyledger.feed import SLICE
 from skyledger.models import documents, star
 from skyledger.models.staging import stage_days
 from skyledger.plans.merge import IncrementalFact
-from skyledger.scratch import cached, materialize
+from skyledger.scratch import cached, materialized
 from skyledger.sources.tables import DOCUMENT_SCHEMA, RAW_SCHEMA, RESPONSE_SCHEMA
 from skyledger.streaming.job import StreamJob
 from skyledger.streaming.ledgers import BatchLog
@@ -37,12 +37,13 @@ class ResponsesToRaw(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         deciders = self.workspace.table(f"progress/{self.name}/deciders", _DECIDER_SCHEMA, "ingestion_date", SLICE)
-        with cached(documents.deciding_answers(batch, "records")) as answers:
-            standing = deciders.read_dates_of(answers).select(*SLICE, documents.answer_precedence().alias("standing"))
-            outranks = F.col("standing").isNull() | (documents.answer_precedence() > F.col("standing"))
-            newer = materialize(answers.join(standing, SLICE, "left").where(outranks).drop("standing"))
-        self.workspace.raw.replace(newer.select(*SLICE), documents.raw_rows(newer))
-        deciders.upsert(newer, SLICE)
+        with materialized(documents.deciding_answers(batch, "records")) as answers:
+            days, precedence = deciders.dates_of(answers), documents.answer_precedence()
+            standing = deciders.read(days).select(*SLICE, precedence.alias("standing"))
+            outranks = F.col("standing").isNull() | (precedence > F.col("standing"))
+            newer = answers.join(standing, SLICE, "left").where(outranks).drop("standing")
+            self.workspace.raw.replace(newer.select(*SLICE), documents.raw_rows(newer), days)
+            deciders.upsert(newer, SLICE, days)
 
     def result(self) -> DataFrame:
         return self.workspace.raw.read()
@@ -96,7 +97,10 @@ class RawToWideFact(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Every action on the batch would run the stateful aggregation again.
-        self.fact.apply(materialize(batch))
+        with materialized(batch) as days:
+            self.fact.apply(days)
+        if batch_id == 0:
+            self.fact.publish_view()
 
     def result(self) -> DataFrame:
         return self.fact.read()

@@ -1,6 +1,7 @@
 """Small input tables in which odd rows are the rule. All of it, broken text too, is made up for the tests."""
 
 import json
+import math
 import random
 from datetime import timedelta
 
@@ -17,34 +18,43 @@ _CODES = ["TMAX", "TMIN", "PRCP", "SNOW"] * 3 + ["AWND", "tmax", "PRCP ", "", No
 _VALUES = [0, 0.5, 1, -1, 12.3455, -12.3455, 20, 35, 700, -700, 700.000000001, -9999, 123456789012, None]
 _BROKEN = [CUT_OFF, "", " ", "[]", "[{}]", "null", "7", '"text"', "<html></html>", "{}{}", '{"results": "none"}']
 _EMPTY = ["{}", '{"results": null}', '{"results": []}', '\n{"Results": [{}], "metadata": 3}\n']
+_DATE_TEXTS = ["2023-03-01", " 2023-03-02 ", "2024-02-29"] * 3 + ["2023-02-29", "2023-3-1", "2023-03-01\n", "", None]
+_VALUE_TEXTS = ["1", " 12.5 ", "+3.50", "-.5", "5.", "1.25e1", "0.1234567895", "1e28", None, "1e29", "1,5", "NaN", "٣"]
 _PLACES = [(10.0, 179.99), (10.01, -179.98), (10.2, -179.9), (0.0, 0.0), (None, 5.0), (-999.9, -999.9)]
 
 
 def write_tables(spark: SparkSession, folder: str, tables: dict[str, list[tuple]]) -> str:
     """Write every input table. One that ``tables`` lacks has no rows."""
     for name, schema in {**SCHEMAS, "events": EVENT_SCHEMA}.items():
-        small_frame(spark, tables.get(name, []), schema).coalesce(2).write.parquet(table_path(folder, name))
+        small_frame(spark, tables.get(name, []), schema).coalesce(2).write.parquet(table_path(spark, folder, name))
     return folder
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     pick = chance.choice
+
+    def pick_each(*options: list) -> tuple:
+        return tuple(map(pick, options))
+
     days = [-400, -93, -92, -91, -2, -1, 0, 1, 2, 7, 8, 9, 10, 11, None]
-    raw = [(pick([*_STATIONS, None]), pick(days), pick(_CODES), pick(_VALUES), pick(days)) for _ in range(1500)]
+    raw = [pick_each([*_STATIONS, None], days, _CODES, _VALUES, days) for _ in range(1500)]
     for station in _STATIONS[:8]:
         for number in range(-60, -20):
             raw.append((station, number, "TMAX", pick([5] * 20 + [20, 20.1, -10.1, 150, None]), number))
             raw.append((station, number, "PRCP", pick([0] * 20 + [0.999, 1, -0.1, None]), number))
     versions = [
-        (number, pick(_STATIONS[1:]), day(pick([-900, -40, 1, 9])), pick(["n", "N", None]), pick(["x", "unknown", None]))
-        + (*pick(_PLACES + _PLACES[:3] * 3), pick([1.0, float("nan"), None]), pick(["r", None]))
+        (
+            number,
+            *pick_each(_STATIONS[1:], [day(-900), day(-40), day(1), day(9)], ["n", "N", None], ["x", "unknown", None]),
+            *pick(_PLACES + _PLACES[:3] * 3),
+            *pick_each([1.0, math.nan, None], ["r", None]),
+        )
         for number in range(40)
     ]
-    texts = {
-        "date": ["2023-03-01", " 2023-03-02 ", "2024-02-29"] * 3 + ["2023-02-29", "2023-3-1", "2023-03-01\n", "", None],
-        "value": ["1", " 12.5 ", "+3.50", "-.5", "5.", "1.25e1", "0.1234567895", "1e28", None] + ["1e29", "1,5", "NaN", "٣"],
-    }
+    reviewed = [_STATIONS, list(map(day, days[:-1])), _CODES[:-1], list(map(exact, _VALUES)), [True, False, None]]
+    moments = [midnight(1), midnight(2), midnight(2) - timedelta(microseconds=1), None]
+    amounts = [1.5, -3.0, 1e300, math.nan, math.inf, -math.inf, None]
     return {
         "raw_observations": [(s, day(seen), c, exact(v), day(loaded)) for s, seen, c, v, loaded in raw + raw[:200]],
         "bronze_objects": [
@@ -57,18 +67,17 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "station_list": list(enumerate([*_STATIONS[:-3], *_STATIONS[-2:], "A", "never heard of"])),
         "station_metadata": versions + versions[:5],
         "reload_rows": [
-            (line, pick([*_STATIONS, None]), pick(texts["date"]), pick(_CODES), pick(texts["value"]), pick(texts["date"]))
+            (line, *pick_each([*_STATIONS, None], _DATE_TEXTS, _CODES, _VALUE_TEXTS, _DATE_TEXTS))
             for line in range(150)
         ],
-        "reading_reviews": [
-            (number, pick(_STATIONS), day(pick(days[:-1])), pick(_CODES[:-1]), exact(pick(_VALUES)), pick([True, False, None]))
-            for number in range(80)
+        "reading_reviews": [(number, *pick_each(*reviewed)) for number in range(80)],
+        "datatype_catalog": [
+            ("TMAX", "", "", exact(-1), exact(35)),
+            ("PRCP", "", None, exact(0), None),
+            ("X", "", "", None, None),
         ],
-        "datatype_catalog": [("TMAX", "", "", exact(-1), exact(35)), ("PRCP", "", None, exact(0), None), ("X", "", "", None, None)],
         "events": [
-            (number, pick([midnight(1), midnight(2), midnight(2) - timedelta(microseconds=1), None]), pick([1, -2, None]))
-            + (pick(["a", "A", "", None]), pick([1.5, -3.0, 1e300, float("nan"), float("inf"), float("-inf"), None]))
-            for number in range(200)
+            (number, *pick_each(moments, [1, -2, None], ["a", "A", "", None], amounts)) for number in range(200)
         ],
     }
 
@@ -77,8 +86,9 @@ def _body(chance: random.Random, number: int) -> str:
     if chance.random() < 0.35:
         return chance.choice(_BROKEN + _EMPTY * 2)
     stamp = midnight(number).isoformat()
+    odd_dates = [midnight(1).isoformat(), stamp[:10], stamp + "Z", stamp[:11] + "24:00:00", "2023-02-30", 5, None]
     fields = {
-        "date": [stamp] * 8 + [midnight(1).isoformat(), stamp[:10], stamp + "Z", stamp[:11] + "24:00:00", "2023-02-30", 5, None],
+        "date": [stamp] * 8 + odd_dates,
         "datatype": _CODES,
         "value": [*_VALUES, "4.5", "-1e2", " 4", "+4", "4 mm", "NaN", "", True, [1], {"n": 1}, 1e16],
         "note": ["schnee\n☃", 1, False, None, [], {}],

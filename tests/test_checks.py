@@ -12,9 +12,9 @@ from skyledger.operators.checks import (
     count_violations,
 )
 from skyledger.operators.frames import small_frame
-from skyledger.plans import build, gate
+from skyledger.plans import build
 from skyledger.plans.errors import JobFailed
-from skyledger.plans.release import Checks
+from skyledger.plans.gate import Checks
 from tests.builders import CUT_OFF, bag, body, day, documents, raw, rows_of
 
 GOOD = ("A", 1, "TMAX", 5, 1)
@@ -43,14 +43,14 @@ def test_each_check_counts_its_own_unit(spark):
 def test_layers_after_a_failure_are_never_computed(spark):
     failing = star.Model("first", spark.range(1).selectExpr("nullif(id, 0) AS id"), [NotNull("id"), Unique("id")])
     explosive = star.Model("second", spark.range(1).selectExpr("raise_error('computed') AS id"), [NotNull("id")])
-    verdicts = gate.check_in_order([[failing], [explosive]])
+    verdicts = Checks.GATE.run_in_order([[failing], [explosive]])
     assert [(v.failures, v.status) for v in verdicts] == [(1, "fail"), (0, "pass"), (None, "skipped")]
 
 
 def test_a_stopped_warehouse_build_keeps_the_earlier_star_and_its_own_report(spark, workspace):
     assert statuses(build.build_star(workspace, raw(spark, GOOD)).report) == {"pass": 23}
 
-    with pytest.raises(JobFailed, match="accepted_values on stg_observations.datatype"):
+    with pytest.raises(JobFailed, match="stg_observations.datatype.accepted_values"):
         build.build_star(workspace, raw(spark, ("B", 2, "AWND", 1, 2)))
 
     assert statuses(workspace.reports.read(build.WAREHOUSE_REPORT)) == {"pass": 8, "fail": 1, "skipped": 14}
@@ -60,10 +60,10 @@ def test_a_stopped_warehouse_build_keeps_the_earlier_star_and_its_own_report(spa
 
 def test_a_fact_that_fails_its_checks_keeps_the_new_dimensions_back_too(spark, workspace, monkeypatch):
     build.build_star(workspace, raw(spark, GOOD))
-    sound_fact = star.fact
-    monkeypatch.setattr(star, "fact", lambda *given: sound_fact(*given).union(sound_fact(*given)))
+    sound_rows = star.fact_rows
+    monkeypatch.setattr(star, "fact_rows", lambda *given: sound_rows(*given).union(sound_rows(*given)))
 
-    with pytest.raises(JobFailed, match="unique on fct_observations.observation_key") as failure:
+    with pytest.raises(JobFailed, match="fct_observations.observation_key.unique") as failure:
         build.build_star(workspace, raw(spark, ("B", 2, "TMAX", 1, 2)))
 
     assert statuses(failure.value.report) == {"pass": 22, "fail": 1}
@@ -71,6 +71,16 @@ def test_a_fact_that_fails_its_checks_keeps_the_new_dimensions_back_too(spark, w
         assert rows_of(workspace.warehouse.read(name), "station_id") == bag(("A",))
 
 
+def test_a_tolerated_check_only_warns_while_the_others_still_guard_the_gate(spark, workspace):
+    checks = Checks.GATE.tolerating("*.accepted_values")
+    result = build.build_star(workspace, raw(spark, ("B", 2, "AWND", 1, 2)), checks=checks)
+    assert statuses(result.report) == {"pass": 22, "warn": 1}
+
+    with pytest.raises(JobFailed, match=r"at: stg_observations.datatype.not_null \(1\).$") as failure:
+        build.build_star(workspace, raw(spark, ("C", 2, "AWND", 1, 2), ("C", 2, None, 1, 2)), checks=checks)
+    assert statuses(failure.value.report) == {"pass": 7, "warn": 1, "fail": 1, "skipped": 14}
+
+
 def test_warnings_do_not_stop_a_build_from_replacing_the_star(spark, workspace):
     build.build_star(workspace, raw(spark, GOOD), checks=Checks.SKIP)
     result = build.build_star(workspace, raw(spark, ("B", 2, "AWND", 1, None)), checks=Checks.WARN)
@@ -87,8 +97,9 @@ def test_a_stopped_lake_build_keeps_the_earlier_gold_files(spark, workspace):
     folders = {key.rsplit("/", 1)[0] for key, _ in earlier}
     assert folders == {f"gold/table={name}" for name in ("dim_station", "dim_date", "fct_observations")}
 
+    flawed = documents(spark, ("A", 1, body((1, "TMAX", "n/a"))), ("B", 1, CUT_OFF), ("C", 1, "{}"))
     with pytest.raises(JobFailed) as failure:
-        build.build_lake(workspace, documents(spark, ("A", 1, body((1, "TMAX", "n/a"))), ("B", 1, CUT_OFF), ("C", 1, "{}")))
+        build.build_lake(workspace, flawed)
 
     assert statuses(failure.value.report) == {"pass": 5, "fail": 1, "skipped": 14}
     assert rows_of(build.gold_files(workspace)) == earlier
@@ -98,7 +109,8 @@ def test_a_stopped_lake_build_keeps_the_earlier_gold_files(spark, workspace):
 
 def test_quarantine_keeps_every_reason_and_lets_the_gate_pass(spark, workspace):
     bad = (None, 1, "AWND", 1, None)
-    result = build.build_quarantined(workspace, raw(spark, GOOD, bad, bad))
+    workspace.raw.overwrite(raw(spark, GOOD, bad, bad))
+    result = build.build_quarantined(workspace)
 
     assert statuses(result.report) == {"pass": 23}
     reasons = [row.reasons for row in workspace.warehouse.read("quarantine").collect()]
@@ -112,3 +124,10 @@ def test_the_staging_view_follows_later_loads(spark, workspace):
     for value, loaded in [(5, 1), (6, 2), (7, 2)]:
         workspace.raw.upsert(raw(spark, ("A", 1, "TMAX", value, loaded)), ["station_id", "ingestion_date"])
         assert rows_of(workspace.warehouse.read(star.STAGING), "reading_value") == bag((value,))
+
+
+def test_a_lake_of_empty_documents_gives_an_empty_view_and_star(spark, workspace):
+    workspace.lake.overwrite(documents(spark, ("A", 1, "{}"), ("B", 1, body())))
+    assert build.publish_lake_view(workspace).isEmpty()
+    assert workspace.reports.read("unreadable_documents").isEmpty()
+    assert all(rows.isEmpty() for rows in build.build_lake(workspace).tables.values())

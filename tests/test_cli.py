@@ -7,6 +7,7 @@ from skyledger.models import star
 from skyledger.plans.compaction import current_copy
 from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.workspace import Workspace
+from skyledger.queries.index import all_queries
 from tests.builders import bag, body, responses, rows_of
 
 
@@ -27,6 +28,7 @@ def test_the_exit_status_tells_whether_the_data_needs_attention(workspace, reque
     assert command(workspace, f"{run} A --date 2024-01-02 --recorded", request_log) == 1
     assert rows_of(workspace.warehouse.read(star.FACT), "temp_max_c") == bag((5,))
 
+    assert command(workspace, "build warehouse --tolerate stg_observations.datatype.accepted_values") == 0
     assert command(workspace, "quarantine") == 0
     assert command(workspace, "extract --stations B --date 2024-01-01 --recorded", request_log) == 1
     assert command(workspace, "load --stations A,B --date 2024-01-01") == 1
@@ -38,7 +40,7 @@ def test_moving_a_lake_to_another_workspace(spark, workspace, request_log, tmp_p
 
     other = Workspace.scratch(spark)
     assert command(other, "import-objects", tmp_path / "tree") == 0
-    for line in ("compact", "load-changed", "merge", "build lake --checks skip", "inventory"):
+    for line in ("compact", "load-changed", "merge", "settle", "build lake --checks skip", "inventory"):
         assert command(other, line) == 0
 
     assert current_copy(other).read().count() == 1
@@ -51,6 +53,20 @@ def test_a_query_can_be_written_out(spark, small_tables, tmp_path):
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
 
 
+def test_a_query_can_read_a_live_workspace(spark, workspace, request_log, tmp_path):
+    assert command(workspace, "land", request_log) == 0
+    assert command(workspace, "load --stations A --date 2024-01-01") == 0
+
+    output = str(tmp_path / "out")
+    assert cli.main(["query", "lake_warehouse_reconcile", "unused", "--root", workspace.root, "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output), "datatype", "lake_count", "warehouse_count") == bag(("AWND", 1, 0))
+
+
+def test_every_query_is_listed_with_its_purpose(spark, capsys):
+    assert cli.main(["queries"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+
+
 def test_the_live_service_needs_a_token(workspace, monkeypatch):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.TOKEN_VARIABLE):

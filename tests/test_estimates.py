@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import climate, faults, forecast
 from skyledger.audits import profiles
-from skyledger.feed import TEMPERATURES
+from skyledger.feed import STATION_DAY, TEMPERATURES
 from skyledger.models.staging import clean_days, clean_readings
 from skyledger.queries import analytics, audits
 from skyledger.queries.sql import statement
@@ -116,7 +116,8 @@ def test_climate_groups_are_tight_and_do_not_depend_on_partitioning(spark, mediu
     assert (distances.argmin(axis=1) == groups).mean() >= 0.95
     assert ((points - centres[groups]) ** 2).sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
     shuffled = clean_readings(read_table(spark, medium_tables, "raw_observations"), *TEMPERATURES).repartition(5)
-    assert set(rows_of(climate.climate_groups(shuffled), "station_id", "cluster_no")) == set(zip(found.station_id, groups))
+    regrouped = rows_of(climate.climate_groups(shuffled), "station_id", "cluster_no")
+    assert set(regrouped) == set(zip(found.station_id, groups))
 
 
 @pytest.mark.parametrize(("lows", "expected"), [([1, 1, 1, 1, 1, 2, 3, 4], 4), ([1, 1, 2], 2), ([1.1], 1)])
@@ -148,7 +149,7 @@ def test_the_forecast_beats_yesterday_and_never_looks_ahead(spark, medium_tables
     days = clean_days(read_table(spark, medium_tables, "raw_observations"), *TEMPERATURES).repartition(5)
     changed = days.withColumns({name: F.col(name) - is_later.cast("int") for name in ("temp_max_c", "temp_min_c")})
     before, after = (
-        rows_of(frame.where("observation_date <= '2023-12-01' AND actual < 50"), "station_id", "observation_date", "predicted")
+        rows_of(frame.where("observation_date <= '2023-12-01' AND actual < 50"), *STATION_DAY, "predicted")
         for frame in (result, forecast.forecast_highs(changed, date(2023, 11, 1)))
     )
     assert before == after

@@ -11,8 +11,8 @@ from skyledger.operators.frames import small_frame, without_nulls
 from skyledger.plans import load, runs
 from skyledger.plans.errors import JobFailed
 from skyledger.plans.extract import extract
+from skyledger.plans.gate import Checks
 from skyledger.plans.merge import IncrementalFact
-from skyledger.plans.release import Checks
 from skyledger.plans.resumable import LANDED, LOADED, Milestone, ResumableBackfill
 from skyledger.plans.workspace import Workspace
 from skyledger.sources.partitioned import PartitionedTable
@@ -133,16 +133,16 @@ def test_a_restarted_backfill_loads_what_was_landed_and_fetches_only_the_rest(sp
     assert rows_of(workspace.raw.read(), *STATION_DAY, "value") == FINAL_HIGHS
 
 
-@pytest.mark.parametrize("period", ["day", "month"])
-def test_successive_merges_equal_a_rebuild(spark, workspace, period):
+@pytest.mark.parametrize(("period", "amended_share"), [("day", 0.05), ("month", 0), ("month", 1), ("month", 100)])
+def test_successive_merges_equal_a_rebuild(spark, workspace, period, amended_share):
     history = without_nulls(small_frame(spark, awkward_tables(seed=3)["raw_observations"][:1500], RAW_SCHEMA))
-    fact = IncrementalFact(workspace, period=period)
+    fact = IncrementalFact(workspace, period=period, amended_share=amended_share)
 
     fact.rebuild(history.where(history.ingestion_date <= day(-91)))
     fact.merge(history.where(history.ingestion_date <= day(2)), after=day(-91))
     fact.merge(history, after=day(2))
 
-    assert rows_of(fact.read()) == rows_of(star.fact(history))
+    assert rows_of(fact.read()) == rows_of(workspace.warehouse.read(fact.name)) == rows_of(star.fact(history))
     assert fact.merge(history, after=day(-91)).isEmpty()
 
 
@@ -156,3 +156,28 @@ def test_a_merge_deletes_a_day_only_when_no_reading_at_all_is_left(spark, worksp
 
     assert rows_of(changes, "station_id", "action") == bag(("A", "delete"), ("B", "update"))
     assert rows_of(fact.read(), "station_id", "temp_max_c") == bag(("B", None))
+
+
+def test_a_few_late_revisions_rewrite_nothing_until_they_add_up(spark, workspace):
+    rows = [("A", number, "TMAX", 5, 1) for number in range(1, 61)]
+    fact = IncrementalFact(workspace, amended_share=0.1)
+    fact.rebuild(raw(spark, *rows))
+    january, february = ({day(first)} for first in (1, 32))
+    original = {file for month in (january, february) for file in fact.settled.read(month).inputFiles()}
+
+    def rewritten_after(*revisions):
+        loaded = rows[-1][-1]
+        rows.extend(("A", number, "TMAX", value, loaded + 1) for number, value in revisions)
+        fact.merge(raw(spark, *rows), after=day(loaded))
+        expected = rows_of(star.fact(raw(spark, *rows)))
+        assert rows_of(fact.read()) == rows_of(workspace.warehouse.read(fact.name)) == expected
+        return [month for month in (january, february) if not original >= set(fact.settled.read(month).inputFiles())]
+
+    assert rewritten_after((1, 9999), (2, 6), (40, 9999)) == []
+    assert rewritten_after((2, 7)) == []
+    assert rewritten_after((1, 8), (3, 9999)) == [january]
+    assert rows_of(fact.amendments.read(), "observation_date") == bag((day(40),))
+
+    fact.settle()
+    assert fact.amendments.read().isEmpty()
+    assert rewritten_after() == [january, february]

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from skyledger.analytics import breaks, network
-from tests.builders import day, metadata, readings
+from skyledger.models.staging import clean_days
+from tests.builders import day, metadata, raw
 
 DAYS = 300
 PLACES = {f"S{number}": (50 + 0.02 * number, 8.0) for number in range(9)} | {"remote": (0.0, 0.0)}
@@ -20,12 +21,12 @@ def truth():
 
 def observe(spark, series):
     rows = [
-        (station, number, "TMAX", round(value, 1))
+        (station, number, "TMAX", round(value, 1), number)
         for station, values in series.items()
         for number, value in enumerate(values)
         if not np.isnan(value)
     ]
-    return network.reporting_network(readings(spark, *rows), metadata(spark, PLACES))
+    return network.reporting_network(clean_days(raw(spark, *rows)), metadata(spark, PLACES))
 
 
 def test_hidden_days_are_recovered_in_spite_of_a_faulty_neighbour(spark, truth):

@@ -31,7 +31,8 @@ def shuffles(rows: DataFrame) -> int:
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_cross_join_and_no_python(spark, small_tables, name):
-    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan_of(all_queries()[name](spark, small_tables)))
+    plan = plan_of(all_queries()[name](spark, small_tables))
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan)
 
 
 def test_versions_are_combined_before_the_only_shuffle(spark, small_tables):
@@ -52,7 +53,9 @@ def test_filters_on_parsed_documents_do_not_parse_them_again(spark, small_tables
     assert plan_of(filtered).count("from_json") == plan_of(parsed).count("from_json")
 
 
-@pytest.mark.parametrize("query", [analytics.sensor_fault_flags, analytics.rolling_station_metrics, analytics.dry_spells])
+@pytest.mark.parametrize(
+    "query", [analytics.sensor_fault_flags, analytics.rolling_station_metrics, analytics.dry_spells]
+)
 def test_all_windows_of_an_analysis_share_one_shuffle_after_cleaning(spark, small_tables, query):
     assert shuffles(query(spark, small_tables)) == 2
 

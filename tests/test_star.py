@@ -41,7 +41,7 @@ def test_the_view_and_the_single_shuffle_fact_agree_with_staging(spark):
     source = small_frame(spark, awkward_tables(seed=2)["raw_observations"], RAW_SCHEMA)
     assert rows_of(spark.sql(staging_query("{source}"), source=source)) == rows_of(stage(source))
     pivoted = stage(source).groupBy(*STATION_DAY).pivot("datatype", list(WEATHER.measures)).max("reading_value")
-    assert rows_of(star.fact(source)) == rows_of(star.with_day_keys(pivoted))
+    assert rows_of(star.fact(source)) == rows_of(star.with_keys(pivoted))
 
 
 @pytest.mark.parametrize("column", STATION_DAY)
@@ -77,7 +77,8 @@ def test_the_calendar_has_no_gaps_and_ends_a_day_late(spark):
 
 
 def test_another_feed_brings_its_own_measures_and_limit(spark):
-    feed = Feed("stop", "on", "kind", "n", "sent", measures={"o'clock": "late", "in": "boarded"}, limited=("in",), limit=9)
+    measures = {"o'clock": "late", "in": "boarded"}
+    feed = Feed("stop", "on", "kind", "n", "sent", measures=measures, limited=("in",), limit=9)
     rows = [(1, day(1), "o'clock", 50, day(1)), (1, day(1), "in", 10, day(1)), (2, day(1), "in", 9, day(1))]
     source = small_frame(spark, rows, "stop int, on date, kind string, n int, sent date")
     assert rows_of(star.fact(source, feed), "stop", "late", "boarded") == bag((1, 50, None), (2, None, 9))

@@ -1,6 +1,7 @@
 """The partitioned table, the stores, compaction, object trees, the database export and scratch folders."""
 
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -72,6 +73,12 @@ def test_overwriting_drops_the_dates_that_the_new_rows_lack(spark, table):
     assert table.read().isEmpty()
 
 
+def test_a_row_outside_the_announced_dates_is_refused(spark, table):
+    with pytest.raises(PySparkException, match="not among those being written"):
+        table.upsert(raw(spark, ("B", 1, "TMAX", 1, 1)), SLICE, days=[day(2)])
+    assert rows_of(table.read()) == rows_of(raw(spark, *STORED))
+
+
 def test_reading_some_dates_gives_only_those(spark, table):
     table.upsert(raw(spark, STORED[4]), SLICE)
     assert rows_of(table.read([day(2), day(3), None])) == rows_of(raw(spark, *STORED[4:]))
@@ -182,6 +189,19 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_data_and_no_other(spark):
+    def is_stored(files):
+        return all(Path(urlsplit(file).path).exists() for file in files)
+
+    earlier = scratch.materialize(spark.range(3)).inputFiles()
+    with scratch.scratch_for_run(spark):
+        of_run = scratch.materialize(spark.range(3)).inputFiles()
+        with scratch.materialized(spark.range(3)) as rows:
+            of_block = rows.inputFiles()
+        assert (is_stored(of_run), is_stored(of_block)) == (True, False)
+    assert (is_stored(earlier), is_stored(of_run)) == (True, False)
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
