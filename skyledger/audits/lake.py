@@ -8,7 +8,7 @@ from skyledger.functions.aggregates import sum_or_zero
 from skyledger.functions.documents import announced_count, json_type
 from skyledger.functions.parsing import is_json_number, timestamp_day
 from skyledger.models.documents import raw_rows, well_formed, with_records
-from skyledger.operators.frames import count_differences, union_all
+from skyledger.operators.frames import count_differences, distinct_dates, is_one_of, union_all
 from skyledger.scratch import materialize
 
 # The JSON type that the models expect of each record field that they read.
@@ -90,7 +90,7 @@ def load_balance(documents: DataFrame, stations: DataFrame, raw: DataFrame) -> D
         .join(listed, "station_id", "left")
     )
     slices = (
-        union_all([landed, raw.select(*SLICE)])
+        union_all([landed, _on_dates_of(documents, raw).select(*SLICE)])
         .groupBy(*SLICE)
         .agg(
             *[F.max(name).alias(name) for name in ("is_landed", "is_listed", "records")],
@@ -98,7 +98,7 @@ def load_balance(documents: DataFrame, stations: DataFrame, raw: DataFrame) -> D
         )
     )
     records = F.col("records")
-    dates = slices.groupBy("ingestion_date").agg(
+    return slices.groupBy("ingestion_date").agg(
         F.count("is_landed").alias("object_count"),
         (F.count("is_landed") - F.count(records)).alias("malformed_count"),
         F.count_if(records == 0).alias("empty_count"),
@@ -107,12 +107,16 @@ def load_balance(documents: DataFrame, stations: DataFrame, raw: DataFrame) -> D
         F.sum("raw_rows").alias("raw_row_count"),
         F.count_if(records != F.col("raw_rows")).alias("mismatch_count"),
     )
-    return dates.where(F.col("object_count") > 0)
 
 
 def drift_from_warehouse(documents: DataFrame, raw: DataFrame) -> DataFrame:
     """The rows that a well-formed document and its slice of the raw table hold unequally often."""
     columns = [*SLICE, "observation_date", "datatype", "value"]
     parsed = materialize(well_formed(with_records(documents)).select(*SLICE, "records"))
-    loaded = raw.join(parsed, SLICE, "left_semi")
+    loaded = _on_dates_of(parsed, raw).join(parsed, SLICE, "left_semi")
     return count_differences(raw_rows(parsed).select(*columns), loaded, ("lake_count", "warehouse_count"))
+
+
+def _on_dates_of(documents: DataFrame, raw: DataFrame) -> DataFrame:
+    """The raw rows of the documents' dates, by a filter that reaches the scan."""
+    return raw.where(is_one_of("ingestion_date", distinct_dates(documents, "ingestion_date")))

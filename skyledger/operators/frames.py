@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -28,6 +29,11 @@ def without_nulls(rows: DataFrame, columns: Sequence[str] | None = None) -> Data
     return rows.where(reduce(operator.and_, [F.col(c).isNotNull() for c in columns or rows.columns]))
 
 
+def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
+    """The values of a date column. However many rows there are, the calendar keeps these few."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
 def is_one_of(column: str, values: Collection) -> Column:
     """Like ``isin``, but never null, and ``None`` among the values matches a null."""
     is_null = F.col(column).isNull()

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import is_one_of, small_frame
+from skyledger.operators.frames import distinct_dates, is_one_of, small_frame
 from skyledger.operators.joins import anti_join
 from skyledger.sources import files
 
@@ -54,7 +54,7 @@ class PartitionedTable:
 
     def dates_of(self, rows: DataFrame) -> set[date | None]:
         """The partitions that occur in ``rows``."""
-        return {day for (day,) in rows.select(self.partition).distinct().collect()}
+        return distinct_dates(rows, self.partition)
 
     def dates(self) -> Iterator[date | None]:
         """The partitions that have a folder here, emptied ones too."""

@@ -1,5 +1,7 @@
 """What each check counts, and how the gate acts on it."""
 
+from pathlib import Path
+
 import pytest
 
 from skyledger.models import star
@@ -15,6 +17,7 @@ from skyledger.operators.frames import small_frame
 from skyledger.plans import build
 from skyledger.plans.errors import JobFailed
 from skyledger.plans.gate import Checks
+from skyledger.plans.workspace import Workspace
 from tests.builders import CUT_OFF, bag, body, day, documents, raw, rows_of
 
 GOOD = ("A", 1, "TMAX", 5, 1)
@@ -107,6 +110,17 @@ def test_a_stopped_lake_build_keeps_the_earlier_gold_files(spark, workspace):
     assert rows_of(unreadable, "station_id", "is_malformed", "no_value") == bag(("A", False, 1), ("B", True, 0))
 
 
+def test_the_gold_inventory_is_what_lies_on_disk(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path / "a lake"))
+    landed = documents(spark, ("", 1, body((1, None, 5), (1, None, 5))), ("B", 1, CUT_OFF))
+    for _ in range(2):
+        build.build_lake(workspace, landed, Checks.SKIP)
+
+    on_disk = [file for file in Path(workspace.root, "gold").rglob("[!._]*") if file.is_file()]
+    expected = [(str(file.relative_to(workspace.root)), file.stat().st_size) for file in on_disk]
+    assert rows_of(build.gold_files(workspace)) == bag(*expected) != bag()
+
+
 def test_quarantine_keeps_every_reason_and_lets_the_gate_pass(spark, workspace):
     bad = (None, 1, "AWND", 1, None)
     workspace.raw.overwrite(raw(spark, GOOD, bad, bad))

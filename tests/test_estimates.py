@@ -1,6 +1,7 @@
 """Sketches against exact answers, and models against held-out data."""
 
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -11,13 +12,21 @@ from skyledger.analytics import climate, faults, forecast
 from skyledger.audits import profiles
 from skyledger.feed import STATION_DAY, TEMPERATURES
 from skyledger.models.staging import clean_days, clean_readings
+from skyledger.operators.frames import small_frame
 from skyledger.queries import analytics, audits
 from skyledger.queries.sql import statement
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import SCHEMAS, read_table
 from tests.awkward import awkward_tables, write_tables
-from tests.builders import raw, readings, rows_of
+from tests.builders import day, raw, readings, rows_of
 from tests.comparison import run_sql
 
+ODD_ROWS = [
+    (None, 130, "TMAX", 1, 1),
+    ("A", None, "TMAX", 1, 1),
+    ("A", 9, "TMIN", None, 99),
+    ("A", 150, "TMAX", 99, None),
+]
+
 
 @pytest.fixture(scope="module", params=["ordinary", "awkward"])
 def tables(request, spark, medium_tables, tmp_path_factory):
@@ -155,6 +164,44 @@ def test_the_forecast_beats_yesterday_and_never_looks_ahead(spark, medium_tables
     assert before == after
 
 
+@pytest.fixture
+def weather() -> list[tuple]:
+    """Raw rows of made-up stations whose temperatures keep half of each day's departure from normal."""
+    chance, rows = np.random.default_rng(11), []
+    for station in ("A", "a", "", "007"):
+        normal, departure = chance.uniform(0, 25), 0.0
+        for number in range(200):
+            departure = departure / 2 + chance.normal(0, 3)
+            for datatype, offset in [("TMAX", 0), ("TMIN", chance.normal(-8, 1))]:
+                rows.append((station, number, datatype, round(normal + departure + offset, 1), number))
+    return rows
+
+
+def test_the_forecast_learns_that_weather_returns_to_normal(spark, weather):
+    days = clean_days(raw(spark, *weather, *weather[::5], *ODD_ROWS))
+    found = forecast.forecast_highs(days, day(120)).toPandas()
+
+    assert len(found) == 4 * 80 - 2
+    assert (found.predicted - found.actual).abs().mean() <= 0.95 * (found.previous - found.actual).abs().mean()
+
+
+def test_planted_faults_score_higher_than_sound_readings(spark, weather):
+    def review(number, station, seen, datatype, value, _):
+        is_faulty = number % 5 == 0
+        return number, station, day(seen), datatype, Decimal(f"{value + 18 * is_faulty * (-1) ** seen:.1f}"), is_faulty
+
+    verdicts = [review(number, *row) for number, row in enumerate(weather[::3])]
+    unmatched, valueless = (-1, "unknown", day(1), "TMAX", Decimal(1), None), (-2, "A", day(150), "TMAX", None, True)
+    reviews = small_frame(spark, [*verdicts, (-3, *verdicts[-1][1:]), unmatched, valueless], SCHEMAS["reading_reviews"])
+
+    scored = faults.score_reviews(reviews, clean_days(raw(spark, *weather, *ODD_ROWS)), day(120)).toPandas()
+
+    assert sorted(scored.review_id) == [-3, -1, *[row[0] for row in verdicts if row[2] >= day(120)]]
+    assert scored.fault_score.between(0, 1).all()
+    faulty, sound = (scored.fault_score[scored.is_faulty.eq(verdict)].to_numpy() for verdict in (True, False))
+    assert (faulty[:, None] > sound).mean() >= 0.98
+
+
 def test_without_history_the_forecast_is_the_previous_high(spark):
     days = clean_days(raw(spark, ("A", 1, "TMAX", 5, 1), ("A", 2, "TMAX", 9, 2), ("A", 3, "TMAX", 61, 3)))
     assert list(rows_of(forecast.forecast_highs(days, date(2023, 11, 1)), "actual", "predicted")) == [(9, 5)]

@@ -26,7 +26,9 @@ def observe(spark, series):
         for number, value in enumerate(values)
         if not np.isnan(value)
     ]
-    return network.reporting_network(clean_days(raw(spark, *rows)), metadata(spark, PLACES))
+    odd = [(None, 1, "TMAX", 1, 1), ("S1", None, "TMAX", 1, 1), ("S1", 1, None, 1, 1), ("S1", 1, "TMAX", None, 999)]
+    places = metadata(spark, PLACES | {"no readings": (50.01, 8.0), "unplaced": (-999.9, None)})
+    return network.reporting_network(clean_days(raw(spark, *rows, *rows[::7], *odd)), places.union(places))
 
 
 def test_hidden_days_are_recovered_in_spite_of_a_faulty_neighbour(spark, truth):

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from skyledger.audits import lake
 from skyledger.models import documents, star
 from skyledger.models.staging import stage
 from skyledger.queries import analytics, audits, quality, snapshot
 from skyledger.queries.index import all_queries
+from tests import builders
 from tests.comparison import plan_of
 
 LAZY_QUERIES = [
@@ -68,3 +70,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_tables):
     assert "Not(In(datatype" in scan(quality.check_accepted_values, "PushedFilters")
     assert "IsNull(station_id)" in scan(quality.check_not_null, "PushedFilters")
     assert scan(audits.load_volume_alerts, "ReadSchema") == "struct<ingestion_date:date>"
+
+
+def test_an_audit_reads_only_the_partitions_of_the_lakes_dates(spark, workspace):
+    workspace.raw.overwrite(builders.raw(spark, *[("A", number, "TMAX", 1, number) for number in range(1, 4)]))
+    landed = builders.documents(spark, ("A", 2, "{}"))
+    balance = lake.load_balance(landed, builders.stations(spark, "A"), workspace.raw.read())
+    assert re.search(r"PartitionFilters: .*ingestion_date#\d+ = 2024-01-02", plan_of(balance, "formatted"))
