@@ -2,7 +2,7 @@
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -33,6 +33,8 @@ from skyledger.streaming.tables import DocumentsToLongFact, RawToWideFact, Respo
 log = logging.getLogger(__name__)
 
 TOKEN_VARIABLE = "SKYLEDGER_API_TOKEN"
+_RUNS = {"warehouse": runs.run_warehouse, "incremental": runs.run_incremental, "lake": runs.run_lake}
+_BUILDS = {"warehouse": build.build_warehouse, "lake": build.build_lake}
 _CHECK_MODES = {"gate": Checks.GATE, "warn": Checks.WARN, "skip": Checks.SKIP}
 _STREAMS = {
     job.name: job for job in (ResponsesToRaw, DocumentsToLongFact, RawToWideFact, QualityCounts, FetchErrorWindows)
@@ -55,8 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(workspace: Workspace, options: Namespace) -> None:
     """Do the whole job for one run date, or for a range of them."""
-    job = runs.run_warehouse if options.star == "warehouse" else runs.run_lake
-    job(workspace, *_fetching(workspace.spark, options), _checks(options)).raise_for_failures()
+    _RUNS[options.star](workspace, *_fetching(workspace.spark, options), _checks(options)).raise_for_failures()
 
 
 def _extract(workspace: Workspace, options: Namespace) -> None:
@@ -94,8 +95,7 @@ def _reload(workspace: Workspace, options: Namespace) -> None:
 
 def _build(workspace: Workspace, options: Namespace) -> None:
     """Build a star without fetching or loading."""
-    job = build.build_warehouse if options.star == "warehouse" else build.build_lake
-    job(workspace, checks=_checks(options))
+    _BUILDS[options.star](workspace, checks=_checks(options))
 
 
 def _quarantine(workspace: Workspace, _: Namespace) -> None:
@@ -167,12 +167,6 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=40)
 
 
-def _list_queries(_: SparkSession, __: Namespace) -> None:
-    """Print the name and purpose of every ready-made query."""
-    for name, query in all_queries().items():
-        print(f"{name:31}{query.__doc__.splitlines()[0]}")
-
-
 def _checks(options: Namespace) -> Checks:
     return _CHECK_MODES[options.checks].tolerating(*options.tolerate)
 
@@ -194,7 +188,7 @@ def _fetching(spark: SparkSession, options: Namespace) -> tuple[Service, FetchPl
 
 
 def _workspace_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--root", required=True, help="absolute path or URI of the workspace")
+    parser.add_argument("--root", required=True, help="path or URI of the workspace")
     parser.add_argument("--database", default="skyledger", help="catalog database for the named tables")
 
 
@@ -225,11 +219,6 @@ def _check_options(parser: ArgumentParser) -> None:
     )
 
 
-def _star_options(parser: ArgumentParser) -> None:
-    parser.add_argument("star", choices=["warehouse", "lake"])
-    _check_options(parser)
-
-
 def _export_options(parser: ArgumentParser) -> None:
     parser.add_argument("--dates", type=date.fromisoformat, nargs="+", help="ingestion dates (default: all)")
 
@@ -246,7 +235,7 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
-    command("run", _run, _workspace_options, _star_options, _fetch_options)
+    command("run", _run, _workspace_options, _fetch_options, _check_options).add_argument("star", choices=list(_RUNS))
     command("extract", _extract, _workspace_options, _fetch_options)
     command("land", _land, _workspace_options).add_argument("log", help="Parquet request log")
     backfill = command("backfill", _backfill, _workspace_options, _fetch_options, _check_options)
@@ -255,7 +244,7 @@ def _parser() -> ArgumentParser:
     command("load", _load, _workspace_options, _station_options)
     command("load-changed", _load_changed, _workspace_options)
     command("reload", _reload, _workspace_options).add_argument("extract", help="Parquet table of text lines")
-    command("build", _build, _workspace_options, _star_options)
+    command("build", _build, _workspace_options, _check_options).add_argument("star", choices=list(_BUILDS))
     command("quarantine", _quarantine, _workspace_options)
     command("replay", _replay, _workspace_options, _check_options)
     command("merge", _merge, _workspace_options).add_argument("--after", type=date.fromisoformat)
@@ -270,9 +259,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("stream", choices=list(_STREAMS))
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--interval", help="such as '1 minute' (default: stop when caught up)")
-    command("queries", _list_queries)
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="as listed by the command queries")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:31}{run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of those listed below")
     query.add_argument("data_dir", help="folder with a <table>.parquet for each table that the query reads")
     query.add_argument("--root", help="workspace whose raw table and lake are read instead of those in the folder")
     query.add_argument("--output", help="new folder for the result (default: show its first rows)")

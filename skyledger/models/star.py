@@ -73,8 +73,10 @@ def resolve_keys(star: dict[str, DataFrame], feed: Feed = WEATHER) -> DataFrame:
     return look_up(with_entity, star[CALENDAR], "date_key", "date_day", "day_name")
 
 
-def source_layer(source: DataFrame, feed: Feed) -> list[Model]:
-    return [Model(SOURCE, source, [NotNull(column) for column in feed.required])]
+def upstream_layers(source: DataFrame, feed: Feed) -> list[list[Model]]:
+    """The layer of the source, then that of its staging."""
+    source_layer = [Model(SOURCE, source, [NotNull(column) for column in feed.required])]
+    return [source_layer, staging_layer(stage(source, feed), feed)]
 
 
 def staging_layer(staging: DataFrame, feed: Feed) -> list[Model]:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from skyledger.feed import WEATHER, Feed
 from skyledger.models import screening, star
 from skyledger.models.documents import LAKE_FEED, flatten_documents, lake_readings, unreadable_documents
-from skyledger.models.staging import stage, staging_query
+from skyledger.models.staging import staging_query
 from skyledger.plans.gate import Checks, Layer
 from skyledger.plans.release import Build, Release, Tables
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import materialized
 from skyledger.sources import files
+from skyledger.sources.stores import publish_all
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +108,7 @@ class _WarehouseRelease(Release):
     report_name = WAREHOUSE_REPORT
 
     def upstream(self) -> list[Layer]:
-        return [star.source_layer(self.source, self.feed), star.staging_layer(stage(self.source, self.feed), self.feed)]
+        return star.upstream_layers(self.source, self.feed)
 
     def tables(self) -> Tables:
         return self._tables_of(star.fact_rows(self.source, self.feed))
@@ -120,7 +121,7 @@ class _WarehouseRelease(Release):
     def publish_unchecked(self) -> Tables:
         # Each dimension then needs just one column of the published fact.
         fact = self.store.publish(star.FACT, star.fact(self.source, self.feed))
-        return self.publish(star.dimensions(fact, self.feed, padded_names=True)) | {star.FACT: fact}
+        return publish_all(self.store, star.dimensions(fact, self.feed, padded_names=True)) | {star.FACT: fact}
 
     def _tables_of(self, rows: DataFrame) -> Tables:
         return star.dimensions(rows, self.feed, padded_names=True) | {star.FACT: star.with_keys(rows, self.feed)}

@@ -1,14 +1,22 @@
 """Running the checks of a build and reporting their fate."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from functools import partial
 from typing import ClassVar, NamedTuple
 
+from pyspark.sql import DataFrame
+
 from skyledger.concurrency import concurrently
 from skyledger.models.star import Model
 from skyledger.operators.checks import count_violations
+from skyledger.operators.frames import small_frame
+from skyledger.plans.errors import JobFailed
+from skyledger.sources.stores import FolderStore
+
+log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "model string, check_name string, column_name string, failures bigint, status string"
 
@@ -80,6 +88,20 @@ Checks.WARN = Checks(tolerated=("*",))
 Checks.SKIP = Checks(enabled=False)
 
 
+def keep_report(reports: FolderStore, name: str, verdicts: Sequence[Verdict]) -> DataFrame:
+    """Store the verdicts as a report and return it.
+
+    Raises:
+        JobFailed: If one is a ``fail``. The report is stored all the same.
+    """
+    report = reports.publish(name, small_frame(reports.spark, verdicts, REPORT_SCHEMA).coalesce(1))
+    if warnings := describe(verdicts, "warn"):
+        log.warning("Checks found violations: %s", warnings)
+    if failures := describe(verdicts, "fail"):
+        raise JobFailed(f"The build stopped at: {failures}.", report)
+    return report
+
+
 def describe(verdicts: Sequence[Verdict], status: str) -> str:
     """The checks with the given status and their numbers of violations; empty if there are none."""
     return ", ".join(f"{verdict.label} ({verdict.failures})" for verdict in verdicts if verdict.status == status)

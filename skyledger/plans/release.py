@@ -1,6 +1,5 @@
 """Taking a star through its checks and into a store."""
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
@@ -13,12 +12,8 @@ from pyspark.sql import DataFrame
 from skyledger.concurrency import concurrently
 from skyledger.feed import Feed
 from skyledger.models import star
-from skyledger.operators.frames import small_frame
-from skyledger.plans.errors import JobFailed
-from skyledger.plans.gate import REPORT_SCHEMA, Checks, Layer, Verdict, describe
-from skyledger.sources.stores import FolderStore, Store
-
-log = logging.getLogger(__name__)
+from skyledger.plans.gate import Checks, Layer, describe, keep_report
+from skyledger.sources.stores import FolderStore, Store, publish_all
 
 Tables = dict[str, DataFrame]
 
@@ -59,11 +54,7 @@ class Release(ABC):
         yield self.tables()
 
     def publish_unchecked(self) -> Tables:
-        return self.publish(self.tables())
-
-    def publish(self, tables: Tables) -> Tables:
-        writes = [partial(self.store.publish, name, rows) for name, rows in tables.items()]
-        return dict(zip(tables, concurrently(self.source.sparkSession, *writes), strict=True))
+        return publish_all(self.store, self.tables())
 
     def run(self, checks: Checks) -> Build:
         """Check and publish as ``checks`` says.
@@ -77,22 +68,15 @@ class Release(ABC):
             return Build(self.publish_unchecked())
         check_upstream = partial(checks.run_at_once, self.upstream())
         tables, verdicts = concurrently(self.source.sparkSession, self.publish_unchecked, check_upstream)
-        return Build(tables, self._report(verdicts + checks.run_at_once(star.star_layers(tables, self.feed))))
+        verdicts += checks.run_at_once(star.star_layers(tables, self.feed))
+        return Build(tables, keep_report(self.reports, self.report_name, verdicts))
 
     def _check_then_publish(self, checks: Checks) -> Build:
         verdicts = checks.run_in_order(self.upstream())
         # Behind a failure nothing is computed. The tables then only name the checks that are skipped.
         with nullcontext(self.tables()) if describe(verdicts, "fail") else self.draft() as tables:
-            report = self._report(checks.run_in_order(star.star_layers(tables, self.feed), verdicts))
+            verdicts = checks.run_in_order(star.star_layers(tables, self.feed), verdicts)
+            report = keep_report(self.reports, self.report_name, verdicts)
             # Dimensions go first, so that a new station can be looked up as soon as the fact has its key.
             fact = {star.FACT: tables.pop(star.FACT)}
-            return Build(self.publish(tables) | self.publish(fact), report)
-
-    def _report(self, verdicts: list[Verdict]) -> DataFrame:
-        rows = small_frame(self.source.sparkSession, verdicts, REPORT_SCHEMA)
-        report = self.reports.publish(self.report_name, rows.coalesce(1))
-        if warnings := describe(verdicts, "warn"):
-            log.warning("Checks found violations: %s", warnings)
-        if failures := describe(verdicts, "fail"):
-            raise JobFailed(f"The build stopped at: {failures}.", report)
-        return report
+            return Build(publish_all(self.store, tables) | publish_all(self.store, fact), report)

@@ -11,6 +11,8 @@ from skyledger.plans.build import build_lake, build_warehouse
 from skyledger.plans.extract import Extraction, extract
 from skyledger.plans.gate import Checks
 from skyledger.plans.load import Load, load_fetched, reload_from_lake
+from skyledger.plans.merge import IncrementalFact
+from skyledger.plans.refresh import StaleDays
 from skyledger.plans.release import Build
 from skyledger.plans.workspace import Workspace
 from skyledger.sources.service import FetchPlan, Service
@@ -38,6 +40,19 @@ def run_warehouse(workspace: Workspace, service: Service, plan: FetchPlan, check
     return Run(build_warehouse(workspace, checks), extraction, load)
 
 
+def run_incremental(workspace: Workspace, service: Service, plan: FetchPlan, checks: Checks = Checks.GATE) -> Run:
+    """Like ``run_warehouse``, but check and recompute only the touched days of the workspace's ``IncrementalFact``.
+
+    That fact must have been rebuilt once if the raw table already has rows.
+    """
+    stale = StaleDays(IncrementalFact(workspace))
+    extraction = extract(workspace, service, plan)
+    stale.mark(workspace.raw.read(plan.target_dates))
+    load = load_fetched(workspace, plan)
+    stale.mark(workspace.raw.read(plan.target_dates))
+    return Run(stale.refresh(checks), extraction, load)
+
+
 def run_lake(workspace: Workspace, service: Service, plan: FetchPlan, checks: Checks = Checks.GATE) -> Run:
     """Fetch and land, then read the whole lake, check it and write the long star."""
     extraction = extract(workspace, service, plan)

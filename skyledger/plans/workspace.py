@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from skyledger.feed import READING
 from skyledger.scratch import scratch_folder
 from skyledger.session import apply_preferred_settings
+from skyledger.sources import files
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.stores import CatalogStore, FolderStore
 from skyledger.sources.tables import DOCUMENT_SCHEMA, RAW_SCHEMA
@@ -26,6 +27,10 @@ class Workspace:
     root: str
     database: str = "skyledger"
 
+    def __post_init__(self) -> None:
+        # The catalog would look for a relative path under its own folder, not where the files are written.
+        object.__setattr__(self, "root", files.absolute(self.spark, self.root))
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
         """A new, empty workspace in the shared scratch folder."""

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.feed import STATION_DAY, WEATHER
 from skyledger.operators.frames import decimals_as_doubles
 from skyledger.plans.gate import Checks
+from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.resumable import LANDED, Milestone, ResumableBackfill
-from skyledger.plans.runs import replay_warehouse, run_lake, run_warehouse
+from skyledger.plans.runs import replay_warehouse, run_incremental, run_lake, run_warehouse
 from skyledger.queries import snapshot
 from skyledger.queries.snapshot import BACKFILL_END, BACKFILL_START, RUN_DATE
 
@@ -20,6 +21,14 @@ def warehouse_daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN
     return decimals_as_doubles(run.build.fact)
 
 
+def warehouse_incremental_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """One day's warehouse job on an already published fact, recomputing only the days that its load touches."""
+    service, plan = snapshot.recorded_runs(spark, data_dir, run_date, run_date)
+    workspace = snapshot.clone_warehouse(spark, data_dir)
+    IncrementalFact(workspace).rebuild(workspace.raw.read())
+    return decimals_as_doubles(run_incremental(workspace, service, plan, Checks.WARN).build.fact)
+
+
 def warehouse_backfill(
     spark: SparkSession, data_dir: str, start: date = BACKFILL_START, end: date = BACKFILL_END
 ) -> DataFrame:

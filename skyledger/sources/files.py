@@ -16,6 +16,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.exists(location)
@@ -94,11 +100,10 @@ def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     Empty files and markers such as ``_SUCCESS`` are left out, as in any Spark scan. A prefix
     that does not exist gives no rows. No file is opened.
     """
-    file_system, location = resolve(spark, root)
     folder = f"{root}/{prefix}"
     if not exists(spark, folder):
         return small_frame(spark, [], "key string, size_bytes bigint")
-    key_start = len(file_system.makeQualified(location).toString().rstrip("/")) + 2
+    key_start = len(f"{absolute(spark, root)}/") + 1
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.select(F.substr("path", F.lit(key_start)).alias("key"), F.col("length").alias("size_bytes"))
 

@@ -1,21 +1,31 @@
 """Places where whole results are published under a name, each replacing the one before."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.files import overwrite_partitions
+from skyledger.concurrency import concurrently
+from skyledger.sources.files import overwrite_partitions, read_parquet
 
 
 class Store(Protocol):
+    spark: SparkSession
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named result in full and return it as read back. A failed write changes nothing."""
 
     def read(self, name: str) -> DataFrame: ...
 
 
+def publish_all(store: Store, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish independent tables side by side, and return them as read back."""
+    writes = [partial(store.publish, name, rows) for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(store.spark, *writes), strict=True))
+
+
 @dataclass(frozen=True)
 class FolderStore:
     """One Parquet folder per name, ``<path>/table=<name>``.
@@ -41,6 +51,10 @@ class FolderStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.folder(name))
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """Like ``read``, but a result that was never published has no rows."""
+        return read_parquet(self.spark, schema, self.folder(name), [self.folder(name)])
+
     def folder(self, name: str) -> str:
         return f"{self.path}/table={name}"
 
@@ -58,7 +72,7 @@ class CatalogStore:
         catalog, table = self.spark.catalog, self.qualified(name)
         self._create_database()
         if catalog.tableExists(table) and self.read(name).schema == schema:
-            catalog.refreshTable(table)
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": self.files.folder(name)})
         else:
             # The table is external, so dropping it only forgets its earlier columns.
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from skyledger.feed import READING, REQUEST, WEATHER
 from skyledger.operators.frames import union_all
-from skyledger.sources import files
 from skyledger.sources.tables import RAW_SCHEMA, RESPONSE_SCHEMA
 from skyledger.streaming.job import StreamJob
 from skyledger.streaming.ledgers import BatchLog, SeenRows
@@ -33,8 +32,7 @@ class _RunningCounts(StreamJob):
         self.workspace.reports.publish(self.name, self.present(totals))
 
     def result(self) -> DataFrame:
-        path = self.workspace.reports.folder(self.name)
-        return self.present(files.read_parquet(self.workspace.spark, self.counts_schema, path, [path]))
+        return self.present(self.workspace.reports.read_or_empty(self.name, self.counts_schema))
 
     def first_sightings(self, rows: DataFrame, batch_id: int, day: str) -> DataFrame:
         return SeenRows(self.workspace.spark, self.progress_path("seen"), day).admit(rows, batch_id)

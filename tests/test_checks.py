@@ -1,6 +1,6 @@
 """What each check counts, and how the gate acts on it."""
 
-from pathlib import Path
+import os
 
 import pytest
 
@@ -111,13 +111,14 @@ def test_a_stopped_lake_build_keeps_the_earlier_gold_files(spark, workspace):
 
 
 def test_the_gold_inventory_is_what_lies_on_disk(spark, tmp_path):
-    workspace = Workspace(spark, str(tmp_path / "a lake"))
+    root = tmp_path / "a lake"
+    workspace = Workspace(spark, str(root))
     landed = documents(spark, ("", 1, body((1, None, 5), (1, None, 5))), ("B", 1, CUT_OFF))
     for _ in range(2):
         build.build_lake(workspace, landed, Checks.SKIP)
 
-    on_disk = [file for file in Path(workspace.root, "gold").rglob("[!._]*") if file.is_file()]
-    expected = [(str(file.relative_to(workspace.root)), file.stat().st_size) for file in on_disk]
+    on_disk = [file for file in (root / "gold").rglob("[!._]*") if file.is_file()]
+    expected = [(str(file.relative_to(root)), file.stat().st_size) for file in on_disk]
     assert rows_of(build.gold_files(workspace)) == bag(*expected) != bag()
 
 
@@ -145,3 +146,13 @@ def test_a_lake_of_empty_documents_gives_an_empty_view_and_star(spark, workspace
     assert build.publish_lake_view(workspace).isEmpty()
     assert workspace.reports.read("unreadable_documents").isEmpty()
     assert all(rows.isEmpty() for rows in build.build_lake(workspace).tables.values())
+
+
+def test_named_tables_follow_the_workspace_that_built_them_last_even_by_a_relative_path(spark, workspace, tmp_path):
+    build.build_star(workspace, raw(spark, GOOD), checks=Checks.SKIP)
+    moved = Workspace(spark, os.path.relpath(tmp_path / "new place"), workspace.database)
+    moved.raw.overwrite(raw(spark, ("B", 2, "TMAX", 1, 2)))
+
+    assert statuses(build.build_warehouse(moved, Checks.WARN).report) == {"pass": 23}
+    for name in ("dim_station", star.STAGING, star.FACT):
+        assert rows_of(spark.table(f"{workspace.database}.{name}"), "station_id") == bag(("B",))

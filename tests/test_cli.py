@@ -62,9 +62,11 @@ def test_a_query_can_read_a_live_workspace(spark, workspace, request_log, tmp_pa
     assert rows_of(spark.read.parquet(output), "datatype", "lake_count", "warehouse_count") == bag(("AWND", 1, 0))
 
 
-def test_every_query_is_listed_with_its_purpose(spark, capsys):
-    assert cli.main(["queries"]) == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+def test_the_help_lists_every_query_with_its_purpose(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    described = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.endswith(".")}
+    assert described >= set(all_queries())
 
 
 def test_the_live_service_needs_a_token(workspace, monkeypatch):

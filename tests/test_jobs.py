@@ -13,6 +13,7 @@ from skyledger.plans.errors import JobFailed
 from skyledger.plans.extract import extract
 from skyledger.plans.gate import Checks
 from skyledger.plans.merge import IncrementalFact
+from skyledger.plans.refresh import StaleDays
 from skyledger.plans.resumable import LANDED, LOADED, Milestone, ResumableBackfill
 from skyledger.plans.workspace import Workspace
 from skyledger.sources.partitioned import PartitionedTable
@@ -88,7 +89,7 @@ def test_changed_documents_are_remembered_only_after_they_are_loaded(spark, work
     assert rows_of(load.load_changed(workspace).report) == bag(("A", day(1), 1, 0, None))
 
 
-@pytest.mark.parametrize("job", [runs.run_warehouse, runs.run_lake])
+@pytest.mark.parametrize("job", [runs.run_warehouse, runs.run_incremental, runs.run_lake])
 def test_a_backfill_equals_its_daily_runs_and_can_be_repeated(spark, workspace, service, job):
     for number in (1, 2, 3):
         daily = rows_of(job(workspace, service, plan_of(spark, number, number), Checks.SKIP).build.fact)
@@ -108,6 +109,24 @@ def test_a_run_that_stopped_can_be_started_again(spark, workspace, service, monk
     assert workspace.raw.read().count() == 2
 
 
+def test_an_incremental_run_remembers_what_a_load_withdrew_until_it_gets_through_the_gate(spark, workspace):
+    workspace.raw.overwrite(raw(spark, ("A", -50, "TMAX", 1, -50), ("A", -50, "TMAX", 2, 5), ("A", -40, "TMAX", 3, 5)))
+    fact = IncrementalFact(workspace)
+    fact.rebuild(workspace.raw.read())
+    before = rows_of(fact.read())
+    answers = [("A", 5, 5, 1, 200, body((5, "AWND", 1))), ("A", 6, 5, 1, 200, body((5, "TMAX", 4)))]
+    service = RecordedService(responses(spark, *answers))
+
+    with pytest.raises(JobFailed, match="accepted_values"):
+        runs.run_incremental(workspace, service, plan_of(spark, 5, 5))
+    assert rows_of(fact.read()) == before
+
+    build = runs.run_incremental(workspace, service, plan_of(spark, 6, 6)).build
+    assert rows_of(build.fact, "observation_date", "temp_max_c") == bag((day(-50), 1), (day(5), 4))
+    assert build.tables[star.CALENDAR].count() == 57
+    assert StaleDays(fact).read().isEmpty()
+
+
 def test_a_replay_discards_raw_rows_that_the_lake_does_not_back(spark, workspace):
     landed = documents(spark, ("A", 1, body((1, "TMAX", 1))), ("A", 2, body((1, "TMAX", 2))), ("B", 2, CUT_OFF))
     workspace.lake.overwrite(landed)
