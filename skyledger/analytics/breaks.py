@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.network import pairs_with_offset
-from skyledger.analytics.series import SERIES, earthly
+from skyledger.analytics.series import SERIES
 from skyledger.feed import READING
 from skyledger.functions.arrays import median
 from skyledger.operators.frames import decimals_as_doubles, small_frame, union_all
@@ -50,19 +50,20 @@ def find_breaks(temperatures: DataFrame, neighbours: DataFrame, rules: BreakRule
 
     Passes go on until one finds nothing. They must end, since breaks stay ``min_days`` apart, and
     after the first they look only at the stations that had a candidate and those next to them.
-    Every pass reads both inputs, so they should be stored ones.
+    Both inputs come from ``reporting_network``, and readings with a sensor fault take no part.
     """
     breaks = small_frame(temperatures.sparkSession, [], _BREAK_SCHEMA)
-    readings, watched = temperatures, neighbours
+    sound = temperatures.where("is_sound")
+    readings, watched = sound, neighbours
     while True:
-        stretches = materialize(_best_splits(_departures(earthly(readings), breaks, watched, rules), rules))
+        stretches = materialize(_best_splits(_departures(readings, breaks, watched, rules), rules))
         candidates = stretches.where("is_candidate")
         breaks = materialize(_revise(breaks, _with_acceptance(stretches, candidates, neighbours)))
         if candidates.isEmpty():
             return breaks
         watched = materialize(_links_around(candidates.select("station_id"), neighbours))
         involved = watched.select(F.explode(F.array("station_id", "neighbour_id")).alias("station_id"))
-        readings = temperatures.join(involved, "station_id", "left_semi")
+        readings = sound.join(involved, "station_id", "left_semi")
 
 
 def adjust(temperatures: DataFrame, breaks: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def repeated_readings(raw: DataFrame) -> DataFrame:
     hashed = raw.withColumn("hash", F.xxhash64(*READING))
     repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     return (
-        join_hot_keys(hashed, repeated, "hash", "left_semi")
+        join_hot_keys(hashed, repeated.hint("shuffle_hash"), "hash", "left_semi")
         .groupBy(*READING)
         .agg(
             F.count("*").alias("row_count"),

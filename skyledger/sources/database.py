@@ -4,8 +4,9 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import date, timedelta
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,34 +72,42 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:skyledger_{uuid.uuid4().hex};create=true", connections=2)
 
+    def create_if_absent(self, table: str) -> bool:
+        """Create an empty raw table unless there is one of that name. Returns whether it was created."""
+        with self._connection() as connection:
+            if is_absent := not _has_table(connection, table):
+                _transact(connection, _CREATE_TABLE.format(table=table))
+        return is_absent
+
     def replace_slices(self, table: str, rows: DataFrame, emptied: DataFrame) -> None:
         """Replace the slices that ``rows`` (numbered by ``record_no``) fill, and clear the ``emptied``.
 
         Tasks load a delivery table in parallel. One transaction then swaps the slices, so readers
-        see all of a delivery or none of it. The raw table is created if it is absent.
+        see all of a delivery or none of it.
         """
-        names = {"table": table, "delivery": f"delivery_{uuid.uuid4().hex}"}
+        delivery = f"delivery_{uuid.uuid4().hex}"
         with self._connection() as connection:
             try:
-                self._write_delivery(names["delivery"], union_all([rows, emptied]))
-                statements = [] if _has_table(connection, table) else [_CREATE_TABLE]
-                statements += [_INDEX_DELIVERY, _DELETE_SLICES, _INSERT_ROWS]
-                _transact(connection, *[statement.format(**names) for statement in statements])
+                self._write_delivery(delivery, union_all([rows, emptied]))
+                statements = [_INDEX_DELIVERY, _DELETE_SLICES] if _has_rows(connection, table) else []
+                statements.append(_INSERT_ROWS)
+                _transact(connection, *[statement.format(table=table, delivery=delivery) for statement in statements])
             finally:
-                if _has_table(connection, names["delivery"]):
-                    _transact(connection, f"DROP TABLE {names['delivery']}")
+                if _has_table(connection, delivery):
+                    _transact(connection, f"DROP TABLE {delivery}")
 
-    def read(self, table: str) -> DataFrame:
-        """A raw table's rows, read in parallel by ranges of ingestion dates."""
-        query = f'SELECT MIN("ingestion_date") AS earliest, MAX("ingestion_date") AS latest FROM {table}'
-        first, last = self._reader().option("query", query).load().first()
+    def read(self, table: str, dates: tuple[date, date] | None = None) -> DataFrame:
+        """A raw table's rows, or those from the first to the last of ``dates``, read in parallel by date."""
+        extent = f'SELECT MIN("ingestion_date") AS earliest, MAX("ingestion_date") AS latest FROM {table}'
+        first, last = dates or self._reader().option("query", extent).load().first()
         reader = self._reader().option("dbtable", table)
         if first is None:
             return reader.load()
         ranges = min(self.connections, (last - first).days + 1)
-        return reader.load(
+        rows = reader.load(
             partitionColumn="ingestion_date", lowerBound=first, upperBound=last + timedelta(1), numPartitions=ranges
         )
+        return rows.where(F.col("ingestion_date").between(*dates)) if dates else rows
 
     def _write_delivery(self, delivery: str, rows: DataFrame) -> None:
         # Spark binds null text as a CLOB, which not every database takes for a VARCHAR.
@@ -121,7 +130,7 @@ class Database:
         return self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
 
     @contextmanager
-    def _connection(self) -> Iterator:
+    def _connection(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.properties)
@@ -129,7 +138,7 @@ class Database:
             yield connection
 
 
-def _has_table(connection, table: str) -> bool:
+def _has_table(connection: JavaObject, table: str) -> bool:
     catalog = connection.getMetaData()
     stored = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
     schema, _, name = stored.rpartition(".")
@@ -140,7 +149,13 @@ def _has_table(connection, table: str) -> bool:
     return False
 
 
-def _transact(connection, *statements: str) -> None:
+def _has_rows(connection: JavaObject, table: str) -> bool:
+    with closing(connection.createStatement()) as runner:
+        runner.setMaxRows(1)
+        return runner.executeQuery(f"SELECT 1 FROM {table}").next()
+
+
+def _transact(connection: JavaObject, *statements: str) -> None:
     connection.setAutoCommit(False)
     try:
         with closing(connection.createStatement()) as runner:

@@ -170,8 +170,22 @@ def test_a_delivery_replaces_exactly_the_slices_that_it_carries(spark, database)
     )
 
 
+@pytest.mark.parametrize("transaction_size", [1, 4, 100])
+def test_only_the_slices_that_differ_are_sent_again(spark, database, transaction_size):
+    def export(*landed):
+        return export_documents(database, "readings", documents(spark, *landed), transaction_size)
+
+    record = (1, None, 1.0004)
+    first = [(station, number, body(record)) for station in ("A", "A ") for number in (1, 2, 9)]
+    assert [export(*first), export(*first), export(*first[1:], ("new", 1, "{}"))] == [6, 0, 0]
+    assert export(*first[:-1], ("A ", 9, body(record, record))) == 1
+    assert rows_of(database.read("readings", (day(9), day(9))), "station_id") == bag(("A",), ("A ",), ("A ",))
+    assert database.read("readings").count() == 7
+
+
 def test_rows_that_a_retried_task_delivers_twice_are_stored_once(spark, database):
     rows = raw_rows(with_records(documents(spark, ("A", 1, body((1, "TMAX", 1), (1, "TMAX", 1))))), VALUE_TYPE)
+    database.create_if_absent("readings")
     database.replace_slices("readings", rows.union(rows), rows.select(*SLICE).limit(0))
     assert database.read("readings").count() == 2
 
