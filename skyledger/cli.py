@@ -21,7 +21,7 @@ from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.resumable import ResumableBackfill
 from skyledger.plans.workspace import Workspace
 from skyledger.queries.index import all_queries
-from skyledger.scratch import materialize, scratch_for_run
+from skyledger.scratch import materialized
 from skyledger.session import build_session, with_settings
 from skyledger.sources.database import Database
 from skyledger.sources.object_tree import read_object_tree, write_object_tree
@@ -47,8 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("skyledger").setLevel(logging.INFO)
     spark = build_session(options.master)
     try:
-        with scratch_for_run(spark):
-            options.job(Workspace(spark, options.root, options.database) if "database" in options else spark, options)
+        options.job(Workspace(spark, options.root, options.database) if "database" in options else spark, options)
     except JobFailed as failure:
         log.error("%s", failure)
         return 1
@@ -129,7 +128,8 @@ def _compact(workspace: Workspace, _: Namespace) -> None:
 
 def _import_objects(workspace: Workspace, options: Namespace) -> None:
     """Take over the documents of a lake that keeps one file for each."""
-    workspace.lake.upsert(materialize(read_object_tree(workspace.spark, options.uri)), SLICE)
+    with materialized(read_object_tree(workspace.spark, options.uri)) as documents:
+        workspace.lake.upsert(documents, SLICE)
 
 
 def _export_objects(workspace: Workspace, options: Namespace) -> None:

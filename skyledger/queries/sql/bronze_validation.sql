@@ -5,7 +5,10 @@ defects(object_key, defect) AS (
     SELECT object_key, 'malformed' FROM parsed WHERE records IS NULL
     UNION ALL
     SELECT object_key, 'cut_off'
-    FROM (SELECT *, (CASE WHEN records IS NOT NULL THEN body END) -> '$.metadata.resultset.count' AS announced FROM parsed)
+    FROM (
+        SELECT *, (CASE WHEN records IS NOT NULL THEN body END) -> '$.metadata.resultset.count' AS announced
+        FROM parsed
+    )
     WHERE json_type(announced) IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND try_cast(announced AS DOUBLE) > len(records)
     UNION ALL SELECT object_key, 'bad_date' FROM records WHERE strict_day IS NULL
     UNION ALL SELECT object_key, 'other_date' FROM records WHERE strict_day <> ingestion_date

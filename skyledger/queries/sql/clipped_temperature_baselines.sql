@@ -1,6 +1,8 @@
 -- Values are whole billionths here, so that the three-deviation test is exact.
 WITH RECURSIVE passes(station_id, datatype, month, reading_count, kept, rounds) AS (
-    SELECT station_id, datatype, month(observation_date), count(*), list((value::DECIMAL(12, 9) * 1000000000::DECIMAL(20))::HUGEINT), 0
+    SELECT
+        station_id, datatype, month(observation_date), count(*),
+        list((value::DECIMAL(12, 9) * 1000000000::DECIMAL(20))::HUGEINT), 0
     FROM $clean
     WHERE datatype IN ('TMAX', 'TMIN')
     GROUP BY ALL

@@ -6,7 +6,11 @@ later AS (WITH source_rows AS $complete_rows SELECT * FROM $station_days)
 SELECT
     station_id,
     observation_date,
-    CASE WHEN earlier.station_id IS NULL THEN 'insert' WHEN later.station_id IS NULL THEN 'delete' ELSE 'update' END AS action,
+    CASE
+        WHEN earlier.station_id IS NULL THEN 'insert'
+        WHEN later.station_id IS NULL THEN 'delete'
+        ELSE 'update'
+    END AS action,
     later.temp_max_c,
     later.temp_min_c,
     later.precipitation_mm,

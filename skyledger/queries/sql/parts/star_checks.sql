@@ -13,7 +13,8 @@ cells(model, column_name, content) AS (
     SELECT 'stg_observations', 'station_id', station_id FROM staging
     UNION ALL SELECT 'stg_observations', 'observation_date', observation_date::VARCHAR FROM staging
     UNION ALL SELECT 'stg_observations', 'datatype', datatype FROM staging
-    UNION ALL SELECT 'stg_observations', 'grain', json_array(station_id, observation_date, datatype)::VARCHAR FROM staging
+    UNION ALL
+    SELECT 'stg_observations', 'grain', json_array(station_id, observation_date, datatype)::VARCHAR FROM staging
     UNION ALL SELECT 'dim_station', 'station_key', station_key FROM stations
     UNION ALL SELECT 'dim_station', 'station_id', station_id FROM stations
     UNION ALL SELECT 'dim_date', 'date_key', date_key FROM calendar

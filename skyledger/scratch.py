@@ -1,42 +1,47 @@
 """Keeping intermediate results in a way that survives the loss of an executor."""
 
 import atexit
-import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import runs_on_one_machine, with_settings
+from skyledger.session import runs_on_one_machine
 from skyledger.sources.files import resolve
 
-_RUN_FOLDER_SETTING = "spark.skyledger.scratch.runFolder"
+# The folder that this process has made under each shared root.
+_own_folders: dict[str, str] = {}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on one machine may leave that setting out. It then gets a temporary folder
-    that lasts as long as the process.
+    It lasts until the process ends. Only a session on one machine may leave that setting out, and
+    then uses the machine's temporary folder.
     """
-    root = (
-        spark.conf.get(_RUN_FOLDER_SETTING, None)
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-    )
-    if not root and not runs_on_one_machine(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return f"{(root or _temporary_root()).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not runs_on_one_machine(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        root = f"file://{tempfile.gettempdir()}"
+    if root not in _own_folders:
+        own = _own_folders[root] = _new_name(root.rstrip("/"), "skyledger")
+        atexit.register(_removal(spark, own))
+    return _new_name(_own_folders[root], label)
 
 
 @contextmanager
-def scratch_for_run(spark: SparkSession) -> Iterator[None]:
-    """Put all the scratch data of a block into one new folder, and remove that at the end."""
-    with _passing_folder(spark, "run") as folder, with_settings(spark, {_RUN_FOLDER_SETTING: folder}):
-        yield
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the block ends."""
+    folder = scratch_folder(spark, label)
+    remove = _removal(spark, folder)
+    try:
+        yield folder
+    finally:
+        remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,8 +54,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the files are removed when the block ends."""
-    with _passing_folder(rows.sparkSession, "rows") as folder:
+    """Like ``materialize``, but the files are removed as soon as the block ends."""
+    with passing_folder(rows.sparkSession, "rows") as folder:
         yield _through(folder, rows)
 
 
@@ -64,23 +69,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_name(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
 def _through(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def _passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    folder = scratch_folder(spark, label)
-    try:
-        yield folder
-    finally:
-        file_system, location = resolve(spark, folder)
-        file_system.delete(location, True)
+def _removal(spark: SparkSession, own_folder: str) -> Callable[[], None]:
+    """A function that removes a folder named by ``_new_name``. It still works after the session has stopped."""
+    file_system, location = resolve(spark, own_folder)
 
+    def remove() -> None:
+        # If the JVM is gone, leaving the files is better than hiding the error that ended it.
+        with suppress(Py4JError, ConnectionError):
+            file_system.delete(location, True)
 
-@cache
-def _temporary_root() -> str:
-    folder = tempfile.mkdtemp(prefix="skyledger-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file://{folder}"
+    return remove

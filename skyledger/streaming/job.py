@@ -1,7 +1,7 @@
 """What all streaming jobs share, and a way to run a stored table through one."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from typing import ClassVar
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans.workspace import Workspace
-from skyledger.scratch import scratch_folder
+from skyledger.scratch import passing_folder
 from skyledger.session import with_settings
 from skyledger.sources import files
 
@@ -79,24 +79,28 @@ def replay(
     Returns the job's result.
     """
     spark, delivery_count = table.sparkSession, sum(deliveries_per_run)
-    folder = scratch_folder(spark, "replay")
     numbered = _with_delivery(table, F.col(job.arrival) if order is None else order, delivery_count)
-    numbered.write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/waiting", partitionBy="delivery")
-    files.make_folder(spark, f"{folder}/inbox")
-
-    deliveries = iter(range(delivery_count))
-    for run_length in deliveries_per_run:
-        query = job.watch(f"{folder}/inbox", interval="0 seconds")
-        try:
-            for number in islice(deliveries, run_length):
-                if files.exists(spark, waiting := f"{folder}/waiting/delivery={number}"):
-                    files.move(spark, waiting, f"{folder}/inbox/{number}")
-                    query.processAllAvailable()
-        finally:
-            query.stop()
+    with passing_folder(spark, "replay") as folder:
+        numbered.write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/waiting", partitionBy="delivery")
+        numbers = iter(range(delivery_count))
+        for run_length in deliveries_per_run:
+            _run_deliveries(job, folder, islice(numbers, run_length))
     return job.result()
 
 
+def _run_deliveries(job: StreamJob, folder: str, numbers: Iterable[int]) -> None:
+    spark, inbox = job.workspace.spark, f"{folder}/inbox"
+    files.make_folder(spark, inbox)
+    query = job.watch(inbox, interval="0 seconds")
+    try:
+        for number in numbers:
+            if files.exists(spark, waiting := f"{folder}/waiting/delivery={number}"):
+                files.move(spark, waiting, f"{inbox}/{number}")
+                query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def _with_delivery(table: DataFrame, order: Column, count: int) -> DataFrame:
     shares = [number / count for number in range(1, count + 1)]
     (ends,) = table.agg(F.percentile_approx(order, shares, accuracy=100)).first()

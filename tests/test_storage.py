@@ -1,7 +1,6 @@
 """The partitioned table, the stores, compaction, object trees, the database export and scratch folders."""
 
 from pathlib import Path
-from urllib.parse import urlsplit
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -203,17 +202,21 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
-def test_a_block_removes_its_own_scratch_data_and_no_other(spark):
-    def is_stored(files):
-        return all(Path(urlsplit(file).path).exists() for file in files)
+def test_scratch_data_is_removed_after_its_block_or_at_exit_and_nothing_else_is(spark, tmp_path, monkeypatch):
+    at_exit, session = [], spark.newSession()
+    monkeypatch.setattr(scratch.atexit, "register", at_exit.append)
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    (tmp_path / "someone else's").mkdir()
 
-    earlier = scratch.materialize(spark.range(3)).inputFiles()
-    with scratch.scratch_for_run(spark):
-        of_run = scratch.materialize(spark.range(3)).inputFiles()
-        with scratch.materialized(spark.range(3)) as rows:
-            of_block = rows.inputFiles()
-        assert (is_stored(of_run), is_stored(of_block)) == (True, False)
-    assert (is_stored(earlier), is_stored(of_run)) == (True, False)
+    scratch.materialize(session.range(3))
+    with scratch.materialized(session.range(3)):
+        assert len(list(tmp_path.glob("*/rows-*"))) == 2
+    assert len(list(tmp_path.glob("*/rows-*"))) == 1
+
+    for handler in at_exit:
+        handler()
+    assert [entry.name for entry in tmp_path.iterdir()] == ["someone else's"]
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
