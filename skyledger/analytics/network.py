@@ -15,28 +15,26 @@ from skyledger.operators.neighbours import daily_neighbour_values, nearest_neigh
 from skyledger.scratch import materialize
 
 NEIGHBOUR_COUNT = 8
-NEIGHBOUR_RADIUS_KM = 50
 PAIR = [*SERIES.keys, "neighbour_id"]
 
 # A neighbour that disagrees by more than this, beyond its usual offset, is taken to be faulty that day.
 _DISSENT_DEGREES = 6.0
 
 
-def station_neighbours(
-    metadata: DataFrame, count: int = NEIGHBOUR_COUNT, radius_km: float = NEIGHBOUR_RADIUS_KM
-) -> DataFrame:
+def station_neighbours(metadata: DataFrame, count: int = NEIGHBOUR_COUNT, radius_km: float = 50) -> DataFrame:
     """Each located station's nearest other stations, by their current records."""
     return nearest_neighbours(located_stations(metadata), "station_id", count, radius_km)
 
 
-def reporting_network(days: DataFrame, metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
+def reporting_network(days: DataFrame, metadata: DataFrame, radius_km: float = 150) -> tuple[DataFrame, DataFrame]:
     """The ``sound_temperatures``, and each station's neighbours among those that have any, both stored.
 
     Many stations measure only precipitation and would otherwise crowd out the useful neighbours.
+    The radius is wide, since the models that use the network allow for each pair's usual difference.
     """
     stored = materialize(sound_temperatures(days))
     reporting = materialize(located_stations(metadata).join(stored.select("station_id").distinct(), "station_id"))
-    return stored, materialize(nearest_neighbours(reporting, "station_id", NEIGHBOUR_COUNT, NEIGHBOUR_RADIUS_KM))
+    return stored, materialize(nearest_neighbours(reporting, "station_id", NEIGHBOUR_COUNT, radius_km))
 
 
 def site_groups(metadata: DataFrame, radius_km: float = 10) -> DataFrame:

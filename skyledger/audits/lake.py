@@ -113,8 +113,10 @@ def drift_from_warehouse(documents: DataFrame, raw: DataFrame) -> DataFrame:
     """The rows that a well-formed document and its slice of the raw table hold unequally often."""
     columns = [*SLICE, "observation_date", "datatype", "value"]
     parsed = materialize(well_formed(with_records(documents)).select(*SLICE, "records"))
-    loaded = _on_dates_of(parsed, raw).join(parsed, SLICE, "left_semi")
-    return count_differences(raw_rows(parsed).select(*columns), loaded, ("lake_count", "warehouse_count"))
+    in_lake, in_warehouse = raw_rows(parsed).select(*columns), _on_dates_of(parsed, raw)
+    # Counting comes before the join, so that copies of a row reach it as one.
+    differences = count_differences(in_lake, in_warehouse, ("lake_count", "warehouse_count"))
+    return differences.join(parsed, SLICE, "left_semi")
 
 
 def _on_dates_of(documents: DataFrame, raw: DataFrame) -> DataFrame:

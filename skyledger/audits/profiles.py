@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.feed import READING, SLICE
 from skyledger.operators.frames import union_all, without_nulls
-from skyledger.operators.joins import join_hot_keys, look_up
+from skyledger.operators.joins import look_up
 
 # A theta sketch keeps the 2**14 smallest hashes, for a standard error of 0.8 percent. Unlike that
 # of a HyperLogLog sketch, its estimate does not depend on the order or repetition of the rows.
@@ -21,17 +21,19 @@ _TRACKED_STATIONS = 5_000
 def repeated_readings(raw: DataFrame) -> DataFrame:
     """The readings held more than once, with their numbers of distinct values and loads.
 
-    Most readings are held once. Counting hashes rules those out cheaply, before the costly distinct counts.
+    Each row is grouped once by its value and once by its load, which combines copies before the
+    shuffle and spreads a much-revised reading. Two ``count_distinct`` would group it a third time.
     """
-    hashed = raw.withColumn("hash", F.xxhash64(*READING))
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    groupings = [[*READING, "value"], [*READING, "ingestion_date"]]
+    rows_by_value = F.when(F.grouping("value") == 0, F.count("*"))
     return (
-        join_hot_keys(hashed, repeated.hint("shuffle_hash"), "hash", "left_semi")
+        raw.groupingSets(groupings, *READING, "value", "ingestion_date")
+        .agg(rows_by_value.alias("rows"))
         .groupBy(*READING)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("value").alias("value_count"),
-            F.count_distinct("ingestion_date").alias("load_count"),
+            F.sum("rows").alias("row_count"),
+            F.count("value").alias("value_count"),
+            F.count("ingestion_date").alias("load_count"),
         )
         .where(F.col("row_count") > 1)
     )

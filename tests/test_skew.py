@@ -28,7 +28,6 @@ JOINS = {
     "semi join": lambda raw: semi_join(raw, raw.select(*SLICE).distinct()),
     "anti join": lambda raw: anti_join(raw, raw.select(*SLICE).distinct()),
     "orphan rows": lambda raw: Relationships("station_id", raw.where("value > 9")).violations(raw),
-    "repeated readings": repeated_readings,
 }
 
 
@@ -52,3 +51,9 @@ def test_the_hot_key_is_split_over_several_tasks(skewed_raw, name):
     result = JOINS[name](skewed_raw)
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+def test_repeated_readings_are_found_without_any_join(skewed_raw):
+    result = repeated_readings(skewed_raw)
+    assert [tuple(row) for row in result.collect()] == [("hot", day(1), "TMAX", 20_000, 20_000, 1)]
+    assert "Join" not in plan_of(result)
