@@ -81,7 +81,8 @@ def paired_blocks(series: DataFrame, neighbours: DataFrame, key: str, by: Sequen
     )
     blocks = series.groupBy(key, *by, F.date_sub(day, offset).alias("block_start")).agg(in_day_order.alias("own"))
     others = blocks.withColumnsRenamed({key: "neighbour_id", "own": "other"})
-    return blocks.join(neighbours.select(key, "neighbour_id"), key).join(others, ["neighbour_id", *by, "block_start"])
+    linked = blocks.join(neighbours.select(key, "neighbour_id"), key)
+    return join_hot_keys(linked, others, ["neighbour_id", *by, "block_start"])
 
 
 def daily_neighbour_values(pairs: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

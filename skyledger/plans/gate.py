@@ -8,6 +8,7 @@ from functools import partial
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.concurrency import concurrently
 from skyledger.models.star import Model
@@ -18,6 +19,7 @@ from skyledger.sources.stores import FolderStore
 
 log = logging.getLogger(__name__)
 
+HISTORY = "check_history"
 REPORT_SCHEMA = "model string, check_name string, column_name string, failures bigint, status string"
 
 Layer = Sequence[Model]
@@ -89,12 +91,16 @@ Checks.SKIP = Checks(enabled=False)
 
 
 def keep_report(reports: FolderStore, name: str, verdicts: Sequence[Verdict]) -> DataFrame:
-    """Store the verdicts as a report and return it.
+    """Store the verdicts as the latest report of that name, add them to the ``HISTORY``, and return the report.
 
     Raises:
         JobFailed: If one is a ``fail``. The report is stored all the same.
     """
-    report = reports.publish(name, small_frame(reports.spark, verdicts, REPORT_SCHEMA).coalesce(1))
+    rows = small_frame(reports.spark, verdicts, REPORT_SCHEMA).coalesce(1)
+    entries = rows.withColumns({"report": F.lit(name), "checked_at": F.current_timestamp()})
+    report, _ = concurrently(
+        reports.spark, partial(reports.publish, name, rows), partial(reports.append, HISTORY, entries)
+    )
     if warnings := describe(verdicts, "warn"):
         log.warning("Checks found violations: %s", warnings)
     if failures := describe(verdicts, "fail"):

@@ -48,6 +48,9 @@ class FolderStore:
         published = self.publish(name, rows.observe(observation, *[total.alias(key) for key, total in totals.items()]))
         return published, {key: value or 0 for key, value in observation.get.items()}
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        rows.write.parquet(self.folder(name), mode="append")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.folder(name))
 

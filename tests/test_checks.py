@@ -16,7 +16,7 @@ from skyledger.operators.checks import (
 from skyledger.operators.frames import small_frame
 from skyledger.plans import build
 from skyledger.plans.errors import JobFailed
-from skyledger.plans.gate import Checks
+from skyledger.plans.gate import HISTORY, Checks
 from skyledger.plans.workspace import Workspace
 from tests.builders import CUT_OFF, bag, body, day, documents, raw, rows_of
 
@@ -57,6 +57,7 @@ def test_a_stopped_warehouse_build_keeps_the_earlier_star_and_its_own_report(spa
         build.build_star(workspace, raw(spark, ("B", 2, "AWND", 1, 2)))
 
     assert statuses(workspace.reports.read(build.WAREHOUSE_REPORT)) == {"pass": 8, "fail": 1, "skipped": 14}
+    assert sorted(rows_of(workspace.reports.read(HISTORY), "report", "checked_at").values()) == [23, 23]
     assert rows_of(workspace.warehouse.read("dim_station"), "station_id") == bag(("A",))
     assert rows_of(workspace.warehouse.read(star.FACT), "station_id", "temp_max_c") == bag(("A", 5))
 

@@ -8,6 +8,7 @@ from skyledger.audits.profiles import repeated_readings
 from skyledger.feed import SLICE
 from skyledger.operators.checks import Relationships
 from skyledger.operators.joins import anti_join, look_up, semi_join
+from skyledger.operators.neighbours import paired_blocks
 from skyledger.session import apply_preferred_settings
 from tests.builders import day
 from tests.comparison import plan_of
@@ -20,6 +21,13 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
 }
 
+
+def pair_with_hot_neighbour(raw: DataFrame) -> DataFrame:
+    places = raw.withColumn("place", F.expr("if(value = 0, 'hot', string(value))"))
+    series = places.selectExpr("place", "date_add(observation_date, int(value % 2)) AS day", "value")
+    return paired_blocks(series, places.withColumnRenamed("station_id", "neighbour_id"), "place", [], "day")
+
+
 JOINS = {
     "look-up": lambda raw: look_up(raw, raw.groupBy("station_id").count(), "station_id", "count"),
     "look-up before an aggregate on its key": lambda raw: (
@@ -28,6 +36,7 @@ JOINS = {
     "semi join": lambda raw: semi_join(raw, raw.select(*SLICE).distinct()),
     "anti join": lambda raw: anti_join(raw, raw.select(*SLICE).distinct()),
     "orphan rows": lambda raw: Relationships("station_id", raw.where("value > 9")).violations(raw),
+    "a neighbour of many": pair_with_hot_neighbour,
 }
 
 
