@@ -9,13 +9,13 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.feed import LOOKBACK_DAYS, SLICE
+from skyledger.feed import LOOKBACK_DAYS
 from skyledger.operators.frames import small_frame
 from skyledger.plans import build, load, runs
 from skyledger.plans.compaction import compact
 from skyledger.plans.errors import JobFailed
 from skyledger.plans.export import export_documents
-from skyledger.plans.extract import extract, land_backlog
+from skyledger.plans.extract import extract, land, land_backlog
 from skyledger.plans.gate import Checks
 from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.resumable import ResumableBackfill
@@ -108,9 +108,9 @@ def _replay(workspace: Workspace, options: Namespace) -> None:
 
 
 def _merge(workspace: Workspace, options: Namespace) -> None:
-    """Merge the loads after a date into the incremental wide fact, or build it from all loads."""
-    fact, raw = IncrementalFact(workspace), workspace.raw.read()
-    if options.after:
+    """Merge the loads after a date into the incremental wide fact; without a date or a fact, build it."""
+    fact, raw = IncrementalFact(workspace), workspace.raw.read_existing()
+    if options.after and fact.is_built():
         fact.merge(raw, options.after)
     else:
         fact.rebuild(raw)
@@ -123,13 +123,13 @@ def _settle(workspace: Workspace, options: Namespace) -> None:
 
 def _compact(workspace: Workspace, _: Namespace) -> None:
     """Write a verified, tightly packed copy of the lake."""
-    log.info("The current copy is %s", compact(workspace, workspace.lake.read()).path)
+    log.info("The current copy is %s", compact(workspace, workspace.lake.read_existing()).path)
 
 
 def _import_objects(workspace: Workspace, options: Namespace) -> None:
-    """Take over the documents of a lake that keeps one file for each."""
+    """Land the documents of a lake that keeps one file for each."""
     with materialized(read_object_tree(workspace.spark, options.uri)) as documents:
-        workspace.lake.upsert(documents, SLICE)
+        land(workspace, documents, workspace.lake.dates_of(documents))
 
 
 def _export_objects(workspace: Workspace, options: Namespace) -> None:
@@ -184,7 +184,8 @@ def _fetching(spark: SparkSession, options: Namespace) -> tuple[Service, FetchPl
         return RecordedService(spark.read.parquet(options.recorded)), plan
     if not (token := os.environ.get(TOKEN_VARIABLE)):
         raise SystemExit(f"Set {TOKEN_VARIABLE} to the service's access token.")
-    return HttpService(options.service_url, token, options.concurrency, options.request_log), plan
+    live = HttpService(options.service_url, token, options.concurrency, options.request_log, options.timeout_seconds)
+    return live, plan
 
 
 def _workspace_options(parser: ArgumentParser) -> None:
@@ -206,6 +207,7 @@ def _fetch_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     parser.add_argument("--attempts", type=int, default=FetchPlan.attempts)
     parser.add_argument("--concurrency", type=int, default=HttpService.concurrency, help="requests at a time")
+    parser.add_argument("--timeout-seconds", type=float, default=HttpService.timeout_seconds)
     parser.add_argument("--request-log", help="folder to which every request to the live service is appended")
     service = parser.add_mutually_exclusive_group(required=True)
     service.add_argument("--service-url", help=f"base URL of the service; the token comes from {TOKEN_VARIABLE}")

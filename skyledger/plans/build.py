@@ -26,7 +26,7 @@ LAKE_REPORT = "lake_checks"
 
 def build_warehouse(workspace: Workspace, checks: Checks = Checks.GATE) -> Build:
     """Build the wide star from the workspace's raw table and publish staging as a view."""
-    build = build_star(workspace, workspace.raw.read(), checks=checks)
+    build = build_star(workspace, workspace.raw.read_existing(), checks=checks)
     publish_staging_view(workspace, workspace.raw.relation())
     return build
 
@@ -50,7 +50,7 @@ def build_quarantined(workspace: Workspace) -> Build:
 
     The former are stored with their reasons as ``quarantine``. The latter are the view ``accepted``.
     """
-    warehouse, raw = workspace.warehouse, workspace.raw.read()
+    warehouse, raw = workspace.warehouse, workspace.raw.read_existing()
     quarantine = warehouse.publish("quarantine", screening.quarantined(raw))
     accepted = raw.where(screening.is_acceptable())
     build = build_star(workspace, accepted, checks=Checks.GATE)
@@ -68,14 +68,15 @@ def build_lake(workspace: Workspace, documents: DataFrame | None = None, checks:
     Raises:
         JobFailed: If a check fails at the gate.
     """
-    with materialized(flatten_documents(workspace.lake.read() if documents is None else documents)) as flattened:
+    documents = workspace.lake.read_existing() if documents is None else documents
+    with materialized(flatten_documents(documents)) as flattened:
         _report_unreadable(workspace, flattened)
         return _LakeRelease(lake_readings(flattened), LAKE_FEED, workspace.gold, workspace.reports).run(checks)
 
 
 def publish_lake_view(workspace: Workspace) -> DataFrame:
     """Publish the lake's typed readings as the session view ``<database>_lake_observations``."""
-    flattened = flatten_documents(workspace.lake.read())
+    flattened = flatten_documents(workspace.lake.read_existing())
     _report_unreadable(workspace, flattened)
     name = f"`{workspace.database}_lake_observations`"
     lake_readings(flattened).createOrReplaceTempView(name)

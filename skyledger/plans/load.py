@@ -90,7 +90,7 @@ def mark_loaded_up_to(workspace: Workspace, last_modified: datetime) -> None:
 
 def reload_from_lake(workspace: Workspace) -> Load:
     """Rebuild the whole raw table from the landed documents, which stay as they are."""
-    with cached(_parse(workspace.lake.read())) as parsed:
+    with cached(_parse(workspace.lake.read_existing())) as parsed:
         load = _report(workspace, parsed)
         workspace.raw.overwrite(raw_rows(parsed))
     return load

@@ -53,6 +53,9 @@ class IncrementalFact:
     def amendments(self) -> PartitionedTable:
         return self.workspace.table(f"warehouse/{self.name}/amendments", _SCHEMA, _PERIOD, STATION_DAY)
 
+    def is_built(self) -> bool:
+        return self.settled.is_written()
+
     def read(self) -> DataFrame:
         return self._current().select(*_PUBLISHED_COLUMNS)
 

@@ -43,9 +43,12 @@ def run_warehouse(workspace: Workspace, service: Service, plan: FetchPlan, check
 def run_incremental(workspace: Workspace, service: Service, plan: FetchPlan, checks: Checks = Checks.GATE) -> Run:
     """Like ``run_warehouse``, but check and recompute only the touched days of the workspace's ``IncrementalFact``.
 
-    That fact must have been rebuilt once if the raw table already has rows.
+    The first such run builds that fact, unchecked, from what the raw table already holds.
     """
-    stale = StaleDays(IncrementalFact(workspace))
+    fact = IncrementalFact(workspace)
+    if not fact.is_built():
+        fact.rebuild(workspace.raw.read())
+    stale = StaleDays(fact)
     extraction = extract(workspace, service, plan)
     stale.mark(workspace.raw.read(plan.target_dates))
     load = load_fetched(workspace, plan)

@@ -53,7 +53,7 @@ def quality_report_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table after quarantining bad rows and building from the rest behind the gate."""
-    build = build_quarantined(snapshot.clone_warehouse(spark, data_dir))
+    build = build_quarantined(snapshot.clone(spark, data_dir, raw=True))
     return union_all(
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in build.tables.items()

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.feed import STATION_DAY, WEATHER
 from skyledger.operators.frames import decimals_as_doubles
 from skyledger.plans.gate import Checks
-from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.resumable import LANDED, Milestone, ResumableBackfill
 from skyledger.plans.runs import replay_warehouse, run_incremental, run_lake, run_warehouse
 from skyledger.queries import snapshot
@@ -17,16 +16,15 @@ from skyledger.queries.snapshot import BACKFILL_END, BACKFILL_START, RUN_DATE
 def warehouse_daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """One day's warehouse job: fetch, land, load, clean, check and publish the wide star."""
     service, plan = snapshot.recorded_runs(spark, data_dir, run_date, run_date)
-    run = run_warehouse(snapshot.clone_warehouse(spark, data_dir), service, plan, Checks.WARN)
+    run = run_warehouse(snapshot.clone(spark, data_dir, raw=True), service, plan, Checks.WARN)
     return decimals_as_doubles(run.build.fact)
 
 
 def warehouse_incremental_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """One day's warehouse job on an already published fact, recomputing only the days that its load touches."""
+    """Publish the wide fact, then do one day's job by recomputing only the days that its load touches."""
     service, plan = snapshot.recorded_runs(spark, data_dir, run_date, run_date)
-    workspace = snapshot.clone_warehouse(spark, data_dir)
-    IncrementalFact(workspace).rebuild(workspace.raw.read())
-    return decimals_as_doubles(run_incremental(workspace, service, plan, Checks.WARN).build.fact)
+    run = run_incremental(snapshot.clone(spark, data_dir, raw=True), service, plan, Checks.WARN)
+    return decimals_as_doubles(run.build.fact)
 
 
 def warehouse_backfill(
@@ -34,13 +32,13 @@ def warehouse_backfill(
 ) -> DataFrame:
     """The station days after replaying a range of daily warehouse runs."""
     service, plan = snapshot.recorded_runs(spark, data_dir, start, end)
-    run = run_warehouse(snapshot.clone_warehouse(spark, data_dir), service, plan, Checks.WARN)
+    run = run_warehouse(snapshot.clone(spark, data_dir, raw=True), service, plan, Checks.WARN)
     return _measures(run.build.fact)
 
 
 def warehouse_replay_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station days after rebuilding the raw table and the wide star from the lake alone."""
-    return _measures(replay_warehouse(snapshot.restore_lake(spark, data_dir), Checks.WARN).build.fact)
+    return _measures(replay_warehouse(snapshot.clone(spark, data_dir, lake=True), Checks.WARN).build.fact)
 
 
 def lake_daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -53,7 +51,7 @@ def lake_backfill(
 ) -> DataFrame:
     """The long fact after replaying a range of daily lake runs."""
     service, plan = snapshot.recorded_runs(spark, data_dir, start, end)
-    run = run_lake(snapshot.restore_lake(spark, data_dir), service, plan, Checks.WARN)
+    run = run_lake(snapshot.clone(spark, data_dir, lake=True), service, plan, Checks.WARN)
     return decimals_as_doubles(run.build.fact)
 
 
@@ -63,7 +61,7 @@ def backfill_restart(spark: SparkSession, data_dir: str, stop_after_landing: dat
     Returns, for each document of the backfill, the run it came from and the rows its slice ended with.
     """
     service, plan = snapshot.recorded_runs(spark, data_dir, BACKFILL_START, BACKFILL_END)
-    workspace = snapshot.clone_warehouse(spark, data_dir)
+    workspace = snapshot.clone(spark, data_dir, raw=True)
     runs_per_step = (stop_after_landing - plan.first_run).days + 1
     ResumableBackfill(workspace, service, plan, runs_per_step).run(stop_after=Milestone(LANDED, stop_after_landing))
 

@@ -39,14 +39,15 @@ def recorded_runs(spark: SparkSession, data_dir: str, first: date, last: date) -
     return RecordedService(request_log(spark, data_dir)), FetchPlan(station_list(spark, data_dir), first, last)
 
 
-def clone_warehouse(spark: SparkSession, data_dir: str, with_lake: bool = False) -> Workspace:
-    """A scratch workspace whose raw table, and lake if asked for, start as the snapshot's.
+def clone(spark: SparkSession, data_dir: str, *, raw: bool = False, lake: bool = False) -> Workspace:
+    """A scratch workspace whose raw table, lake or both start as the snapshot's.
 
-    Nothing is copied, so a job on it costs only as much as the dates that it touches.
+    Nothing is copied, so a job on it writes only the dates that it changes.
     """
     workspace = Workspace.scratch(spark)
-    workspace.raw.start_from(table_path(spark, data_dir, "raw_observations"))
-    if with_lake:
+    if raw:
+        workspace.raw.start_from(table_path(spark, data_dir, "raw_observations"))
+    if lake:
         workspace.lake.start_from(table_path(spark, data_dir, "bronze_objects"))
     return workspace
 

@@ -52,6 +52,12 @@ class PartitionedTable:
         is_inherited = ~is_one_of(self.partition, own) if days is None else is_one_of(self.partition, set(days) - own)
         return rows.unionByName(self.spark.read.schema(self.schema).parquet(origin).where(is_inherited))
 
+    def read_existing(self) -> DataFrame:
+        """Like ``read``, for jobs that must not take a wrong path for an empty table."""
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"There is no table in {self.path}.")
+        return self.read()
+
     def dates_of(self, rows: DataFrame) -> set[date | None]:
         """The partitions that occur in ``rows``."""
         return distinct_dates(rows, self.partition)
@@ -61,6 +67,10 @@ class PartitionedTable:
         for name in files.names_after_prefix(self.spark, self.path, f"{self.partition}="):
             yield None if name == _NULL_PARTITION else date.fromisoformat(name)
 
+    def is_written(self) -> bool:
+        """Whether any write to the table has completed."""
+        return any(True for _ in self.dates())
+
     def relation(self) -> str:
         """``read`` as SQL for a stored view. It finds the table's current files whenever it runs."""
         self.create_if_absent()
@@ -79,7 +89,7 @@ class PartitionedTable:
 
     def create_if_absent(self) -> None:
         """Make sure that the table can be queried by path, even while it has no rows."""
-        if not any(True for _ in self.dates()):
+        if not self.is_written():
             self.overwrite_dates([None], self.read([None]))
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -1,14 +1,17 @@
 """The command line, as an operator would use it."""
 
+import os
+
 import pytest
 
 from skyledger import cli
 from skyledger.models import star
+from skyledger.plans import load
 from skyledger.plans.compaction import current_copy
 from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.workspace import Workspace
 from skyledger.queries.index import all_queries
-from tests.builders import bag, body, responses, rows_of
+from tests.builders import bag, body, midnight, responses, rows_of
 
 
 def command(workspace, line, *more):
@@ -48,6 +51,23 @@ def test_moving_a_lake_to_another_workspace(spark, workspace, request_log, tmp_p
     assert "gold/table=fct_observations/part-" in capsys.readouterr().out
 
 
+def test_imported_documents_count_as_changed_however_old_their_files(spark, workspace, tmp_path):
+    file = tmp_path / "raw/station_id=A/ingestion_date=2024-01-01/observations.json"
+    file.parent.mkdir(parents=True)
+    file.write_text(body((1, "TMAX", 5)))
+    os.utime(file, (0, 0))
+    load.mark_loaded_up_to(workspace, midnight(9))
+
+    assert (command(workspace, "import-objects", tmp_path), command(workspace, "load-changed")) == (0, 0)
+    assert rows_of(workspace.raw.read(), "value") == bag((5,))
+
+
+@pytest.mark.parametrize("line", ["build warehouse", "build lake", "quarantine", "replay", "merge", "compact"])
+def test_a_wrong_root_is_not_taken_for_an_empty_workspace(workspace, line):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        command(workspace, line)
+
+
 def test_a_query_can_be_written_out(spark, small_tables, tmp_path):
     assert cli.main(["query", "fetch_reliability", small_tables, "--output", str(tmp_path / "out")]) == 0
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
