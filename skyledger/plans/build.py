@@ -75,7 +75,10 @@ def build_lake(workspace: Workspace, documents: DataFrame | None = None, checks:
 
 
 def publish_lake_view(workspace: Workspace) -> DataFrame:
-    """Publish the lake's typed readings as the session view ``<database>_lake_observations``."""
+    """Publish the lake's typed readings as the session view ``<database>_lake_observations``.
+
+    The view covers the files that the lake has now, so publish it again after landing more.
+    """
     flattened = flatten_documents(workspace.lake.read_existing())
     _report_unreadable(workspace, flattened)
     name = f"`{workspace.database}_lake_observations`"
