@@ -1,8 +1,10 @@
 """Parquet folders and small notes, on any file system that Spark can reach."""
 
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +24,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def reach_from_task(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system through which a Python task reaches an ``absolute`` path, and the path as that takes it."""
+    scheme, _, rest = path.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.exists(location)
@@ -72,16 +80,21 @@ def overwrite_partitions(rows: DataFrame, root: str, column: str, folders: Itera
             small_frame(spark, [], rows.drop(column).schema).write.parquet(folder, mode="overwrite")
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Store a short text, such as a progress mark, replacing the earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file, replacing the earlier one."""
     file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Store a short text, such as a progress mark, replacing the earlier one."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text stored by ``write_note``, empty if there is none."""
     file_system, location = resolve(spark, path)
