@@ -1,9 +1,12 @@
 """Near-duplicate embeddings: candidates from cross-polytope buckets, verified by their exact cosine.
 
-A group of copies may be huge, so vectors are first gathered into bundles: those within half the
-linking angle of a leader, which therefore all link with each other. Candidates are pairs of
-bundles. For most, the triangle inequality shows from the leaders alone that all pairs of members
-link, or none. Only the rest are multiplied out, in blocks, and even those yield counts and no pairs.
+A group of copies may be huge, so the vectors of a crowded bucket are first bundled around their
+mean. Those within half the linking angle of it form a *clique*, since they all link with each other,
+and those somewhat further out a *halo*. Every other vector is a clique of one.
+
+Candidates are pairs of bundles. For most, the triangle inequality shows from the centres alone that
+all pairs of members link, or none. The rest, and each halo with itself, are multiplied out in blocks
+of bounded size, which yield a count and a component for each vector and never a list of pairs.
 """
 
 import math
@@ -23,8 +26,9 @@ from skyledger.scratch import materialize
 
 # Far more than an arc cosine can be off by. Angles this close to a limit are left to the exact cosine.
 _ANGLE_SLACK = 1e-5
-# A bucket with more vectors than this is searched for further bundles.
-_CROWD = 32
+# A bucket with more vectors than this is crowded, and a halo reaches this many linking angles from its centre.
+_CROWD = 16
+_HALO_ANGLES = 1.5
 _NUMBERS_PER_BLOCK = 1 << 15
 _NUMBERS_AT_ONCE = 1 << 17
 
@@ -47,25 +51,26 @@ def near_duplicate_vectors(
     schema = "vec_id long, vector array<double>, norm double, buckets array<long>"
     hashed = materialize(map_batches(rows.where(F.size("vector") > 0), partial(_hash, hashing), schema))
 
-    members = _bundled(hashed, hashing, math.acos(min_cosine) / 2 - _ANGLE_SLACK)
-    extents = members.groupBy("bundle").agg(F.count("*").alias("size"), F.max("angle").alias("radius"))
-    pairs = materialize(_reaching(_candidates(members, hashing), members, extents, math.acos(min_cosine)))
-    whole = pairs.where("all_link")
-    partly = materialize(_multiplied_out(pairs.where(~F.col("all_link")), members, extents, min_cosine))
-
-    partners = union_all([
-        extents.select("bundle", (F.col("size") - 1).alias("links")),
-        whole.select(F.col("left").alias("bundle"), F.col("right_size").alias("links")),
-        whole.select(F.col("right").alias("bundle"), F.col("left_size").alias("links")),
-        connected_components(union_all([whole, partly]).select("left", "right")).toDF("bundle", "root"),
+    link_angle = math.acos(min_cosine)
+    members, bundles = _bundled(hashed, hashing, link_angle)
+    pairs = materialize(_reaching(_candidates(members, hashing), bundles, link_angle))
+    halos = bundles.where(~F.col("is_clique")).select(F.col("bundle").alias("left"), F.col("bundle").alias("right"))
+    whole, unsure = pairs.where("all_link"), pairs.where(~F.col("all_link")).select("left", "right").union(halos)
+    partly = materialize(_multiplied_out(unsure, members, min_cosine))
+
+    # A clique is one node of the graph, and so is each member of a halo.
+    roots = connected_components(whole.select("left", "right").union(partly.select("node", "root")))
+    shared_links = union_all([
+        whole.select(F.col("left").alias("node"), F.col("right_size").alias("links")),
+        whole.select(F.col("right").alias("node"), F.col("left_size").alias("links")),
+        roots,
     ])
-    bundles = partners.groupBy("bundle").agg(F.sum("links").alias("shared_links"), F.min("root").alias("root"))
+    nodes = shared_links.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
     found = union_all([
         rows.select("vec_id", F.lit(0).alias("links"), F.col("vec_id").alias("root")),
+        members.where("is_clique AND size > 1").selectExpr("vec_id", "size - 1 AS links", "node AS root"),
+        join_hot_keys(members, nodes, "node").select("vec_id", "links", "root"),
         partly.select("vec_id", "links"),
-        join_hot_keys(members, bundles, "bundle").select(
-            "vec_id", F.col("shared_links").alias("links"), F.coalesce("root", "bundle").alias("root")
-        ),
     ])
     totals = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"), F.min("root").alias("component_id"))
     return totals.withColumn("kept", F.col("vec_id") == F.col("component_id"))
@@ -77,38 +82,48 @@ def _angle(left: Column, right: Column) -> Column:
     return F.acos(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0)))
 
 
-def _bundled(hashed: DataFrame, hashing: CrossPolytopeHash, max_angle: float) -> DataFrame:
-    """Give each vector its ``bundle``, named after its leader and smallest id, and its ``angle`` to that leader.
+def _crowds(hashed: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
+    """The vectors that lie in a crowded bucket of some table, each with the fullest such bucket as its ``crowd``."""
+    homes = F.filter("buckets", lambda _, place: place % (hashing.hashes + 1) == 0)
+    residents = hashed.select("vec_id", F.explode(homes).alias("crowd"))
+    crowds = residents.groupBy("crowd").count().where(F.col("count") > _CROWD)
+    fullest = F.max(F.struct("count", "crowd"))["crowd"].alias("crowd")
+    chosen = join_hot_keys(shuffled(residents), crowds, "crowd").groupBy("vec_id").agg(fullest)
+    return hashed.drop("buckets").join(chosen, "vec_id")
 
-    The smallest id in a bucket leads. Vectors of a crowded bucket that are too far from it try the next table.
-    """
+
+def _centres(crowded: DataFrame) -> DataFrame:
+    """The mean direction of each crowd."""
+    components = crowded.select("crowd", "norm", F.posexplode("vector").alias("axis", "component"))
+    means = components.groupBy("crowd", "axis").agg(F.avg(F.col("component") / F.col("norm")).alias("mean"))
+    vector = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
+    norm = F.sqrt(F.sum(F.col("mean") * F.col("mean")))
+    return means.groupBy("crowd").agg(F.struct(vector.alias("vector"), norm.alias("norm")).alias("centre"))
+
+
+def _bundled(hashed: DataFrame, hashing: CrossPolytopeHash, link_angle: float) -> tuple[DataFrame, DataFrame]:
+    """Each vector with its ``bundle``, named by the smallest id in it, and each bundle's ``centre`` and ``radius``."""
     point = F.struct("vector", "norm")
-    pending, settled = hashed, []
-    for table in range(hashing.tables):
-        placed = pending.select(*hashed.columns, F.col("buckets")[table * (hashing.hashes + 1)].alias("bucket"))
-        crowds = placed.groupBy("bucket").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("crowd"))
-        leaders = placed.join(crowds.where(F.col("crowd") > 1), ["bucket", "vec_id"]).select(
-            "bucket", "crowd", F.col("vec_id").alias("leader_id"), point.alias("leader")
-        )
-        follows = F.col("leader_id") != F.col("vec_id")
-        measured = join_hot_keys(placed, leaders, "bucket", "left").withColumn(
-            "angle", F.when(follows, _angle(point, F.col("leader")))
-        )
-        joins = F.col("angle") <= max_angle
-        tries_again = ~joins & (F.col("crowd") > _CROWD) & F.lit(table + 1 < hashing.tables)
-        outcome = materialize(
-            measured.select(
-                *hashed.columns,
-                F.when(joins, F.col("leader_id")).otherwise(F.col("vec_id")).alias("bundle"),
-                F.when(joins, F.col("angle")).otherwise(0.0).alias("angle"),
-                F.coalesce(tries_again, F.lit(False)).alias("pending"),
-            )
-        )
-        settled.append(outcome.where(~F.col("pending")))
-        pending = outcome.where("pending")
-        if pending.isEmpty():
-            break
-    return union_all(settled)
+    crowded = materialize(_crowds(hashed, hashing))
+    centres = materialize(_centres(crowded))
+    near = (
+        crowded.join(centres, "crowd")
+        .select("vec_id", "crowd", _angle(point, F.col("centre")).alias("angle"))
+        .where(F.col("angle") <= _HALO_ANGLES * link_angle)
+        .withColumn("is_clique", F.col("angle") <= link_angle / 2 - _ANGLE_SLACK)
+    )
+    extents = near.groupBy("crowd", "is_clique").agg(
+        F.min("vec_id").alias("bundle"), F.count("*").alias("size"), F.max("angle").alias("radius")
+    )
+    bundled = join_hot_keys(near, extents, ["crowd", "is_clique"]).drop("angle")
+    placed = hashed.join(bundled, "vec_id", "left").withColumn("bundle", F.coalesce("bundle", "vec_id"))
+    node = F.when(F.col("is_clique"), F.col("bundle")).otherwise(F.col("vec_id"))
+    members = materialize(placed.fillna({"is_clique": True, "size": 1, "radius": 0.0}).withColumn("node", node))
+
+    firsts = members.where(F.col("vec_id") == F.col("bundle"))
+    alone = firsts.where(F.col("crowd").isNull()).withColumn("centre", point)
+    bundles = alone.unionByName(firsts.join(centres, "crowd"))
+    return members, bundles.select("bundle", "centre", "radius", "size", "is_clique")
 
 
 def _candidates(members: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
@@ -122,38 +137,42 @@ def _candidates(members: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
     return met.select(*pair).distinct()
 
 
-def _reaching(candidates: DataFrame, members: DataFrame, extents: DataFrame, max_angle: float) -> DataFrame:
-    """The candidates that are close enough for some members to link, and whether they ``all_link``."""
-    leaders = members.where(F.col("vec_id") == F.col("bundle")).join(extents, "bundle")
-    balls = leaders.select("bundle", F.struct("vector", "norm", "radius", "size"))
+def _reaching(candidates: DataFrame, bundles: DataFrame, link_angle: float) -> DataFrame:
+    """The candidates that are close enough for some members to link, and whether they are cliques that ``all_link``."""
     for side in ("left", "right"):
-        candidates = join_hot_keys(candidates, balls.toDF(side, f"{side}_ball"), side)
-    measured = candidates.select(
+        own = bundles.select(F.col("bundle").alias(side), F.struct("*").alias(f"{side}_bundle"))
+        candidates = join_hot_keys(candidates, own, side)
+    left, right = F.col("left_bundle"), F.col("right_bundle")
+    # Behind a generator the angle is computed once, and not again for each use.
+    measured = candidates.withColumn("angle", F.explode(F.array(_angle(left["centre"], right["centre"]))))
+    angle, play = F.col("angle"), left["radius"] + right["radius"] + _ANGLE_SLACK
+    return measured.where(angle - play <= link_angle).select(
         "left",
         "right",
-        F.col("left_ball.size").alias("left_size"),
-        F.col("right_ball.size").alias("right_size"),
-        _angle(F.col("left_ball"), F.col("right_ball")).alias("angle"),
-        (F.col("left_ball.radius") + F.col("right_ball.radius") + _ANGLE_SLACK).alias("play"),
+        left["size"].alias("left_size"),
+        right["size"].alias("right_size"),
+        (left["is_clique"] & right["is_clique"] & (angle + play <= link_angle)).alias("all_link"),
     )
-    near = measured.where(F.col("angle") - F.col("play") <= max_angle)
-    return near.withColumn("all_link", F.col("angle") + F.col("play") <= max_angle)
 
 
-def _multiplied_out(pairs: DataFrame, members: DataFrame, extents: DataFrame, min_cosine: float) -> DataFrame:
-    """For each pair of bundles and each member, its ``links`` into a block of the other bundle, if it has any."""
-    involved = extents.join(pairs.select(F.explode(F.array("left", "right")).alias("bundle")), "bundle", "left_semi")
+def _multiplied_out(pairs: DataFrame, members: DataFrame, min_cosine: float) -> DataFrame:
+    """For each pair of blocks and each vector with ``links`` in it, the least node that they reach, as ``root``."""
+    involved = pairs.select(F.explode(F.array("left", "right")).alias("bundle")).distinct()
     block_count = F.ceil(F.col("size") * F.greatest(F.size("vector"), F.lit(32)) / _NUMBERS_PER_BLOCK)
-    blocks = (
+    blocks = materialize(
         join_hot_keys(members, involved, "bundle")
-        .groupBy("bundle", F.pmod(F.xxhash64("vec_id"), block_count))
-        .agg(F.collect_list(F.struct("vec_id", "vector", "norm")).alias("block"))
-        .select("bundle", "block")
+        .groupBy("bundle", F.pmod(F.xxhash64("vec_id"), block_count).alias("number"))
+        .agg(F.collect_list(F.struct("vec_id", "node", "vector", "norm")).alias("block"))
     )
-    tiles = pairs.select("left", "right")
+    # Tiles are named first and filled afterwards, so that the joins are on blocks and a huge bundle is no hot key.
+    for side in ("left", "right"):
+        pairs = pairs.join(blocks.select(F.col("bundle").alias(side), F.col("number").alias(f"{side}_number")), side)
+    tiles = pairs.where((F.col("left") != F.col("right")) | (F.col("left_number") <= F.col("right_number")))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for side in ("left", "right"):
-        tiles = shuffled(tiles).join(blocks.toDF(side, f"{side}_block"), side)
-    return map_batches(tiles, partial(_count_links, min_cosine), "left long, right long, vec_id long, links long")
+        block = [side, f"{side}_number"]
+        tiles = shuffled(tiles.repartition(tasks, *block)).join(blocks.toDF(*block, f"{side}_block"), block)
+    return map_batches(tiles, partial(_count_links, min_cosine), "vec_id long, links long, node long, root long")
 
 
 def _hash(hashing: CrossPolytopeHash, batches: Batches) -> Batches:
@@ -181,17 +200,29 @@ def _hash_alike(hashing: CrossPolytopeHash, rows: pa.RecordBatch) -> pa.RecordBa
 
 def _count_links(min_cosine: float, batches: Batches) -> Batches:
     for batch in filter(len, batches):
-        tiles, ids, links = [], [], []
-        for tile, sides in enumerate(zip(batch["left_block"], batch["right_block"])):
-            (left_ids, left, left_norms), (right_ids, right, right_norms) = (side.values.flatten() for side in sides)
-            linked = _matrix(left) @ _matrix(right).T / np.outer(left_norms, right_norms) >= min_cosine
-            counts = np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])
-            ids.append(np.concatenate([left_ids, right_ids])[counts > 0])
-            links.append(counts[counts > 0])
-            tiles.append(np.full(len(ids[-1]), tile))
-        pairs = batch.select(["left", "right"]).take(np.concatenate(tiles))
-        columns = [*pairs.columns, np.concatenate(ids), np.concatenate(links)]
-        yield pa.record_batch(columns, ["left", "right", "vec_id", "links"])
+        sides = zip(batch["left_block"], batch["right_block"])
+        found = np.hstack([_tile_links(left.values, right.values, min_cosine) for left, right in sides])
+        yield pa.record_batch(list(found), ["vec_id", "links", "node", "root"])
+
+
+def _tile_links(left: pa.StructArray, right: pa.StructArray, min_cosine: float) -> np.ndarray:
+    def both(name: str) -> np.ndarray:
+        return np.concatenate([left.field(name), right.field(name)])
+
+    products = _matrix(left.field("vector")) @ _matrix(right.field("vector")).T
+    linked = products / np.outer(left.field("norm"), right.field("norm")) >= min_cosine
+    ids, nodes = both("vec_id"), both("node")
+    if ids[0] == ids[len(left)]:
+        linked = np.triu(linked, 1)
+    links = np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])
+
+    roots, earlier = nodes, None
+    while not np.array_equal(roots, earlier):
+        left_roots, right_roots = np.split(earlier := roots, [len(left)])
+        left_roots = np.minimum(left_roots, np.where(linked, right_roots, nodes.max()).min(axis=1))
+        right_roots = np.minimum(right_roots, np.where(linked, left_roots[:, None], nodes.max()).min(axis=0))
+        roots = np.concatenate([left_roots, right_roots])
+    return np.array([ids, links, nodes, roots])[:, links > 0]
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
