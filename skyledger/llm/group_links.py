@@ -1,14 +1,14 @@
 """The classes that a similarity test forms within groups of any size, without listing pairs.
 
 Members are compared in tiles of bounded size. A tile skips pairs that it has connected already and
-returns only a spanning forest, so a group of copies costs about one comparison per member.
+returns only the merged classes, so a group of copies costs about one comparison per member.
 
 A group too large for one tile is dealt into tiles twice, in different ways, which connects most of
 it. Whatever then lies outside its largest class is compared with all of its members, block by
 block. The classes are therefore exactly those that comparing all pairs would give.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
@@ -23,8 +23,10 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_hot_keys
 from skyledger.scratch import materialize
 
-# Given some rows of items, the test that says which of the rows ``others`` are similar to the row ``row``.
-Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+# A test takes the number of one row and those of others, and says which of these are similar to it.
+# A matcher makes the test for some rows of items.
+Test = Callable[[int, np.ndarray], np.ndarray]
+Matcher = Callable[[pa.RecordBatch], Test]
 
 
 def similar_classes(members: DataFrame, items: DataFrame, matcher: Matcher) -> DataFrame:
@@ -101,24 +103,19 @@ def _links(seats: DataFrame, items: DataFrame, matcher: Matcher) -> DataFrame:
 def _link_tiles(tile: list[str], matcher: Matcher, batches: Batches) -> Batches:
     for rows, bounds in whole_groups(batches, tile):
         similar, classes, sides = matcher(rows), rows["class"].to_numpy(), rows["side"].to_numpy()
-        links = [
-            link
-            for start, stop in pairwise(bounds.tolist())
-            for link in _spanning_links(similar, start, classes[start:stop].copy(), int(sides[start:stop].sum()))
-        ]
-        ends = rows["id"].to_numpy()[np.array(links, np.intp).reshape(-1, 2)]
-        yield pa.record_batch({"node": ends[:, 1], "root": ends[:, 0]})
-
-
-def _spanning_links(
-    similar: Callable[[int, np.ndarray], np.ndarray], start: int, classes: np.ndarray, second_side: int
-) -> Iterator[tuple[int, int]]:
-    """Compare a tile's first side with its second, or with itself if there is no second, merging classes on the way."""
+        merged = classes.copy()
+        for start, stop in pairwise(bounds.tolist()):
+            _merge_classes(similar, start, merged[start:stop], int(sides[start:stop].sum()))
+        nodes, roots = np.unique(np.array([classes, merged])[:, classes != merged], axis=1)
+        yield pa.record_batch({"node": nodes, "root": roots})
+
+
+def _merge_classes(similar: Test, start: int, classes: np.ndarray, second_side: int) -> None:
+    """Compare a tile's first side with its second, or else with itself. Linked classes take the least name."""
     first_side = len(classes) - second_side
     for row in range(first_side):
         begin = first_side if second_side else row + 1
         others = begin + np.flatnonzero(classes[begin:] != classes[row])
         if len(others) and len(found := others[similar(start + row, start + others)]):
-            merged, witnesses = np.unique(classes[found], return_index=True)
-            yield from ((start + row, start + other) for other in found[witnesses].tolist())
-            classes[np.isin(classes, merged, kind="sort")] = classes[row]
+            linked = np.append(classes[found], classes[row])
+            classes[np.isin(classes, linked, kind="sort")] = linked.min()

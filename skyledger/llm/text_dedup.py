@@ -10,7 +10,6 @@ Steps 3 and 4 run in ``group_links``, so a bucket or neighbourhood may be of any
 
 import hashlib
 import math
-from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import offsets_of, pack, pack_rows, ranges, text_slices, unpack, unpack_rows
 from skyledger.llm.frames import Batches, map_batches, one_per_id, texts_of
-from skyledger.llm.group_links import similar_classes
+from skyledger.llm.group_links import Test, similar_classes
 from skyledger.llm.hyperminhash import BUCKETS, REGISTER, Sketches, shingle_sets, sketch
 from skyledger.operators.joins import join_hot_keys, shuffled
 from skyledger.scratch import materialize
@@ -123,14 +122,12 @@ def _full_sets(shingle_words: int, batches: Batches) -> Batches:
         })
 
 
-def _estimating(least_estimate: float, rows: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
+def _estimating(least_estimate: float, rows: pa.RecordBatch) -> Test:
     sketches = Sketches(unpack_rows(rows["registers"], REGISTER), rows["n_shingles"].to_numpy())
     return lambda row, others: sketches.jaccard(row, others) >= least_estimate
 
 
-def _confirming(
-    least_estimate: float, threshold: Fraction, rows: pa.RecordBatch
-) -> Callable[[int, np.ndarray], np.ndarray]:
+def _confirming(least_estimate: float, threshold: Fraction, rows: pa.RecordBatch) -> Test:
     likely = _estimating(least_estimate, rows)
     shingles, offsets = unpack(rows["shingles"], np.uint64)
     sizes = np.diff(offsets)
