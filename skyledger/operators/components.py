@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_hot_keys
-from skyledger.scratch import materialize
+from skyledger.scratch import Relay
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     first, second = map(F.col, edges.columns)
     downward = edges.where(first != second).select(F.greatest(first, second), F.least(first, second))
-    links = downward.toDF("node", "root")
+    links, passes = downward.toDF("node", "root"), Relay()
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.materialize(_small_star(_large_star(links)))
         if _are_stars(links):
             return links
 

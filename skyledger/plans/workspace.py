@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 from skyledger.feed import READING
 from skyledger.scratch import scratch_folder
-from skyledger.session import apply_preferred_settings
 from skyledger.sources import files
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.stores import CatalogStore, FolderStore
@@ -34,7 +33,6 @@ class Workspace:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
         """A new, empty workspace in the shared scratch folder."""
-        apply_preferred_settings(spark)
         return cls(spark, scratch_folder(spark, "workspace"), f"skyledger_{uuid.uuid4().hex}")
 
     @property

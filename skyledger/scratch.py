@@ -1,7 +1,6 @@
 """Keeping intermediate results in a way that survives the loss of an executor."""
 
 import atexit
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
@@ -10,7 +9,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import runs_on_one_machine
-from skyledger.sources.files import resolve
+from skyledger.sources.files import absolute, resolve
 
 # The folder that this process has made under each shared root.
 _own_folders: dict[str, str] = {}
@@ -19,14 +18,14 @@ _own_folders: dict[str, str] = {}
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    It lasts until the process ends. Only a session on one machine may leave that setting out, and
-    then uses the machine's temporary folder.
+    It lasts until the process ends. Where that setting is unset, the session's warehouse folder
+    serves instead, unless on a cluster that is a folder of one machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not runs_on_one_machine(spark):
+        root = absolute(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        if root.startswith("file:") and not runs_on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = f"file://{tempfile.gettempdir()}"
     if root not in _own_folders:
         own = _own_folders[root] = _new_name(root.rstrip("/"), "skyledger")
         atexit.register(_removal(spark, own))
@@ -59,6 +58,22 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _through(folder, rows)
 
 
+class Relay:
+    """Stores a loop's state pass after pass, and keeps only the latest."""
+
+    def __init__(self) -> None:
+        self._remove_latest: Callable[[], None] | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The rows may derive from the previous result, which is then removed."""
+        folder = scratch_folder(rows.sparkSession, "rows")
+        stored = _through(folder, rows)
+        if self._remove_latest:
+            self._remove_latest()
+        self._remove_latest = _removal(rows.sparkSession, folder)
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Persist rows for the length of a block. Lost blocks are recomputed from their lineage."""

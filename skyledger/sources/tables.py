@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import apply_preferred_settings
-
 LOCATION_SETTING = "spark.skyledger.table."
 
 RAW_SCHEMA = "station_id string, observation_date date, datatype string, value decimal(38,9), ingestion_date date"
@@ -42,11 +40,6 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table, with its declared schema if it has one.
-
-    The session may be the caller's own, so the preferred task sizes are filled in first.
-    """
-    reader = apply_preferred_settings(spark).read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
+    """Read an input table, with its declared schema if it has one."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(spark, data_dir, name))
