@@ -20,16 +20,18 @@ _STRICT_JSON = {
 }
 
 
-def parse_records(body: Column, record_schema: str = RECORD_SCHEMA) -> Column:
-    """The records of a document: an empty array if it has none, null if it is malformed.
+def parse_records(body: str, record_schema: str = RECORD_SCHEMA) -> str:
+    """SQL for the records of the document ``body``: an empty array if it has none, null if it is malformed.
 
-    A record that is not an object fails the declared schema although the document is
-    well-formed. Only documents that fail it are parsed again, and such records become nulls.
+    It is SQL so that stored views and DataFrames share one definition. A record that is not an object
+    fails the declared schema although the document is well-formed. Only documents that fail it are
+    parsed again, as variants or, since those refuse a repeated field, as text. Such records become nulls.
     """
-    return F.coalesce(
-        _results(body, record_schema),
-        _results(body, "variant").try_cast(f"array<{record_schema}>"),
-    )
+    return f"""coalesce(
+        {_results(body, record_schema)},
+        try_cast({_results(body, "variant")} AS array<{record_schema}>),
+        transform({_results(body, "string")}, record -> from_json(record, '{record_schema}'))
+    )"""
 
 
 def announced_count(body: Column) -> Column:
@@ -54,15 +56,18 @@ def json_type(value: Column) -> Column:
     )
 
 
-def _results(body: Column, element_type: str) -> Column:
-    # from_json stops after the first value and ignores what follows. Parsing the body inside
-    # an envelope shows whether it was that one value and nothing else.
-    envelope = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
-    schema = f"document struct<results: array<{element_type}>>, complete boolean, error string"
-    return with_value(
-        F.from_json(envelope, schema, _STRICT_JSON),
-        lambda parsed: F.when(
-            parsed["complete"] & parsed["error"].isNull() & parsed["document"].isNotNull(),
-            F.coalesce(parsed["document"]["results"], F.array()),
-        ),
-    )
+def _results(body: str, element_type: str) -> str:
+    # from_json stops after the first value and ignores what follows. So the body is parsed in a list between
+    # two copies of its own hash, which it cannot supply. It was one value if the list has just these three.
+    seal = f"string(xxhash64({body}))"
+    envelope = f"""concat('{{"parts":[{{"seal":"', {seal}, '"}},', {body}, ',{{"seal":"', {seal}, '"}}]}}')"""
+    schema = f"parts array<struct<seal: string, results: array<{element_type}>>>, error string"
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT_JSON.items())
+    return f"""transform(
+        array(from_json({envelope}, '{schema}', map({options}))),
+        parsed -> CASE
+            WHEN parsed.error IS NULL AND size(parsed.parts) = 3 AND get(parsed.parts, 1) IS NOT NULL
+                AND get(parsed.parts, 0).seal = {seal} AND get(parsed.parts, 2).seal = get(parsed.parts, 0).seal
+            THEN coalesce(get(parsed.parts, 1).results, array())
+        END
+    )[0]"""

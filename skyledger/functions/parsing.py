@@ -33,6 +33,11 @@ def timestamp_day(text: Column) -> Column:
     return F.when(is_timestamp, F.substring(text, 1, 10).try_cast("date"))
 
 
+def timestamp_day_sql(text: str) -> str:
+    """``timestamp_day`` for a stored view."""
+    return rf"CASE WHEN {text} RLIKE r'\A{_DAY}T{_TIME_OF_DAY}\z' THEN try_cast(left({text}, 10) AS date) END"
+
+
 def is_json_number(text: Column) -> Column:
     return _has_form(text, _JSON_NUMBER)
 
@@ -42,6 +47,12 @@ def json_number(text: Column, decimal_type: str) -> Column:
     return _number(text, _JSON_NUMBER, decimal_type)
 
 
+def json_number_sql(text: str, decimal_type: str) -> str:
+    """``json_number`` for a stored view."""
+    number = f"if(abs(try_cast({text} AS double)) < {_NEGLIGIBLE}, '0', {text})"
+    return rf"CASE WHEN {text} RLIKE r'\A{_JSON_NUMBER}\z' THEN try_cast({number} AS {decimal_type}) END"
+
+
 def decimal_number(text: Column, decimal_type: str) -> Column:
     """Like ``json_number``, but also takes forms such as ``+3``, ``007`` and ``-.5``."""
     return _number(text, _DECIMAL_NUMBER, decimal_type)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.feed import SLICE, WEATHER
 from skyledger.functions.documents import RECORD_SCHEMA, parse_records
-from skyledger.functions.parsing import json_number, leading_day, timestamp_day
+from skyledger.functions.parsing import json_number, json_number_sql, leading_day, timestamp_day, timestamp_day_sql
 from skyledger.operators.revisions import latest
 
 # The lake's models keep three decimals and leave the value its name.
@@ -16,12 +16,12 @@ LAKE_FEED = replace(WEATHER, value_type="decimal(38,3)", staged_value="value")
 
 def with_records(documents: DataFrame, record_schema: str = RECORD_SCHEMA) -> DataFrame:
     """Add the ``records`` of each ``body``: null if it is malformed, else a possibly empty array."""
-    return _with_parsed(documents, F.col("body"), record_schema)
+    return _with_parsed(documents, "body", record_schema)
 
 
-def with_answered_records(responses: DataFrame) -> DataFrame:
+def with_answered_records(responses: DataFrame, record_schema: str = RECORD_SCHEMA) -> DataFrame:
     """Add ``records`` to a request log. They are null unless the request succeeded."""
-    return _with_parsed(responses, F.when(F.col("status") < 400, F.col("body")), RECORD_SCHEMA)
+    return _with_parsed(responses, "if(status < 400, body, NULL)", record_schema)
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -86,6 +86,18 @@ def lake_readings(flattened: DataFrame) -> DataFrame:
     return flattened.where(~F.col("is_malformed")).select("station_id", "observation_date", "datatype", "value")
 
 
+def lake_readings_query(relation: str) -> str:
+    """``lake_readings`` as a SQL query over the given relation of documents, for a stored view."""
+    return f"""
+        SELECT
+            station_id,
+            {timestamp_day_sql("reading.date")} AS observation_date,
+            reading.datatype,
+            {json_number_sql("reading.value", LAKE_FEED.value_type)} AS value
+        FROM (SELECT station_id, explode({parse_records("body")}) AS reading FROM {relation})
+    """
+
+
 def unreadable_documents(flattened: DataFrame) -> DataFrame:
     """The documents that are malformed or have records with a missing or unreadable field."""
     is_null = {name: F.col(name).isNull() for name in ("observation_date", "datatype", "value")}
@@ -96,7 +108,7 @@ def unreadable_documents(flattened: DataFrame) -> DataFrame:
     )
 
 
-def _with_parsed(rows: DataFrame, body: Column, record_schema: str) -> DataFrame:
+def _with_parsed(rows: DataFrame, body: str, record_schema: str) -> DataFrame:
     # Behind a generator the parse runs once. In a plain projection the optimizer would copy it
     # into every filter on its result.
-    return rows.withColumn("records", F.explode(F.array(parse_records(body, record_schema))))
+    return rows.withColumn("records", F.explode(F.array(F.expr(parse_records(body, record_schema)))))

@@ -9,19 +9,26 @@ from pyspark.sql import functions as F
 
 from skyledger.feed import WEATHER, Feed
 from skyledger.models import screening, star
-from skyledger.models.documents import LAKE_FEED, flatten_documents, lake_readings, unreadable_documents
+from skyledger.models.documents import (
+    LAKE_FEED,
+    flatten_documents,
+    lake_readings,
+    lake_readings_query,
+    unreadable_documents,
+)
 from skyledger.models.staging import staging_query
 from skyledger.plans.gate import Checks, Layer
 from skyledger.plans.release import Build, Release, Tables
 from skyledger.plans.workspace import Workspace
-from skyledger.scratch import materialized
-from skyledger.sources import files
+from skyledger.scratch import materialize, materialized
+from skyledger.sources.object_tree import list_files
 from skyledger.sources.stores import publish_all
 
 log = logging.getLogger(__name__)
 
 WAREHOUSE_REPORT = "warehouse_checks"
 LAKE_REPORT = "lake_checks"
+LAKE_STAGING = "stg_lake_observations"
 
 
 def build_warehouse(workspace: Workspace, checks: Checks = Checks.GATE) -> Build:
@@ -74,21 +81,22 @@ def build_lake(workspace: Workspace, documents: DataFrame | None = None, checks:
         return _LakeRelease(lake_readings(flattened), LAKE_FEED, workspace.gold, workspace.reports).run(checks)
 
 
-def publish_lake_view(workspace: Workspace) -> DataFrame:
-    """Publish the lake's typed readings as the session view ``<database>_lake_observations``.
+def publish_lake_view(workspace: Workspace) -> None:
+    """Publish the lake's typed readings as a view that parses the lake's current files every time it is read."""
+    workspace.warehouse.publish_view(LAKE_STAGING, lake_readings_query(workspace.lake.relation()))
 
-    The view covers the files that the lake has now, so publish it again after landing more.
-    """
-    flattened = flatten_documents(workspace.lake.read_existing())
-    _report_unreadable(workspace, flattened)
-    name = f"`{workspace.database}_lake_observations`"
-    lake_readings(flattened).createOrReplaceTempView(name)
-    return workspace.spark.table(name)
+
+def stage_lake(workspace: Workspace) -> DataFrame:
+    """Report the documents that cannot be read in full, then publish the lake's view and return it."""
+    _report_unreadable(workspace, flatten_documents(workspace.lake.read_existing()))
+    publish_lake_view(workspace)
+    return workspace.warehouse.read(LAKE_STAGING)
 
 
 def gold_files(workspace: Workspace) -> DataFrame:
-    """The key and size of every data file under ``gold/``."""
-    listing = files.list_files(workspace.spark, workspace.root, "gold")
+    """The key and size of every file under ``gold/``, empty and hidden ones too."""
+    found = list_files(workspace.spark, workspace.gold.path)
+    listing = materialize(found.select(F.concat(F.lit("gold/"), "path").alias("key"), "size_bytes"))
     if listing.isEmpty():
         log.warning("There are no files under gold/ in %s", workspace.root)
     return listing

@@ -1,7 +1,5 @@
 """Packing many small documents into few files, with proof that nothing changed."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +11,18 @@ from skyledger.sources import files
 from skyledger.sources.partitioned import PartitionedTable
 
 _CURRENT_COPY = "compacted_copy"
+_FOLDERS = ("compacted/first", "compacted/second")
 
 
 def compact(workspace: Workspace, documents: DataFrame) -> PartitionedTable:
     """Write a copy of the documents packed by date, verify it, and make it the current copy.
 
-    Each copy gets a new folder under ``compacted/``, so readers of the one before are undisturbed.
+    Two folders take turns, so readers of the current copy are undisturbed and copies do not pile up.
 
     Raises:
         JobFailed: If the copy differs from the documents. The earlier copy then stays current.
     """
-    folder = f"compacted/{uuid.uuid4().hex}"
+    folder = next(name for name in _FOLDERS if workspace.document_table(name) != current_copy(workspace))
     copy = workspace.document_table(folder)
     copy.overwrite(documents)
     differences = count_differences(fingerprints(documents), fingerprints(copy.read()), ("in_source", "in_copy"))

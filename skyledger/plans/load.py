@@ -7,7 +7,7 @@ malformed document is an error and leaves its slice alone.
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from skyledger.plans.errors import JobFailed
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import cached, materialize
 from skyledger.sources import files
-from skyledger.sources.partitioned import Days
+from skyledger.sources.partitioned import Days, PartitionedTable
 from skyledger.sources.service import FetchPlan
 
 log = logging.getLogger(__name__)
@@ -62,11 +62,7 @@ def load_changed(workspace: Workspace) -> Load:
 
     The report has one row per replaced slice, counted from the stored table before and after.
     """
-    documents = workspace.lake.read()
-    if mark := files.read_note(workspace.spark, workspace.progress_path(_LOAD_MARK)):
-        documents = documents.where(F.col("last_modified") > F.lit(mark).cast("timestamp_ntz"))
-    newest = documents.agg(F.max("last_modified")).first()[0]
-
+    documents, newest = changed_documents(workspace)
     with cached(_parse(documents)) as parsed:
         slices = well_formed(parsed).select(*SLICE)
         days = workspace.raw.dates_of(slices)
@@ -83,14 +79,32 @@ def load_changed(workspace: Workspace) -> Load:
     return replace(load, report=report)
 
 
+def changed_documents(workspace: Workspace) -> tuple[DataFrame, datetime | None]:
+    """The documents that ``load_changed`` has yet to load, and when the newest was written.
+
+    Their dates are found from two narrow columns first, so the bodies of all other dates stay unread.
+    """
+    mark = _load_mark(workspace)
+    is_changed = F.col("last_modified") > F.lit(mark.isoformat()).cast("timestamp_ntz") if mark else F.lit(True)
+    by_date = workspace.lake.read().where(is_changed).groupBy("ingestion_date")
+    newest = dict(by_date.agg(F.max("last_modified")).collect())
+    return workspace.lake.read(newest).where(is_changed), max(newest.values(), default=None)
+
+
+def mark_unloaded_since(workspace: Workspace, last_modified: datetime) -> None:
+    """Tell ``load_changed`` that documents dated as early as this UTC time are about to arrive."""
+    if (mark := _load_mark(workspace)) and mark >= last_modified:
+        mark_loaded_up_to(workspace, last_modified - timedelta(microseconds=1))
+
+
 def mark_loaded_up_to(workspace: Workspace, last_modified: datetime) -> None:
     """Tell ``load_changed`` that documents written up to this UTC time are loaded."""
     files.write_note(workspace.spark, workspace.progress_path(_LOAD_MARK), last_modified.isoformat())
 
 
-def reload_from_lake(workspace: Workspace) -> Load:
-    """Rebuild the whole raw table from the landed documents, which stay as they are."""
-    with cached(_parse(workspace.lake.read_existing())) as parsed:
+def reload_from_lake(workspace: Workspace, copy: PartitionedTable | None = None) -> Load:
+    """Rebuild the whole raw table from the landed documents, or from a copy of them. They stay as they are."""
+    with cached(_parse((copy or workspace.lake).read_existing())) as parsed:
         load = _report(workspace, parsed)
         workspace.raw.overwrite(raw_rows(parsed))
     return load
@@ -109,6 +123,11 @@ def reload_from_extract(workspace: Workspace, extract: DataFrame) -> DataFrame:
     return report
 
 
+def _load_mark(workspace: Workspace) -> datetime | None:
+    mark = files.read_note(workspace.spark, workspace.progress_path(_LOAD_MARK))
+    return datetime.fromisoformat(mark) if mark else None
+
+
 def _parse(documents: DataFrame) -> DataFrame:
     status = F.when(F.col("body").isNull(), "missing").when(F.col("records").isNull(), "malformed")
     return with_records(documents).select(*SLICE, status.otherwise("loaded").alias("status"), "records")

@@ -6,7 +6,6 @@ from urllib.parse import quote
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.frames import small_frame
@@ -25,9 +24,13 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def reach_from_task(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system through which a Python task reaches an ``absolute`` path, and the path as that takes it."""
+    """The Arrow file system through which a Python task reaches an ``absolute`` path, and the path as that takes it.
+
+    The URI of an object store may end in Arrow's options, as in ``s3://bucket?endpoint_override=host:port``.
+    """
     scheme, _, rest = path.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    literal = "/" if scheme == "file" else "/:@?=&"
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe=literal)}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -71,12 +74,12 @@ def overwrite_partitions(rows: DataFrame, root: str, column: str, folders: Itera
     therefore changes nothing, and the rows may be read from the very folders that they replace.
     """
     spark = rows.sparkSession
-    before = {folder: _first_data_file(spark, folder) for folder in folders}
+    before = {folder: first_data_file(spark, folder) for folder in folders}
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(root, mode="overwrite", partitionBy=column)
 
-    # Spark passes over a partition that gets no rows. Every write names its files anew, so those show.
+    # Spark passes over a partition that gets no rows.
     for folder, first_file in before.items():
-        if _first_data_file(spark, folder) == first_file:
+        if first_data_file(spark, folder) == first_file:
             small_frame(spark, [], rows.drop(column).schema).write.parquet(folder, mode="overwrite")
 
 
@@ -107,19 +110,6 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """The ``key`` (relative to ``root``) and ``size_bytes`` of every data file under a prefix.
-
-    Empty files and markers such as ``_SUCCESS`` are left out, as in any Spark scan. A prefix
-    that does not exist gives no rows. No file is opened.
-    """
-    folder = f"{root}/{prefix}"
-    if not exists(spark, folder):
-        return small_frame(spark, [], "key string, size_bytes bigint")
-    key_start = len(f"{absolute(spark, root)}/") + 1
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(F.substr("path", F.lit(key_start)).alias("key"), F.col("length").alias("size_bytes"))
-
-
-def _first_data_file(spark: SparkSession, folder: str) -> str | None:
-    return next(names_after_prefix(spark, folder, "part-"), None)
+def first_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The name of one of a folder's data files. Every write names its files anew, so it tells one from the next."""
+    return min(names_after_prefix(spark, folder, "part-"), default=None)

@@ -1,14 +1,15 @@
-"""Exchanging documents with a lake that keeps each one as a file under its object key.
+"""Folder trees with very many files, such as a lake that keeps each document under its object key.
 
 Tasks list, read and write the files themselves. A Spark scan would gather the whole listing in
-one place and skip empty files, and a Spark write cannot choose file names. ``root`` is a local
-path or a URI that ``pyarrow.fs`` knows, such as ``s3://bucket?endpoint_override=host:port``.
+one place and skip empty and hidden files, and a Spark write cannot choose file names. ``root`` is a
+path, or a URI that ``pyarrow.fs`` knows, such as ``s3://bucket?endpoint_override=host:port``.
 """
 
 import posixpath
 import re
-from collections.abc import Iterator
-from datetime import UTC
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,46 +19,49 @@ from pyspark.sql import functions as F
 from skyledger.feed import SLICE
 from skyledger.functions.keys import OBJECT_KEY_FORMAT, object_key
 from skyledger.functions.parsing import iso_day
+from skyledger.operators.frames import small_frame
+from skyledger.shipping import ship_package
+from skyledger.sources.files import absolute, reach_from_task
 
-_KEY = re.escape(OBJECT_KEY_FORMAT) % ("([^/]*)", "([^/]*)")
+_KEY = rf"\A{re.escape(OBJECT_KEY_FORMAT)}\z" % ("([^/]*)", "([^/]*)")
 # What is left of the usual 255 bytes for a folder name after "station_id=".
 _LONGEST_ID_BYTES = 244
+# A folder is an entry without a size.
+_ENTRY_SCHEMA = "path string, size_bytes bigint, last_modified timestamp_ntz"
+_ENTRIES_PER_BATCH = 10_000
+_FILES_PER_BATCH = 100
 
+Batches = Iterator[pa.RecordBatch]
 
-def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every document under ``root``, with the station and date that its key names."""
-
-    def list_stations(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(root)
-        entries = store.get_file_info(fs.FileSelector(posixpath.join(base, "raw"), allow_not_found=True))
-        folders = [entry.path for entry in entries if entry.type == fs.FileType.Directory]
-        yield pa.record_batch({"folder": pa.array(folders, pa.string())})
-
-    def read_stations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(root)
-        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-            for entry in store.get_file_info(fs.FileSelector(folder, recursive=True)):
-                key = entry.path.removeprefix(base).lstrip("/")
-                if entry.is_file and re.fullmatch(_KEY, key):
-                    with store.open_input_stream(entry.path) as file:
-                        content = file.read()
-                    modified = entry.mtime.astimezone(UTC).replace(tzinfo=None)
-                    yield pa.record_batch({"object_key": [key], "last_modified": [modified], "body": [content]})
-
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(list_stations, "folder string")
-        .repartition(spark.sparkContext.defaultParallelism)
-        .mapInArrow(read_stations, "object_key string, last_modified timestamp_ntz, body binary")
-        .select(
-            "object_key",
-            F.regexp_extract("object_key", _KEY, 1).alias("station_id"),
-            "last_modified",
-            F.col("body").cast("string"),
-            iso_day(F.regexp_extract("object_key", _KEY, 2)).alias("ingestion_date"),
-        )
-        .where(F.col("ingestion_date").isNotNull())
-    )
+
+def list_files(spark: SparkSession, root: str, spread_levels: int = 2) -> DataFrame:
+    """The relative ``path``, ``size_bytes`` and ``last_modified`` (UTC) of every file under ``root``, if that exists.
+
+    The top ``spread_levels`` are listed one at a time, and what each holds is dealt over all tasks.
+    So no task learns more of the tree than the names in one folder, or the folders dealt to it.
+    """
+    ship_package(spark)
+    entries = small_frame(spark, [("", None, None)], _ENTRY_SCHEMA)
+    for level in range(spread_levels + 1):
+        open_folders = partial(_open_folders, _in_full(spark, root), level == spread_levels)
+        entries = (_dealt(entries) if level else entries).mapInArrow(open_folders, _ENTRY_SCHEMA)
+    return entries
+
+
+def read_object_tree(spark: SparkSession, root: str, inventory: DataFrame | None = None) -> DataFrame:
+    """``list_files`` with each file's content as ``body``, and the station and date if its path is an object key.
+
+    An ``inventory`` in the columns of ``list_files``, as object stores can publish, replaces the listing.
+    """
+    ship_package(spark)
+    listed = list_files(spark, root) if inventory is None else inventory.select("path", "size_bytes", "last_modified")
+    contents = _dealt(listed).mapInArrow(partial(_read_files, _in_full(spark, root)), f"{_ENTRY_SCHEMA}, body binary")
+    day = iso_day(F.regexp_extract("path", _KEY, 2))
+    return contents.withColumns({
+        "body": F.col("body").cast("string"),
+        "station_id": F.when(day.isNotNull(), F.regexp_extract("path", _KEY, 1)),
+        "ingestion_date": day,
+    })
 
 
 def write_object_tree(documents: DataFrame, root: str) -> DataFrame:
@@ -65,19 +69,64 @@ def write_object_tree(documents: DataFrame, root: str) -> DataFrame:
 
     Returns the documents that were not written because their station id cannot name a folder.
     """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(root)
-        for batch in batches:
-            for key, body in zip(batch["key"].to_pylist(), batch["body"].to_pylist()):
-                path = posixpath.join(base, key)
-                if isinstance(store, fs.LocalFileSystem):
-                    store.create_dir(posixpath.dirname(path))
-                with store.open_output_stream(path) as file:
-                    file.write(body)
-            yield batch.select(["key"])
-
+    spark = documents.sparkSession
+    ship_package(spark)
     fits = (F.octet_length("station_id") <= _LONGEST_ID_BYTES) & ~F.col("station_id").rlike(r"[/\x00]")
     objects = documents.where(fits).select(object_key(*SLICE).alias("key"), F.col("body").cast("binary"))
-    objects.mapInArrow(write, "key string").write.save(format="noop", mode="append")
+    written = objects.mapInArrow(partial(_write_files, _in_full(spark, root)), "key string")
+    written.write.save(format="noop", mode="append")
     return documents.where(~fits)
+
+
+def _in_full(spark: SparkSession, root: str) -> str:
+    return root if "://" in root else absolute(spark, root)
+
+
+def _dealt(entries: DataFrame) -> DataFrame:
+    # An entry is tiny and stands for much work, so Spark must not merge the partitions by size.
+    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
+
+
+def _open_folders(root: str, recursive: bool, batches: Batches) -> Batches:
+    store, base = reach_from_task(root)
+
+    def entries_in(folders: Iterable[str]) -> Iterator[dict]:
+        for folder in folders:
+            selector = fs.FileSelector(posixpath.join(base, folder), allow_not_found=True, recursive=recursive)
+            for entry in store.get_file_info(selector):
+                path = entry.path.removeprefix(base).lstrip("/")
+                if entry.is_file:
+                    yield {"path": path, "size_bytes": entry.size, "last_modified": entry.mtime_ns // 1000}
+                elif entry.type == fs.FileType.Directory and not recursive:
+                    yield {"path": path}
+
+    for batch in batches:
+        yield batch.filter(batch["size_bytes"].is_valid())
+        found = entries_in(batch["path"].filter(batch["size_bytes"].is_null()).to_pylist())
+        while some := list(islice(found, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, batch.schema)
+
+
+def _read_files(root: str, batches: Batches) -> Batches:
+    store, base = reach_from_task(root)
+
+    def content(path: str) -> bytes:
+        with store.open_input_stream(posixpath.join(base, path), compression=None) as file:
+            return file.read()
+
+    for batch in batches:
+        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+            some = batch.slice(start, _FILES_PER_BATCH)
+            yield some.append_column("body", pa.array(map(content, some["path"].to_pylist()), pa.binary()))
+
+
+def _write_files(root: str, batches: Batches) -> Batches:
+    store, base = reach_from_task(root)
+    for batch in batches:
+        for key, body in zip(batch["key"].to_pylist(), batch["body"].to_pylist()):
+            path = posixpath.join(base, key)
+            if isinstance(store, fs.LocalFileSystem):
+                store.create_dir(posixpath.dirname(path))
+            with store.open_output_stream(path) as file:
+                file.write(body)
+        yield batch.select(["key"])

@@ -14,6 +14,7 @@ from skyledger.sources import files
 # The folder name under which Spark stores the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ORIGIN_NOTE = "_origin"
+_UNFINISHED_NOTE = "_unfinished"
 
 Days = Collection[date | None]
 
@@ -53,9 +54,11 @@ class PartitionedTable:
         return rows.unionByName(self.spark.read.schema(self.schema).parquet(origin).where(is_inherited))
 
     def read_existing(self) -> DataFrame:
-        """Like ``read``, for jobs that must not take a wrong path for an empty table."""
-        if not files.exists(self.spark, self.path):
+        """Like ``read``, for jobs that must not take a wrong path or a half-replaced table for the real one."""
+        if not self.is_written() and not self._origin():
             raise FileNotFoundError(f"There is no table in {self.path}.")
+        if self.is_unfinished():
+            raise OSError(f"The replacement of the table in {self.path} did not finish. Run it again.")
         return self.read()
 
     def dates_of(self, rows: DataFrame) -> set[date | None]:
@@ -92,11 +95,23 @@ class PartitionedTable:
         if not self.is_written():
             self.overwrite_dates([None], self.read([None]))
 
+    def is_unfinished(self) -> bool:
+        """Whether an ``overwrite`` is under way, or stopped where it may have replaced only some dates."""
+        return bool(files.read_note(self.spark, f"{self.path}/{_UNFINISHED_NOTE}"))
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, inherited rows too. The rows must not be read from the table itself."""
-        writer = self._clustered(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        """Replace the whole table, inherited rows too. Rows are written aside, so a failed write changes nothing."""
+        before, was_unfinished = self._first_files(), self.is_unfinished()
+        self._mark_unfinished(True)
+        try:
+            files.overwrite_partitions(self._clustered(rows), self.path, self.partition, before)
+        except Exception:
+            self._mark_unfinished(was_unfinished or self._first_files() != before)
+            raise
+        if self._origin():
+            files.write_note(self.spark, f"{self.path}/{_ORIGIN_NOTE}")
         self.create_if_absent()
+        self._mark_unfinished(False)
 
     def overwrite_dates(self, days: Days, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the given partitions. A failed write changes nothing."""
@@ -129,6 +144,12 @@ class PartitionedTable:
     def _origin(self) -> str:
         return files.read_note(self.spark, f"{self.path}/{_ORIGIN_NOTE}")
 
+    def _mark_unfinished(self, is_unfinished: bool) -> None:
+        files.write_note(self.spark, f"{self.path}/{_UNFINISHED_NOTE}", "yes" if is_unfinished else "")
+
+    def _first_files(self) -> dict[str, str | None]:
+        return {folder: files.first_data_file(self.spark, folder) for folder in map(self._folder, self.dates())}
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         # Rebalancing splits a huge date over many tasks and gives a small one a single file.
         typed = rows.to(self._no_rows().schema)

@@ -118,7 +118,9 @@ def test_the_gold_inventory_is_what_lies_on_disk(spark, tmp_path):
     for _ in range(2):
         build.build_lake(workspace, landed, Checks.SKIP)
 
-    on_disk = [file for file in (root / "gold").rglob("[!._]*") if file.is_file()]
+    (root / "gold/table=dim_date/part-empty.parquet").touch()
+    (root / "gold/_manifest.json").write_text("{}")
+    on_disk = [file for file in (root / "gold").rglob("*") if file.is_file()]
     expected = [(str(file.relative_to(root)), file.stat().st_size) for file in on_disk]
     assert rows_of(build.gold_files(workspace)) == bag(*expected) != bag()
 
@@ -143,9 +145,19 @@ def test_the_staging_view_follows_later_loads(spark, workspace):
         assert rows_of(workspace.warehouse.read(star.STAGING), "reading_value") == bag((value,))
 
 
+def test_the_lake_view_follows_new_and_overwritten_documents(spark, workspace):
+    build.publish_lake_view(workspace)
+    assert workspace.warehouse.read(build.LAKE_STAGING).isEmpty()
+
+    for number, value, expected in [(1, 5, [5]), (2, 6, [5, 6]), (1, 7, [7, 6])]:
+        landed = documents(spark, ("A", number, body((number, "TMAX", value))))
+        workspace.lake.upsert(landed, ["station_id", "ingestion_date"])
+        assert rows_of(workspace.warehouse.read(build.LAKE_STAGING), "value") == bag(*zip(expected))
+
+
 def test_a_lake_of_empty_documents_gives_an_empty_view_and_star(spark, workspace):
     workspace.lake.overwrite(documents(spark, ("A", 1, "{}"), ("B", 1, body())))
-    assert build.publish_lake_view(workspace).isEmpty()
+    assert build.stage_lake(workspace).isEmpty()
     assert workspace.reports.read("unreadable_documents").isEmpty()
     assert all(rows.isEmpty() for rows in build.build_lake(workspace).tables.values())
 

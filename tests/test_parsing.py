@@ -1,8 +1,10 @@
 """Reading text and documents. The broken inputs are made up for these tests."""
 
 import hashlib
+import json
 from datetime import date
 from decimal import Decimal
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ def assert_maps(spark, function, cases: dict, input_type: str = "string"):
     assert dict(zip(cases, results)) == cases
 
 
+def records():
+    return F.expr(parse_records("given"))
+
+
 def test_iso_day_takes_only_real_dates_in_full(spark):
     unreadable = ["2023-02-29", "2023-03", "2023-3-1", "0000-01-01", " 2024-02-29", "2024-02-29\n", "", None]
     assert_maps(spark, iso_day, {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(unreadable)})
@@ -50,13 +56,33 @@ def test_a_malformed_document_is_never_taken_for_an_empty_one(spark):
     empty = ["{}", " {\n} ", '{"results": null}', '{"results": []}', '{"a": 1, "a": 2}']
     malformed = [None, "", "null", "[]", "[{}]", "5", CUT_OFF, "<html>", "{} x", "{}{}", "{}}", "{'results': []}"]
     malformed += ['{"results": "[]"}', '{"results": {}}', '{"results": 0}', '{"results": [{"value": NaN}]}']
+    malformed += ['{},"x":1', '{},"complete":true} <html>', '{"resultset":{"count":1}}, "results":[{"value":1}]']
+    malformed += ["{},{}", '{}],"parts":[{},{}', '{},{"seal":"0"}]} x', '{},{}],"x":[1']
     expected = dict.fromkeys(empty, 0) | dict.fromkeys(malformed)
-    assert_maps(spark, lambda text: F.array_size(parse_records(text)), expected)
+    expected |= {'{"results":[1,{"value":1,"value":2}]}': 2, '{"seal": [1], "error": 1, "parts": 2}': 0}
+    assert_maps(spark, lambda _: F.array_size(records()), expected)
+
+
+def test_every_piece_of_a_document_is_judged_as_a_json_parser_judges_it(spark):
+    def record_count(text):
+        try:
+            document = json.loads(text)
+        except ValueError:
+            return None
+        results = document.get("results", []) if isinstance(document, dict) else "none"
+        return len(results) if isinstance(results, list) else None
+
+    whole = '{"metadata": {"resultset": {"count": 2}}, "results": [{"date": "a\\"]}", "value": 1.5}, {}], "x": [{}]}'
+    cuts = list(combinations(range(len(whole) + 1), 2))
+    pieces = [whole[start:stop] for start, stop in cuts] + [whole[:start] + whole[stop:] for start, stop in cuts]
+    assert_maps(spark, lambda _: F.array_size(records()), {piece: record_count(piece) for piece in pieces})
 
 
 def test_an_odd_record_costs_nothing_but_itself(spark):
     document = '{"results": [1, {"value": {"a": 1}, "datatype": "A"}, null, [], {"extra": 1, "datatype": "B"}]}'
-    assert_maps(spark, lambda text: parse_records(text)["datatype"], {document: [None, "A", None, None, "B"]})
+    repeating = '{"results": [1, {"datatype": "A", "datatype": "B"}]}'
+    expected = {document: [None, "A", None, None, "B"], repeating: [None, "B"]}
+    assert_maps(spark, lambda _: records()["datatype"], expected)
 
 
 def test_only_a_json_number_announces_a_count(spark):

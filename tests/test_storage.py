@@ -1,5 +1,8 @@
 """The partitioned table, the stores, compaction, object trees, the database export and scratch folders."""
 
+import hashlib
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -13,8 +16,10 @@ from skyledger.models.documents import raw_rows, with_records
 from skyledger.plans.compaction import compact, current_copy
 from skyledger.plans.errors import JobFailed
 from skyledger.plans.export import export_documents
+from skyledger.plans.takeover import import_object_tree
+from skyledger.sources import files
 from skyledger.sources.database import VALUE_TYPE, Database
-from skyledger.sources.object_tree import read_object_tree, write_object_tree
+from skyledger.sources.object_tree import list_files, read_object_tree, write_object_tree
 from skyledger.sources.partitioned import PartitionedTable
 from tests.builders import CUT_OFF, bag, body, day, documents, raw, rows_of
 
@@ -65,6 +70,29 @@ def test_a_failed_write_leaves_the_old_rows(spark, table):
     assert rows_of(table.read()) == rows_of(raw(spark, *STORED))
 
 
+def test_a_replacement_that_fails_after_its_shuffle_leaves_the_old_table(spark, table, monkeypatch):
+    clustered, failure = PartitionedTable._clustered, F.raise_error("disk full").cast("string")
+    monkeypatch.setattr(PartitionedTable, "_clustered", lambda *own: clustered(*own).withColumn("datatype", failure))
+    with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
+        table.overwrite(raw(spark, STORED[4]))
+    assert rows_of(table.read_existing()) == rows_of(raw(spark, *STORED))
+
+
+def test_a_half_replaced_table_is_refused_until_the_replacement_is_repeated(spark, table, monkeypatch):
+    def stop_after_the_swap(rows, root, column, _):
+        swap(rows, root, column, [])
+        raise InterruptedError
+
+    swap = files.overwrite_partitions
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "overwrite_partitions", stop_after_the_swap)
+        table.overwrite(raw(spark, STORED[4]))
+    with pytest.raises(OSError, match="did not finish"):
+        table.read_existing()
+    table.overwrite(raw(spark, STORED[4]))
+    assert rows_of(table.read_existing()) == rows_of(raw(spark, STORED[4]))
+
+
 def test_overwriting_drops_the_dates_that_the_new_rows_lack(spark, table):
     table.overwrite(raw(spark, STORED[4]))
     assert rows_of(table.read()) == rows_of(raw(spark, STORED[4]))
@@ -126,6 +154,12 @@ def test_compaction_packs_by_date(spark, workspace):
     assert len(copy.read([day(1)]).inputFiles()) == 1
 
 
+def test_compacted_copies_do_not_pile_up(spark, workspace):
+    first, second, third = (compact(workspace, documents(spark, ("A", number, "{}"))) for number in (1, 2, 3))
+    assert first == third != second
+    assert rows_of(current_copy(workspace).read(), "ingestion_date") == bag((day(3),))
+
+
 def test_a_copy_that_differs_is_not_put_to_use(spark, workspace, monkeypatch):
     originals = documents(spark, ("A", 1, "{} "))
     good = compact(workspace, originals)
@@ -147,10 +181,28 @@ def test_documents_survive_the_trip_through_an_object_tree(spark, tmp_path):
 
     assert rows_of(left_out) == rows_of(documents(spark, *unnameable))
     assert (tmp_path / "raw/station_id=007/ingestion_date=2024-01-01/observations.json").read_text() == nameable[0][2]
-    (tmp_path / "raw/station_id=007/notes.txt").write_text("not a document")
-    columns = ["object_key", *SLICE, "body"]
-    read_back = read_object_tree(spark, tmp_path.as_uri())
-    assert rows_of(read_back, *columns) == rows_of(documents(spark, *nameable), *columns)
+    read_back = rows_of(read_object_tree(spark, tmp_path.as_uri()), "path", *SLICE, "body")
+    assert read_back == rows_of(documents(spark, *nameable), "object_key", *SLICE, "body")
+
+
+def test_an_import_keeps_every_byte_and_accounts_for_every_file(spark, workspace, tmp_path):
+    key = "raw/station_id={}/ingestion_date={}/observations.json".format
+    contents = {key("A%3A ", day(1)): b'{"results": [1]}\r\n', key("007", day(1)): b"", key("007", day(2)): b"\xff{"}
+    others = [key("A", "2024-02-30"), key("A", "2024-1-1"), f"old/{key('A', day(1))}", "raw/_SUCCESS", ".a", "b.gz"]
+    for path, content in (contents | dict.fromkeys(others, b"{}")).items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+        os.utime(tmp_path / path, (60.75, 60.75))
+
+    for inventory in (None, list_files(spark, str(tmp_path), spread_levels=0)):
+        result = import_object_tree(workspace, str(tmp_path), inventory)
+        assert (result.imported, result.skipped, result.malformed) == (3, len(others), 2)
+        stored = workspace.lake.read().select("object_key", F.col("body").cast("binary")).collect()
+        assert sorted(map(tuple, stored)) == sorted(contents.items())
+    imported = [(path, "imported", hashlib.md5(content).hexdigest()) for path, content in contents.items()]
+    skipped = [(path, "skipped", hashlib.md5(b"{}").hexdigest()) for path in others]
+    assert rows_of(result.report, "path", "status", "body_md5") == bag(*imported, *skipped)
+    assert set(rows_of(result.report, "last_modified")) == {(datetime(1970, 1, 1, 0, 1),)}
 
 
 @pytest.fixture
@@ -219,9 +271,11 @@ def test_scratch_data_is_removed_after_its_block_or_at_exit_and_nothing_else_is(
     assert [entry.name for entry in tmp_path.iterdir()] == ["someone else's"]
 
 
-def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+def test_the_warehouse_folder_stands_in_unless_a_cluster_cannot_share_it(spark, tmp_path, monkeypatch):
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default=None: settings.get(name))
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch.scratch_folder(spark, "rows").startswith(f"file:{tmp_path}/")
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(spark, "rows")
