@@ -5,6 +5,7 @@ import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +13,20 @@ from pyspark.sql import functions as F
 from skyledger.feed import LOOKBACK_DAYS
 from skyledger.operators.frames import small_frame
 from skyledger.plans import build, load, runs
-from skyledger.plans.compaction import compact
+from skyledger.plans.compaction import compact, current_copy
 from skyledger.plans.errors import JobFailed
 from skyledger.plans.export import export_documents
-from skyledger.plans.extract import extract, land, land_backlog
+from skyledger.plans.extract import extract, land_backlog
 from skyledger.plans.gate import Checks
+from skyledger.plans.history import extract_history
 from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.resumable import ResumableBackfill
+from skyledger.plans.takeover import import_object_tree
 from skyledger.plans.workspace import Workspace
 from skyledger.queries.index import all_queries
-from skyledger.scratch import materialized
 from skyledger.session import build_session, with_settings
 from skyledger.sources.database import Database
-from skyledger.sources.object_tree import read_object_tree, write_object_tree
+from skyledger.sources.object_tree import write_object_tree
 from skyledger.sources.service import FetchPlan, HttpService, RecordedService, Service
 from skyledger.sources.tables import LOCATION_SETTING
 from skyledger.streaming.monitors import FetchErrorWindows, QualityCounts
@@ -33,7 +35,7 @@ from skyledger.streaming.tables import DocumentsToLongFact, RawToWideFact, Respo
 log = logging.getLogger(__name__)
 
 TOKEN_VARIABLE = "SKYLEDGER_API_TOKEN"
-_RUNS = {"warehouse": runs.run_warehouse, "incremental": runs.run_incremental, "lake": runs.run_lake}
+_SERVICE_HELP = f"base URL of the service; the token comes from {TOKEN_VARIABLE}"
 _BUILDS = {"warehouse": build.build_warehouse, "lake": build.build_lake}
 _CHECK_MODES = {"gate": Checks.GATE, "warn": Checks.WARN, "skip": Checks.SKIP}
 _STREAMS = {
@@ -56,7 +58,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(workspace: Workspace, options: Namespace) -> None:
     """Do the whole job for one run date, or for a range of them."""
-    _RUNS[options.star](workspace, *_fetching(workspace.spark, options), _checks(options)).raise_for_failures()
+    incremental = partial(runs.run_incremental, amend_before=options.amend_before)
+    job = {"warehouse": runs.run_warehouse, "incremental": incremental, "lake": runs.run_lake}[options.star]
+    job(workspace, *_fetching(workspace.spark, options), _checks(options)).raise_for_failures()
 
 
 def _extract(workspace: Workspace, options: Namespace) -> None:
@@ -64,6 +68,12 @@ def _extract(workspace: Workspace, options: Namespace) -> None:
     extract(workspace, *_fetching(workspace.spark, options)).raise_for_failures()
 
 
+def _history(workspace: Workspace, options: Namespace) -> None:
+    """Fetch a long range of dates in pages, and land it as daily documents."""
+    stations, dates = _stations(workspace.spark, options), (options.date, options.end_date or options.date)
+    extract_history(workspace, _live_service(options), stations, *dates, options.attempts).raise_for_failures()
+
+
 def _land(workspace: Workspace, options: Namespace) -> None:
     """Land the answers in a recorded request log."""
     land_backlog(workspace, workspace.spark.read.parquet(options.log))
@@ -103,13 +113,16 @@ def _quarantine(workspace: Workspace, _: Namespace) -> None:
 
 
 def _replay(workspace: Workspace, options: Namespace) -> None:
-    """Rebuild the raw table and the wide star from the lake."""
-    runs.replay_warehouse(workspace, _checks(options)).raise_for_failures()
+    """Rebuild the raw table and the wide star from the lake, or from its compacted copy."""
+    copy = current_copy(workspace) if options.compacted else None
+    if options.compacted and not copy:
+        raise SystemExit("There is no compacted copy yet.")
+    runs.replay_warehouse(workspace, _checks(options), copy).raise_for_failures()
 
 
 def _merge(workspace: Workspace, options: Namespace) -> None:
     """Merge the loads after a date into the incremental wide fact; without a date or a fact, build it."""
-    fact, raw = IncrementalFact(workspace), workspace.raw.read_existing()
+    fact, raw = IncrementalFact(workspace, amend_before=options.amend_before), workspace.raw.read_existing()
     if options.after and fact.is_built():
         fact.merge(raw, options.after)
     else:
@@ -127,9 +140,9 @@ def _compact(workspace: Workspace, _: Namespace) -> None:
 
 
 def _import_objects(workspace: Workspace, options: Namespace) -> None:
-    """Land the documents of a lake that keeps one file for each."""
-    with materialized(read_object_tree(workspace.spark, options.uri)) as documents:
-        land(workspace, documents, workspace.lake.dates_of(documents))
+    """Take over the documents of a lake that keeps one file for each, and report every other file."""
+    inventory = workspace.spark.read.parquet(options.inventory) if options.inventory else None
+    import_object_tree(workspace, options.uri, inventory).raise_for_failures()
 
 
 def _export_objects(workspace: Workspace, options: Namespace) -> None:
@@ -182,10 +195,14 @@ def _fetching(spark: SparkSession, options: Namespace) -> tuple[Service, FetchPl
     plan = FetchPlan(_stations(spark, options), options.date, last_run, options.lookback_days, options.attempts)
     if options.recorded:
         return RecordedService(spark.read.parquet(options.recorded)), plan
+    return _live_service(options), plan
+
+
+def _live_service(options: Namespace) -> HttpService:
     if not (token := os.environ.get(TOKEN_VARIABLE)):
         raise SystemExit(f"Set {TOKEN_VARIABLE} to the service's access token.")
-    live = HttpService(options.service_url, token, options.concurrency, options.request_log, options.timeout_seconds)
-    return live, plan
+    request_log = getattr(options, "request_log", None)
+    return HttpService(options.service_url, token, options.concurrency, request_log, options.timeout_seconds)
 
 
 def _workspace_options(parser: ArgumentParser) -> None:
@@ -201,16 +218,20 @@ def _station_options(parser: ArgumentParser) -> None:
     stations.add_argument("--station-table", help="Parquet table with a station_id column")
 
 
-def _fetch_options(parser: ArgumentParser) -> None:
+def _request_options(parser: ArgumentParser) -> None:
     _station_options(parser)
-    parser.add_argument("--end-date", type=date.fromisoformat, help="last run date of a range")
-    parser.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
+    parser.add_argument("--end-date", type=date.fromisoformat, help="last date of a range that starts at --date")
     parser.add_argument("--attempts", type=int, default=FetchPlan.attempts)
     parser.add_argument("--concurrency", type=int, default=HttpService.concurrency, help="requests at a time")
     parser.add_argument("--timeout-seconds", type=float, default=HttpService.timeout_seconds)
+
+
+def _fetch_options(parser: ArgumentParser) -> None:
+    _request_options(parser)
+    parser.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     parser.add_argument("--request-log", help="folder to which every request to the live service is appended")
     service = parser.add_mutually_exclusive_group(required=True)
-    service.add_argument("--service-url", help=f"base URL of the service; the token comes from {TOKEN_VARIABLE}")
+    service.add_argument("--service-url", help=_SERVICE_HELP)
     service.add_argument("--recorded", help="Parquet request log to answer from instead")
 
 
@@ -221,6 +242,11 @@ def _check_options(parser: ArgumentParser) -> None:
     )
 
 
+def _amend_options(parser: ArgumentParser) -> None:
+    purpose = "keep changes to the incremental fact's months before this date aside, until they are settled"
+    parser.add_argument("--amend-before", type=date.fromisoformat, help=purpose)
+
+
 def _export_options(parser: ArgumentParser) -> None:
     parser.add_argument("--dates", type=date.fromisoformat, nargs="+", help="ingestion dates (default: all)")
 
@@ -237,8 +263,11 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
-    command("run", _run, _workspace_options, _fetch_options, _check_options).add_argument("star", choices=list(_RUNS))
+    run = command("run", _run, _workspace_options, _fetch_options, _check_options, _amend_options)
+    run.add_argument("star", choices=["warehouse", "incremental", "lake"])
     command("extract", _extract, _workspace_options, _fetch_options)
+    history = command("history", _history, _workspace_options, _request_options)
+    history.add_argument("--service-url", required=True, help=_SERVICE_HELP)
     command("land", _land, _workspace_options).add_argument("log", help="Parquet request log")
     backfill = command("backfill", _backfill, _workspace_options, _fetch_options, _check_options)
     backfill.add_argument("--runs-per-step", type=int, default=ResumableBackfill.runs_per_step)
@@ -248,8 +277,9 @@ def _parser() -> ArgumentParser:
     command("reload", _reload, _workspace_options).add_argument("extract", help="Parquet table of text lines")
     command("build", _build, _workspace_options, _check_options).add_argument("star", choices=list(_BUILDS))
     command("quarantine", _quarantine, _workspace_options)
-    command("replay", _replay, _workspace_options, _check_options)
-    command("merge", _merge, _workspace_options).add_argument("--after", type=date.fromisoformat)
+    replay = command("replay", _replay, _workspace_options, _check_options)
+    replay.add_argument("--compacted", action="store_true", help="read the latest compacted copy instead of the lake")
+    command("merge", _merge, _workspace_options, _amend_options).add_argument("--after", type=date.fromisoformat)
     command("settle", _settle, _workspace_options).add_argument("--name", default=IncrementalFact.name)
     command("compact", _compact, _workspace_options)
     command("import-objects", _import_objects, _workspace_options).add_argument("uri")
@@ -263,7 +293,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute' (default: stop when caught up)")
     query = command("query", _query)
     query.formatter_class = RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name:31}{run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
+    query.epilog = "\n".join(f"{name:31}{job.__doc__.splitlines()[0]}" for name, job in all_queries().items())
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of those listed below")
     query.add_argument("data_dir", help="folder with a <table>.parquet for each table that the query reads")
     query.add_argument("--root", help="workspace whose raw table and lake are read instead of those in the folder")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.feed import STATION_DAY, WEATHER
 from skyledger.models.staging import has_readings, stage_days
 from skyledger.models.star import with_keys
-from skyledger.operators.frames import is_one_of, union_all, without_nulls
+from skyledger.operators.frames import is_one_of
 from skyledger.operators.joins import anti_join, same_keys, semi_join
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import materialized
@@ -28,13 +28,12 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class IncrementalFact:
-    """The wide fact, stored so that the cost of writing follows the size of the change.
+    """The wide fact, stored so that a change rewrites only the periods that it touches.
 
     Rows are partitioned by ``period``: ``day``, ``week`` or ``month``, whichever is the shortest that
-    still fills good-sized files. New readings crowd into the latest periods, which are rewritten.
-    Late revisions are sprinkled over all the others, and rewriting those would amount to a rebuild.
-    They are kept as amendments that override the settled rows on reading, until they outgrow
-    ``amended_share`` of their period and are folded in. A share of 0 always rewrites.
+    still fills good-sized files. Late revisions may be sprinkled over so many old periods that this
+    amounts to a rebuild. A caller can then name a date, ``amend_before``: changes to the periods that
+    start earlier are kept as amendments, which override the settled rows on reading until ``settle``.
 
     The extra column ``has_other_readings`` tells whether a day keeps its row when its last measure
     is withdrawn, which spares a merge from reading the raw history.
@@ -43,7 +42,7 @@ class IncrementalFact:
     workspace: Workspace
     name: str = "fct_observations_incremental"
     period: str = "month"
-    amended_share: float = 0.05
+    amend_before: date | None = None
 
     @property
     def settled(self) -> PartitionedTable:
@@ -54,37 +53,42 @@ class IncrementalFact:
         return self.workspace.table(f"warehouse/{self.name}/amendments", _SCHEMA, _PERIOD, STATION_DAY)
 
     def is_built(self) -> bool:
-        return self.settled.is_written()
+        return self.settled.is_written() and not self.settled.is_unfinished()
 
     def read(self) -> DataFrame:
         return self._current().select(*_PUBLISHED_COLUMNS)
 
     def publish_view(self) -> None:
         """Offer ``read`` to SQL users under the fact's name. The view follows all later changes."""
-        columns, amendments = ", ".join(_PUBLISHED_COLUMNS), self.amendments.relation()
-        same_day = " AND ".join(f"old.{name} <=> new.{name}" for name in STATION_DAY)
-        self.workspace.warehouse.publish_view(
-            self.name,
-            f"""SELECT {columns} FROM {self.settled.relation()} old ANTI JOIN {amendments} new ON {same_day}
-                UNION ALL SELECT {columns} FROM {amendments} WHERE NOT is_deleted""",
-        )
+        columns = ", ".join(_PUBLISHED_COLUMNS)
+        query = f"SELECT {columns} FROM {self.settled.relation()} old"
+        if self._amended_periods():
+            amendments = self.amendments.relation()
+            same_day = " AND ".join(f"old.{name} <=> new.{name}" for name in STATION_DAY)
+            query += f" ANTI JOIN {amendments} new ON {same_day}"
+            query += f" UNION ALL SELECT {columns} FROM {amendments} WHERE NOT is_deleted"
+        self.workspace.warehouse.publish_view(self.name, query)
 
     def rebuild(self, raw: DataFrame) -> None:
-        """Replace the fact with that of the given raw rows. Rows with any null are ignored."""
-        days = self._with_period(stage_days(without_nulls(raw)))
-        self.amendments.clear(list(self.amendments.dates()))
-        self.settled.overwrite(_stored_rows(days.where(has_readings())))
+        """Replace the fact with that of the given raw rows."""
+        self.replace(stage_days(raw))
+
+    def replace(self, days: DataFrame) -> None:
+        """Replace the fact with the given rows of ``stage_days``. A failed write changes nothing."""
+        self.settle()
+        self.settled.overwrite(_stored_rows(self._with_period(days).where(has_readings())))
         self.publish_view()
 
     def merge(self, raw: DataFrame, after: date) -> DataFrame:
         """Apply all loads after a date that the fact has caught up to, and return the stored changes.
 
-        Those loads outrank whatever is published for their readings, so the earlier ones are not
-        read, and merging them a second time changes nothing. Rows with any null are ignored.
+        Those loads, and rows without a load date, outrank whatever else is published for their readings.
+        So earlier loads are not read, and merging a second time changes nothing. It follows that a day
+        keeps its row if all that it had was a reading without a datatype, and that is withdrawn.
         """
-        new_loads = without_nulls(raw).where(F.col("ingestion_date") > after)
+        new_loads = raw.where((F.col("ingestion_date") > after) | F.col("ingestion_date").isNull())
         with materialized(self._with_period(stage_days(new_loads))) as revised:
-            published = semi_join(self._current(_period_sizes(revised)), revised.select(*STATION_DAY))
+            published = semi_join(self._current(self.settled.dates_of(revised)), revised.select(*STATION_DAY))
             changed = self.workspace.reports.publish(f"{self.name}_changes", _changed_days(published, revised))
         self.apply(changed)
         return changed.where(F.col("action").isNotNull()).select(*STATION_DAY, "action", *MEASURES)
@@ -95,43 +99,40 @@ class IncrementalFact:
         ``days`` is evaluated several times, so it should be stored. After a stop, apply it again.
         """
         changes = _stored_rows(self._with_period(days))
-        if not (change_counts := _period_sizes(changes)):
-            return
-        crowded, amended = self._weigh_periods(change_counts)
+        touched = self.settled.dates_of(changes)
+        spared = {period for period in touched if period and self.amend_before and period < self.amend_before}
+        amended = self._amended_periods() & touched
 
         def pending(periods: set) -> DataFrame:
-            return _override(self.amendments.read(periods & amended), changes.where(is_one_of(_PERIOD, periods)))
+            own = changes.where(is_one_of(_PERIOD, periods))
+            return _override(self.amendments.read(periods & amended), own) if periods & amended else own
 
-        self._fold(crowded, pending(crowded))
-        sparse = set(change_counts) - crowded
-        self.amendments.overwrite_dates(sparse | amended, pending(sparse))
+        self._fold(touched - spared, pending(touched - spared))
+        if spared or amended:
+            self.amendments.overwrite_dates(spared | amended, pending(spared))
+            self.publish_view()
 
     def settle(self) -> None:
         """Fold in all amendments, as before heavy reading: without any, ``read`` is a plain scan."""
-        amendments = self.amendments.read()
-        amended = _period_sizes(amendments)
-        self._fold(amended, amendments)
-        self.amendments.clear(amended)
+        if amended := self._amended_periods():
+            self._fold(amended, self.amendments.read(amended))
+            self.amendments.clear(amended)
+            self.publish_view()
 
     def _fold(self, periods: Days, changes: DataFrame) -> None:
         self.settled.replace(changes.select(*STATION_DAY, _PERIOD), changes.where(~F.col("is_deleted")), periods)
 
-    def _weigh_periods(self, change_counts: dict[date | None, int]) -> tuple[set, set]:
-        """Among the changed periods: those that are due to be rewritten, and those that have amendments."""
-        stored = union_all(
-            table.read(change_counts).select(_PERIOD, F.lit(True).alias(kind))
-            for kind, table in [("settled", self.settled), ("amended", self.amendments)]
-        )
-        sizes = stored.groupBy(_PERIOD).agg(F.count("settled"), F.count("amended")).collect()
-        has_room = {
-            period
-            for period, settled, amended in sizes
-            if change_counts[period] + amended <= self.amended_share * settled
-        }
-        return set(change_counts) - has_room, {period for period, _, amended in sizes if amended}
+    def _amended_periods(self) -> set[date | None]:
+        return self.amendments.dates_of(self.amendments.read()) if self.amendments.is_written() else set()
 
     def _current(self, periods: Days | None = None) -> DataFrame:
-        return _override(self.settled.read(periods), self.amendments.read(periods)).where(~F.col("is_deleted"))
+        """The rows of some periods, or of all. Only the periods that have amendments pass through a join."""
+        settled = self.settled.read(periods)
+        if not (amended := self._amended_periods()):
+            return settled
+        is_amended = is_one_of(_PERIOD, amended)
+        overridden = _override(settled.where(is_amended), self.amendments.read(periods))
+        return settled.where(~is_amended).unionByName(overridden.where(~F.col("is_deleted")))
 
     def _with_period(self, days: DataFrame) -> DataFrame:
         day = F.col("observation_date")
@@ -147,10 +148,6 @@ def _override(older: DataFrame, newer: DataFrame) -> DataFrame:
     return anti_join(older, newer.select(*STATION_DAY)).unionByName(newer)
 
 
-def _period_sizes(rows: DataFrame) -> dict[date | None, int]:
-    return dict(rows.groupBy(_PERIOD).count().collect())
-
-
 def _changed_days(published: DataFrame, revised: DataFrame) -> DataFrame:
     """The new state of each day that differs. ``action`` is null if no consumer would notice."""
     measures = [

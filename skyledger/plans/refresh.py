@@ -6,6 +6,7 @@ checked, computed from their whole history and written. Finding that history tak
 raw table, and a shuffle of the stale dates' rows if the marks are too many to broadcast.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from skyledger.feed import STATION_DAY, WEATHER
 from skyledger.models import star
-from skyledger.models.staging import stage_days
-from skyledger.operators.frames import distinct_dates, is_one_of, small_frame, union_all, without_nulls
+from skyledger.models.staging import has_readings, stage_days
+from skyledger.operators.frames import distinct_dates, is_one_of, small_frame, union_all
 from skyledger.operators.joins import anti_join, semi_join
 from skyledger.plans.gate import Checks, keep_report
 from skyledger.plans.merge import IncrementalFact
@@ -42,33 +43,57 @@ class StaleDays:
         return self._progress.read_or_empty(_STALE, _STALE_SCHEMA)
 
     def refresh(self, checks: Checks = Checks.GATE) -> Build:
-        """Check the source and staging of the stale days, store their new state and publish the dimensions.
+        """Check the stale days in every layer and the dimensions in full, then publish both.
+
+        All days are stale for a fact that is not built yet.
 
         Raises:
-            JobFailed: If a check fails at the gate. The fact and the marks then stay as they are.
+            JobFailed: If a check fails at the gate. Nothing is published then, and the marks stay.
         """
-        workspace, stale, report = self.fact.workspace, self.read(), None
-        is_stale_date = is_one_of("observation_date", distinct_dates(stale, "observation_date"))
-        with materialized(semi_join(workspace.raw.read().where(is_stale_date), stale)) as history:
+        workspace, stale, is_built = self.fact.workspace, self.read(), self.fact.is_built()
+        with ExitStack() as scratch:
+
+            def stored(rows: DataFrame) -> DataFrame:
+                return scratch.enter_context(materialized(rows))
+
+            history, other_days = workspace.raw.read_existing(), []
+            if is_built:
+                is_stale_date = is_one_of("observation_date", distinct_dates(stale, "observation_date"))
+                history = stored(semi_join(history.where(is_stale_date), stale))
+                published = self.fact.read().select(*STATION_DAY)
+                other_days = [published.where(~is_stale_date), anti_join(published.where(is_stale_date), stale)]
+            days = stored(_new_states(stale, history) if is_built else stage_days(history))
+            renewed = star.with_keys(days.where(has_readings()))
+            spans = stored(_first_and_last_days(union_all([renewed.select(*STATION_DAY), *other_days])))
+            dimensions = star.dimensions(spans, WEATHER, padded_names=True)
+
+            report = None
             if checks.enabled:
-                verdicts = checks.run_in_order(star.upstream_layers(history, WEATHER))
+                tables = dimensions | {star.FACT: renewed}
+                layers = star.upstream_layers(history, WEATHER) + star.star_layers(tables, WEATHER)
+                verdicts = checks.run_in_order(layers) if checks.can_fail else checks.run_at_once(layers)
                 report = keep_report(workspace.reports, REFRESH_REPORT, verdicts)
-            with materialized(_new_states(stale, history)) as days:
-                self.fact.apply(days)
+            dimensions = publish_all(workspace.warehouse, dimensions)
+            store = self.fact.apply if is_built else self.fact.replace
+            store(days)
 
         self.fact.publish_view()
-        fact = self.fact.read()
-        dimensions = publish_all(workspace.warehouse, star.dimensions(fact, WEATHER, padded_names=True))
         self._progress.publish(_STALE, small_frame(workspace.spark, [], _STALE_SCHEMA))
-        return Build(dimensions | {star.FACT: fact}, report)
+        return Build(dimensions | {star.FACT: self.fact.read()}, report)
 
     @property
     def _progress(self) -> FolderStore:
         return FolderStore(self.fact.workspace.spark, self.fact.workspace.progress_path(self.fact.name))
 
 
+def _first_and_last_days(days: DataFrame) -> DataFrame:
+    """Two days per station, which is all that the dimensions need."""
+    ends = F.array(F.min("observation_date"), F.max("observation_date"))
+    return days.groupBy("station_id").agg(F.explode(ends).alias("observation_date"))
+
+
 def _new_states(stale: DataFrame, history: DataFrame) -> DataFrame:
     """A row of ``stage_days`` for every stale day, also for one that has no raw rows left."""
-    remaining = stage_days(without_nulls(history))
-    vanished = anti_join(without_nulls(stale), remaining.select(*STATION_DAY))
+    remaining = stage_days(history)
+    vanished = anti_join(stale, remaining.select(*STATION_DAY))
     return union_all([remaining, vanished.withColumn("has_other_readings", F.lit(False))])

@@ -6,8 +6,9 @@ step replaces what it wrote before, so a run that stopped anywhere can simply be
 """
 
 from dataclasses import dataclass
+from datetime import date
 
-from skyledger.plans.build import build_lake, build_warehouse
+from skyledger.plans.build import build_lake, build_warehouse, publish_lake_view
 from skyledger.plans.extract import Extraction, extract
 from skyledger.plans.gate import Checks
 from skyledger.plans.load import Load, load_fetched, reload_from_lake
@@ -15,6 +16,7 @@ from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.refresh import StaleDays
 from skyledger.plans.release import Build
 from skyledger.plans.workspace import Workspace
+from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.service import FetchPlan, Service
 
 
@@ -40,15 +42,18 @@ def run_warehouse(workspace: Workspace, service: Service, plan: FetchPlan, check
     return Run(build_warehouse(workspace, checks), extraction, load)
 
 
-def run_incremental(workspace: Workspace, service: Service, plan: FetchPlan, checks: Checks = Checks.GATE) -> Run:
+def run_incremental(
+    workspace: Workspace,
+    service: Service,
+    plan: FetchPlan,
+    checks: Checks = Checks.GATE,
+    amend_before: date | None = None,
+) -> Run:
     """Like ``run_warehouse``, but check and recompute only the touched days of the workspace's ``IncrementalFact``.
 
-    The first such run builds that fact, unchecked, from what the raw table already holds.
+    The fact is the same. The first such run checks and builds all of it.
     """
-    fact = IncrementalFact(workspace)
-    if not fact.is_built():
-        fact.rebuild(workspace.raw.read())
-    stale = StaleDays(fact)
+    stale = StaleDays(IncrementalFact(workspace, amend_before=amend_before))
     extraction = extract(workspace, service, plan)
     stale.mark(workspace.raw.read(plan.target_dates))
     load = load_fetched(workspace, plan)
@@ -57,12 +62,13 @@ def run_incremental(workspace: Workspace, service: Service, plan: FetchPlan, che
 
 
 def run_lake(workspace: Workspace, service: Service, plan: FetchPlan, checks: Checks = Checks.GATE) -> Run:
-    """Fetch and land, then read the whole lake, check it and write the long star."""
+    """Fetch and land, publish the lake's view, then read the whole lake, check it and write the long star."""
     extraction = extract(workspace, service, plan)
+    publish_lake_view(workspace)
     return Run(build_lake(workspace, checks=checks), extraction)
 
 
-def replay_warehouse(workspace: Workspace, checks: Checks = Checks.GATE) -> Run:
-    """Rebuild the raw table and the wide star from the lake alone, as after a modelling bug."""
-    load = reload_from_lake(workspace)
+def replay_warehouse(workspace: Workspace, checks: Checks = Checks.GATE, copy: PartitionedTable | None = None) -> Run:
+    """Rebuild the raw table and the wide star from the lake alone, or a copy of it, as after a modelling bug."""
+    load = reload_from_lake(workspace, copy)
     return Run(build_warehouse(workspace, checks), load=load)

@@ -5,17 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.feed import WEATHER, Feed
+from skyledger.feed import SLICE, WEATHER, Feed
+from skyledger.functions.aggregates import total
 from skyledger.models import star, stations
 from skyledger.models.documents import flatten_documents, lake_readings
 from skyledger.models.staging import clean_days, clean_readings, staged_values
 from skyledger.operators.dimensions import date_dimension, entity_dimension
-from skyledger.operators.frames import decimals_as_doubles
+from skyledger.operators.frames import decimals_as_doubles, union_all, without_nulls
 from skyledger.plans import build
+from skyledger.plans.extract import land_backlog
 from skyledger.plans.gate import Checks
 from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import snapshot
+from skyledger.scratch import materialize
 from skyledger.sources.tables import read_table, table_path
 
 # A stream of user events as a feed: a user's latest value per day and type of event.
@@ -41,7 +44,30 @@ def staging_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of every record in the lake as a typed reading."""
-    return decimals_as_doubles(build.publish_lake_view(snapshot.restore_lake(spark, data_dir)))
+    return decimals_as_doubles(build.stage_lake(snapshot.restore_lake(spark, data_dir)))
+
+
+def lake_live_view(
+    spark: SparkSession, data_dir: str, published_before: date = date(2024, 1, 9), run_date: date = snapshot.RUN_DATE
+) -> DataFrame:
+    """Daily totals from the lake's view when it is published, when new dates have landed, and after a run."""
+    workspace, documents = Workspace.scratch(spark), snapshot.lake_documents(spark, data_dir)
+
+    def totals(stage: str) -> DataFrame:
+        readings = workspace.warehouse.read(build.LAKE_STAGING).withColumn("stage", F.lit(stage))
+        counts = F.count("*").alias("reading_count"), F.countDistinct("station_id").alias("station_count")
+        days = readings.groupBy("stage", "observation_date", "datatype")
+        return materialize(days.agg(*counts, total("value").alias("value_sum")))
+
+    is_early = F.col("ingestion_date") < published_before
+    workspace.lake.overwrite(documents.where(is_early))
+    build.publish_lake_view(workspace)
+    published = totals("published")
+    workspace.lake.upsert(documents.where(~is_early), SLICE)
+    added = totals("added")
+    service, plan = snapshot.recorded_runs(spark, data_dir, run_date, run_date)
+    land_backlog(workspace, service.responses(plan))
+    return union_all([published, added, totals("replaced")])
 
 
 def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +122,8 @@ def swapped_feed_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_wide_merge(spark: SparkSession, data_dir: str, published_up_to: date = date(2023, 12, 31)) -> DataFrame:
-    """Publish the wide fact from the earlier loads, merge the later ones in, and return the changes."""
-    raw = snapshot.raw_table(spark, data_dir)
+    """Publish the wide fact from the earlier loads' complete rows, merge the later ones in, and return the changes."""
+    raw = without_nulls(snapshot.raw_table(spark, data_dir))
     fact = IncrementalFact(Workspace.scratch(spark))
     fact.rebuild(raw.where(F.col("ingestion_date") <= published_up_to))
     return decimals_as_doubles(fact.merge(raw, after=published_up_to))

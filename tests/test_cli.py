@@ -43,7 +43,8 @@ def test_moving_a_lake_to_another_workspace(spark, workspace, request_log, tmp_p
 
     other = Workspace.scratch(spark)
     assert command(other, "import-objects", tmp_path / "tree") == 0
-    for line in ("compact", "load-changed", "merge", "settle", "build lake --checks skip", "inventory"):
+    replay = "replay --compacted --checks skip"
+    for line in ("compact", replay, "load-changed", "merge", "settle", "build lake --checks skip", "inventory"):
         assert command(other, line) == 0
 
     assert current_copy(other).read().count() == 1
@@ -89,7 +90,8 @@ def test_the_help_lists_every_query_with_its_purpose(capsys):
     assert described >= set(all_queries())
 
 
-def test_the_live_service_needs_a_token(workspace, monkeypatch):
+@pytest.mark.parametrize("job", ["extract", "history"])
+def test_the_live_service_needs_a_token(workspace, monkeypatch, job):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.TOKEN_VARIABLE):
-        command(workspace, "extract --stations A --service-url https://service.invalid")
+        command(workspace, f"{job} --stations A --service-url https://service.invalid")

@@ -16,11 +16,14 @@ from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.refresh import StaleDays
 from skyledger.plans.resumable import LANDED, LOADED, Milestone, ResumableBackfill
 from skyledger.plans.workspace import Workspace
+from skyledger.queries.runs import warehouse_daily_run, warehouse_incremental_run
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.service import FetchPlan, RecordedService
 from skyledger.sources.tables import RAW_SCHEMA
-from tests.awkward import awkward_tables
-from tests.builders import CUT_OFF, bag, body, day, documents, raw, responses, rows_of, stations
+from tests.awkward import awkward_tables, write_tables
+from tests.builders import CUT_OFF, bag, body, day, documents, midnight, raw, responses, rows_of, stations
+from tests.comparison import assert_same_table
+from tests.comparison import plan_of as physical_plan
 
 # Three runs in which a reading is revised, one is withdrawn, and a refetch fails.
 ANSWERS = [
@@ -74,6 +77,25 @@ def test_a_load_reports_unusable_documents_and_leaves_their_slices(spark, worksp
         result.raise_for_failures()
 
 
+def test_a_document_that_lost_its_beginning_does_not_empty_its_slice(spark, workspace):
+    workspace.raw.overwrite(raw(spark, ("A", 1, "TMAX", 1, 1)))
+    # Made up for the test: the rest of a document, which starts like an empty answer.
+    workspace.lake.overwrite(documents(spark, ("A", 1, '{"resultset":{"count":1}}, "results":[{"value":2}]')))
+    assert load.load_date(workspace, stations(spark, "A"), day(1)).malformed == 1
+    assert rows_of(workspace.raw.read(), "value") == bag((1,))
+
+
+def test_the_bodies_of_unchanged_dates_are_not_read(spark, workspace):
+    workspace.lake.overwrite(documents(spark, ("A", 1, "{}", 9), ("B", 1, "{}"), ("A", 2, "{}"), ("A", 3, "{}")))
+    load.mark_loaded_up_to(workspace, midnight(5))
+    changed, newest = load.changed_documents(workspace)
+    assert (rows_of(changed, "station_id"), newest) == (bag(("A",)), midnight(9))
+    assert changed.inputFiles() == workspace.lake.read([day(1)]).inputFiles()
+
+    load.mark_loaded_up_to(workspace, newest)
+    assert load.changed_documents(workspace)[0].inputFiles() == []
+
+
 def test_changed_documents_are_remembered_only_after_they_are_loaded(spark, workspace, monkeypatch):
     workspace.lake.overwrite(documents(spark, ("A", 1, body((1, "TMAX", 1)), 5), ("B", 1, CUT_OFF, 6)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -124,9 +146,28 @@ def test_an_incremental_run_remembers_what_a_load_withdrew_until_it_gets_through
     build = runs.run_incremental(workspace, service, plan_of(spark, 6, 6)).build
     assert rows_of(build.fact, "observation_date", "temp_max_c") == bag((day(-50), 1), (day(5), 4))
     assert build.tables[star.CALENDAR].count() == 57
+    assert rows_of(build.report, "status") == {("pass",): 23}
     assert StaleDays(fact).read().isEmpty()
 
 
+def test_a_first_incremental_run_publishes_nothing_unless_it_gets_through_the_gate(spark, workspace, service):
+    workspace.raw.overwrite(raw(spark, ("old", -50, "AWND", 1, -50)))
+    fact = IncrementalFact(workspace)
+    with pytest.raises(JobFailed, match="accepted_values") as failure:
+        runs.run_incremental(workspace, service, plan_of(spark, 1, 3))
+    assert failure.value.report.count() == 23 and fact.read().isEmpty()
+    assert not spark.catalog.databaseExists(workspace.database)
+
+    build = runs.run_incremental(workspace, service, plan_of(spark, 1, 3), Checks.WARN).build
+    assert rows_of(build.fact, *STATION_DAY, "temp_max_c") == FINAL_HIGHS + bag(("old", day(-50), None))
+    assert rows_of(build.tables["dim_station"], "station_id") == bag(("A",), ("old",))
+
+
+def test_the_incremental_run_gives_the_fact_of_the_daily_run(spark, small_tables, tmp_path):
+    for tables in (small_tables, write_tables(spark, str(tmp_path), awkward_tables(seed=4))):
+        assert_same_table(warehouse_incremental_run(spark, tables), warehouse_daily_run(spark, tables))
+
+
 def test_a_replay_discards_raw_rows_that_the_lake_does_not_back(spark, workspace):
     landed = documents(spark, ("A", 1, body((1, "TMAX", 1))), ("A", 2, body((1, "TMAX", 2))), ("B", 2, CUT_OFF))
     workspace.lake.overwrite(landed)
@@ -152,10 +193,11 @@ def test_a_restarted_backfill_loads_what_was_landed_and_fetches_only_the_rest(sp
     assert rows_of(workspace.raw.read(), *STATION_DAY, "value") == FINAL_HIGHS
 
 
-@pytest.mark.parametrize(("period", "amended_share"), [("day", 0.05), ("month", 0), ("month", 1), ("month", 100)])
-def test_successive_merges_equal_a_rebuild(spark, workspace, period, amended_share):
-    history = without_nulls(small_frame(spark, awkward_tables(seed=3)["raw_observations"][:1500], RAW_SCHEMA))
-    fact = IncrementalFact(workspace, period=period, amended_share=amended_share)
+@pytest.mark.parametrize(("period", "amend_before"), [("day", 0), ("month", None), ("month", 1), ("month", 100)])
+def test_successive_merges_equal_a_rebuild(spark, workspace, period, amend_before):
+    rows = small_frame(spark, awkward_tables(seed=3)["raw_observations"][:1500], RAW_SCHEMA)
+    history = without_nulls(rows, ["datatype"])
+    fact = IncrementalFact(workspace, period=period, amend_before=day(amend_before))
 
     fact.rebuild(history.where(history.ingestion_date <= day(-91)))
     fact.merge(history.where(history.ingestion_date <= day(2)), after=day(-91))
@@ -177,9 +219,9 @@ def test_a_merge_deletes_a_day_only_when_no_reading_at_all_is_left(spark, worksp
     assert rows_of(fact.read(), "station_id", "temp_max_c") == bag(("B", None))
 
 
-def test_a_few_late_revisions_rewrite_nothing_until_they_add_up(spark, workspace):
+def test_revisions_of_the_periods_that_the_caller_spares_rewrite_nothing_until_settled(spark, workspace):
     rows = [("A", number, "TMAX", 5, 1) for number in range(1, 61)]
-    fact = IncrementalFact(workspace, amended_share=0.1)
+    fact = IncrementalFact(workspace, amend_before=day(32))
     fact.rebuild(raw(spark, *rows))
     january, february = ({day(first)} for first in (1, 32))
     original = {file for month in (january, february) for file in fact.settled.read(month).inputFiles()}
@@ -192,11 +234,12 @@ def test_a_few_late_revisions_rewrite_nothing_until_they_add_up(spark, workspace
         assert rows_of(fact.read()) == rows_of(workspace.warehouse.read(fact.name)) == expected
         return [month for month in (january, february) if not original >= set(fact.settled.read(month).inputFiles())]
 
-    assert rewritten_after((1, 9999), (2, 6), (40, 9999)) == []
-    assert rewritten_after((2, 7)) == []
-    assert rewritten_after((1, 8), (3, 9999)) == [january]
-    assert rows_of(fact.amendments.read(), "observation_date") == bag((day(40),))
+    assert rewritten_after((1, 9999), (2, 6)) == []
+    assert rewritten_after(*[(number, 7) for number in range(2, 32)]) == []
+    assert rewritten_after((1, 8), (3, 9999), (40, 9999)) == [february]
+    assert fact.amendments.read().count() == 31
 
     fact.settle()
     assert fact.amendments.read().isEmpty()
+    assert all("Join" not in physical_plan(rows) for rows in (fact.read(), workspace.warehouse.read(fact.name)))
     assert rewritten_after() == [january, february]
