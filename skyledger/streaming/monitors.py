@@ -1,8 +1,10 @@
 """Streaming jobs that publish running counts, among the reports, after every batch."""
 
 from abc import abstractmethod
+from collections.abc import Iterator
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,21 @@ from skyledger.feed import READING, REQUEST, WEATHER
 from skyledger.operators.frames import union_all
 from skyledger.sources.tables import RAW_SCHEMA, RESPONSE_SCHEMA
 from skyledger.streaming.job import StreamJob
-from skyledger.streaming.ledgers import BatchLog, SeenRows
+from skyledger.streaming.ledgers import BatchLog
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late its copies come.
+
+    Spark's keyed state remembers the rows, so a batch costs its own size. Copies are combined within
+    each task first, so that those of a much repeated row do not all travel to one task.
+    """
+
+    def combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(combine_copies, rows.schema).dropDuplicates()
 
 
 class _RunningCounts(StreamJob):
@@ -20,7 +36,7 @@ class _RunningCounts(StreamJob):
     counts_schema: ClassVar[str]
 
     @abstractmethod
-    def count(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def count(self, batch: DataFrame) -> DataFrame:
         """What one batch adds to the counts."""
 
     def present(self, totals: DataFrame) -> DataFrame:
@@ -28,15 +44,12 @@ class _RunningCounts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(self.workspace.spark, self.progress_path("totals"), self.counts_schema)
-        totals = log.carry_forward(batch_id, self.key, self.count(batch, batch_id))
+        totals = log.carry_forward(batch_id, self.key, self.count(batch))
         self.workspace.reports.publish(self.name, self.present(totals))
 
     def result(self) -> DataFrame:
         return self.present(self.workspace.reports.read_or_empty(self.name, self.counts_schema))
 
-    def first_sightings(self, rows: DataFrame, batch_id: int, day: str) -> DataFrame:
-        return SeenRows(self.workspace.spark, self.progress_path("seen"), day).admit(rows, batch_id)
-
 
 class QualityCounts(_RunningCounts):
     """Counts the quality violations of each load as its raw rows come in."""
@@ -50,19 +63,19 @@ class QualityCounts(_RunningCounts):
         "unaccepted_count bigint, out_of_range_count bigint, repeat_count bigint"
     )
 
-    def count(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        datatype, value = F.col("datatype"), F.col("value")
-        violations = batch.groupBy(self.key).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.greatest(*[F.col(name).isNull() for name in READING])).alias("null_key_count"),
-            F.count_if(value.isNull()).alias("null_value_count"),
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return union_all([rows, _first_sightings(rows).select(self.key, F.lit(True).alias("is_sighting"))])
+
+    def count(self, batch: DataFrame) -> DataFrame:
+        datatype, value, is_row = F.col("datatype"), F.col("value"), F.col("is_sighting").isNull()
+        return batch.groupBy(self.key).agg(
+            F.count_if(is_row).alias("row_count"),
+            F.count_if(is_row & F.greatest(*[F.col(name).isNull() for name in READING])).alias("null_key_count"),
+            F.count_if(is_row & value.isNull()).alias("null_value_count"),
             F.count_if(~datatype.isin(*WEATHER.measures)).alias("unaccepted_count"),
             F.count_if(datatype.isin(*WEATHER.limited) & (F.abs(value) > WEATHER.limit)).alias("out_of_range_count"),
-            F.count("*").alias("repeat_count"),
+            (F.count_if(is_row) - F.count("is_sighting")).alias("repeat_count"),
         )
-        # Every row counts as a repeat, less one for each distinct row that is seen for the first time.
-        firsts = self.first_sightings(batch, batch_id, "ingestion_date").groupBy(self.key)
-        return union_all([violations, firsts.agg((-F.count("*")).alias("repeat_count"))])
 
 
 class FetchErrorWindows(_RunningCounts):
@@ -77,12 +90,11 @@ class FetchErrorWindows(_RunningCounts):
     alert_share = 0.25
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*REQUEST, "requested_at", "status")
+        return _first_sightings(rows.select(*REQUEST, "requested_at", "status"))
 
-    def count(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def count(self, batch: DataFrame) -> DataFrame:
         status = F.col("status")
-        requests = self.first_sightings(batch, batch_id, "run_date")
-        return requests.groupBy(F.window("requested_at", self.window)["start"].alias(self.key)).agg(
+        return batch.groupBy(F.window("requested_at", self.window)["start"].alias(self.key)).agg(
             F.count("*").alias("request_count"),
             F.count_if(status.isNull() | (status >= 400)).alias("error_count"),
             F.count_if(status == 429).alias("throttled_count"),

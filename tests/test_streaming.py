@@ -50,6 +50,20 @@ def test_copies_in_later_batches_are_repeats_and_counts_are_published(spark, wor
         assert rows_of(workspace.reports.read(job.name)) == bag(expected)
 
 
+def test_a_batch_shuffles_only_its_own_distinct_rows_however_many_came_before(spark, workspace, tmp_path):
+    rows = [("A", 1, "TMAX", number, 1) for number in range(200)] * 30
+    deliveries = raw(spark, *rows).withColumn("delivery", F.col("value").cast("int") % 20)
+    deliveries.coalesce(1).write.parquet(str(tmp_path / "inbox"), partitionBy="delivery")
+    job = QualityCounts(workspace)
+
+    query = job.watch(str(tmp_path / "inbox"), files_per_batch=1)
+    query.awaitTermination()
+
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert [state.numRowsUpdated + state.customMetrics["numDroppedDuplicateRows"] for state in states] == [10] * 20
+    assert rows_of(job.result(), "row_count", "repeat_count") == bag((6000, 5800))
+
+
 def test_a_request_that_arrives_days_late_still_counts_once(spark, workspace, tmp_path):
     job, late = FetchErrorWindows(workspace), ("A", 1, 1, 1, 429, None)
     deliver(job, tmp_path, responses(spark, ("A", 9, 9, 1, 200, CUT_OFF), late))
