@@ -18,7 +18,7 @@ from skyledger.feed import READING
 from skyledger.functions.arrays import median
 from skyledger.operators.frames import decimals_as_doubles, small_frame, union_all
 from skyledger.operators.neighbours import daily_neighbour_values
-from skyledger.scratch import materialize
+from skyledger.scratch import Relay, materialize
 
 _KEYS = list(SERIES.keys)
 _BREAK_SCHEMA = "station_id string, datatype string, break_date date, shift double, strength double"
@@ -45,29 +45,52 @@ class BreakRules:
     min_neighbours: int = 2
 
 
-def find_breaks(temperatures: DataFrame, neighbours: DataFrame, rules: BreakRules = BreakRules()) -> DataFrame:
-    """One row per shift: from ``break_date`` on, the series reads ``shift`` degrees warmer.
+@dataclass(frozen=True)
+class Findings:
+    """What a search found, and where it could look.
+
+    Attributes:
+        breaks: One row per shift: from ``break_date`` on, the series reads ``shift`` degrees warmer.
+        examined: The series with enough days in common with their neighbours for a shift to show.
+    """
+
+    breaks: DataFrame
+    examined: DataFrame
+
+    def adjust(self, temperatures: DataFrame) -> DataFrame:
+        """Every reading with its ``adjustment``, the sum of all later shifts, and ``adjusted_value``.
+
+        An adjustment of 0 vouches for a reading only if its series ``is_examined``.
+        """
+        examined = self.examined.withColumn("is_examined", F.lit(True))
+        return _adjusted(temperatures, self.breaks).join(examined, _KEYS, "left").fillna(False, "is_examined")
+
+
+def find_breaks(temperatures: DataFrame, neighbours: DataFrame, rules: BreakRules = BreakRules()) -> Findings:
+    """Search every series for shifts.
 
     Passes go on until one finds nothing. They must end, since breaks stay ``min_days`` apart, and
     after the first they look only at the stations that had a candidate and those next to them.
     Both inputs come from ``reporting_network``, and readings with a sensor fault take no part.
     """
-    breaks = small_frame(temperatures.sparkSession, [], _BREAK_SCHEMA)
+    breaks, examined = small_frame(temperatures.sparkSession, [], _BREAK_SCHEMA), None
     sound = temperatures.where("is_sound")
     readings, watched = sound, neighbours
+    stretch_passes, break_passes, watch_passes = Relay(), Relay(), Relay()
     while True:
-        stretches = materialize(_best_splits(_departures(readings, breaks, watched, rules), rules))
+        stretches = stretch_passes.materialize(_best_splits(_departures(readings, breaks, watched, rules), rules))
+        if examined is None:
+            examined = materialize(stretches.where(F.col("days") >= 2 * rules.min_days).select(*_KEYS))
         candidates = stretches.where("is_candidate")
-        breaks = materialize(_revise(breaks, _with_acceptance(stretches, candidates, neighbours)))
+        breaks = break_passes.materialize(_revise(breaks, _with_acceptance(stretches, candidates, neighbours)))
         if candidates.isEmpty():
-            return breaks
-        watched = materialize(_links_around(candidates.select("station_id"), neighbours))
+            return Findings(breaks, examined)
+        watched = watch_passes.materialize(_links_around(candidates.select("station_id"), neighbours))
         involved = watched.select(F.explode(F.array("station_id", "neighbour_id")).alias("station_id"))
         readings = sound.join(involved, "station_id", "left_semi")
 
 
-def adjust(temperatures: DataFrame, breaks: DataFrame) -> DataFrame:
-    """Every reading with its ``adjustment``, the sum of all later shifts, and ``adjusted_value``."""
+def _adjusted(temperatures: DataFrame, breaks: DataFrame) -> DataFrame:
     adjustment = F.aggregate("later_breaks", F.lit(0.0), lambda partial, one: partial + one["shift"])
     return (
         _with_later_breaks(decimals_as_doubles(temperatures), breaks)
@@ -96,7 +119,7 @@ def _with_later_breaks(days: DataFrame, breaks: DataFrame) -> DataFrame:
 
 def _departures(temperatures: DataFrame, breaks: DataFrame, neighbours: DataFrame, rules: BreakRules) -> DataFrame:
     """Each adjusted reading less the median of its neighbours' suggestions, by ``stretch_end``."""
-    adjusted = adjust(temperatures, breaks).select(*READING, F.col("adjusted_value").alias("value"))
+    adjusted = _adjusted(temperatures, breaks).select(*READING, F.col("adjusted_value").alias("value"))
     suggestions = pairs_with_offset(adjusted, neighbours).withColumn(
         "other", F.transform("other", lambda value: value + F.col("offset"))
     )
@@ -110,11 +133,14 @@ def _departures(temperatures: DataFrame, breaks: DataFrame, neighbours: DataFram
 
 
 def _best_splits(departures: DataFrame, rules: BreakRules) -> DataFrame:
-    """Per stretch between known breaks: its ``level``, its best split and the levels on both sides."""
+    """Per stretch between known breaks: its ``level``, its best split and the levels on both sides.
+
+    Days more than ``max_shift`` off the stretch's median are left out, or their edge would hide every real shift.
+    """
     stretch = Window.partitionBy(*_KEYS, "stretch_end")
     earlier = stretch.orderBy("observation_date").rowsBetween(Window.unboundedPreceding, -1)
     centred = F.col("departure") - F.median("departure").over(stretch)
-    limited = F.greatest(F.least(centred, F.lit(_SEARCH_LIMIT_DEGREES)), F.lit(-_SEARCH_LIMIT_DEGREES))
+    limited = F.greatest(F.least("centred", F.lit(_SEARCH_LIMIT_DEGREES)), F.lit(-_SEARCH_LIMIT_DEGREES))
     sums = {
         "days": F.count("*").over(stretch),
         "mean": F.avg("limited").over(stretch),
@@ -126,10 +152,12 @@ def _best_splits(departures: DataFrame, rules: BreakRules) -> DataFrame:
     is_before, departure = F.col("observation_date") < F.col("best.split_date"), F.col("departure")
     is_large = F.abs(F.col("level_after") - F.col("level_before")).between(rules.min_shift, rules.max_shift)
     return (
-        departures.withColumn("limited", limited)
+        departures.withColumn("centred", centred)
+        .where(F.abs("centred") <= rules.max_shift)
+        .withColumn("limited", limited)
         .withColumns(sums)
         .withColumn("best", F.max(split).over(stretch))
-        .groupBy(*_KEYS, "stretch_end", "best.split_date", "best.strength")
+        .groupBy(*_KEYS, "stretch_end", "days", "best.split_date", "best.strength")
         .agg(
             F.median(departure).alias("level"),
             F.median(F.when(is_before, departure)).alias("level_before"),

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.series import SERIES, earthly
+from skyledger.analytics.series import SERIES, earthly, if_earthly
 from skyledger.feed import READING
 from skyledger.functions.arrays import sigma_clip
 from skyledger.operators.kmeans import fit_centres, nearest_centre
@@ -47,32 +47,37 @@ def clipped_baselines(temperatures: DataFrame, deviations: float = 3, min_readin
 def with_seasonal_normal(temperatures: DataFrame) -> DataFrame:
     """Fit ``level + cos_weight * cos(x) + sin_weight * sin(x)`` to each series by least squares.
 
-    ``x`` is the time of year as an angle. Every usable reading of a long enough series gets the
-    three weights and the curve's value that day, ``normal``. The normal equations are solved in
-    closed form from centred moments, which keeps them accurate.
+    ``x`` is the time of year as an angle. Every reading stays. Its ``status`` is ``fitted`` if it
+    has the three weights and the curve's value that day, ``normal``, and else ``unearthly`` or
+    ``short_series``. The normal equations are solved in closed form from centred moments, which
+    keeps them accurate.
     """
-    angle = 2 * math.pi * F.datediff("observation_date", F.lit(CURVE_ORIGIN)) / YEAR_DAYS
+    is_usable = F.col("usable").isNotNull()
+    angle = F.when(is_usable, 2 * math.pi * F.datediff("observation_date", F.lit(CURVE_ORIGIN)) / YEAR_DAYS)
+    status = F.when(~is_usable, "unearthly").when(F.col("reading_count") < MIN_CLIMATE_READINGS, "short_series")
     series = Window.partitionBy(*SERIES.keys)
     moments = {
-        "reading_count": F.count("*"),
-        **{f"mean_{name}": F.avg(name) for name in ("cos", "sin", "value")},
+        "reading_count": F.count("usable"),
+        **{f"mean_{name}": F.avg(name) for name in ("cos", "sin", "usable")},
         "cc": F.var_pop("cos"),
         "ss": F.var_pop("sin"),
         "cs": F.covar_pop("cos", "sin"),
-        "cv": F.covar_pop("cos", "value"),
-        "sv": F.covar_pop("sin", "value"),
+        "cv": F.covar_pop("cos", "usable"),
+        "sv": F.covar_pop("sin", "usable"),
     }
     return (
-        earthly(temperatures)
+        temperatures.withColumn("value", F.col("value").cast("double"))
         .repartition(*SERIES.keys)
+        .withColumn("usable", if_earthly("value"))
         .withColumns({"cos": F.cos(angle), "sin": F.sin(angle)})
         .withColumns({name: moment.over(series) for name, moment in moments.items()})
-        .where(F.col("reading_count") >= MIN_CLIMATE_READINGS)
-        .withColumn("cos_weight", F.expr("try_divide(cv * ss - sv * cs, cc * ss - cs * cs)"))
-        .withColumn("sin_weight", F.expr("try_divide(sv * cc - cv * cs, cc * ss - cs * cs)"))
-        .withColumn("level", F.expr("mean_value - cos_weight * mean_cos - sin_weight * mean_sin"))
+        .withColumn("status", status.otherwise("fitted"))
+        .withColumn("determinant", F.expr("if(status = 'fitted', cc * ss - cs * cs, NULL)"))
+        .withColumn("cos_weight", F.expr("try_divide(cv * ss - sv * cs, determinant)"))
+        .withColumn("sin_weight", F.expr("try_divide(sv * cc - cv * cs, determinant)"))
+        .withColumn("level", F.expr("mean_usable - cos_weight * mean_cos - sin_weight * mean_sin"))
         .withColumn("normal", F.expr("level + cos_weight * cos + sin_weight * sin"))
-        .select(*temperatures.columns, "level", "cos_weight", "sin_weight", "normal")
+        .select(*temperatures.columns, "level", "cos_weight", "sin_weight", "normal", "status")
     )
 
 
@@ -80,6 +85,7 @@ def seasonal_curves(temperatures: DataFrame) -> DataFrame:
     """Each series' yearly curve, and the root mean square of its readings' distances from it."""
     return (
         with_seasonal_normal(temperatures)
+        .where(F.col("status") == "fitted")
         .groupBy(*SERIES.keys)
         .agg(
             F.count("*").alias("reading_count"),
@@ -90,9 +96,9 @@ def seasonal_curves(temperatures: DataFrame) -> DataFrame:
 
 
 def anomalies(temperatures: DataFrame) -> DataFrame:
-    """How much warmer each reading is than its series' yearly curve on that day."""
+    """How much warmer each reading is than its series' yearly curve on that day, or why that is unknown."""
     anomaly = F.col("value") - F.col("normal")
-    return with_seasonal_normal(temperatures).select(*READING, "value", "normal", anomaly.alias("anomaly"))
+    return with_seasonal_normal(temperatures).select(*READING, "value", "normal", anomaly.alias("anomaly"), "status")
 
 
 def climate_groups(temperatures: DataFrame, groups: int = 4) -> DataFrame:

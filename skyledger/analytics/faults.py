@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.series import EARTHLY_RANGE, ROUNDING_SLACK, SHORT_GAP_DAYS, STATION_DAYS
@@ -20,6 +20,12 @@ STUCK_DAYS = 7
 _FLAGS = {"TMAX": ["spike", "stuck"], "TMIN": ["spike", "stuck", "crossed"], "PRCP": ["negative"], "SNOW": ["negative"]}
 # A reviewed value is compared with this many days on either side.
 _CONTEXT_DAYS = 5
+# A daily range between these multiples of the usual one is nearer to ten times that than to itself.
+_TENFOLD_RANGE = (3.2, 32)
+_LEAST_USUAL_RANGE = 3.0
+# A lone temperature is compared with the median of a block of so many days, from which weather never strays this far.
+_SEASON_DAYS = 128
+_FAR_DEGREES = 25
 
 
 def flagged_readings(days: DataFrame) -> DataFrame:
@@ -62,15 +68,25 @@ def sound_temperatures(days: DataFrame) -> DataFrame:
 def stretches_in_tenths(days: DataFrame, min_days: int = 3) -> DataFrame:
     """The stretches in which a station seems to have sent tenths of a degree instead of degrees.
 
-    The range limit lets such values through. They show as days, close together, with a temperature
-    that is impossible as it stands and possible at a tenth of its size.
+    The range limit lets such values through. They show as days, close together, that fit the station
+    only at a tenth of their size: by an impossible temperature, by a daily range of several times the
+    station's usual one, or, with just one temperature, by its distance from those of that season.
     """
-
-    def needs_scaling(measure: str) -> Column:
-        lowest, highest = EARTHLY_RANGE
-        return ~F.col(measure).between(lowest, highest) & F.col(measure).between(10 * lowest, 10 * highest)
-
-    suspects = days.where(needs_scaling("temp_max_c") | needs_scaling("temp_min_c"))
+    lowest, highest = EARTHLY_RANGE
+    station = Window.partitionBy("station_id")
+    season = Window.partitionBy("station_id", F.floor(F.unix_date("observation_date") / _SEASON_DAYS))
+    daily_range = F.abs(F.col("temp_max_c") - F.col("temp_min_c"))
+
+    def needs_scaling(value: Column) -> Column:
+        usual = F.median(value).over(season)
+        is_far = F.abs(value - usual) > _FAR_DEGREES + ROUNDING_SLACK
+        is_out_of_season = daily_range.isNull() & is_far & (F.abs(value / 10 - usual) < F.abs(value - usual) / 2)
+        return (~value.between(lowest, highest) | is_out_of_season) & value.between(10 * lowest, 10 * highest)
+
+    usual_range = F.greatest(F.median(daily_range).over(station), F.lit(_LEAST_USUAL_RANGE))
+    is_wide = (daily_range - ROUNDING_SLACK).between(*(factor * usual_range for factor in _TENFOLD_RANGE))
+    is_suspect = is_wide | needs_scaling(F.col("temp_max_c")) | needs_scaling(F.col("temp_min_c"))
+    suspects = days.repartition("station_id").withColumn("is_suspect", is_suspect).where("is_suspect")
     means = [F.avg(F.col(name) / 10).alias(f"scaled_{name}") for name in ("temp_max_c", "temp_min_c")]
     return STATION_DAYS.spells(suspects, min_days, *means, max_hole_days=SHORT_GAP_DAYS)
 

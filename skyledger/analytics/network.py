@@ -86,32 +86,46 @@ def impute_long_gaps(temperatures: DataFrame, neighbours: DataFrame, min_overlap
     Each series is regressed on the same series at each neighbour, over their common days without
     faults. A missing day's ``estimate`` averages the predictions of the neighbours that reported
     it, weighted by how closely each tracks the station and leaving out any that dissents from the
-    rest. ``typical_error`` is that of the best of them. A day that no neighbour reported has no row.
+    rest. ``typical_error`` is that of the best of them.
+
+    Every outage day has a row. Its ``status`` is ``estimated``, or says why it could not be:
+    ``no_model`` if no neighbour tracks the series, ``neighbours_silent`` if none of them reported.
     """
     sound = temperatures.where("is_sound").select(*READING, "value")
     outages = materialize(SERIES.gaps(temperatures).where(F.col("gap_days") > SHORT_GAP_DAYS))
-    models = _pair_models(sound, neighbours.join(outages, "station_id", "left_semi"), min_overlap_days)
+    models = materialize(_pair_models(sound, neighbours.join(outages, "station_id", "left_semi"), min_overlap_days))
 
     prediction = F.struct((F.col("intercept") + F.col("slope") * F.col("value")).alias("value"), "variance")
     predictions = (
         shuffled(SERIES.missing_days(outages.join(models, list(SERIES.keys))))
         .join(sound.withColumnRenamed("station_id", "neighbour_id"), ["neighbour_id", "datatype", "observation_date"])
-        .groupBy(*SERIES.keys, "observation_date", "gap_days")
+        .groupBy(*SERIES.keys, "observation_date")
         .agg(F.sort_array(F.collect_list(prediction)).alias("all"))
     )
     middle = F.col("all")[F.shiftright(F.size("all"), 1)]["value"]
     agreeing = F.filter("all", lambda one: F.abs(one["value"] - middle) <= _DISSENT_DEGREES)
     weighted_sum = F.aggregate("used", F.lit(0.0), lambda partial, one: partial + one["value"] / one["variance"])
     weight = F.aggregate("used", F.lit(0.0), lambda partial, one: partial + 1 / one["variance"])
-    return predictions.withColumn("used", agreeing).select(
+    estimates = predictions.withColumn("used", agreeing).select(
         *SERIES.keys,
         "observation_date",
-        "gap_days",
         (weighted_sum / weight).alias("estimate"),
         F.sqrt(F.array_min("used.variance")).alias("typical_error"),
         F.size("used").cast("long").alias("neighbour_count"),
     )
 
+    modelled = outages.join(models.groupBy(*SERIES.keys).count(), list(SERIES.keys), "left")
+    status = F.when(F.col("count").isNull(), "no_model").when(F.col("estimate").isNull(), "neighbours_silent")
+    return shuffled(SERIES.missing_days(modelled)).join(estimates, [*SERIES.keys, "observation_date"], "left").select(
+        *SERIES.keys,
+        "observation_date",
+        "gap_days",
+        "estimate",
+        "typical_error",
+        F.coalesce("neighbour_count", F.lit(0)).alias("neighbour_count"),
+        status.otherwise("estimated").alias("status"),
+    )
+
 
 def _pair_models(temperatures: DataFrame, neighbours: DataFrame, min_overlap_days: int) -> DataFrame:
     own, other = F.col("own"), F.col("other")

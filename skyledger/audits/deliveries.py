@@ -47,13 +47,14 @@ def service_reliability(responses: DataFrame, attempts: int = 3) -> DataFrame:
     )
 
 
-def refetch_outcomes(responses: DataFrame) -> DataFrame:
+def refetch_outcomes(responses: DataFrame, attempts: int = 3) -> DataFrame:
     """By how many days a fetch looked back: what its answer changed against the run before.
 
     An answer is the ``first`` for its document, leaves the records ``unchanged``, has ``filled`` an
-    empty document, has ``emptied`` one, or has ``revised`` its records.
+    empty document, has ``emptied`` one, or has ``revised`` its records. Only the ``attempts``
+    that a run makes count.
     """
-    successes = well_formed(with_answered_records(responses)).select(
+    successes = well_formed(with_answered_records(responses.where(F.col("attempt").between(1, attempts)))).select(
         *FETCH,
         "attempt",
         (F.size("records") == 0).alias("is_empty"),

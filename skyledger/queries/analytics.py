@@ -110,13 +110,13 @@ def long_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and size of each lasting shift in a station's temperatures against its neighbours."""
-    return breaks.find_breaks(*_temperature_network(spark, data_dir))
+    return breaks.find_breaks(*_temperature_network(spark, data_dir)).breaks
 
 
 def station_break_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature, adjusted for the lasting shifts that its series went through afterwards."""
     temperatures, neighbours = _temperature_network(spark, data_dir)
-    return breaks.adjust(temperatures, breaks.find_breaks(temperatures, neighbours))
+    return breaks.find_breaks(temperatures, neighbours).adjust(temperatures)
 
 
 def _temperature_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,7 @@
 WITH answers AS (
     SELECT *, list_sort([[r ->> 'date', r ->> 'datatype', r ->> 'value'] FOR r IN records]) AS content
     FROM $requests
-    WHERE succeeded
+    WHERE succeeded AND attempt BETWEEN 1 AND 3
     QUALIFY row_number() OVER (PARTITION BY station_id, run_date, target_date ORDER BY attempt) = 1
 )
 SELECT

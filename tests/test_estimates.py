@@ -96,6 +96,9 @@ def test_seasonal_curves_and_anomalies_match_least_squares(spark, small_tables):
     anomalies = analytics.temperature_anomalies(spark, small_tables).toPandas().sort_values("observation_date")
 
     assert len(curves) == len(series) > 0
+    assert len(anomalies) == clean.datatype.isin(TEMPERATURES).sum()
+    assert ((anomalies.status == "fitted") == anomalies.normal.notna()).all()
+    assert ((anomalies.status == "unearthly") != anomalies.value.between(-90, 60)).all()
     for station, datatype, count, *fitted in curves:
         rows = series[station, datatype]
         angle = 2 * np.pi * np.array([(day - date(2023, 1, 1)).days for day in rows.observation_date]) / 365.25
@@ -104,7 +107,7 @@ def test_seasonal_curves_and_anomalies_match_least_squares(spark, small_tables):
         residuals = rows.value.to_numpy() - design @ weights
         assert [count, *fitted] == pytest.approx([len(rows), *weights, np.sqrt(np.mean(residuals**2))], abs=1e-9)
         own = anomalies[(anomalies.station_id == station) & (anomalies.datatype == datatype)]
-        assert own.anomaly.to_numpy() == pytest.approx(residuals, abs=1e-9)
+        assert own.anomaly.dropna().to_numpy() == pytest.approx(residuals, abs=1e-9)
 
 
 def test_a_perfect_curve_has_no_error_and_odd_rows_do_not_bend_it(spark):

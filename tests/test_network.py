@@ -1,5 +1,7 @@
 """Imputation and break adjustment on a made-up network whose true temperatures are known."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -38,9 +40,14 @@ def test_hidden_days_are_recovered_in_spite_of_a_faulty_neighbour(spark, truth):
     seen["S4"][20:23] = np.nan
     seen["S3"][110:120] += 12
     seen["S5"][[5, 50, 130]] = 650
+    for values in seen.values():
+        values[200:205] = np.nan
 
-    filled = network.impute_long_gaps(*observe(spark, seen)).orderBy("observation_date").collect()
+    days = network.impute_long_gaps(*observe(spark, seen)).orderBy("observation_date").collect()
 
+    unknown = Counter(row.status for row in days if row.estimate is None)
+    assert unknown == {"no_model": 2 * 65, "neighbours_silent": 9 * 5}
+    filled = [row for row in days if row.status == "estimated"]
     assert [(row.station_id, row.observation_date) for row in filled] == [("S4", day(n)) for n in range(100, 160)]
     errors = np.abs([row.estimate for row in filled] - truth["S4"][100:160])
     assert errors.mean() < 0.6 and errors.max() < 2
@@ -59,19 +66,27 @@ def test_planted_shifts_are_found_at_the_right_stations_and_removed(spark, truth
 
     found = breaks.find_breaks(temperatures, neighbours)
 
-    listed = found.orderBy("station_id", "break_date").collect()
+    listed = found.breaks.orderBy("station_id", "break_date").collect()
     assert [row.station_id for row in listed] == [station for station, _, _ in planted]
     for row, (_, start, shift) in zip(listed, planted):
         assert abs((row.break_date - day(start)).days) <= 2
         assert row.shift == pytest.approx(shift, abs=0.3)
 
-    adjusted = breaks.adjust(temperatures, found).orderBy("observation_date").toPandas()
+    adjusted = found.adjust(temperatures).orderBy("observation_date").toPandas()
     assert len(adjusted) == temperatures.count()
     assert set(adjusted.station_id[adjusted.adjustment != 0]) == {"S2", "S3", "S7"}
+    assert set(adjusted.station_id[~adjusted.is_examined]) == {"remote", "unplaced"}
     for station in ("S2", "S3", "S7"):
         assert np.abs(adjusted.adjusted_value[adjusted.station_id == station] - truth[station]).mean() < 0.25
 
 
 def test_a_change_that_the_whole_network_shares_is_weather(spark, truth):
     warmer = {station: values + 5 * (np.arange(DAYS) > 150) for station, values in truth.items()}
-    assert breaks.find_breaks(*observe(spark, warmer)).isEmpty()
+    assert breaks.find_breaks(*observe(spark, warmer)).breaks.isEmpty()
+
+
+def test_a_fault_too_large_for_a_move_does_not_hide_a_real_shift(spark, truth):
+    truth["S2"][:60] += 20
+    truth["S2"][250:] += 1.5
+    (found,) = breaks.find_breaks(*observe(spark, truth)).breaks.collect()
+    assert found.station_id == "S2" and abs((found.break_date - day(250)).days) <= 2
