@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.functions.arrays import with_value
-from skyledger.operators.frames import top_rows
+from skyledger.operators.frames import top_rows, union_all
 from skyledger.operators.joins import join_hot_keys, shuffled
+from skyledger.scratch import materialize
 
 # Distances are compared to the micrometre, so that rounding noise cannot break a tie.
 _DISTANCE_DECIMALS = 9
 _RESOLUTION_KM = 10.0**-_DISTANCE_DECIMALS
 # Each level halves the side of the grid's cubes. This many take 50 km down to the resolution.
 _FINEST_LEVEL = 36
+_LEVELS_PER_PASS = 6
 
 BLOCK_DAYS = 32
 
@@ -30,16 +32,14 @@ def nearest_neighbours(places: DataFrame, key: str, count: int, radius_km: float
     grid as fine as that distance.
     """
     reach, wanted = geo.chord_km(radius_km), count + 1
-    points = places.select(key, geo.position(F.col("latitude"), F.col("longitude")).alias("spot"))
+    points = materialize(places.select(key, geo.position(F.col("latitude"), F.col("longitude")).alias("spot")))
     # With ties going to the smallest id, only a spot's first few places can be anyone's neighbours.
+    firsts = top_rows(points, ["spot"], [key], wanted)
     side = F.lit(reach) / F.pow(2.0, "level")
-    targets = (
-        top_rows(points, ["spot"], [key], wanted)
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL))))
-        .withColumn("cell", geo.grid_cell(F.col("spot"), side))
-    )
-    level = F.least(F.floor(F.log2(reach / F.col("radius"))).cast("int"), F.lit(_FINEST_LEVEL))
-    probes = _cells_within_radius(_sufficient_radii(targets, wanted, reach).withColumn("level", level), side)
+    crowded, last_level = _crowded_cells(firsts, wanted, side)
+    targets = _in_cells(firsts, range(last_level + 1), side)
+    level = F.least(F.floor(F.log2(reach / F.col("radius"))).cast("int"), F.lit(last_level))
+    probes = _cells_within_radius(_sufficient_radii(targets, crowded, reach).withColumn("level", level), side)
 
     candidates = (
         shuffled(probes)
@@ -99,14 +99,30 @@ def daily_neighbour_values(pairs: DataFrame, keys: Sequence[str], day: str) -> D
     return blocks.select(*keys, F.inline(days)).where(F.col("value").isNotNull())
 
 
-def _sufficient_radii(targets: DataFrame, wanted: int, reach: float) -> DataFrame:
-    """For each spot, a ``radius`` that is known to hold ``wanted`` places, or else the full reach."""
+def _in_cells(places: DataFrame, levels: range, side: Column) -> DataFrame:
+    on_levels = places.withColumn("level", F.explode(F.sequence(F.lit(levels[0]), F.lit(levels[-1]))))
+    return on_levels.withColumn("cell", geo.grid_cell(F.col("spot"), side))
+
+
+def _crowded_cells(places: DataFrame, wanted: int, side: Column) -> tuple[DataFrame, int]:
+    """The stored cells with at least ``wanted`` places and their bounding boxes, and the finest level needed."""
+    found = []
+    for first in range(0, _FINEST_LEVEL, _LEVELS_PER_PASS):
+        levels = range(first, first + _LEVELS_PER_PASS)
+        cells = _in_cells(places, levels, side).groupBy("level", "cell")
+        boxes = cells.agg(F.count("*").alias("places"), *geo.bounding_box(F.col("spot")))
+        found.append(materialize(boxes.where(F.col("places") >= wanted)))
+        # No finer grid can part the places of a single spot.
+        divisible = found[-1].where(F.col("low") != F.col("high"))
+        (roomy,) = divisible.agg(F.coalesce(F.max("level") + 1, F.lit(first))).first()
+        if roomy in levels:
+            break
+    return union_all(found), roomy
+
+
+def _sufficient_radii(targets: DataFrame, crowded: DataFrame, reach: float) -> DataFrame:
+    """For each spot, a ``radius`` that is known to hold a crowded cell's places, or else the full reach."""
     spot, low, high = F.col("spot"), F.col("low"), F.col("high")
-    crowded = (
-        targets.groupBy("level", "cell")
-        .agg(F.count("*").alias("places"), *geo.bounding_box(spot))
-        .where(F.col("places") >= wanted)
-    )
     to_far_corner = geo.length(lambda axis: F.greatest(spot[axis] - low[axis], high[axis] - spot[axis]))
     return (
         join_hot_keys(targets.where(F.col("rank_no") == 1), crowded, ["level", "cell"], "left")
