@@ -51,6 +51,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def as_bytes(values: pa.Array) -> np.ndarray:
+    """Strings or binaries as ``bytes`` objects. Spark's strings need not be valid UTF-8."""
+    return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+
+
 def unpack(values: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """View strings or binaries as one array of numbers, and give each value's offset in it."""
     values = values.cast(pa.large_binary())

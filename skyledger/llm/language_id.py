@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import text_slices
+from skyledger.llm.batches import as_bytes, text_slices
 from skyledger.llm.frames import Batches, collect_at_most, map_batches, texts_of, whole_text
 from skyledger.operators.frames import top_rows
 
@@ -94,10 +94,6 @@ def _added(parts: list[Counts]) -> Counts:
     return distinct, np.bincount(numbers, counts).astype(np.int64)
 
 
-def _raw_texts(rows: pa.RecordBatch) -> np.ndarray:
-    return rows["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-
-
 def _count_by_language(batches: Batches) -> Batches:
     held: dict[str, Counts] = {}
 
@@ -107,7 +103,7 @@ def _count_by_language(batches: Batches) -> Batches:
             yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "occurrences": counts})
 
     for rows in text_slices(batches):
-        texts, langs = _raw_texts(rows), rows["lang"].dictionary_encode()
+        texts, langs = as_bytes(rows["text"]), rows["lang"].dictionary_encode()
         for number, lang in enumerate(langs.dictionary.to_pylist()):
             counts = _count_grams(b" ".join(texts[langs.indices.to_numpy() == number]))
             held[lang] = _added([held[lang], counts]) if lang in held else counts
@@ -137,5 +133,5 @@ def _identify(profiles: LanguageProfiles, document_grams: int, batches: Batches)
         return langs[best], 1 - distances[best] / (len(profile) * profiles.size)
 
     for rows in text_slices(batches):
-        found, scores = zip(*map(nearest, _raw_texts(rows)))
+        found, scores = zip(*map(nearest, as_bytes(rows["text"])))
         yield pa.record_batch({"doc_id": rows["doc_id"], "lang_pred": found, "score": scores})

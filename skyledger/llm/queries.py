@@ -87,6 +87,20 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_documents(spark, data_dir))
 
 
+QUERIES = (
+    host_quality_rules,
+    simple8b_token_files,
+    subword_quality_scores,
+    license_scan,
+    source_mix,
+    language_profiles,
+    minimum_slack_packing,
+    embedding_near_duplicates,
+    text_near_duplicates,
+    repeated_passage_removal,
+)
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole table ``documents``."""
     return across_cores(read_table(spark, data_dir, "documents"))
