@@ -137,10 +137,7 @@ def _measure(texts: DataFrame, repeat_window: int) -> DataFrame:
 
 
 def _words_in_repeated_windows(words: Column, length: int) -> Column:
-    """Count the words that lie in a window which the text has twice. Only texts with such a window are sorted."""
-
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(length)))
+    """Count the words that lie in a window which the text has twice. Only texts with equal hashes are sorted."""
 
     def starts_of_twins(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -152,10 +149,22 @@ def _words_in_repeated_windows(words: Column, length: int) -> Column:
         own_words = F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(length)))
         return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        repeats = with_value(with_value(F.sort_array(entries), starts_of_twins), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
+    def entry_at(start: Column) -> Column:
+        window = F.concat_ws(" ", *(F.get(words, start + step) for step in range(length)))
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    entries = F.transform(F.sequence(F.lit(0), F.size(words) - length), entry_at)
+    may_repeat = (F.size(words) > length) & (F.size(F.array_distinct(_window_hashes(words, length))) < F.size(words))
+    return F.when(may_repeat, with_value(with_value(F.sort_array(entries), starts_of_twins), covered)).otherwise(0)
+
+
+def _window_hashes(words: Column, length: int) -> Column:
+    """A hash of the ``length`` words from each word on, made from the hashes of two windows of half that length."""
+    if length == 1:
+        return words
+
+    def paired(halves: Column) -> Column:
+        later = F.slice(halves, length // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
 
-    all_windows = F.transform(F.sequence(F.lit(0), F.size(words) - length), window_at)
-    return F.when(F.size(words) > length, with_value(all_windows, count)).otherwise(0)
+    return with_value(_window_hashes(words, length - length // 2), paired)

@@ -7,7 +7,8 @@ import pyarrow as pa
 
 from skyledger.llm.batches import offsets_of, pack, ranges, unpack
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# For Spark's regular expressions, white space is just the space and U+0009 to U+000D.
+WORD_PATTERN = r"\S++"
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # 2**64 divided by the golden ratio, and the two multipliers of the SplitMix64 finaliser.
