@@ -5,22 +5,28 @@ Ids travel as one binary value per document: unsigned 32-bit integers, little-en
 
 import json
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from skyledger.llm.batches import offsets_of, pack, unpack
+from skyledger.llm.batches import as_bytes, pack, unpack
 from skyledger.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 # Large slices spread the cost of looking up the remembered words.
 TOKENIZING_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_BYTES = 48 << 20
+_WORDS_PER_CALL = 4_000
+_WORD_END = "</w>"
+# In UTF-8: A to Z, a to z, and U+00C0 to U+00FF without the signs for times and divide.
+_LATIN_1_LETTERS = r"^([A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
 # The steps of a tokenizer that drops white space and never joins a letter with punctuation.
 _WORD_LEVEL_NORMALIZERS = [
     {"type": "NFC"},
@@ -50,48 +56,73 @@ class Encoder:
     tokenized once and a bounded number of them is remembered, which is several times faster.
     """
 
-    def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS) -> None:
-        self._by_word = _is_word_level(json.loads(definition))
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._remembered_words = remembered_words
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.binary())
+    def __init__(self, definition: str, remembered_bytes: int = _REMEMBERED_BYTES) -> None:
+        steps = json.loads(definition) | {"truncation": None, "padding": None}
+        self._tokenizer = Tokenizer.from_str(json.dumps(steps))
+        self._lexicon = _Lexicon(self._tokenizer, remembered_bytes) if _is_word_level(steps) else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and each text's offset among them."""
-        ids, offsets = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+        if self._lexicon:
+            words, firsts = _without_final_stops(Words.of(texts))
+            ids, word_offsets = unpack(self._lexicon.look_up(words), ID_TYPE)
+            offsets = word_offsets[firsts]
+        else:
+            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in _strings(texts))
+            ids, offsets = unpack(pa.array([np.array(own.ids, ID_TYPE).tobytes() for own in encodings]), ID_TYPE)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in _strings(texts))
-        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-        return np.concatenate(ids), offsets_of(np.array([len(own) for own in ids]))
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > self._remembered_words:
+class _Lexicon:
+    """The ids of the words met so far."""
+
+    def __init__(self, tokenizer: Tokenizer, remembered_bytes: int) -> None:
+        self._tokenizer, self._remembered_bytes = tokenizer, remembered_bytes
+        self._words = self._ids = pa.array([], pa.binary())
+        # For Latin-1 letters, normalising and splitting come down to lower-casing.
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = tokenizer.get_vocab()
+        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(_WORD_END)])
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """Each word's ids."""
+        while self._words.nbytes + self._ids.nbytes > self._remembered_bytes:
             # Frequent words are met early, so the older ones are those worth keeping.
-            kept = self._remembered_words * 3 // 4
-            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
-        words, firsts = _without_final_stops(Words.of(texts))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        calls = range(known, len(self._words), _WORDS_PER_CALL)
-        learned = [self._ids_of_words(self._words.slice(start, _WORDS_PER_CALL)) for start in calls]
-        self._word_ids = pa.concat_arrays([self._word_ids, *learned])
-        ids, offsets = unpack(self._word_ids.take(coded.indices[known:]), ID_TYPE)
-        return ids, offsets[firsts]
-
-    def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(_strings(words), is_pretokenized=True, add_special_tokens=False)
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        coded = words.dictionary_encode()
+        numbers = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[numbers.drop_null()] = np.flatnonzero(numbers.is_valid())
+
+        unknown = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(coded.dictionary.take(unknown), _LATIN_1_LETTERS))
+        known, ids, count = [self._words], [self._ids], len(self._words)
+        for new, tokenize in ((unknown[is_plain], self._tokenize_plain), (unknown[~is_plain], self._tokenize_any)):
+            places[new] = count + np.arange(len(new))
+            count += len(new)
+            for start in range(0, len(new), _WORDS_PER_CALL):
+                known.append(coded.dictionary.take(new[start : start + _WORDS_PER_CALL]))
+                ids.append(tokenize(_strings(known[-1])))
+        self._words, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
+        return self._ids.take(places).take(coded.indices)
+
+    def _tokenize_plain(self, words: list[str]) -> pa.Array:
+        (encoding,) = self._bare.encode_batch_fast([" ".join(words).lower()], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        return pack(ids, np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1))
+
+    def _tokenize_any(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return pack(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
     """The encoder of this Python worker, which keeps its words from one task to the next."""
+    # Spark gives a task one core, so the library must not start threads for all of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
@@ -99,8 +130,9 @@ def _is_word_level(steps: dict) -> bool:
     return (
         (steps["normalizer"] or {}).get("normalizers") == _WORD_LEVEL_NORMALIZERS
         and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_LEVEL_SPLITTERS
+        and steps["model"].get("end_of_word_suffix") == _WORD_END
         and not steps["model"].get("dropout")
-        and not any(sign.isspace() or sign in ".," for token in steps["added_tokens"] for sign in token["content"])
+        and all(re.fullmatch(r"<[^\s.,]*>", token["content"]) for token in steps["added_tokens"])
     )
 
 
@@ -115,4 +147,4 @@ def _without_final_stops(words: Words) -> tuple[pa.Array, np.ndarray]:
 
 
 def _strings(values: pa.Array) -> list[str]:
-    return [value.decode(errors="replace") for value in values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
+    return [value.decode(errors="replace") for value in as_bytes(values)]

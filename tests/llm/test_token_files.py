@@ -43,7 +43,7 @@ def test_a_word_holds_240_zeros():
 
 @pytest.fixture(scope="module")
 def forgetful_encoder(tokenizer) -> Encoder:
-    return Encoder(tokenizer, remembered_words=40)
+    return Encoder(tokenizer, remembered_bytes=1000)
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -53,6 +53,11 @@ def test_tokenizing_by_word_equals_tokenizing_whole_texts(forgetful_encoder, pla
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
 
 
+def test_every_latin_1_character_is_tokenized_as_in_a_whole_text(forgetful_encoder, plain_ids):
+    text = " ".join(f"{sign} a{sign}b {sign}{sign}." for sign in map(chr, range(0x180)))
+    assert forgetful_encoder.encode(pa.array([text]), 1)[0].tolist() == plain_ids(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     definition, text = read_tokenizer("byte_bpe_50k.json"), "two  spaces,\n\nand a break."
     ids, _ = Encoder(definition).encode(pa.array([text]), 9)
