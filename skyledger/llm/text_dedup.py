@@ -24,7 +24,7 @@ from skyledger.llm.frames import Batches, map_batches, one_per_id, texts_of
 from skyledger.llm.group_links import Test, similar_classes
 from skyledger.llm.hyperminhash import BUCKETS, REGISTER, Sketches, shingle_sets, sketch
 from skyledger.operators.joins import join_hot_keys, shuffled
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, materialized
 
 # The chance that the bands miss a pair just at the threshold.
 _MISS_CHANCE = 1e-5
@@ -45,30 +45,17 @@ def near_duplicate_texts(
     """
     texts = one_per_id(texts_of(documents))
     schema = "doc_id long, n_shingles long, fingerprint binary, registers binary"
-    sketches = materialize(map_batches(texts, partial(_sketch, shingle_words), schema))
-    worded = sketches.where(F.col("n_shingles") > 0)
-    copies = materialize(_copies(worded))
-    originals = worded.join(copies, "doc_id", "left_anti").withColumnRenamed("doc_id", "id")
-    by_id = sketches.select(F.col("doc_id").alias("id"), "n_shingles", "registers")
+    with materialized(map_batches(texts, partial(_sketch, shingle_words), schema)) as sketches:
+        worded = sketches.where(F.col("n_shingles") > 0)
+        copies = materialize(_copies(worded))
+        neighbours = materialize(_neighbourhoods(worded, copies, min_similarity, tile_rows))
+        classes = _confirmed(texts.join(neighbours, "doc_id"), shingle_words, min_similarity, tile_rows)
 
-    least_estimate = min_similarity - _ESTIMATE_ERRORS * math.sqrt(min_similarity * (1 - min_similarity) / BUCKETS)
-    buckets = materialize(_buckets(originals, band_rows(min_similarity))).withColumn("load", F.lit(1 / tile_rows))
-    near = similar_classes(buckets, by_id, partial(_estimating, least_estimate))
-
-    neighbours = near.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("doc_id"))
-    schema = "group long, id long, n_shingles long, registers binary, shingles binary"
-    wanted = texts.join(materialize(neighbours.distinct()), "doc_id")
-    sets = materialize(map_batches(wanted, partial(_full_sets, shingle_words), schema))
-    load = F.greatest(F.col("n_shingles") / _TILE_SHINGLES, F.lit(1 / tile_rows)).alias("load")
-    confirming = partial(_confirming, least_estimate, Fraction(min_similarity).limit_denominator(10**6))
-    classes = similar_classes(sets.select("group", "id", load), sets.drop("group"), confirming)
-
-    copy_classes = join_hot_keys(copies, classes.toDF("original", "root"), "original", "left")
-    roots = classes.toDF("doc_id", "root").union(copy_classes.select("doc_id", F.coalesce("root", "original")))
-    component = F.coalesce("root", "doc_id")
-    return sketches.join(roots, "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
-    )
+        copy_classes = join_hot_keys(copies, classes.toDF("original", "root"), "original", "left")
+        roots = classes.toDF("doc_id", "root").union(copy_classes.select("doc_id", F.coalesce("root", "original")))
+        component = F.coalesce("root", "doc_id").alias("component_id")
+        result = materialize(sketches.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component))
+    return result.withColumn("kept", F.col("component_id") == F.col("doc_id"))
 
 
 def band_rows(min_similarity: float) -> int:
@@ -84,6 +71,25 @@ def _copies(sketches: DataFrame) -> DataFrame:
     return shared.where(F.col("doc_id") != F.col("original")).select("doc_id", "original")
 
 
+def _neighbourhoods(sketches: DataFrame, copies: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
+    """The ``group`` of each original that is estimated to be near another one in a shared bucket."""
+    originals = sketches.join(copies, "doc_id", "left_anti").withColumnRenamed("doc_id", "id")
+    items = sketches.select(F.col("doc_id").alias("id"), "n_shingles", "registers")
+    with materialized(_buckets(originals, band_rows(min_similarity))) as buckets:
+        members = buckets.withColumn("load", F.lit(1 / tile_rows))
+        near = similar_classes(members, items, partial(_estimating, min_similarity))
+    return near.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("doc_id")).distinct()
+
+
+def _confirmed(neighbours: DataFrame, shingle_words: int, min_similarity: float, tile_rows: int) -> DataFrame:
+    """The classes that exact similarity forms among the texts of each ``group``."""
+    schema = "group long, id long, n_shingles long, registers binary, shingles binary"
+    load = F.greatest(F.col("n_shingles") / _TILE_SHINGLES, F.lit(1 / tile_rows)).alias("load")
+    with materialized(map_batches(neighbours, partial(_full_sets, shingle_words), schema)) as sets:
+        members = sets.select("group", "id", load)
+        return similar_classes(members, sets.drop("group"), partial(_confirming, min_similarity))
+
+
 def _buckets(sketches: DataFrame, rows: int) -> DataFrame:
     """The members of all shared buckets. Buckets with the same smallest member form one ``group``.
 
@@ -122,13 +128,14 @@ def _full_sets(shingle_words: int, batches: Batches) -> Batches:
         })
 
 
-def _estimating(least_estimate: float, rows: pa.RecordBatch) -> Test:
+def _estimating(min_similarity: float, rows: pa.RecordBatch) -> Test:
+    least_estimate = min_similarity - _ESTIMATE_ERRORS * math.sqrt(min_similarity * (1 - min_similarity) / BUCKETS)
     sketches = Sketches(unpack_rows(rows["registers"], REGISTER), rows["n_shingles"].to_numpy())
     return lambda row, others: sketches.jaccard(row, others) >= least_estimate
 
 
-def _confirming(least_estimate: float, threshold: Fraction, rows: pa.RecordBatch) -> Test:
-    likely = _estimating(least_estimate, rows)
+def _confirming(min_similarity: float, rows: pa.RecordBatch) -> Test:
+    likely, threshold = _estimating(min_similarity, rows), Fraction(min_similarity).limit_denominator(10**6)
     shingles, offsets = unpack(rows["shingles"], np.uint64)
     sizes = np.diff(offsets)
 
