@@ -17,7 +17,7 @@ from skyledger.llm.queries import END_ID, MIX_RECIPE, SEQUENCE_TOKENS, TOKENIZER
 from skyledger.llm.repeated_passages import remove_repeated_passages
 from skyledger.llm.text_dedup import near_duplicate_texts
 from skyledger.llm.tokenizing import read_tokenizer
-from skyledger.scratch import materialize
+from skyledger.scratch import Relay, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +46,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces in sequences. A null or empty text is just the end id."""
-    pieces = token_pieces(docs, read_tokenizer(TOKENIZER), END_ID, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    """Place every row's pieces, with their 16-bit ``ids``, in sequences. A null or empty text is just the end id."""
+    pieces = token_pieces(docs, read_tokenizer(TOKENIZER), END_ID, SEQUENCE_TOKENS, id_bytes=2)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -62,9 +62,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result goes through Parquet in the shared scratch folder."""
-    docs = read_documents(spark, sf_dir)
+    docs, results = read_documents(spark, sf_dir), Relay()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.materialize(stage(spark, docs, sf_dir))
     return docs
 
 

@@ -28,13 +28,14 @@ _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _PLACE_SCHEMA = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, id_bytes: int = 4) -> DataFrame:
     """Tokenize each row, add ``end_id``, and cut only those longer than ``capacity`` into pieces of that length.
 
     A piece has ``doc_id``, its number ``piece``, its ``start`` in the document, ``length`` and ``ids``.
     A null or empty text is just the end id. Every row is a document, whatever its id: a mix repeats rows on purpose.
+    Two ``id_bytes`` halve the data that packing moves; an id that does not fit is an error.
     """
-    return map_batches(texts_of(documents), partial(_cut, tokenizer, end_id, capacity), _PIECE_SCHEMA)
+    return map_batches(texts_of(documents), partial(_cut, tokenizer, end_id, capacity, id_bytes), _PIECE_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -135,9 +136,11 @@ def _places(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]
         sequence += repeats
 
 
-def _cut(tokenizer: str, end_id: int, capacity: int, batches: Batches) -> Batches:
+def _cut(tokenizer: str, end_id: int, capacity: int, id_bytes: int, batches: Batches) -> Batches:
     for rows in text_slices(batches, TOKENIZING_BYTES):
         ids, offsets = shared_encoder(tokenizer).encode(rows["text"], end_id)
+        if int(ids.max()) >> 8 * id_bytes:
+            raise ValueError(f"The id {ids.max()} does not fit into {id_bytes} bytes.")
         sizes = np.diff(offsets)
         counts = -(-sizes // capacity)
         owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
@@ -147,5 +150,5 @@ def _cut(tokenizer: str, end_id: int, capacity: int, batches: Batches) -> Batche
             "piece": numbers.astype(np.int32),
             "start": numbers * capacity,
             "length": lengths,
-            "ids": pack(ids, offsets_of(lengths)),
+            "ids": pack(ids.astype(f"<u{id_bytes}", copy=False), offsets_of(lengths)),
         })

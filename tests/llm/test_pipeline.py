@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -31,7 +32,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, plain_ids):
     assert [row.text for row in cut] == [texts[0], texts[3], prose(4, 100), texts[6]]
     assert Counter(row.source for row in mixed for _ in words_of(row.text)) == {"a": 814, "b": 326}
     assert all(row.n_chars == len(row.text) and row.kept == "extra" for row in cut + mixed)
-    assert sum(row.length for row in packed) == sum(len(plain_ids(row.text)) for row in mixed)
+    packed_ids = [np.frombuffer(row.ids, "<u2").tolist() for row in packed]
+    assert sorted(packed_ids) == sorted(plain_ids(row.text) for row in mixed)
 
 
 @pytest.mark.parametrize(
