@@ -9,7 +9,7 @@ The last packs every row, since the mix repeats documents on purpose. An empty t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import one_per_id
+from skyledger.llm.frames import columns_of, one_per_id
 from skyledger.llm.host_rules import judge_documents
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.packing import pack_pieces, token_pieces
@@ -37,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     docs = one_per_id(docs, prefer=["text", "source"])
     removed = F.col("n_removed_words")
     cleaned = remove_repeated_passages(docs).where((removed == 0) | (removed < F.col("n_words")))
-    return _with_lengths(cleaned.select("doc_id", "text").join(docs.drop("text"), "doc_id").select(*docs.columns))
+    return _with_lengths(cleaned.select("doc_id", "text").join(docs.drop("text"), "doc_id").select(*columns_of(docs)))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rejected ids are stored first, so Spark knows their size and spares the texts a shuffle if they are few."""
     rejected = materialize(verdicts.where(~F.col("kept")).select("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(rejected, "doc_id", "left_anti").select(*columns_of(docs))
 
 
 def _with_lengths(docs: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text(), *more)
 
 
+def columns_of(rows: DataFrame) -> list[Column]:
+    """A table's columns by name, whatever characters these have."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+
+
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", prefer: Sequence[str] = ("text",)) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep the greatest in ``prefer``.
 

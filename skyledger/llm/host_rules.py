@@ -40,6 +40,7 @@ def judge_documents(documents: DataFrame, origin: str = "source", rules: Rules =
     ``failed_rules``, ``base_failed`` (too short or too repetitive, as a null or empty text is), the ``host`` with
     its ``host_failure_rate`` and ``host_blocked``, and ``kept``: no rule failed and the host is not blocked.
     A value exactly at a limit passes. Documents without a host are judged by their own text alone.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     measured = materialize(_measure(texts_of(documents, host_of(F.col(origin)).alias("host")), rules.repeat_window))
     failures = _failures(rules)

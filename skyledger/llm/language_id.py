@@ -42,6 +42,8 @@ class LanguageProfiles:
 
         The score falls from 1, for equal ranks, to 0, for no shared n-gram. A tie goes to the language that
         sorts first. A text without a letter, or any text if no language was learned, gets "und" and 0.
+        So does a null text. Repeated rows and null ids are identified like any other.
+        Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
         """
         identify = partial(_identify, self, min(document_grams, self.size))
         return map_batches(texts_of(documents), identify, "doc_id long, lang_pred string, score double")

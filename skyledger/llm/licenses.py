@@ -54,6 +54,7 @@ def scan_licenses(documents: DataFrame, scan: Scan = Scan()) -> DataFrame:
     ``labels`` and ``score``, the best similarity, cover the notices too, and ``spans`` lists all finds.
     Without a find, as in a null or empty text, labels are empty, positions null and the score 0.
     Rows without an id are left out, and of rows that share one the greatest text is scanned.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     hits = _hits(one_per_id(texts_of(documents)), _template_grams(documents.sparkSession, scan))
     # The one shuffle carries only hits, and every later step groups within a document.

@@ -20,6 +20,7 @@ from skyledger.llm.batches import ranges, text_slices
 from skyledger.llm.frames import (
     Batches,
     collect_at_most,
+    columns_of,
     hash_section,
     map_batches,
     one_per_id,
@@ -102,11 +103,11 @@ class Mix:
         parts = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
         by_epoch = self.spans().groupBy("doc_id", "epoch")
         uses = by_epoch.agg(F.when(F.sum("n_words") < F.max("size"), parts).alias("parts"))
-        others = [name for name in self.corpus.columns if name != "text"]
+        others = columns_of(self.corpus.drop("text"))
         rows = self.corpus.select("doc_id", "text", F.struct(*others).alias("others")).join(uses, "doc_id")
         shortened = F.array_join(_cut_out(_joined_up(F.col("parts"))), "\n")
         text = F.when(F.col("parts").isNull(), F.col("text")).otherwise(shortened)
-        return rows.withColumn("text", text).select("others.*", "text").select(*self.corpus.columns)
+        return rows.withColumn("text", text).select("others.*", "text").select(*columns_of(self.corpus))
 
 
 def mix_sources(
@@ -120,6 +121,7 @@ def mix_sources(
     ``weights`` may be a function of the sources, which it gets in the order of their code points, null last.
     Null is a source like any other. A source without a weight gives nothing, nor does a null or empty text.
     Rows without an id are left out, and of rows that share one the greatest text and source count.
+    A text of any length is cut into blocks, other columns pass through, and an empty table gives no rows.
     Every shard draws over all sources; more than ``recipe.max_sources`` is an error.
     """
     spark = documents.sparkSession

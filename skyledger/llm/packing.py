@@ -33,6 +33,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
 
     A piece has ``doc_id``, its number ``piece``, its ``start`` in the document, ``length`` and ``ids``.
     A null or empty text is just the end id. Every row is a document, whatever its id: a mix repeats rows on purpose.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     Two ``id_bytes`` halve the data that packing moves; an id that does not fit is an error.
     """
     return map_batches(texts_of(documents), partial(_cut, tokenizer, end_id, capacity, id_bytes), _PIECE_SCHEMA)
@@ -42,7 +43,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there, replacing columns of those names.
 
     Every ``length`` must be from 1 to ``capacity``. Pieces of equal length are ordered by a hash of
-    the whole row, so the result does not depend on partitioning.
+    the whole row, so the result does not depend on partitioning. Repeated rows each get a place.
     """
     stored = materialize(pieces)
     length = F.when(F.col("length").between(1, capacity), F.col("length"))

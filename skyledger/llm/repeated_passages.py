@@ -73,6 +73,7 @@ def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages
     Words must agree exactly; the white space between them need not. A removed word takes the white space
     after it along. A null text comes back empty. Rows without an id are left out, and of rows that share
     one the greatest text counts.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = one_per_id(texts_of(documents))
     shared = _shared_seeds(texts, passages)

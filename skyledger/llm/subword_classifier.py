@@ -53,7 +53,9 @@ class SubwordModel:
     def classify(self, documents: DataFrame) -> DataFrame:
         """For each input row, its ``doc_id`` and the ``probabilities`` of the classes, from its text alone.
 
-        A text without words is the zero vector, so the bias decides.
+        Repeated rows and null ids are scored like any other. A null text, or one without words, is the
+        zero vector, so the bias decides.
+        Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
         """
         # The softmax layer is linear, so each embedding can pass through it once, ahead of the mean.
         row_logits = np.ascontiguousarray((self.embeddings @ self.weights).T)

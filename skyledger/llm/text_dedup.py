@@ -42,6 +42,7 @@ def near_duplicate_texts(
     compared by 64-bit hashes. A text with fewer words than a shingle is one shingle. A text without words,
     or a null one, links with nothing. Rows without an id are left out, and of rows that share one the
     greatest text counts. ``tile_rows`` bounds the work of a task and does not change the result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = one_per_id(texts_of(documents))
     schema = "doc_id long, n_shingles long, fingerprint binary, registers binary"

@@ -42,7 +42,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """Tokenize the documents, end each with ``end_id``, and write them to a folder that holds no corpus yet.
 
     A null or empty text is just the end id. Rows without an id are left out, and of rows that share
-    one the greatest text is written. A table without rows gives an empty index.
+    one the greatest text is written. Texts of any length are written whole, other columns are ignored,
+    and an empty table gives an empty index.
     """
     spark = documents.sparkSession
     shards = f"{absolute(spark, folder)}/shards"

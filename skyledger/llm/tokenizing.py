@@ -111,7 +111,9 @@ class _Lexicon:
     def _tokenize_plain(self, words: list[str]) -> pa.Array:
         (encoding,) = self._bare.encode_batch_fast([" ".join(words).lower()], add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE)
-        return pack(ids, np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1))
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        # A vocabulary that lacks a letter leaves a word without its end mark.
+        return pack(ids, np.append(0, ends)) if len(ends) == len(words) else self._tokenize_any(words)
 
     def _tokenize_any(self, words: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

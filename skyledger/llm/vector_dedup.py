@@ -41,7 +41,7 @@ def near_duplicate_vectors(
     No pair below ``min_cosine`` is linked, and a pair just at it is found with probability ``recall``.
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     neither do vectors of different lengths. Rows without an id are left out, and of rows that share one
-    the greatest vector counts.
+    the greatest vector counts. Other columns are ignored, and an empty table gives no rows.
     """
     given = embeddings.select(F.col("vec_id").cast("long"), F.col(vector).cast("array<double>").alias("vector"))
     rows = one_per_id(given, "vec_id", ["vector"])

@@ -13,7 +13,7 @@ SYLLABLES = "ka lo mi ru te sa no vi pe du".split()
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     "id row count size start length kept n_words words host score label group root seed spans parts others epoch "
-    "position offset rank ids piece _salt _section"
+    "position offset rank ids piece _salt _section row.text"
 ).split()
 
 

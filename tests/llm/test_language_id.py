@@ -41,6 +41,11 @@ def test_predictions_match_the_out_of_place_distance_by_brute_force(spark):
     assert [found[len(asked) - back].lang_pred for back in (4, 3, 2, 1)] == ["cc", "aa", "bb", "cc"]
 
 
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = corpus(spark, ["same words"] * 2, lang="zy")
+    assert {row[1:] for row in learn_profiles(twins).identify(twins).collect()} == {("y", 1.0)}
+
+
 def test_without_languages_every_row_is_undetermined(spark):
     learned = learn_profiles(corpus(spark, []))
     found = learned.identify(corpus(spark, ["text"] * 3, doc_id=[1, 1, None])).collect()

@@ -48,11 +48,13 @@ def test_copies_tight_and_loose_groups_and_chains_match_brute_force(spark, dimen
     assert sorted(map(tuple, found.collect())) == brute_force(vectors)
 
 
-def test_odd_vectors_link_with_nothing(spark):
+def test_odd_vectors_link_with_nothing_and_a_pair_at_the_limit_links(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     plain = [1.0, 2.0]
     rows = [*enumerate(odd), (20, plain), (20, plain), (21, [1e300, 2e300]), (22, [*plain, 0.0]), (None, plain)]
-    found = sorted(map(tuple, near_duplicate_vectors(table(spark, rows)).collect()))
+    rows += [(30, [-3.0, -4.0]), (31, [-4.0, -3.0])]
+    *found, first, second = sorted(map(tuple, near_duplicate_vectors(table(spark, rows), min_cosine=24 / 25).collect()))
+    assert (first, second) == ((30, 1, 30, True), (31, 1, 30, False))
     alone = [(number, 0, number, True) for number in range(len(odd))]
     assert found == [*alone, (20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True)]
     assert near_duplicate_vectors(table(spark, [])).isEmpty()
