@@ -282,7 +282,9 @@ def _parser() -> ArgumentParser:
     command("merge", _merge, _workspace_options, _amend_options).add_argument("--after", type=date.fromisoformat)
     command("settle", _settle, _workspace_options).add_argument("--name", default=IncrementalFact.name)
     command("compact", _compact, _workspace_options)
-    command("import-objects", _import_objects, _workspace_options).add_argument("uri")
+    takeover = command("import-objects", _import_objects, _workspace_options)
+    takeover.add_argument("uri")
+    takeover.add_argument("--inventory", help="Parquet table of path, size_bytes and last_modified, to spare listing")
     command("export-objects", _export_objects, _workspace_options, _export_options).add_argument("uri")
     export = command("export-database", _export_database, _workspace_options, _export_options)
     export.add_argument("--table", default="raw_observations")
