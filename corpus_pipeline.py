@@ -36,8 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out later copies of long passages, and drop documents that lose every word. A null text becomes empty."""
     docs = one_per_id(docs, prefer=["text", "source"])
     removed = F.col("n_removed_words")
-    cleaned = remove_repeated_passages(docs).where((removed == 0) | (removed < F.col("n_words")))
-    return _with_lengths(cleaned.select("doc_id", "text").join(docs.drop("text"), "doc_id").select(*columns_of(docs)))
+    cleaned = remove_repeated_passages(docs, carry=True).where((removed == 0) | (removed < F.col("n_words")))
+    return _with_lengths(cleaned.select("others.*", "text").select(*columns_of(docs)))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.shipping import ship_package
 from skyledger.sources.files import resolve
@@ -51,7 +52,7 @@ def one_per_id(rows: DataFrame, id_column: str = "doc_id", prefer: Sequence[str]
     return by_id.agg(F.max_by(F.struct("*"), F.struct(*prefer)).alias("row")).select("row.*")
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """Run a function of this package over each partition's Arrow batches."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)

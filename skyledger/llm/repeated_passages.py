@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm.batches import (
     offsets_of,
@@ -67,15 +68,17 @@ class Passages:
         return self.min_words - self.seed_words
 
 
-def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages()) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages(), carry: bool = False) -> DataFrame:
     """Each document's ``n_words``, ``n_repeated_words``, ``n_removed_words``, ``removed`` spans and remaining ``text``.
 
     Words must agree exactly; the white space between them need not. A removed word takes the white space
     after it along. A null text comes back empty. Rows without an id are left out, and of rows that share
     one the greatest text counts.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    With ``carry``, all columns but the text come back in the struct ``others``, which spares the caller a join.
     """
-    texts = one_per_id(texts_of(documents))
+    corpus = one_per_id(documents if carry else texts_of(documents))
+    texts = texts_of(corpus)
     shared = _shared_seeds(texts, passages)
     # Both joins below read this one shuffle of the texts.
     by_id = texts.repartition("doc_id")
@@ -84,7 +87,11 @@ def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages
     matches = map_batches(suffix_array, partial(_extend_matches, passages), _MATCH_SCHEMA)
     span = F.struct("start", "stop", "removed")
     spans = _across_parts(matches).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
-    return map_batches(by_id.join(spans, "doc_id", "left"), _cut, _CLEANED_SCHEMA)
+    marked, schema = by_id.join(spans, "doc_id", "left"), StructType.fromDDL(_CLEANED_SCHEMA)
+    if carry:
+        others = corpus.drop("text").select(F.col("doc_id").cast("long"), F.struct("*").alias("others"))
+        marked, schema = marked.join(others, "doc_id", "left"), schema.add("others", others.schema["others"].dataType)
+    return map_batches(marked, _cut, schema)
 
 
 def _shared_seeds(texts: DataFrame, passages: Passages) -> DataFrame:
@@ -247,6 +254,7 @@ def _cut(batches: Batches) -> Batches:
             "n_removed_words": _totals(owners, lengths, rows.num_rows),
             "removed": pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows.num_rows + 1)), spans),
             "text": pack(np.concatenate(np.split(data, gaps.ravel())[::2]), offsets_of(sizes)).view(pa.string()),
+            **({"others": rows["others"]} if "others" in rows.schema.names else {}),
         })
 
 
