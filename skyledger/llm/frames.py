@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from skyledger.sources.files import resolve
 Batches = Iterator[pa.RecordBatch]
 
 _SMALL_TABLE_BYTES = 64 << 20
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def across_cores(table: DataFrame) -> DataFrame:
@@ -53,9 +55,24 @@ def one_per_id(rows: DataFrame, id_column: str = "doc_id", prefer: Sequence[str]
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """Run a function of this package over each partition's Arrow batches."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """Run a function of this package over each partition's Arrow batches.
+
+    Batches of texts are held several times over outside the JVM's heap. So this limits their size for the
+    session, unless it has a limit of its own. No result depends on that.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, "4m")
+    return rows.mapInArrow(partial(_releasing_memory, function), schema)
+
+
+def _releasing_memory(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Hand freed memory back as the work goes on. A Python worker outlives its task and would keep its peak."""
+    for batch in function(batches):
+        yield batch
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def salted_join(rows: DataFrame, other: DataFrame, key: str, spread_by: Column) -> DataFrame:

@@ -19,8 +19,8 @@ from skyledger.llm.batches import as_bytes, pack, unpack
 from skyledger.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
-# Large slices spread the cost of looking up the remembered words.
-TOKENIZING_BYTES = 4 << 20
+# Large slices spread the cost of looking up the remembered words. This one takes a usual batch whole.
+TOKENIZING_BYTES = 5 << 20
 
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 4_000
