@@ -3,6 +3,9 @@
 A vector is rotated by three rounds of random signs and a fast Hadamard transform, and hashed to
 the signed axis that it is then closest to. A table's bucket joins several such hashes. Besides its
 own bucket, a vector probes those in which one hash is its second-closest axis.
+
+The signs of further rotated components make a short signature. Two vectors differ in each sign with
+a chance of their angle over pi (Charikar, 2002), which tells most strangers in a bucket apart.
 """
 
 import math
@@ -13,6 +16,11 @@ import numpy as np
 
 from skyledger.llm.words import scramble
 
+SIGNATURE_WORDS = 2
+
+_SIGNS = 64 * SIGNATURE_WORDS
+# The share of the allowed misses that falls to the signatures. The tables get the rest.
+_SIGNATURE_MISSES = 0.1
 _ROTATION_ROUNDS = 3
 _LEAST_WIDTH = 32
 _TRIAL_PAIRS = 2000
@@ -21,45 +29,62 @@ _BUCKETS_PER_VECTOR = 8
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """``tables`` independent tables, whose buckets each join ``hashes`` hashes."""
+    """``tables`` independent tables, whose buckets each join ``hashes`` hashes.
+
+    Vectors that meet in a bucket are candidates if their signatures differ in at most ``max_flips`` signs.
+    """
 
     tables: int
     hashes: int
     seed: int = 0
+    max_flips: int = _SIGNS
 
     @classmethod
     def tuned(cls, vectors: int, dimensions: int, min_cosine: float, recall: float, seed: int = 0) -> Self:
         """Enough hashes that unrelated vectors rarely meet, and enough tables to find pairs at ``min_cosine``.
 
-        How often one table finds such a pair is measured on random pairs. Closer pairs are found more often.
+        How often one table finds such a pair is measured on random pairs, and taken three standard errors
+        lower. Closer pairs are found more often.
         """
         hashes = math.ceil(math.log(_BUCKETS_PER_VECTOR * max(vectors, 1), 2 * _width(dimensions)))
         one_table = cls(1, hashes, seed)
         first, second = (one_table.buckets(side)[:, 0] for side in _random_pairs(_width(dimensions), min_cosine))
         found = (first == second[:, :1]).any(axis=1) | (second == first[:, :1]).any(axis=1)
-        chance = (found.sum() + 1) / (len(found) + 2)
-        return replace(one_table, tables=math.ceil(math.log(1 - recall, 1 - chance)))
+        chance = max(found.mean() - 3 * found.std() / math.sqrt(len(found)) - 1 / len(found), 1 / len(found))
+        tables = math.ceil(math.log((1 - _SIGNATURE_MISSES) * (1 - recall), 1 - chance))
+        return replace(one_table, tables=tables, max_flips=_most_flips(min_cosine, _SIGNATURE_MISSES * (1 - recall)))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each row and table, the key of its own bucket and then those of the buckets that it probes."""
-        count, dimensions = vectors.shape
-        padded = np.zeros((_width(dimensions), count), np.float32)
-        padded[:dimensions] = vectors.T
+        (count, dimensions), columns = vectors.shape, self._dense_columns(vectors)
         keys = np.empty((count, self.tables, 1 + self.hashes), np.uint64)
         for table in range(self.tables):
-            terms = [self._terms(padded, [self.seed, dimensions, table, number]) for number in range(self.hashes)]
+            terms = [self._terms(columns, [self.seed, dimensions, table, number]) for number in range(self.hashes)]
             closest, second = np.stack(terms, axis=-1)
             own = closest.sum(axis=1, keepdims=True)
             keys[:, table] = np.hstack([own, own - closest + second])
         return keys.view(np.int64)
 
+    def signatures(self, vectors: np.ndarray) -> np.ndarray:
+        """For each row, ``SIGNATURE_WORDS`` numbers with a sign in each bit, from rotations that no table uses."""
+        columns = self._dense_columns(vectors)
+        random = np.random.default_rng([self.seed, vectors.shape[1], self.tables])
+        signs = np.vstack([_rotated(columns, random) < 0 for _ in range(0, _SIGNS, len(columns))])[:_SIGNS]
+        return np.ascontiguousarray(np.packbits(signs, axis=0).T).view("<i8")
+
+    def _dense_columns(self, vectors: np.ndarray) -> np.ndarray:
+        """Each row as a padded column, rotated twice. One rotation alone leaves a sparse vector far from random."""
+        count, dimensions = vectors.shape
+        padded = np.zeros((_width(dimensions), count), np.float32)
+        padded[:dimensions] = vectors.T
+        random = np.random.default_rng(self.seed)
+        return _rotated(_rotated(padded, random), random)
+
     @staticmethod
     def _terms(columns: np.ndarray, seed: list[int]) -> np.ndarray:
         """What the closest and the second-closest axis of each column add to a bucket's key."""
         random = np.random.default_rng(seed)
-        width, count = columns.shape
-        for signs in random.choice(np.float32([-1, 1]) / math.sqrt(width), (_ROTATION_ROUNDS, width, 1)):
-            columns = hadamard(columns * signs)
+        columns, count = _rotated(columns, random), columns.shape[1]
         closeness, everyone = np.abs(columns), np.arange(count)
         corners = np.empty((2, count), np.uint64)
         for corner in corners:
@@ -79,6 +104,20 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns
 
 
+def _rotated(columns: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    width = len(columns)
+    for signs in random.choice(np.float32([-1, 1]) / math.sqrt(width), (_ROTATION_ROUNDS, width, 1)):
+        columns = hadamard(columns * signs)
+    return columns
+
+
+def _most_flips(cosine: float, miss_chance: float) -> int:
+    """The number of differing signs that a pair at this cosine exceeds with at most this chance."""
+    flip = math.acos(cosine) / math.pi
+    chances = [math.comb(_SIGNS, flips) * flip**flips * (1 - flip) ** (_SIGNS - flips) for flips in range(_SIGNS + 1)]
+    return next(flips for flips in range(_SIGNS + 1) if sum(chances[flips + 1 :]) <= miss_chance)
+
+
 def _width(dimensions: int) -> int:
     return max(_LEAST_WIDTH, 1 << (dimensions - 1).bit_length())
 
