@@ -4,9 +4,10 @@ A group of copies may be huge, so the vectors of a crowded bucket are first bund
 mean. Those within half the linking angle of it form a *clique*, since they all link with each other,
 and those somewhat further out a *halo*. Every other vector is a clique of one.
 
-Candidates are pairs of bundles. For most, the triangle inequality shows from the centres alone that
-all pairs of members link, or none. The rest, and each halo with itself, are multiplied out in blocks
-of bounded size, which yield a count and a component for each vector and never a list of pairs.
+Candidates are pairs of bundles, and ``bucket_search`` finds them without moving a vector. For most,
+the triangle inequality shows from the centres alone that all pairs of members link, or none. The rest,
+and each halo with itself, are multiplied out in blocks of bounded size, which yield a count and a
+component for each vector and never a list of pairs.
 """
 
 import math
@@ -17,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.bucket_search import candidate_pairs
 from skyledger.llm.cross_polytope import CrossPolytopeHash
 from skyledger.llm.frames import Batches, map_batches, one_per_id
 from skyledger.operators.components import connected_components
 from skyledger.operators.frames import union_all
 from skyledger.operators.joins import join_hot_keys, shuffled
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, materialized
 
 # Far more than an arc cosine can be off by. Angles this close to a limit are left to the exact cosine.
 _ANGLE_SLACK = 1e-5
@@ -48,12 +50,12 @@ def near_duplicate_vectors(
     by_length = rows.where(F.size("vector") > 0).groupBy(F.size("vector").alias("length")).count()
     count, length = by_length.agg(F.sum("count"), F.max_by("length", F.struct("count", "length"))).first()
     hashing = CrossPolytopeHash.tuned(count or 0, length or 1, min_cosine, recall, seed)
-    schema = "vec_id long, vector array<double>, norm double, buckets array<long>"
-    hashed = materialize(map_batches(rows.where(F.size("vector") > 0), partial(_hash, hashing), schema))
-
+    schema = "vec_id long, vector array<double>, norm double, buckets array<long>, signature array<long>"
     link_angle = math.acos(min_cosine)
-    members, bundles = _bundled(hashed, hashing, link_angle)
-    pairs = materialize(_reaching(_candidates(members, hashing), bundles, link_angle))
+    with materialized(map_batches(rows.where(F.size("vector") > 0), partial(_hash, hashing), schema)) as hashed:
+        members, bundles = _bundled(hashed, hashing, link_angle)
+
+    pairs = materialize(_reaching(candidate_pairs(members, hashing), bundles, link_angle))
     halos = bundles.where(~F.col("is_clique")).select(F.col("bundle").alias("left"), F.col("bundle").alias("right"))
     whole, unsure = pairs.where("all_link"), pairs.where(~F.col("all_link")).select("left", "right").union(halos)
     partly = materialize(_multiplied_out(unsure, members, min_cosine))
@@ -86,10 +88,10 @@ def _crowds(hashed: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
     """The vectors that lie in a crowded bucket of some table, each with the fullest such bucket as its ``crowd``."""
     homes = F.filter("buckets", lambda _, place: place % (hashing.hashes + 1) == 0)
     residents = hashed.select("vec_id", F.explode(homes).alias("crowd"))
-    crowds = residents.groupBy("crowd").count().where(F.col("count") > _CROWD)
+    crowds = materialize(residents.groupBy("crowd").count().where(F.col("count") > _CROWD))
     fullest = F.max(F.struct("count", "crowd"))["crowd"].alias("crowd")
-    chosen = join_hot_keys(shuffled(residents), crowds, "crowd").groupBy("vec_id").agg(fullest)
-    return hashed.drop("buckets").join(chosen, "vec_id")
+    chosen = materialize(residents.join(crowds, "crowd").groupBy("vec_id").agg(fullest))
+    return hashed.select("vec_id", "vector", "norm").join(chosen, "vec_id")
 
 
 def _centres(crowded: DataFrame) -> DataFrame:
@@ -115,7 +117,8 @@ def _bundled(hashed: DataFrame, hashing: CrossPolytopeHash, link_angle: float) -
     extents = near.groupBy("crowd", "is_clique").agg(
         F.min("vec_id").alias("bundle"), F.count("*").alias("size"), F.max("angle").alias("radius")
     )
-    bundled = join_hot_keys(near, extents, ["crowd", "is_clique"]).drop("angle")
+    # Stored first, so that Spark knows their size and spares all other vectors a shuffle if the bundled are few.
+    bundled = materialize(join_hot_keys(near, extents, ["crowd", "is_clique"]).drop("angle"))
     placed = hashed.join(bundled, "vec_id", "left").withColumn("bundle", F.coalesce("bundle", "vec_id"))
     node = F.when(F.col("is_clique"), F.col("bundle")).otherwise(F.col("vec_id"))
     members = materialize(placed.fillna({"is_clique": True, "size": 1, "radius": 0.0}).withColumn("node", node))
@@ -126,21 +129,11 @@ def _bundled(hashed: DataFrame, hashing: CrossPolytopeHash, link_angle: float) -
     return members, bundles.select("bundle", "centre", "radius", "size", "is_clique")
 
 
-def _candidates(members: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
-    """The pairs of bundles in which a member of one probes the bucket of a member of the other."""
-    visits = members.select("bundle", F.posexplode("buckets").alias("place", "bucket"))
-    is_home = F.bool_or(F.col("place") % (hashing.hashes + 1) == 0)
-    entries = visits.groupBy("bucket", "bundle").agg(is_home.alias("is_home"))
-    residents = entries.where("is_home").select("bucket", F.col("bundle").alias("resident"))
-    met = shuffled(entries).join(residents, "bucket").where(F.col("bundle") != F.col("resident"))
-    pair = F.least("bundle", "resident").alias("left"), F.greatest("bundle", "resident").alias("right")
-    return met.select(*pair).distinct()
-
-
 def _reaching(candidates: DataFrame, bundles: DataFrame, link_angle: float) -> DataFrame:
     """The candidates that are close enough for some members to link, and whether they are cliques that ``all_link``."""
+    involved = bundles.join(_sides(candidates), "bundle", "left_semi")
     for side in ("left", "right"):
-        own = bundles.select(F.col("bundle").alias(side), F.struct("*").alias(f"{side}_bundle"))
+        own = involved.select(F.col("bundle").alias(side), F.struct("*").alias(f"{side}_bundle"))
         candidates = join_hot_keys(candidates, own, side)
     left, right = F.col("left_bundle"), F.col("right_bundle")
     # Behind a generator the angle is computed once, and not again for each use.
@@ -155,12 +148,16 @@ def _reaching(candidates: DataFrame, bundles: DataFrame, link_angle: float) -> D
     )
 
 
+def _sides(pairs: DataFrame) -> DataFrame:
+    """Each ``bundle`` that is in some pair. They are stored, so that a join with them is planned by their true size."""
+    return materialize(pairs.select(F.explode(F.array("left", "right")).alias("bundle")).distinct())
+
+
 def _multiplied_out(pairs: DataFrame, members: DataFrame, min_cosine: float) -> DataFrame:
     """For each pair of blocks and each vector with ``links`` in it, the least node that they reach, as ``root``."""
-    involved = pairs.select(F.explode(F.array("left", "right")).alias("bundle")).distinct()
     block_count = F.ceil(F.col("size") * F.greatest(F.size("vector"), F.lit(32)) / _NUMBERS_PER_BLOCK)
     blocks = materialize(
-        join_hot_keys(members, involved, "bundle")
+        members.join(_sides(pairs), "bundle", "left_semi")
         .groupBy("bundle", F.pmod(F.xxhash64("vec_id"), block_count).alias("number"))
         .agg(F.collect_list(F.struct("vec_id", "node", "vector", "norm")).alias("block"))
     )
@@ -195,6 +192,7 @@ def _hash_alike(hashing: CrossPolytopeHash, rows: pa.RecordBatch) -> pa.RecordBa
         "vector": _lists(vectors),
         "norm": np.linalg.norm(vectors, axis=1),
         "buckets": _lists(hashing.buckets(vectors)),
+        "signature": _lists(hashing.signatures(vectors)),
     })
 
 

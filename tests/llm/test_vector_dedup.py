@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import queries
+from skyledger.llm.bucket_search import candidate_pairs
 from skyledger.llm.cross_polytope import CrossPolytopeHash, hadamard
 from skyledger.llm.vector_dedup import near_duplicate_vectors
 from skyledger.operators.frames import small_frame
@@ -34,6 +35,29 @@ def test_a_larger_corpus_gets_finer_buckets_and_more_tables():
     assert small.hashes < large.hashes and small.tables < large.tables < 100
 
 
+@pytest.mark.parametrize("dimensions", [2, 5, 64, 300])
+def test_buckets_and_signatures_together_reach_the_recall_at_the_limit(dimensions):
+    frames = np.linalg.qr(np.random.default_rng(1).normal(size=(5000, dimensions, 2))).Q
+    first, second = frames @ [1, 0], frames @ [0.95, math.sqrt(1 - 0.95**2)]
+    hashing = CrossPolytopeHash.tuned(10**4, dimensions, 0.95, 0.99)
+    own, other = hashing.buckets(first), hashing.buckets(second)
+    met = ((own == other[..., :1]) | (other == own[..., :1])).any(axis=(1, 2))
+    flips = np.bitwise_count((hashing.signatures(first) ^ hashing.signatures(second)).view(np.uint64)).sum(axis=1)
+    assert (met & (flips <= hashing.max_flips)).mean() >= 0.99
+
+
+@pytest.mark.parametrize("tile_rows", [37, 512])
+def test_a_bucket_of_strangers_yields_only_its_close_pairs(spark, tile_rows):
+    vectors = np.random.default_rng(2).normal(size=(300, 64))
+    vectors[[100, 200, 201]] = vectors[[0, 1, 1]] + 0.2 * vectors[[100, 200, 201]]
+    hashing = CrossPolytopeHash.tuned(len(vectors), 64, 0.95, 0.9999)
+    bundles = [200 if number == 201 else number for number in range(len(vectors))]
+    signatures = hashing.signatures(vectors).tolist()
+    rows = [(bundle, bundles.count(bundle), [7], signature) for bundle, signature in zip(bundles, signatures)]
+    members = small_frame(spark, rows, "bundle long, size long, buckets array<long>, signature array<long>")
+    assert sorted(map(tuple, candidate_pairs(members, hashing, tile_rows).collect())) == [(0, 100), (1, 200)]
+
+
 @pytest.mark.parametrize("dimensions", [5, 64])
 def test_copies_tight_and_loose_groups_and_chains_match_brute_force(spark, dimensions):
     random = np.random.default_rng(dimensions)
