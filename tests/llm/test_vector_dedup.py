@@ -67,7 +67,8 @@ def test_copies_tight_and_loose_groups_and_chains_match_brute_force(spark, dimen
     ]
     chain = random.normal(size=dimensions) + np.cumsum(0.25 * random.normal(size=(30, dimensions)), axis=0)
     fringe = groups[1][0] + 0.32 * random.normal(size=(20, dimensions))
-    vectors = random.permutation(np.vstack([*groups, chain, fringe]))
+    narrow_cone = random.normal(size=dimensions) + 0.4 * random.normal(size=(300, dimensions))
+    vectors = random.permutation(np.vstack([*groups, chain, fringe, narrow_cone]))
     found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), recall=1 - 1e-7)
     assert sorted(map(tuple, found.collect())) == brute_force(vectors)
 
