@@ -61,12 +61,16 @@ class IncrementalFact:
     def publish_view(self) -> None:
         """Offer ``read`` to SQL users under the fact's name. The view follows all later changes."""
         columns = ", ".join(_PUBLISHED_COLUMNS)
-        query = f"SELECT {columns} FROM {self.settled.relation()} old"
-        if self._amended_periods():
+        query = settled = f"SELECT {columns} FROM {self.settled.relation()} old"
+        if amended := self._amended_periods():
             amendments = self.amendments.relation()
             same_day = " AND ".join(f"old.{name} <=> new.{name}" for name in STATION_DAY)
-            query += f" ANTI JOIN {amendments} new ON {same_day}"
-            query += f" UNION ALL SELECT {columns} FROM {amendments} WHERE NOT is_deleted"
+            periods = ", ".join(f"DATE '{period}'" for period in sorted(amended))
+            query = " UNION ALL ".join([
+                f"{settled} WHERE {_PERIOD} IS NULL OR {_PERIOD} NOT IN ({periods})",
+                f"{settled} ANTI JOIN {amendments} new ON {same_day} WHERE {_PERIOD} IN ({periods})",
+                f"SELECT {columns} FROM {amendments} WHERE NOT is_deleted",
+            ])
         self.workspace.warehouse.publish_view(self.name, query)
 
     def rebuild(self, raw: DataFrame) -> None:
