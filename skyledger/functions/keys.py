@@ -26,5 +26,16 @@ def dimension_key(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), surrogate_key(column))
 
 
+def surrogate_key_sql(*columns: str) -> str:
+    """``surrogate_key`` for a stored view."""
+    fields = ", ".join(f"coalesce(CAST({name} AS string), '{NULL_FIELD}')" for name in columns)
+    return f"md5(concat_ws('{FIELD_SEPARATOR}', {fields}))"
+
+
+def dimension_key_sql(column: str) -> str:
+    """``dimension_key`` for a stored view."""
+    return f"CASE WHEN {column} IS NOT NULL THEN {surrogate_key_sql(column)} END"
+
+
 def object_key(station: str, day: str) -> Column:
     return F.format_string(OBJECT_KEY_FORMAT, F.col(station), F.col(day).cast("string"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.feed import STATION_DAY, WEATHER
+from skyledger.functions.keys import dimension_key_sql, surrogate_key_sql
 from skyledger.models.staging import has_readings, stage_days
 from skyledger.models.star import with_keys
 from skyledger.operators.frames import is_one_of
@@ -18,9 +19,15 @@ from skyledger.sources.partitioned import Days, PartitionedTable
 MEASURES = list(WEATHER.measures.values())
 
 _PERIOD = "period_start"
-_PUBLISHED_COLUMNS = ["observation_key", "station_key", "date_key", *STATION_DAY, *MEASURES]
+_VIEW_COLUMNS = [
+    f"{surrogate_key_sql(*STATION_DAY)} AS observation_key",
+    f"{dimension_key_sql(WEATHER.entity)} AS station_key",
+    f"{dimension_key_sql(WEATHER.day)} AS date_key",
+    *STATION_DAY,
+    *MEASURES,
+]
 _SCHEMA = (
-    "observation_key string, station_key string, date_key string, station_id string, observation_date date, "
+    "station_id string, observation_date date, "
     + "".join(f"{measure} {WEATHER.value_type}, " for measure in MEASURES)
     + f"has_other_readings boolean, is_deleted boolean, {_PERIOD} date"
 )
@@ -36,7 +43,8 @@ class IncrementalFact:
     start earlier are kept as amendments, which override the settled rows on reading until ``settle``.
 
     The extra column ``has_other_readings`` tells whether a day keeps its row when its last measure
-    is withdrawn, which spares a merge from reading the raw history.
+    is withdrawn, which spares a merge from reading the raw history. The three keys are hashes of the
+    station and date, and several times the size of the rest of a row, so they are derived on reading.
     """
 
     workspace: Workspace
@@ -56,11 +64,11 @@ class IncrementalFact:
         return self.settled.is_written() and not self.settled.is_unfinished()
 
     def read(self) -> DataFrame:
-        return self._current().select(*_PUBLISHED_COLUMNS)
+        return with_keys(self._current().select(*STATION_DAY, *MEASURES))
 
     def publish_view(self) -> None:
         """Offer ``read`` to SQL users under the fact's name. The view follows all later changes."""
-        columns = ", ".join(_PUBLISHED_COLUMNS)
+        columns = ", ".join(_VIEW_COLUMNS)
         query = settled = f"SELECT {columns} FROM {self.settled.relation()} old"
         if amended := self._amended_periods():
             amendments = self.amendments.relation()
@@ -124,7 +132,7 @@ class IncrementalFact:
             self.publish_view()
 
     def _fold(self, periods: Days, changes: DataFrame) -> None:
-        self.settled.replace(changes.select(*STATION_DAY, _PERIOD), changes.where(~F.col("is_deleted")), periods)
+        self.settled.merge(changes, F.col("is_deleted"), periods)
 
     def _amended_periods(self) -> set[date | None]:
         return self.amendments.dates_of(self.amendments.read()) if self.amendments.is_written() else set()
@@ -145,7 +153,7 @@ class IncrementalFact:
 
 def _stored_rows(days: DataFrame) -> DataFrame:
     is_deleted = (~has_readings()).alias("is_deleted")
-    return with_keys(days).select(*_PUBLISHED_COLUMNS, "has_other_readings", is_deleted, _PERIOD)
+    return days.select(*STATION_DAY, *MEASURES, "has_other_readings", is_deleted, _PERIOD)
 
 
 def _override(older: DataFrame, newer: DataFrame) -> DataFrame:

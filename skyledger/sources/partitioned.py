@@ -4,7 +4,7 @@ from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import distinct_dates, is_one_of, small_frame
@@ -117,10 +117,7 @@ class PartitionedTable:
         """Make ``rows`` the whole content of the given partitions. A failed write changes nothing."""
         if not days:
             return
-        # A row of any other date would replace all the rows that its partition holds.
-        stray = F.raise_error(f"A row's {self.partition} is not among those being written.")
-        checked = F.when(is_one_of(self.partition, days), F.col(self.partition)).otherwise(stray)
-        content = self._clustered(rows.withColumn(self.partition, checked))
+        content = self._clustered(self._confined(rows, days))
         files.overwrite_partitions(content, self.path, self.partition, map(self._folder, days))
 
     def clear(self, days: Days) -> None:
@@ -141,6 +138,33 @@ class PartitionedTable:
         kept = anti_join(self.read(days), keys)
         self.overwrite_dates(days, kept.unionByName(rows.select(*kept.columns)))
 
+    def merge(self, changes: DataFrame, is_removal: Column, days: Days) -> None:
+        """Let ``changes``, which lie in ``days``, replace or remove the stored rows that they equal in ``order``.
+
+        One shuffle both matches the rows and lays out the files, where ``replace`` takes two once its
+        keys are too many to broadcast. It suits tables with few rows per key. ``changes`` is evaluated twice.
+        """
+        if not days:
+            return
+        keys, is_change = [self.partition, *self.order], F.col("is_change")
+        stored = self.read(days).withColumn("is_change", F.lit(False))
+        given = self._confined(changes, days).to(self._no_rows().schema).withColumn("is_change", F.lit(True))
+        content = (
+            stored.unionByName(given)
+            .repartitionByRange(*keys)
+            .withColumn("is_changed", F.max(is_change).over(Window.partitionBy(*keys)))
+            .where(F.when(is_change, ~is_removal).otherwise(~F.col("is_changed")))
+            .drop("is_change", "is_changed")
+            .sortWithinPartitions(*keys)
+        )
+        files.overwrite_partitions(content, self.path, self.partition, map(self._folder, days))
+
+    def _confined(self, rows: DataFrame, days: Days) -> DataFrame:
+        # A row of any other date would replace all the rows that its partition holds.
+        stray = F.raise_error(f"A row's {self.partition} is not among those being written.")
+        checked = F.when(is_one_of(self.partition, days), F.col(self.partition)).otherwise(stray)
+        return rows.withColumn(self.partition, checked)
+
     def _origin(self) -> str:
         return files.read_note(self.spark, f"{self.path}/{_ORIGIN_NOTE}")
 

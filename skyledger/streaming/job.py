@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import passing_folder
 from skyledger.session import with_settings
+from skyledger.sizing import bounded_tasks
 from skyledger.sources import files
 
 # No row is ever too late to count, so state is never evicted and must be able to outgrow the heap.
@@ -81,7 +82,7 @@ def replay(
     """
     spark, delivery_count = table.sparkSession, sum(deliveries_per_run)
     numbered = _with_delivery(table, F.col(job.arrival) if order is None else order, delivery_count)
-    with passing_folder(spark, "replay") as folder:
+    with bounded_tasks(table), passing_folder(spark, "replay") as folder:
         numbered.write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/waiting", partitionBy="delivery")
         numbers = iter(range(delivery_count))
         for run_length in deliveries_per_run:

@@ -9,9 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import scratch, sizing
+from skyledger.models import star
+from skyledger.models.staging import stage_days
 from skyledger.plans import history
-from skyledger.queries import snapshot
-from tests.builders import body, day, stations
+from skyledger.plans.merge import IncrementalFact
+from skyledger.plans.workspace import Workspace
+from skyledger.queries import snapshot, streams
+from skyledger.sources import files
+from tests.builders import body, day, raw, rows_of, stations
+from tests.comparison import plan_of
 
 FILES = 40
 
@@ -77,3 +83,26 @@ def test_a_history_reads_its_stored_pages_back_a_few_at_a_time(spark, workspace,
     assert history.extract_history(workspace, OnePage(), listed, day(1), day(1)).landed == 250
     (pages,) = footers(stored[0])
     assert [pages.row_group(number).num_rows for number in range(pages.num_row_groups)] == [100, 100, 50]
+
+
+def test_a_replay_deals_its_table_over_bounded_tasks(session, tables):
+    with stage_widths(session) as widths:
+        assert streams.stream_fact_wide_upsert(session, tables).count() == 100
+    assert FILES in widths
+
+
+def test_changes_reach_the_fact_in_one_shuffle_that_carries_no_keys(session, monkeypatch):
+    def recorded(rows, *where):
+        plans.append(plan_of(rows))
+        write(rows, *where)
+
+    rows = [("A", 1, "TMAX", 1, 1), (None, 1, "TMAX", 2, 1), ("B", None, "TMAX", 3, 1), ("C", 2, "TMAX", 4, 1)]
+    revisions = [("A", 1, "TMAX", 9999, 2), (None, 1, "TMAX", 5, 2), ("B", None, "TMAX", 6, 2), ("D", 2, "TMAX", 7, 2)]
+    fact, plans, write = IncrementalFact(Workspace.scratch(session)), [], files.overwrite_partitions
+    fact.rebuild(raw(session, *rows))
+    monkeypatch.setattr(files, "overwrite_partitions", recorded)
+    fact.apply(scratch.materialize(stage_days(raw(session, *revisions))))
+
+    assert [(plan.count("Exchange "), "md5" in plan) for plan in plans] == [(1, False)]
+    expected = rows_of(star.fact(raw(session, *rows, *revisions)))
+    assert rows_of(fact.read()) == rows_of(fact.workspace.warehouse.read(fact.name)) == expected
