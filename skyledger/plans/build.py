@@ -21,6 +21,7 @@ from skyledger.plans.gate import Checks, Layer
 from skyledger.plans.release import Build, Release, Tables
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import materialize, materialized
+from skyledger.sizing import bounded_tasks
 from skyledger.sources.object_tree import list_files
 from skyledger.sources.stores import publish_all
 
@@ -49,7 +50,8 @@ def build_star(workspace: Workspace, source: DataFrame, feed: Feed = WEATHER, ch
     Raises:
         JobFailed: If a check fails at the gate.
     """
-    return _WarehouseRelease(source, feed, workspace.warehouse, workspace.reports).run(checks)
+    with bounded_tasks(source):
+        return _WarehouseRelease(source, feed, workspace.warehouse, workspace.reports).run(checks)
 
 
 def build_quarantined(workspace: Workspace) -> Build:

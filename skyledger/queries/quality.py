@@ -14,6 +14,8 @@ from skyledger.plans.errors import JobFailed
 from skyledger.plans.gate import Checks
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import snapshot
+from skyledger.scratch import materialize
+from skyledger.sizing import bounded_tasks
 from skyledger.sources.tables import read_table
 
 # The input columns that ought to identify a row of their table.
@@ -53,11 +55,14 @@ def quality_report_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table after quarantining bad rows and building from the rest behind the gate."""
-    build = build_quarantined(snapshot.clone(spark, data_dir, raw=True))
-    return union_all(
+    workspace = snapshot.clone(spark, data_dir, raw=True)
+    build = build_quarantined(workspace)
+    sizes = union_all(
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in build.tables.items()
     )
+    with bounded_tasks(workspace.raw.read()):
+        return materialize(sizes)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,10 @@ def overwrite_partitions(rows: DataFrame, root: str, column: str, folders: Itera
     """
     spark = rows.sparkSession
     before = {folder: first_data_file(spark, folder) for folder in folders}
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(root, mode="overwrite", partitionBy=column)
+    # Snappy, Spark's default, cannot shrink hexadecimal keys at all.
+    codec = spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    writer = rows.write.options(partitionOverwriteMode="dynamic", compression=codec)
+    writer.parquet(root, mode="overwrite", partitionBy=column)
 
     # Spark passes over a partition that gets no rows.
     for folder, first_file in before.items():

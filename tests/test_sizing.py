@@ -14,7 +14,7 @@ from skyledger.models.staging import stage_days
 from skyledger.plans import history
 from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.workspace import Workspace
-from skyledger.queries import snapshot, streams
+from skyledger.queries import quality, snapshot, streams
 from skyledger.sources import files
 from tests.builders import body, day, raw, rows_of, stations
 from tests.comparison import plan_of
@@ -106,3 +106,18 @@ def test_changes_reach_the_fact_in_one_shuffle_that_carries_no_keys(session, mon
     assert [(plan.count("Exchange "), "md5" in plan) for plan in plans] == [(1, False)]
     expected = rows_of(star.fact(raw(session, *rows, *revisions)))
     assert rows_of(fact.read()) == rows_of(fact.workspace.warehouse.read(fact.name)) == expected
+
+
+def test_a_quarantined_build_cleans_in_bounded_tasks_for_its_checks_its_fact_and_its_counts(session, tables):
+    with stage_widths(session) as widths:
+        sizes = dict(quality.warehouse_build_quarantined(session, tables).collect())
+    assert (sizes["accepted"], sizes[star.STAGING], sizes[star.FACT]) == (4 * FILES, 100, 100)
+    assert sum(width >= FILES for width in widths) >= 4
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(session, chosen, used):
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    (footer,) = footers(Workspace.scratch(session).gold.publish("numbers", session.range(0, 9, numPartitions=1)))
+    assert footer.row_group(0).column(0).compression == used
