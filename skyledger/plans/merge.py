@@ -14,6 +14,7 @@ from skyledger.operators.frames import is_one_of
 from skyledger.operators.joins import anti_join, same_keys, semi_join
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import materialized
+from skyledger.sizing import bounded_tasks
 from skyledger.sources.partitioned import Days, PartitionedTable
 
 MEASURES = list(WEATHER.measures.values())
@@ -88,7 +89,8 @@ class IncrementalFact:
     def replace(self, days: DataFrame) -> None:
         """Replace the fact with the given rows of ``stage_days``. A failed write changes nothing."""
         self.settle()
-        self.settled.overwrite(_stored_rows(self._with_period(days).where(has_readings())))
+        with bounded_tasks(days):
+            self.settled.overwrite(_stored_rows(self._with_period(days).where(has_readings())))
         self.publish_view()
 
     def merge(self, raw: DataFrame, after: date) -> DataFrame:

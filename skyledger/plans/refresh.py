@@ -21,6 +21,7 @@ from skyledger.plans.gate import Checks, keep_report
 from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.release import Build
 from skyledger.scratch import materialized
+from skyledger.sizing import bounded_tasks
 from skyledger.sources.stores import FolderStore, publish_all
 
 REFRESH_REPORT = "refresh_checks"
@@ -51,7 +52,7 @@ class StaleDays:
             JobFailed: If a check fails at the gate. Nothing is published then, and the marks stay.
         """
         workspace, stale, is_built = self.fact.workspace, self.read(), self.fact.is_built()
-        with ExitStack() as scratch:
+        with bounded_tasks(workspace.raw.read()), ExitStack() as scratch:
 
             def stored(rows: DataFrame) -> DataFrame:
                 return scratch.enter_context(materialized(rows))

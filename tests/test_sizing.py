@@ -12,7 +12,9 @@ from skyledger import scratch, sizing
 from skyledger.models import star
 from skyledger.models.staging import stage_days
 from skyledger.plans import history
+from skyledger.plans.gate import Checks
 from skyledger.plans.merge import IncrementalFact
+from skyledger.plans.refresh import StaleDays
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import quality, snapshot, streams
 from skyledger.sources import files
@@ -121,3 +123,14 @@ def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(sessio
         session.conf.set("spark.sql.parquet.compression.codec", chosen)
     (footer,) = footers(Workspace.scratch(session).gold.publish("numbers", session.range(0, 9, numPartitions=1)))
     assert footer.row_group(0).column(0).compression == used
+
+
+def test_an_incremental_fact_is_rebuilt_and_refreshed_in_bounded_tasks(session, tables):
+    workspace = snapshot.clone(session, tables, raw=True)
+    stale = StaleDays(IncrementalFact(workspace))
+    with stage_widths(session) as rebuilding:
+        stale.fact.rebuild(workspace.raw.read())
+    stale.mark(raw(session, ("1", 0, "TMAX", 1, 0)))
+    with stage_widths(session) as refreshing:
+        assert stale.refresh(Checks.SKIP).fact.count() == 100
+    assert max(rebuilding) >= FILES and max(refreshing) >= FILES
