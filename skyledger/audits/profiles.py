@@ -1,8 +1,11 @@
 """Profiles of the raw table's values and volumes, exact and estimated."""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.feed import READING, SLICE
@@ -21,13 +24,14 @@ _TRACKED_STATIONS = 5_000
 def repeated_readings(raw: DataFrame) -> DataFrame:
     """The readings held more than once, with their numbers of distinct values and loads.
 
-    Each row is grouped once by its value and once by its load, which combines copies before the
+    Each of their rows is grouped once by its value and once by its load, which combines copies before the
     shuffle and spreads a much-revised reading. Two ``count_distinct`` would group it a third time.
     """
     groupings = [[*READING, "value"], [*READING, "ingestion_date"]]
     rows_by_value = F.when(F.grouping("value") == 0, F.count("*"))
     return (
-        raw.groupingSets(groupings, *READING, "value", "ingestion_date")
+        _repeated_rows(raw.select(*READING, "value", "ingestion_date"))
+        .groupingSets(groupings, *READING, "value", "ingestion_date")
         .agg(rows_by_value.alias("rows"))
         .groupBy(*READING)
         .agg(
@@ -39,6 +43,31 @@ def repeated_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_rows(raw: DataFrame) -> DataFrame:
+    """The rows that share their reading with another. Most readings have just one, and end at this shuffle.
+
+    A row between a reading's first and last in its batch is known to be repeated and need not meet
+    the others, so the rows of a much-repeated reading do not all travel to one task.
+    """
+
+    def mark_inner_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("row", pa.array(np.arange(batch.num_rows)))
+            ends = numbered.group_by(READING, use_threads=False).aggregate([("row", "min"), ("row", "max")])
+            is_inner = np.ones(batch.num_rows, bool)
+            is_inner[ends["row_min"].to_numpy()] = is_inner[ends["row_max"].to_numpy()] = False
+            yield batch.append_column("is_inner", pa.array(is_inner))
+
+    return (
+        raw.mapInArrow(mark_inner_rows, raw.withColumn("is_inner", F.lit(True)).schema)
+        .withColumn("lane", F.when(F.col("is_inner"), F.spark_partition_id()))
+        .drop("is_inner")
+        .withColumn("rows_met", F.count("*").over(Window.partitionBy(*READING, "lane")))
+        .where(F.col("lane").isNotNull() | (F.col("rows_met") > 1))
+        .select(*raw.columns)
+    )
+
+
 def value_ranges(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per datatype, reported or catalogued: its extremes, and its values beyond the catalog's limits."""
     value, is_raw = F.col("value"), F.col("is_entry").isNull()

@@ -98,7 +98,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that the raw table holds more than once, telling repeats from conflicts."""
-    return profiles.repeated_readings(snapshot.raw_table(spark, data_dir))
+    raw = snapshot.raw_table(spark, data_dir)
+    with bounded_tasks(raw):
+        return materialize(profiles.repeated_readings(raw))
 
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,3 +134,10 @@ def test_an_incremental_fact_is_rebuilt_and_refreshed_in_bounded_tasks(session,
     with stage_widths(session) as refreshing:
         assert stale.refresh(Checks.SKIP).fact.count() == 100
     assert max(rebuilding) >= FILES and max(refreshing) >= FILES
+
+
+def test_repeated_readings_are_counted_in_bounded_tasks(session, tables):
+    with stage_widths(session) as widths:
+        repeated = rows_of(quality.check_unique_combination(session, tables), "row_count", "value_count", "load_count")
+    assert repeated == {(2, 2, 1): 60}
+    assert FILES in widths

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.audits.profiles import repeated_readings
+from skyledger.audits.profiles import _repeated_rows, repeated_readings
 from skyledger.feed import SLICE
 from skyledger.operators.checks import Relationships
 from skyledger.operators.joins import anti_join, look_up, semi_join
@@ -66,3 +66,9 @@ def test_repeated_readings_are_found_without_any_join(skewed_raw):
     result = repeated_readings(skewed_raw)
     assert [tuple(row) for row in result.collect()] == [("hot", day(1), "TMAX", 20_000, 20_000, 1)]
     assert "Join" not in plan_of(result)
+
+
+def test_only_repeated_readings_are_grouped_twice_wherever_their_rows_lie(skewed_raw):
+    raw = skewed_raw.union(skewed_raw.where("value IN (1, 2)"))
+    assert dict(_repeated_rows(raw).groupBy("station_id").count().collect()) == {"hot": 20_000, None: 2, "2": 2}
+    assert "rows_met" in plan_of(repeated_readings(raw)).split("Expand")[1]
