@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame
 from skyledger.feed import READING, WEATHER, Feed
 from skyledger.functions.keys import dimension_key, surrogate_key
 from skyledger.models.staging import stage, surviving_days
-from skyledger.operators.checks import AcceptedValues, Check, NotNull, Relationships, Unique, UniqueCombination
+from skyledger.operators.checks import (
+    AcceptedValues,
+    Check,
+    NotNull,
+    Relationships,
+    Unique,
+    UniqueCombination,
+    UniqueDigest,
+)
 from skyledger.operators.dimensions import date_dimension, entity_dimension
 from skyledger.operators.joins import look_up
 
@@ -89,7 +97,7 @@ def staging_layer(staging: DataFrame, feed: Feed) -> list[Model]:
 def star_layers(star: dict[str, DataFrame], feed: Feed) -> list[list[Model]]:
     """The layer of the dimensions, then that of the fact."""
     entities, calendar = star[feed.entity_dimension], star[CALENDAR]
-    fact_checks = _identifying("observation_key")
+    fact_checks: list[Check] = [UniqueDigest("observation_key"), NotNull("observation_key")]
     for key, dimension in [(feed.entity_key, entities), ("date_key", calendar)]:
         fact_checks += [NotNull(key), Relationships(key, dimension)]
     dimensions = [

@@ -30,6 +30,10 @@ class Check(ABC):
     def columns(self) -> tuple[str, ...]:
         return (self.column,)
 
+    def pack(self, rows: DataFrame) -> DataFrame:
+        """Shorten the values in ``columns`` for the shuffle. Nulls stay null, and distinct values distinct."""
+        return rows
+
     def concerns(self) -> Column:
         """The rows that can take part in a violation. The scan may skip all others."""
         return F.lit(True)
@@ -77,6 +81,17 @@ class Unique(Check):
         return F.when(F.col(self.column).isNotNull() & (F.count("*") > 1), 1)
 
 
+@dataclass(frozen=True)
+class UniqueDigest(Unique):
+    """``Unique`` for hexadecimal keys, which are shuffled as bytes, at half their size. Any other text stays whole."""
+
+    def pack(self, rows: DataFrame) -> DataFrame:
+        text = F.col(self.column)
+        # A digest takes 16 bytes, and the padding makes anything else longer than that.
+        other = F.concat(F.lit(bytes(17)), text.cast("binary"))
+        return rows.withColumn(self.column, F.when(text.rlike(r"\A[0-9a-f]{32}\z"), F.unhex(text)).otherwise(other))
+
+
 @dataclass(frozen=True)
 class UniqueCombination(Check):
     """One violation per combination that occurs in several rows. Nulls group together."""
@@ -152,6 +167,9 @@ def count_violations(rows: DataFrame, checks: Sequence[Check]) -> list[int]:
 def _judged_groups(rows: DataFrame, columns: Sequence[str], checks: dict[str, Check]) -> DataFrame:
     """One row per group, with each check's failures under its label."""
     concerned = rows.where(reduce(operator.or_, [check.concerns() for check in checks.values()]))
+    on_values = [check for check in checks.values() if not isinstance(check, NotNull)]
+    if len(on_values) == 1:
+        concerned = on_values[0].pack(concerned)
     groups = concerned.groupBy(*columns).agg(*[check.failures().alias(label) for label, check in checks.items()])
     for label, check in checks.items():
         groups = check.acquit(groups, label)

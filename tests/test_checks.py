@@ -11,6 +11,7 @@ from skyledger.operators.checks import (
     Relationships,
     Unique,
     UniqueCombination,
+    UniqueDigest,
     count_violations,
 )
 from skyledger.operators.frames import small_frame
@@ -43,6 +44,15 @@ def test_each_check_counts_its_own_unit(spark):
     assert count_violations(rows, checks) == list(counts)
 
 
+def test_digests_are_compared_at_half_their_size_and_other_text_exactly(spark):
+    digest = "6a" * 16
+    values = [digest, digest, "6b" * 16, "6B" * 16, "k" * 16, "6b" * 16 + "\n", "", "x", "x", None, None, None]
+    rows, check = small_frame(spark, zip(values), "key string"), UniqueDigest("key")
+    assert check.pack(rows).first().key == bytes.fromhex(digest)
+    assert count_violations(rows, [check, NotNull("key")]) == [2, 3]
+    assert count_violations(rows, [check, AcceptedValues("key", [digest, "x"])]) == [2, 5]
+
+
 def test_layers_after_a_failure_are_never_computed(spark):
     failing = star.Model("first", spark.range(1).selectExpr("nullif(id, 0) AS id"), [NotNull("id"), Unique("id")])
     explosive = star.Model("second", spark.range(1).selectExpr("raise_error('computed') AS id"), [NotNull("id")])
