@@ -101,7 +101,7 @@ class IncrementalFact:
         keeps its row if all that it had was a reading without a datatype, and that is withdrawn.
         """
         new_loads = raw.where((F.col("ingestion_date") > after) | F.col("ingestion_date").isNull())
-        with materialized(self._with_period(stage_days(new_loads))) as revised:
+        with bounded_tasks(raw), materialized(self._with_period(stage_days(new_loads))) as revised:
             published = semi_join(self._current(self.settled.dates_of(revised)), revised.select(*STATION_DAY))
             changed = self.workspace.reports.publish(f"{self.name}_changes", _changed_days(published, revised))
         self.apply(changed)
@@ -134,7 +134,8 @@ class IncrementalFact:
             self.publish_view()
 
     def _fold(self, periods: Days, changes: DataFrame) -> None:
-        self.settled.merge(changes, F.col("is_deleted"), periods)
+        with bounded_tasks(self.settled.read(periods).unionByName(changes)):
+            self.settled.merge(changes, F.col("is_deleted"), periods)
 
     def _amended_periods(self) -> set[date | None]:
         return self.amendments.dates_of(self.amendments.read()) if self.amendments.is_written() else set()

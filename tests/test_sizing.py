@@ -141,3 +141,12 @@ def test_repeated_readings_are_counted_in_bounded_tasks(session, tables):
         repeated = rows_of(quality.check_unique_combination(session, tables), "row_count", "value_count", "load_count")
     assert repeated == {(2, 2, 1): 60}
     assert FILES in widths
+
+
+def test_a_merge_cleans_its_loads_in_bounded_tasks(session, tables):
+    fact = IncrementalFact(Workspace.scratch(session))
+    fact.rebuild(raw(session, ("1", 0, "TMAX", -1, -1)))
+    with stage_widths(session) as widths:
+        changes = fact.merge(snapshot.raw_table(session, tables), after=day(-1))
+    assert rows_of(changes, "action") == {("insert",): 99, ("update",): 1}
+    assert FILES in widths
