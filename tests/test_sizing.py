@@ -15,10 +15,12 @@ from skyledger.plans import history
 from skyledger.plans.gate import Checks
 from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.refresh import StaleDays
+from skyledger.plans.runs import run_warehouse
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import quality, snapshot, streams
 from skyledger.sources import files
-from tests.builders import body, day, raw, rows_of, stations
+from skyledger.sources.service import FetchPlan, RecordedService
+from tests.builders import body, day, raw, responses, rows_of, stations
 from tests.comparison import plan_of
 
 FILES = 40
@@ -150,3 +152,12 @@ def test_a_merge_cleans_its_loads_in_bounded_tasks(session, tables):
         changes = fact.merge(snapshot.raw_table(session, tables), after=day(-1))
     assert rows_of(changes, "action") == {("insert",): 99, ("update",): 1}
     assert FILES in widths
+
+
+def test_a_backfill_builds_in_bounded_tasks_from_inherited_and_loaded_rows(session, tables):
+    service = RecordedService(responses(session, ("A", 8, 8, 1, 200, body((8, "TMAX", 1)))))
+    plan = FetchPlan(stations(session, "A"), day(8), day(9))
+    with stage_widths(session) as widths:
+        run = run_warehouse(snapshot.clone(session, tables, raw=True), service, plan, Checks.SKIP)
+    assert run.build.fact.count() == 101
+    assert max(widths) >= FILES
