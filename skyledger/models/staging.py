@@ -30,11 +30,12 @@ def stage(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
 
 def winning_rows(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
     """The winner of each reading. ``is_plausible`` is true for those that the third rule keeps."""
-    winners = _usable_rows(source, feed).groupBy(*feed.grain).agg(F.max(revision(feed)).alias("winner"))
+    winner, version = _winner(feed)
+    winners = _usable_rows(source, feed).groupBy(*feed.grain).agg(F.expr(winner).alias("winner"))
     return winners.select(
         *feed.grain,
         F.col("winner.value").alias(feed.staged_value),
-        F.col("winner.version").alias(feed.version),
+        F.expr(version).alias(feed.version),
         is_plausible(feed, "winner.value").alias("is_plausible"),
     )
 
@@ -58,14 +59,14 @@ def staged_values(source: DataFrame, column: str, feed: Feed = WEATHER) -> DataF
 
 def staging_query(relation: str, feed: Feed = WEATHER) -> str:
     """``stage`` as a SQL query over the given relation, for a stored view."""
-    grain = ", ".join(map(_name, feed.grain))
+    grain, (winner, version) = ", ".join(map(_name, feed.grain)), _winner(feed)
     return f"""
         WITH typed AS (SELECT {", ".join(_typed_columns(feed))} FROM {relation}),
         winners AS (
-            SELECT {grain}, max({_revision(feed)}) AS winner
+            SELECT {grain}, {winner} AS winner
             FROM typed WHERE {_is_usable(feed)} GROUP BY {grain}
         )
-        SELECT {grain}, winner.value AS {_name(feed.staged_value)}, winner.version AS {_name(feed.version)}
+        SELECT {grain}, winner.value AS {_name(feed.staged_value)}, {version} AS {_name(feed.version)}
         FROM winners WHERE {_is_plausible(feed, _name(feed.attribute), "winner.value")}
     """
 
@@ -172,8 +173,20 @@ def _is_usable(feed: Feed) -> str:
     return " AND ".join(conditions)
 
 
-def _revision(feed: Feed) -> str:
-    version, value = _name(feed.version), _name(feed.value)
+def _winner(feed: Feed) -> tuple[str, str]:
+    """The aggregate for a reading's ``winner``, and the expression for that winner's version.
+
+    A date is shuffled as its distance from the reading's day, which orders alike and compresses far better.
+    """
+    if feed.version_type != "date":
+        return f"max({_revision(feed)})", "winner.version"
+    anchor = f"coalesce({_name(feed.day)}, DATE '1970-01-01')"
+    lag = f"datediff({_name(feed.version)}, {anchor})"
+    return f"max({_revision(feed, lag)})", f"date_add({anchor}, winner.version)"
+
+
+def _revision(feed: Feed, version: str | None = None) -> str:
+    version, value = version or _name(feed.version), _name(feed.value)
     return f"named_struct('is_undated', {version} IS NULL, 'version', {version}, 'value', {value})"
 
 

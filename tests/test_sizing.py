@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger import scratch, sizing
 from skyledger.models import star
-from skyledger.models.staging import stage_days
+from skyledger.models.staging import stage, stage_days
 from skyledger.plans import history
 from skyledger.plans.gate import Checks
 from skyledger.plans.merge import IncrementalFact
@@ -161,3 +161,18 @@ def test_a_backfill_builds_in_bounded_tasks_from_inherited_and_loaded_rows(sessi
         run = run_warehouse(snapshot.clone(session, tables, raw=True), service, plan, Checks.SKIP)
     assert run.build.fact.count() == 101
     assert max(widths) >= FILES
+
+
+def test_staging_shuffles_load_dates_as_lags_and_gives_them_back_unchanged(spark):
+    versions = [(5, 4), (5, 3), (None, 2), (None, -30_000), (6, None), (6, 9)]
+    staged = stage(raw(spark, *[("A", seen, "TMAX", 1, loaded) for seen, loaded in versions]))
+    assert rows_of(staged, "observation_date", "ingestion_date") == bag(
+        (day(5), day(4)), (None, day(2)), (day(6), None)
+    )
+    assert "datediff" in plan_of(staged).split("Exchange")[1]
+
+
+def test_checks_that_run_beside_the_build_take_bounded_tasks_too(session, tables):
+    with stage_widths(session) as widths:
+        assert rows_of(quality.quality_report_warehouse(session, tables), "status") == {("pass",): 23}
+    assert widths.count(FILES) >= 3
