@@ -9,8 +9,12 @@ split waits for a later pass while a neighbour has a stronger one.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from skyledger.analytics.network import pairs_with_offset
 from skyledger.analytics.series import SERIES
@@ -19,9 +23,11 @@ from skyledger.functions.arrays import median
 from skyledger.operators.frames import decimals_as_doubles, small_frame, union_all
 from skyledger.operators.neighbours import daily_neighbour_values
 from skyledger.scratch import Relay, materialize
+from skyledger.shipping import ship_package
 
 _KEYS = list(SERIES.keys)
 _BREAK_SCHEMA = "station_id string, datatype string, break_date date, shift double, strength double"
+_SPLIT_SCHEMA = "days bigint, split_date int, strength double, level double, level_before double, level_after double"
 # Departures are limited to this size in the search, so that a few wild readings cannot fake a shift.
 _SEARCH_LIMIT_DEGREES = 3.0
 
@@ -137,41 +143,57 @@ def _best_splits(departures: DataFrame, rules: BreakRules) -> DataFrame:
 
     Days more than ``max_shift`` off the stretch's median are left out, or their edge would hide every real shift.
     """
-    stretch = Window.partitionBy(*_KEYS, "stretch_end")
-    earlier = stretch.orderBy("observation_date").rowsBetween(Window.unboundedPreceding, -1)
-    centred = F.col("departure") - F.median("departure").over(stretch)
-    limited = F.greatest(F.least("centred", F.lit(_SEARCH_LIMIT_DEGREES)), F.lit(-_SEARCH_LIMIT_DEGREES))
-    sums = {
-        "days": F.count("*").over(stretch),
-        "mean": F.avg("limited").over(stretch),
-        "variance": F.var_pop("limited").over(stretch),
-        "days_before": F.count("*").over(earlier),
-        "mean_before": F.avg("limited").over(earlier),
-    }
-    split = F.struct(F.round(_t_statistic(rules), 6).alias("strength"), F.col("observation_date").alias("split_date"))
-    is_before, departure = F.col("observation_date") < F.col("best.split_date"), F.col("departure")
+    ship_package(departures.sparkSession)
+    schema = StructType.fromDDL(_SPLIT_SCHEMA)
+
+    @F.arrow_udf(schema)
+    def best_split(days: pa.Array, values: pa.Array) -> pa.Array:
+        found = [_best_split(when.values.to_numpy(), what.values.to_numpy(), rules) for when, what in zip(days, values)]
+        return pa.array(found, to_arrow_type(schema))
+
+    # A stretch has one departure a day, so the calendar bounds these lists.
+    days, values = F.collect_list(F.unix_date("observation_date")), F.collect_list("departure")
     is_large = F.abs(F.col("level_after") - F.col("level_before")).between(rules.min_shift, rules.max_shift)
     return (
-        departures.withColumn("centred", centred)
-        .where(F.abs("centred") <= rules.max_shift)
-        .withColumn("limited", limited)
-        .withColumns(sums)
-        .withColumn("best", F.max(split).over(stretch))
-        .groupBy(*_KEYS, "stretch_end", "days", "best.split_date", "best.strength")
-        .agg(
-            F.median(departure).alias("level"),
-            F.median(F.when(is_before, departure)).alias("level_before"),
-            F.median(F.when(~is_before, departure)).alias("level_after"),
-        )
+        departures.groupBy(*_KEYS, "stretch_end")
+        .agg(days.alias("dates"), values.alias("departures"))
+        .select(*_KEYS, "stretch_end", F.inline(F.array(best_split("dates", "departures"))))
+        .where(F.col("days") > 0)
+        .withColumn("split_date", F.date_from_unix_date("split_date"))
         .withColumn("is_candidate", (F.col("strength") >= rules.min_strength) & is_large)
     )
 
 
-def _t_statistic(rules: BreakRules) -> Column:
-    days, before = F.col("days"), F.col("days_before")
-    explained = F.pow(F.col("mean_before") - F.col("mean"), 2) * before * days / (days - before)
-    unexplained = F.greatest((days * F.col("variance") - explained) / days, F.lit(0.01))
-    return F.when(F.least(before, days - before) >= rules.min_days, F.sqrt(explained / unexplained)).otherwise(0.0)
+def _best_split(days: np.ndarray, departures: np.ndarray, rules: BreakRules) -> dict:
+    """The fields of ``_SPLIT_SCHEMA`` for one stretch. Of equally strong splits the latest wins."""
+    centred, order = departures - _median(departures), np.argsort(days)
+    kept = order[np.abs(centred[order]) <= rules.max_shift]
+    if not kept.size:
+        return {"days": 0}
+    strengths = _t_statistics(centred[kept].clip(-_SEARCH_LIMIT_DEGREES, _SEARCH_LIMIT_DEGREES), rules).round(6)
+    split = kept.size - 1 - strengths[::-1].argmax()
+    return {
+        "days": kept.size,
+        "split_date": int(days[kept[split]]),
+        "strength": strengths[split],
+        "level": _median(departures[kept]),
+        "level_before": _median(departures[kept[:split]]),
+        "level_after": _median(departures[kept[split:]]),
+    }
+
+
+def _t_statistics(values: np.ndarray, rules: BreakRules) -> np.ndarray:
+    """The strength of a split just before each value, 0 where it leaves too few days on a side."""
+    days, before, sums = values.size, np.arange(1, values.size), values.cumsum()
+    explained = (sums[:-1] / before - sums[-1] / days) ** 2 * before * days / (days - before)
+    unexplained = np.maximum((days * values.var() - explained) / days, 0.01)
+    has_room = np.minimum(before, days - before) >= rules.min_days
+    return np.append(0.0, np.where(has_room, np.sqrt(explained / unexplained), 0.0))
+
+
+def _median(values: np.ndarray) -> float | None:
+    ordered = np.sort(values)
+    return (ordered[(values.size - 1) // 2] + ordered[values.size // 2]) / 2 if values.size else None
 
 
 def _with_acceptance(stretches: DataFrame, candidates: DataFrame, neighbours: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import scratch, sizing
+from skyledger.analytics import breaks
 from skyledger.models import star
 from skyledger.models.staging import stage, stage_days
+from skyledger.operators.frames import small_frame
 from skyledger.plans import history
 from skyledger.plans.gate import Checks
 from skyledger.plans.merge import IncrementalFact
@@ -20,7 +22,7 @@ from skyledger.plans.workspace import Workspace
 from skyledger.queries import quality, snapshot, streams
 from skyledger.sources import files
 from skyledger.sources.service import FetchPlan, RecordedService
-from tests.builders import body, day, raw, responses, rows_of, stations
+from tests.builders import bag, body, day, raw, responses, rows_of, stations
 from tests.comparison import plan_of
 
 FILES = 40
@@ -176,3 +178,14 @@ def test_checks_that_run_beside_the_build_take_bounded_tasks_too(session, tables
     with stage_widths(session) as widths:
         assert rows_of(quality.quality_report_warehouse(session, tables), "status") == {("pass",): 23}
     assert widths.count(FILES) >= 3
+
+
+def test_a_stretch_is_split_in_one_pass_over_its_days(spark):
+    departures = {"shifted": [0.0] * 40 + [2.0] * 40 + [1.0, 50.0], "short": [1.0], "wild": [-20.0, 20.0]}
+    rows = [(name, "TMAX", day(n), value, None) for name in departures for n, value in enumerate(departures[name])]
+    schema = "station_id string, datatype string, observation_date date, departure double, stretch_end date"
+    splits = breaks._best_splits(small_frame(spark, rows[::-1], schema), breaks.BreakRules())
+    assert rows_of(splits, "station_id", "days", "split_date", "level_before", "level_after", "is_candidate") == bag(
+        ("shifted", 81, day(40), 0, 2, True), ("short", 1, day(0), None, 1, False)
+    )
+    assert "Window" not in plan_of(splits)
