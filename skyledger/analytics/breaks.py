@@ -24,6 +24,7 @@ from skyledger.operators.frames import decimals_as_doubles, small_frame, union_a
 from skyledger.operators.neighbours import daily_neighbour_values
 from skyledger.scratch import Relay, materialize
 from skyledger.shipping import ship_package
+from skyledger.sizing import bounded_tasks
 
 _KEYS = list(SERIES.keys)
 _BREAK_SCHEMA = "station_id string, datatype string, break_date date, shift double, strength double"
@@ -84,7 +85,8 @@ def find_breaks(temperatures: DataFrame, neighbours: DataFrame, rules: BreakRule
     readings, watched = sound, neighbours
     stretch_passes, break_passes, watch_passes = Relay(), Relay(), Relay()
     while True:
-        stretches = stretch_passes.materialize(_best_splits(_departures(readings, breaks, watched, rules), rules))
+        with bounded_tasks(readings):
+            stretches = stretch_passes.materialize(_best_splits(_departures(readings, breaks, watched, rules), rules))
         if examined is None:
             examined = materialize(stretches.where(F.col("days") >= 2 * rules.min_days).select(*_KEYS))
         candidates = stretches.where("is_candidate")
@@ -125,7 +127,10 @@ def _with_later_breaks(days: DataFrame, breaks: DataFrame) -> DataFrame:
 
 def _departures(temperatures: DataFrame, breaks: DataFrame, neighbours: DataFrame, rules: BreakRules) -> DataFrame:
     """Each adjusted reading less the median of its neighbours' suggestions, by ``stretch_end``."""
-    adjusted = _adjusted(temperatures, breaks).select(*READING, F.col("adjusted_value").alias("value"))
+    # The first pass is the only one over all readings, and it has no breaks to join them to.
+    has_breaks, adjusted = not breaks.isEmpty(), decimals_as_doubles(temperatures.select(*READING, "value"))
+    if has_breaks:
+        adjusted = _adjusted(temperatures, breaks).select(*READING, F.col("adjusted_value").alias("value"))
     suggestions = pairs_with_offset(adjusted, neighbours).withColumn(
         "other", F.transform("other", lambda value: value + F.col("offset"))
     )
@@ -134,6 +139,8 @@ def _departures(temperatures: DataFrame, breaks: DataFrame, neighbours: DataFram
         .where(F.size("neighbour_values") >= rules.min_neighbours)
         .select(*READING, (F.col("value") - median(F.col("neighbour_values"))).alias("departure"))
     )
+    if not has_breaks:
+        return days.withColumn("stretch_end", F.lit(None).cast("date"))
     stretch_end = F.get("later_breaks", 0)["break_date"].alias("stretch_end")
     return _with_later_breaks(days, breaks).select(*READING, "departure", stretch_end)
 

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import scratch, sizing
-from skyledger.analytics import breaks
+from skyledger.analytics import breaks, network
 from skyledger.models import star
-from skyledger.models.staging import stage, stage_days
+from skyledger.models.staging import clean_days, stage, stage_days
 from skyledger.operators.frames import small_frame
 from skyledger.plans import history
 from skyledger.plans.gate import Checks
@@ -22,7 +22,7 @@ from skyledger.plans.workspace import Workspace
 from skyledger.queries import quality, snapshot, streams
 from skyledger.sources import files
 from skyledger.sources.service import FetchPlan, RecordedService
-from tests.builders import bag, body, day, raw, responses, rows_of, stations
+from tests.builders import bag, body, day, metadata, raw, responses, rows_of, stations
 from tests.comparison import plan_of
 
 FILES = 40
@@ -189,3 +189,10 @@ def test_a_stretch_is_split_in_one_pass_over_its_days(spark):
         ("shifted", 81, day(40), 0, 2, True), ("short", 1, day(0), None, 1, False)
     )
     assert "Window" not in plan_of(splits)
+
+
+def test_the_temperatures_of_a_network_are_cleaned_in_bounded_tasks(session, tables):
+    days, places = clean_days(snapshot.raw_table(session, tables)), metadata(session, {"60": (1.0, 1.0)})
+    with stage_widths(session) as widths:
+        network.reporting_network(days, places)
+    assert FILES in widths
