@@ -83,7 +83,9 @@ def replay(
     spark, delivery_count = table.sparkSession, sum(deliveries_per_run)
     numbered = _with_delivery(table, F.col(job.arrival) if order is None else order, delivery_count)
     with bounded_tasks(table), passing_folder(spark, "replay") as folder:
-        numbered.write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/waiting", partitionBy="delivery")
+        # With a file open for every delivery, a task need not sort its rows by delivery first.
+        with with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(delivery_count + 1)}):
+            numbered.write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/waiting", partitionBy="delivery")
         numbers = iter(range(delivery_count))
         for run_length in deliveries_per_run:
             _run_deliveries(job, folder, islice(numbers, run_length))

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger import scratch, sizing
@@ -196,3 +197,15 @@ def test_the_temperatures_of_a_network_are_cleaned_in_bounded_tasks(session, tab
     with stage_widths(session) as widths:
         network.reporting_network(days, places)
     assert FILES in widths
+
+
+def test_a_replay_writes_all_deliveries_at_once_instead_of_sorting_the_table(session, tables, monkeypatch):
+    def recorded(writer, path, **options):
+        if options.get("partitionBy") == "delivery":
+            open_files.append(int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path, **options)
+
+    open_files, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert rows_of(streams.stream_quality_counts(session, tables), "row_count", "repeat_count") == bag((4 * FILES, 0))
+    assert open_files == [4]
