@@ -20,7 +20,7 @@ from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.refresh import StaleDays
 from skyledger.plans.runs import run_warehouse
 from skyledger.plans.workspace import Workspace
-from skyledger.queries import quality, snapshot, streams
+from skyledger.queries import marts, quality, snapshot, streams
 from skyledger.sources import files
 from skyledger.sources.service import FetchPlan, RecordedService
 from tests.builders import bag, body, day, metadata, raw, responses, rows_of, stations
@@ -209,3 +209,9 @@ def test_a_replay_writes_all_deliveries_at_once_instead_of_sorting_the_table(ses
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     assert rows_of(streams.stream_quality_counts(session, tables), "row_count", "repeat_count") == bag((4 * FILES, 0))
     assert open_files == [4]
+
+
+def test_the_wide_fact_is_built_in_bounded_tasks(session, tables):
+    with stage_widths(session) as widths:
+        assert marts.fact_wide(session, tables).count() == 100
+    assert FILES in widths
