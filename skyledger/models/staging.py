@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from skyledger.feed import READING, WEATHER, Feed
 from skyledger.functions.arrays import labels_that_apply
-from skyledger.operators.frames import without_nulls
+from skyledger.operators.frames import is_one_of, without_nulls
 from skyledger.operators.joins import semi_join
 from skyledger.scratch import materialize
 
+# The smallest share of the rows that ``freqItems`` can look for.
+_LEAST_SUPPORT = 1e-4
+
 
 def stage(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
     """One row per reading that survives all three rules."""
@@ -40,6 +43,18 @@ def winning_rows(source: DataFrame, feed: Feed = WEATHER) -> DataFrame:
     )
 
 
+def by_entity(source: DataFrame, tasks: int, feed: Feed = WEATHER) -> DataFrame:
+    """Rows that clean to the same staging as ``source``, dealt over ``tasks`` so that each entity's lie together.
+
+    Cleaning and pivoting them takes no further shuffle. Their day is in ``feed.day``, whatever its source.
+    An entity that could fill a task alone sends only its winners, which combine before they are shuffled.
+    """
+    (frequent,) = source.freqItems([feed.entity], max(1 / tasks, _LEAST_SUPPORT)).first()
+    rows, is_frequent = _usable_rows(source, feed), is_one_of(feed.entity, [None, *frequent])
+    winners = winning_rows(source.where(is_frequent), replace(feed, staged_value=feed.value)).drop("is_plausible")
+    return rows.where(~is_frequent).unionByName(winners).repartition(tasks, feed.entity)
+
+
 def staged_values(source: DataFrame, column: str, feed: Feed = WEATHER) -> DataFrame:
     """The distinct entities or days in staging, without shuffling all readings to find them.
 

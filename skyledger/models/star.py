@@ -81,10 +81,10 @@ def resolve_keys(star: dict[str, DataFrame], feed: Feed = WEATHER) -> DataFrame:
     return look_up(with_entity, star[CALENDAR], "date_key", "date_day", "day_name")
 
 
-def upstream_layers(source: DataFrame, feed: Feed) -> list[list[Model]]:
-    """The layer of the source, then that of its staging."""
+def upstream_layers(source: DataFrame, feed: Feed, staging: DataFrame | None = None) -> list[list[Model]]:
+    """The layer of the source, then that of its staging, which a caller may already have."""
     source_layer = [Model(SOURCE, source, [NotNull(column) for column in feed.required])]
-    return [source_layer, staging_layer(stage(source, feed), feed)]
+    return [source_layer, staging_layer(stage(source, feed) if staging is None else staging, feed)]
 
 
 def staging_layer(staging: DataFrame, feed: Feed) -> list[Model]:

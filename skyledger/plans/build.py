@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,14 @@ from skyledger.models.documents import (
     lake_readings_query,
     unreadable_documents,
 )
-from skyledger.models.staging import staging_query
+from skyledger.models.staging import by_entity, stage, staging_query
 from skyledger.plans.gate import Checks, Layer
 from skyledger.plans.release import Build, Release, Tables
 from skyledger.plans.workspace import Workspace
 from skyledger.scratch import materialize, materialized
-from skyledger.sizing import bounded_tasks
+from skyledger.sizing import bounded_tasks, task_count
 from skyledger.sources.object_tree import list_files
-from skyledger.sources.stores import publish_all
+from skyledger.sources.stores import CatalogStore, publish_all
 
 log = logging.getLogger(__name__)
 
@@ -116,27 +117,50 @@ def _report_unreadable(workspace: Workspace, flattened: DataFrame) -> None:
         log.warning("%(malformed)d documents are malformed and %(partly)d have unreadable fields", counts)
 
 
+@dataclass(frozen=True)
 class _WarehouseRelease(Release):
-    """Staging is about as large as the source and is never stored: its checks take one pass, the fact another."""
+    """A large source is shuffled once, by entity, for both the checks of staging and the fact.
 
+    An entity's days then share a file of the fact. Scattered over all files, its key would be stored
+    in each of them, and shuffled from each for its dimension and again for the checks.
+    """
+
+    store: CatalogStore
+    gathered: DataFrame | None = None
     report_name = WAREHOUSE_REPORT
 
+    @contextmanager
+    def prepared(self, checks: Checks) -> Iterator[Release]:
+        most_buckets = int(self.store.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        tasks = min(task_count(self.source), most_buckets)
+        if tasks <= self.store.spark.sparkContext.defaultParallelism or not checks.enabled:
+            yield self
+            return
+        rows = by_entity(self.source, tasks, self.feed)
+        with self.store.bucketed(rows, tasks, self.feed.entity, self.feed.grain) as stored:
+            yield replace(self, gathered=stored)
+
     def upstream(self) -> list[Layer]:
-        return star.upstream_layers(self.source, self.feed)
+        return star.upstream_layers(self.source, self.feed, stage(*self._readings()))
 
     def tables(self) -> Tables:
-        return self._tables_of(star.fact_rows(self.source, self.feed))
+        return self._tables_of(star.fact_rows(*self._readings()))
 
     @contextmanager
     def draft(self) -> Iterator[Tables]:
-        with materialized(star.fact_rows(self.source, self.feed)) as rows:
+        with materialized(star.fact_rows(*self._readings())) as rows:
             yield self._tables_of(rows)
 
     def publish_unchecked(self) -> Tables:
         # Each dimension then needs just one column of the published fact.
-        fact = self.store.publish(star.FACT, star.fact(self.source, self.feed))
+        fact = self.store.publish(star.FACT, star.fact(*self._readings()))
         return publish_all(self.store, star.dimensions(fact, self.feed, padded_names=True)) | {star.FACT: fact}
 
+    def _readings(self) -> tuple[DataFrame, Feed]:
+        if self.gathered is None:
+            return self.source, self.feed
+        return self.gathered, replace(self.feed, day_source=None)
+
     def _tables_of(self, rows: DataFrame) -> Tables:
         return star.dimensions(rows, self.feed, padded_names=True) | {star.FACT: star.with_keys(rows, self.feed)}
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from skyledger.concurrency import concurrently
 from skyledger.feed import Feed
 from skyledger.models import star
-from skyledger.plans.gate import Checks, Layer, describe, keep_report
+from skyledger.plans.gate import Checks, Layer, Verdict, describe, keep_report
 from skyledger.sources.stores import FolderStore, Store, publish_all
 
 Tables = dict[str, DataFrame]
@@ -48,6 +48,11 @@ class Release(ABC):
     def tables(self) -> Tables:
         """The dimensions and the fact, not yet computed."""
 
+    @contextmanager
+    def prepared(self, checks: Checks) -> Iterator["Release"]:
+        """This release, with the work done that its tables and all layers but the first have in common."""
+        yield self
+
     @contextmanager
     def draft(self) -> Iterator[Tables]:
         """``tables`` in a form that is cheap to evaluate several times."""
@@ -62,8 +67,11 @@ class Release(ABC):
         Raises:
             JobFailed: If a check fails at the gate. Nothing but the report is published then.
         """
-        if checks.can_fail:
-            return self._check_then_publish(checks)
+        first = checks.run_in_order(self.upstream()[:1]) if checks.can_fail else []
+        with nullcontext(self) if describe(first, "fail") else self.prepared(checks) as ready:
+            return ready._check_then_publish(checks, first) if checks.can_fail else ready._publish_anyway(checks)
+
+    def _publish_anyway(self, checks: Checks) -> Build:
         if not checks.enabled:
             return Build(self.publish_unchecked())
         check_upstream = partial(checks.run_at_once, self.upstream())
@@ -71,8 +79,8 @@ class Release(ABC):
         verdicts += checks.run_at_once(star.star_layers(tables, self.feed))
         return Build(tables, keep_report(self.reports, self.report_name, verdicts))
 
-    def _check_then_publish(self, checks: Checks) -> Build:
-        verdicts = checks.run_in_order(self.upstream())
+    def _check_then_publish(self, checks: Checks, of_first_layer: list[Verdict]) -> Build:
+        verdicts = checks.run_in_order(self.upstream()[1:], of_first_layer)
         # Behind a failure nothing is computed. The tables then only name the checks that are skipped.
         with nullcontext(self.tables()) if describe(verdicts, "fail") else self.draft() as tables:
             verdicts = checks.run_in_order(star.star_layers(tables, self.feed), verdicts)

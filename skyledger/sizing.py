@@ -13,13 +13,18 @@ TASK_BYTES = 3 * 2**20
 _SHUFFLED_TASK_BYTES = "16m"
 
 
+def task_count(source: DataFrame) -> int:
+    """How many tasks the files behind ``source`` fill."""
+    return estimated_bytes(source) // TASK_BYTES
+
+
 def bounded_tasks(source: DataFrame) -> AbstractContextManager[None]:
     """For the length of a block, let the number of tasks of scans and shuffles grow with the files behind ``source``.
 
     Spark sizes tasks by compressed bytes, which hands each so many readings that its sorts and aggregates spill.
     Only actions inside the block are affected, and settings that the session has made itself stay as they are.
     """
-    spark, tasks, settings = source.sparkSession, estimated_bytes(source) // TASK_BYTES, {}
+    spark, tasks, settings = source.sparkSession, task_count(source), {}
     if tasks > spark.sparkContext.defaultParallelism:
         settings["spark.sql.files.minPartitionNum"] = str(tasks)
         settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = _SHUFFLED_TASK_BYTES

@@ -79,6 +79,11 @@ def read_parquet(spark: SparkSession, schema: StructType | str, root: str, folde
     return spark.read.schema(schema).option("basePath", root).parquet(*present)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The compression that the session names, or else zstd. Snappy, Spark's default, cannot shrink hexadecimal keys."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def overwrite_partitions(rows: DataFrame, root: str, column: str, folders: Iterable[str]) -> None:
     """Replace the given partition folders of a Parquet table with ``rows``.
 
@@ -87,9 +92,7 @@ def overwrite_partitions(rows: DataFrame, root: str, column: str, folders: Itera
     """
     spark = rows.sparkSession
     before = {folder: first_data_file(spark, folder) for folder in folders}
-    # Snappy, Spark's default, cannot shrink hexadecimal keys at all.
-    codec = spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
-    writer = rows.write.options(partitionOverwriteMode="dynamic", compression=codec)
+    writer = rows.write.options(partitionOverwriteMode="dynamic", compression=parquet_codec(spark))
     writer.parquet(root, mode="overwrite", partitionBy=column)
 
     # Spark passes over a partition that gets no rows.

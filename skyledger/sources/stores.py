@@ -1,5 +1,8 @@
 """Places where whole results are published under a name, each replacing the one before."""
 
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -8,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.concurrency import concurrently
-from skyledger.sources.files import overwrite_partitions, read_parquet
+from skyledger.scratch import passing_folder
+from skyledger.sources.files import absolute, overwrite_partitions, parquet_codec, read_parquet
 
 
 class Store(Protocol):
@@ -87,6 +91,22 @@ class CatalogStore:
         self._create_database()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    @contextmanager
+    def bucketed(self, rows: DataFrame, buckets: int, key: str, order: Sequence[str]) -> Iterator[DataFrame]:
+        """Store rows in the scratch folder for the length of a block, so that grouping by ``key`` takes no shuffle.
+
+        The rows should come in as many partitions by that key, which gives each bucket a single file.
+        """
+        name = f"scratch_{uuid.uuid4().hex}"
+        self._create_database()
+        with passing_folder(self.spark, "buckets") as folder:
+            writer = rows.write.options(path=absolute(self.spark, folder), compression=parquet_codec(self.spark))
+            writer.bucketBy(buckets, key).sortBy(*order).saveAsTable(self.qualified(name), "parquet")
+            try:
+                yield self.read(name)
+            finally:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from skyledger import scratch, sizing
 from skyledger.analytics import breaks, network
 from skyledger.models import star
-from skyledger.models.staging import clean_days, stage, stage_days
+from skyledger.models.staging import by_entity, clean_days, stage, stage_days
 from skyledger.operators.frames import small_frame
-from skyledger.plans import history
+from skyledger.plans import build, history
+from skyledger.plans.errors import JobFailed
 from skyledger.plans.gate import Checks
 from skyledger.plans.merge import IncrementalFact
 from skyledger.plans.refresh import StaleDays
@@ -215,3 +216,68 @@ def test_the_wide_fact_is_built_in_bounded_tasks(session, tables):
     with stage_widths(session) as widths:
         assert marts.fact_wide(session, tables).count() == 100
     assert FILES in widths
+
+
+@pytest.fixture(scope="module")
+def loads(spark, tmp_path_factory):
+    """A raw table in the order of its loads, with revisions, odd rows and one station that floods it."""
+    rows = [
+        (station, seen, code, value, loaded)
+        for seen in [*range(8), None]
+        for loaded, value in [(9, 1), (10, 701 if seen == 3 else 2.5), (11, None)]
+        for station in [*map(str, range(30)), "", None]
+        for code in ("TMAX", "PRCP", "AWND", None)
+    ]
+    rows += [("7", 1, "TMAX", -5, None), ("7", 2, "PRCP", "1e28", 10), ("lost", 1, "TMIN", -701, 1)]
+    rows += [("flood", number % 2, "TMAX", number // 2 - 799 + number % 2, 1) for number in range(3000)]
+    folder = str(tmp_path_factory.mktemp("loads"))
+    raw(spark, *rows).coalesce(1).write.parquet(f"{folder}/raw_observations.parquet")
+    return folder
+
+
+@pytest.fixture
+def large_source(spark, loads, monkeypatch):
+    """The single file of ``loads``, counted as more tasks' shares than there are cores."""
+    source = snapshot.raw_table(spark.newSession(), loads)
+    shares = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(sizing, "TASK_BYTES", files.estimated_bytes(source) // shares)
+    return source
+
+
+@pytest.mark.parametrize("checks", [Checks.WARN, Checks.GATE.tolerating("*.not_null", "*.accepted_values")])
+def test_a_large_build_keeps_each_station_in_one_file_and_equals_a_small_one(large_source, workspace, checks):
+    session = large_source.sparkSession
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    own = Workspace.scratch(session)
+    large = build.build_star(own, large_source, checks=checks)
+    in_memory = small_frame(workspace.spark, large_source.collect(), large_source.schema)
+    small = build.build_star(workspace, in_memory, checks=checks)
+
+    placed = large.fact.select("station_id", F.input_file_name()).distinct()
+    assert set(rows_of(placed, "station_id").values()) == {1} and len(large.fact.inputFiles()) > 1
+    assert rows_of(large.report) == rows_of(small.report)
+    assert all(rows_of(large.tables[name]) == rows_of(rows) for name, rows in small.tables.items())
+    assert {table.name for table in session.catalog.listTables(own.database)} == set(small.tables)
+
+
+def test_a_flooding_station_is_combined_before_it_is_gathered_and_cleaning_adds_no_shuffle(large_source):
+    gathered = by_entity(large_source, 5)
+    assert rows_of(gathered.where("station_id = 'flood'"), "value") == bag((700,), (701,))
+    assert plan_of(star.fact(gathered)).count("Exchange ") == plan_of(gathered).count("Exchange ")
+
+
+def test_a_large_source_that_fails_at_the_gate_is_not_shuffled(large_source, monkeypatch):
+    monkeypatch.setattr(build, "by_entity", lambda *_: pytest.fail("The readings were gathered."))
+    with pytest.raises(JobFailed, match="raw_observations.station_id.not_null"):
+        build.build_star(Workspace.scratch(large_source.sparkSession), large_source)
+
+
+def test_a_large_feed_that_takes_its_day_from_a_timestamp_gives_the_same_fact(session, tmp_path):
+    session.range(0, 10 * FILES, numPartitions=FILES).selectExpr(
+        "if(id % 2 = 0, 0, nullif(id % 13, 5)) AS user_id",
+        "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, int(id % 70)) AS ts",
+        "string(id % 3) AS event_type",
+        "if(id % 11 = 0, double('NaN'), id / 4) AS value",
+    ).write.parquet(f"{tmp_path}/events.parquet")
+    expected = star.fact(session.read.parquet(f"{tmp_path}/events.parquet"), marts.EVENTS)
+    assert rows_of(marts.swapped_feed_star(session, str(tmp_path))) == rows_of(expected)
