@@ -45,7 +45,9 @@ def import_object_tree(workspace: Workspace, root: str, inventory: DataFrame | N
             mark_unloaded_since(workspace, min(oldest.values()))
         workspace.lake.upsert(documents, SLICE, oldest)
 
-        stored = with_records(workspace.lake.read(oldest).join(documents.select(*SLICE), SLICE, "left_semi"))
+        landed = workspace.lake.read(oldest).join(documents.select(*SLICE), SLICE, "left_semi")
+        # Packed documents are so small that a scan gives the fullest dates to one task, which would parse them all.
+        stored = with_records(landed.repartition(workspace.spark.sparkContext.defaultParallelism, *SLICE))
         imported = stored.withColumns({"path": F.col("object_key"), "record_count": F.array_size("records")})
         skipped = found.where(~is_document).withColumn("record_count", F.lit(None))
         report, counts = workspace.reports.publish_with_totals(

@@ -205,6 +205,17 @@ def test_an_import_keeps_every_byte_and_accounts_for_every_file(spark, workspace
     assert set(rows_of(result.report, "last_modified")) == {(datetime(1970, 1, 1, 0, 1),)}
 
 
+def test_an_import_parses_the_documents_of_a_single_date_on_all_cores(spark, workspace, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    one_date = [(str(station), 1, body((1, "TMAX", 1))) for station in range(20 * cores)]
+    write_object_tree(documents(spark, *one_date), str(tmp_path))
+
+    report = import_object_tree(workspace, str(tmp_path)).report
+
+    assert rows_of(report, "status", "record_count") == {("imported", 1): len(one_date)}
+    assert report.select(F.input_file_name()).distinct().count() == cores
+
+
 @pytest.fixture
 def database(spark):
     return Database.configured_or_embedded(spark)
