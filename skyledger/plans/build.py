@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -122,7 +122,8 @@ class _WarehouseRelease(Release):
     """A large source is shuffled once, by entity, for both the checks of staging and the fact.
 
     An entity's days then share a file of the fact. Scattered over all files, its key would be stored
-    in each of them, and shuffled from each for its dimension and again for the checks.
+    in each of them, and shuffled from each for its dimension and again for the checks. The share
+    that a task sorts depends neither on the source's row groups nor on the session's partition sizes.
     """
 
     store: CatalogStore
@@ -131,14 +132,15 @@ class _WarehouseRelease(Release):
 
     @contextmanager
     def prepared(self, checks: Checks) -> Iterator[Release]:
-        most_buckets = int(self.store.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        tasks = min(task_count(self.source), most_buckets)
-        if tasks <= self.store.spark.sparkContext.defaultParallelism or not checks.enabled:
+        spark, feed = self.store.spark, self.feed
+        tasks = min(task_count(self.source), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        if tasks <= spark.sparkContext.defaultParallelism:
             yield self
             return
-        rows = by_entity(self.source, tasks, self.feed)
-        with self.store.bucketed(rows, tasks, self.feed.entity, self.feed.grain) as stored:
-            yield replace(self, gathered=stored)
+        rows = by_entity(self.source, tasks, feed)
+        # Without checks only the fact reads the rows, so they need not be stored.
+        with self.store.bucketed(rows, tasks, feed.entity, feed.grain) if checks.enabled else nullcontext(rows) as kept:
+            yield replace(self, gathered=kept)
 
     def upstream(self) -> list[Layer]:
         return star.upstream_layers(self.source, self.feed, stage(*self._readings()))

@@ -281,3 +281,12 @@ def test_a_large_feed_that_takes_its_day_from_a_timestamp_gives_the_same_fact(se
     ).write.parquet(f"{tmp_path}/events.parquet")
     expected = star.fact(session.read.parquet(f"{tmp_path}/events.parquet"), marts.EVENTS)
     assert rows_of(marts.swapped_feed_star(session, str(tmp_path))) == rows_of(expected)
+
+
+def test_the_wide_fact_splits_a_single_row_group_whatever_partition_size_the_session_prefers(large_source, loads):
+    session = large_source.sparkSession
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    fact = marts.fact_wide(session, loads)
+    shares = [footer.num_rows for footer in footers(fact)]
+    assert len(shares) > 1 and max(shares) < sum(shares)
+    assert rows_of(fact) == rows_of(star.fact(large_source))
