@@ -1,7 +1,9 @@
 """Spark sessions and the settings that the jobs prefer."""
 
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,10 @@ _PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# How many running blocks rely on each setting that one of them has filled in.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -41,15 +47,16 @@ def apply_preferred_settings(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in, for the length of a block, those of the settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
+    """Fill in, for the length of a block, those of the settings that the session leaves unset.
+
+    Blocks that overlap, as in several threads, share the first one's value until the last one ends.
+    A write that Spark has planned under a setting can fail if the setting is gone when it runs.
+    """
+    with ExitStack() as held:
+        for key, value in settings.items():
+            if _hold(spark, key, value):
+                held.callback(_release, spark, key)
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -58,3 +65,21 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _hold(spark: SparkSession, key: str, value: str) -> bool:
+    with _holders_lock:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+        elif (spark, key) not in _holders:
+            return False
+        _holders[spark, key] += 1
+        return True
+
+
+def _release(spark: SparkSession, key: str) -> None:
+    with _holders_lock:
+        _holders[spark, key] -= 1
+        if not _holders[spark, key]:
+            del _holders[spark, key]
+            spark.conf.unset(key)
